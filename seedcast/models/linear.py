@@ -1,5 +1,6 @@
 """One-layer models: an output is a bias plus weights times the tensor."""
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -23,6 +24,11 @@ def on_grid(weights: np.ndarray) -> np.ndarray:
     return np.round(weights / WEIGHT_GRID) * WEIGHT_GRID
 
 
+def smallest_side(n_markers: int) -> int:
+    """The side of the smallest image that holds every marker. A linear model gains nothing from a larger one."""
+    return math.isqrt(max(n_markers - 1, 0)) + 1
+
+
 @dataclass
 class LinearModel(Model):
     """`weights` has the shape (cells, channels, outputs) and covers only the `cells` that have any."""
@@ -35,9 +41,10 @@ class LinearModel(Model):
     _last_fold: tuple = field(default=(None,), repr=False, compare=False)
 
     @classmethod
-    def from_code_effects(cls, effects: np.ndarray, bias: np.ndarray, side: int) -> "LinearModel":
+    def from_code_effects(cls, effects: np.ndarray, bias: np.ndarray) -> "LinearModel":
         """From what each code of each marker adds to each output, shaped (markers, codes, outputs)."""
-        return cls(on_grid(bias), np.arange(len(effects)), on_grid(np.linalg.inv(CHANNELS) @ effects), side)
+        weights = on_grid(np.linalg.inv(CHANNELS) @ effects)
+        return cls(on_grid(bias), np.arange(len(effects)), weights, smallest_side(len(effects)))
 
     def fold(self, n_markers: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions among `n_markers` that have weights, and those weights summed over each one's cells."""

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedcast.functions.numbers import scale
+from seedcast.operators import genotypes
 from seedcast.operators.bounded import require_none
-from seedcast.operators.dictionary import TraitDictionary
+from seedcast.operators.dictionary import TraitDictionary, fit_labels
 from seedcast.operators.joins import Lookup
 from seedcast.operators.ordering import with_random_position
-from seedcast.operators.traits import QUALITY
-from seedcast.storage.workspace import stage
+from seedcast.operators.panel import Panel
+from seedcast.operators.traits import QUALITY, TraitRoles
+from seedcast.operators.vcf import VcfFiles
+from seedcast.storage.workspace import stage, together
 
 TRAIN_SHARE = 0.7
 EPOCHS = 5
@@ -55,18 +58,35 @@ def split_rows(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SE
 
 @dataclass(frozen=True)
 class Dataset:
-    """Labelled observations, each marked as `genotyped` or not, with the cohort and dictionary behind them."""
+    """Labelled observations, each marked as `genotyped` or not, with the cohort, panel and dictionary behind them."""
 
     observations: DataFrame
     cohort: Lookup
+    panel: Panel
     dictionary: TraitDictionary
 
     @classmethod
-    def match(cls, labelled: DataFrame, dictionary: TraitDictionary, cohort: Lookup, strict: bool = False) -> "Dataset":
-        """Match `labelled` observations to `cohort` by exact id. Strict mode fails if one has no genotype."""
+    def build(
+        cls,
+        vcf: VcfFiles,
+        panel: Panel,
+        records: DataFrame,
+        roles: TraitRoles,
+        cohort_path: str | None = None,
+        strict: bool = False,
+    ) -> "Dataset":
+        """Match `records` to the cohort by exact id. Strict mode fails if an observation has no genotype.
+
+        The cohort is staged, or kept at `cohort_path`.
+        """
+        cohort, (dictionary, labelled) = together(
+            records.sparkSession,
+            lambda: Lookup.of(genotypes.cohort(vcf, panel), cohort_path),
+            lambda: fit_labels(records, roles),
+        )
         matched = cohort.select("sample_id AS acid", "true AS found").join_to(labelled, ["acid"], "left")
         columns = ("trait", "trait_role", "record_id", "acid", "label", "found IS TRUE AS genotyped")
-        dataset = cls(stage(matched.selectExpr(*columns)), cohort, dictionary)
+        dataset = cls(stage(matched.selectExpr(*columns)), cohort, panel, dictionary)
         if strict:
             require_none(dataset.without_genotype(), "some observations have no genotype")
         return dataset

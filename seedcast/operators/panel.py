@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedcast.functions.tensors import RESIDUAL_SIDE
+from seedcast.errors import InputError
+from seedcast.functions.tensors import RESIDUAL_SIDE, SIDE
 from seedcast.operators.bounded import collect_bounded, local_frame
+from seedcast.operators.vcf import VcfFiles
 
 MAX_MARKERS = RESIDUAL_SIDE * RESIDUAL_SIDE
 
@@ -25,5 +27,19 @@ class Panel:
         schema = "snp_id string, position int, panel_ref string, panel_alt string"
         return cls([row.snp_id for row in rows], F.broadcast(local_frame(table.sparkSession, placed, schema)))
 
+    @classmethod
+    def from_vcf(cls, vcf: VcfFiles, side: int = SIDE) -> "Panel":
+        """Without a panel table: the markers that the image of the newest file holds, in file order."""
+        newest = vcf.files().table.where("n_variants > 0").orderBy(F.desc("file_time"), F.desc("file_id")).first()
+        if newest is None:
+            raise InputError("no VCF file has variants")
+        variants = vcf.between(newest.file_id, newest.file_id).variants("variant_ord", "snp_id", "ref_allele", "alt_allele")
+        markers = variants.where(f"variant_ord < {side * side} AND snp_id IS NOT NULL").groupBy("snp_id")
+        firsts = markers.agg(F.expr("min(struct(variant_ord AS panel_ord, ref_allele, alt_allele)) AS earliest"))
+        return cls.from_table(firsts.select("snp_id", "earliest.*"))
+
+    def to_table(self) -> DataFrame:
+        return self.markers.toDF("snp_id", "panel_ord", "ref_allele", "alt_allele")
+
     def __len__(self) -> int:
         return len(self.snp_ids)

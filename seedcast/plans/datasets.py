@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seedcast.functions import tensors
 from seedcast.operators import datasets, genotypes, markers, traits
-from seedcast.operators.datasets import BATCH_SIZE, EPOCHS, SEED, TRAIN_SHARE
+from seedcast.operators.datasets import BATCH_SIZE, EPOCHS, SEED, TRAIN_SHARE, Dataset
 from seedcast.operators.joins import Lookup, salted_join
 from seedcast.operators.traits import QUALITY, QUANTITY
 from seedcast.plans.inputs import Inputs
@@ -14,7 +14,7 @@ from seedcast.storage.workspace import next_run_folder, stage, together, write_t
 
 def _build(inputs: Inputs, role: str, out_dir: str | None, train_share: float, seed: int, strict: bool) -> DataFrame:
     run = next_run_folder(inputs.spark, out_dir, "dataset")
-    dataset = inputs.dataset(role, f"{run}/cohort", strict)
+    dataset = Dataset.build(*inputs.for_training(role), f"{run}/cohort", strict)
     dataset.dictionary.save(inputs.spark, f"{run}/configs")
     digest = F.md5(tensors.tensor_bits(tensors.channel_bits("codes"))).alias("tensor_md5")
     digests, _ = together(
@@ -79,15 +79,16 @@ def epoch_batches(
     spark: SparkSession, data_dir: str, *, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED
 ) -> DataFrame:
     """Shuffle each trait's train and test rows anew for every epoch, and cut them into batches."""
-    rows = stage(Inputs(spark, data_dir).dataset().split(seed=seed).select("trait", "record_id", "n_rows", "split"))
+    dataset = Dataset.build(*Inputs(spark, data_dir).for_training())
+    rows = stage(dataset.split(seed=seed).select("trait", "record_id", "n_rows", "split"))
     batches = datasets.shuffled_batches(rows, epochs, batch_size, seed)
     return batches.select("trait", "record_id", "epoch", "n_rows", "split", "batch_no", "slot")
 
 
 def _scan(inputs: Inputs, role: str, percent: int) -> DataFrame:
-    (vcf, panel), roles = together(inputs.spark, inputs.vcf_and_panel, inputs.roles)
+    vcf, panel, records, roles = inputs.for_training(role)
     cohort = Lookup.of(genotypes.cohort(vcf, panel).select("sample_id", "codes"))
-    observed = traits.observations(inputs.table("phenotypes"), roles.only(role))
+    observed = traits.observations(records, roles)
     if role == QUANTITY:
         return markers.top_markers(markers.correlations(observed, cohort), panel, "abs(r)", percent)
     return markers.top_markers(markers.chi_squares(observed, cohort), panel, "chi_square / n_rows", percent)

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seedcast.models.linear import LinearModel, load_linear_models
 from seedcast.operators import genotypes
-from seedcast.operators.datasets import Dataset
-from seedcast.operators.dictionary import TraitDictionary, fit_labels
-from seedcast.operators.joins import Lookup
+from seedcast.operators.dictionary import TraitDictionary
 from seedcast.operators.panel import Panel
 from seedcast.operators.scoring import Predictor
 from seedcast.operators.traits import TraitRoles
@@ -53,11 +51,7 @@ class Inputs:
     def cohort(self) -> DataFrame:
         return genotypes.cohort(*self.vcf_and_panel())
 
-    def dataset(self, role: str | None = None, cohort_path: str | None = None, strict: bool = False) -> Dataset:
-        """The dataset of all traits, or of those with one role. Its cohort is staged, or kept at `cohort_path`."""
-        cohort, (dictionary, labelled) = together(
-            self.spark,
-            lambda: Lookup.of(self.cohort(), cohort_path),
-            lambda: fit_labels(self.table("phenotypes"), self.roles().only(role)),
-        )
-        return Dataset.match(labelled, dictionary, cohort, strict)
+    def for_training(self, role: str | None = None) -> tuple[VcfFiles, Panel, DataFrame, TraitRoles]:
+        """Genotypes, panel, trait records and the traits of one role, or all: what a dataset is built from."""
+        vcf, panel, records, roles = together(self.spark, self.vcf, self.panel, lambda: self.table("phenotypes"), self.roles)
+        return vcf, panel, records, roles.only(role)
