@@ -5,7 +5,7 @@ import pyarrow as pa
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string or binary array without nulls, and the offsets at which its values start and end."""
+    """The bytes of a string or binary array, and the offsets at which its values start and end."""
     texts = texts.cast(pa.large_binary())
     if len(texts) == 0:
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
@@ -20,13 +20,23 @@ def to_matrix(texts: pa.Array) -> np.ndarray:
     return data.reshape(len(texts), len(data) // max(len(texts), 1))
 
 
+def cut_text(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of `byte_view`, for ASCII bytes."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.tobytes())]
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
+
+
 def to_texts(matrix: np.ndarray) -> pa.Array:
-    """A matrix of ASCII bytes as one string per row."""
-    n_rows, width = matrix.shape
-    offsets = np.arange(n_rows + 1, dtype=np.int32) * width
-    return pa.Array.from_buffers(pa.string(), n_rows, [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+    """The reverse of `to_matrix`, for ASCII bytes."""
+    return cut_text(matrix, np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Cut `values` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first row, and every row that differs from the one before it in any of the columns."""
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(np.append(len(columns[0]) > 0, changes))

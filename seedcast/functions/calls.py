@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seedcast.functions.arrow import byte_view, to_lists
+from seedcast.functions.arrow import byte_view, cut_text, to_lists
 
 FIXED_FIELDS = ("chrom", "pos", "vcf_id", "ref_allele", "alt_allele", "qual", "filter_text", "info", "call_format")
 
@@ -39,8 +39,8 @@ def marker_id(line: str) -> Column:
 
 
 def sample_fields(line: str) -> Column:
-    """The line from its tenth field on, with a tab in front of every field."""
-    return F.expr(f"substring({line}, length(substring_index({line}, '\t', {len(FIXED_FIELDS)})) + 1)")
+    """The bytes of the line from its tenth field on, with a tab in front of every field."""
+    return F.expr(f"substring(binary({line}), octet_length(substring_index({line}, '\t', {len(FIXED_FIELDS)})) + 1)")
 
 
 def call_code(call: Column, unphased: bool = False) -> Column:
@@ -50,7 +50,7 @@ def call_code(call: Column, unphased: bool = False) -> Column:
     return F.coalesce(F.try_element_at(known, F.substring(call, 1, 3)), F.lit(OTHER_CODE))
 
 
-def _recode(calls: pa.Array, unphased: bool) -> tuple[np.ndarray, np.ndarray]:
+def recode(calls: pa.Array, unphased: bool) -> tuple[np.ndarray, np.ndarray]:
     """The marks of all calls in a batch of `sample_fields`, and the offsets at which each line's marks start."""
     text, offsets = byte_view(calls)
     tabs = np.flatnonzero(text == TAB)
@@ -65,19 +65,21 @@ def _recode(calls: pa.Array, unphased: bool) -> tuple[np.ndarray, np.ndarray]:
     return marks, np.searchsorted(tabs, offsets)
 
 
-def mark_stripes(calls: Column | str, width: int, unphased: bool = False) -> Column:
-    """Recode `sample_fields` and cut the marks into an array of stripes of `width` samples."""
+def recode_stripes(calls: pa.Array, width: int, unphased: bool) -> pa.ListArray:
+    """Recode a batch of `sample_fields`, and cut each line's marks into a list of stripes of `width` samples."""
+    marks, offsets = recode(calls, unphased)
+    n_stripes = -(-np.diff(offsets) // width)
+    stripe_no = np.arange(n_stripes.sum()) - np.repeat(np.cumsum(n_stripes) - n_stripes, n_stripes)
+    cuts = np.append(np.repeat(offsets[:-1], n_stripes) + stripe_no * width, len(marks))
+    return to_lists(cut_text(marks, cuts), n_stripes)
+
 
-    @F.arrow_udf("array<binary>")
-    def recode_stripes(batch: pa.Array) -> pa.Array:
-        marks, offsets = _recode(batch, unphased)
-        n_stripes = -(-np.diff(offsets) // width)
-        stripe_no = np.arange(n_stripes.sum()) - np.repeat(np.cumsum(n_stripes) - n_stripes, n_stripes)
-        cuts = np.append(np.repeat(offsets[:-1], n_stripes) + stripe_no * width, len(marks)).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(marks)]
-        return to_lists(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), n_stripes)
+def mark_stripes(calls: Column | str, width: int, unphased: bool = False) -> Column:
+    @F.arrow_udf("array<string>")
+    def stripes(batch: pa.Array) -> pa.Array:
+        return recode_stripes(batch, width, unphased)
 
-    return recode_stripes(calls)
+    return stripes(calls)
 
 
 def code_counts(calls: Column | str, unphased: bool = False) -> Column:
@@ -85,7 +87,7 @@ def code_counts(calls: Column | str, unphased: bool = False) -> Column:
 
     @F.arrow_udf("struct<n_code1 bigint, n_code2 bigint, n_code3 bigint, n_missing bigint>")
     def count_codes(batch: pa.Array) -> pa.Array:
-        marks, offsets = _recode(batch, unphased)
+        marks, offsets = recode(batch, unphased)
         wanted = (marks == ord("1"), marks == ord("2"), (marks == ord(NO_CALL)) | (marks == ord(EMPTY_CALL)))
         ones, twos, missing = (np.diff(np.searchsorted(np.flatnonzero(hits), offsets)) for hits in wanted)
         counts = [ones, twos, np.diff(offsets) - ones - twos, missing]

@@ -1,6 +1,6 @@
 """Quality reports on genotype deliveries."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedcast.functions.arrow import to_matrix
-from seedcast.functions.calls import EMPTY_CALL, NO_CALL, call_code, code_counts, is_called
+from seedcast.functions.calls import EMPTY_CALL, NO_CALL, call_code, code_counts, is_called, recode
 from seedcast.functions.tensors import RESIDUAL_SIDE, SIDE
 from seedcast.operators import genotypes
 from seedcast.operators.joins import Lookup
 from seedcast.operators.panel import Panel
-from seedcast.operators.tallies import tally_positions
 from seedcast.operators.vcf import VcfFiles
 from seedcast.storage.workspace import stage
 
@@ -42,11 +41,24 @@ def codes_per_marker(vcf: VcfFiles) -> DataFrame:
 
 def codes_per_sample(vcf: VcfFiles) -> DataFrame:
     """Code frequencies and missing calls of every sample of every file."""
-    symbols = {"code1": "1", "code2": "2", "dot": NO_CALL, "empty": EMPTY_CALL}
-    tallies = tally_positions(genotypes.variant_stripes(vcf), ["file_id", "stripe"], "marks", symbols)
-    tallies = tallies.selectExpr("*", f"stripe * {genotypes.STRIPE_SAMPLES} + position AS sample_ord")
+    counted, unphased = {"n_code1": "1", "n_code2": "2", "n_dot": NO_CALL, "n_empty": EMPTY_CALL}, vcf.unphased
+
+    def count_by_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Gives every sample of a batch's files a slot, and counts the marks that fall into each."""
+        for batch in batches:
+            marks, offsets = recode(batch["calls"], unphased)
+            file_ids, first_lines, owners = np.unique(batch["file_id"], return_index=True, return_inverse=True)
+            widths = np.diff(offsets)[first_lines]
+            first_slots, n_slots = np.cumsum(widths) - widths, widths.sum()
+            slots = np.arange(len(marks)) + np.repeat(first_slots[owners] - offsets[:-1], widths[owners])
+            counts = {name: np.bincount(slots[marks == ord(mark)], minlength=n_slots) for name, mark in counted.items()}
+            sample_ords = np.int32(np.arange(n_slots) - np.repeat(first_slots, widths))
+            yield pa.record_batch({"file_id": np.repeat(file_ids, widths), "sample_ord": sample_ords, **counts})
+
+    schema = "file_id bigint, sample_ord int, " + ", ".join(f"{name} bigint" for name in counted)
+    tallies = vcf.variants("calls").mapInArrow(count_by_sample, schema).groupBy("file_id", "sample_ord").agg(*_sums(*counted))
     samples = vcf.samples().join(tallies, ["file_id", "sample_ord"], "left")
-    return samples.fillna(0, [f"n_{name}" for name in symbols]).selectExpr(
+    return samples.fillna(0, list(counted)).selectExpr(
         "file_id",
         "sample_ord",
         "sample_id",
@@ -70,7 +82,7 @@ def codes_by_file_and_chromosome(vcf: VcfFiles) -> DataFrame:
 
 def recode_audit(vcf: VcfFiles) -> DataFrame:
     """Every distinct start of a call, with its code under both rules. `n_cut` counts genotypes cut short."""
-    calls = vcf.variants("calls").selectExpr("file_id", "explode(split(substring(calls, 2), '\t')) AS call")
+    calls = vcf.variants("calls").selectExpr("file_id", "explode(split(string(substring(calls, 2)), '\t')) AS call")
     per_file = calls.groupBy("file_id", F.expr("left(call, 3) AS call_start")).agg(
         F.expr("count(*) AS n_calls"),
         F.expr("count_if(octet_length(call) > 3 AND length(substring_index(call, ':', 1)) > 3) AS n_cut"),

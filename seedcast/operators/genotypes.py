@@ -1,81 +1,16 @@
-"""From a row per variant to a row per sample.
+"""Genotypes with a row per sample: in file order for the models, or on the marker panel for a cohort."""
 
-Calls are recoded to one byte each before any shuffle. Every variant is cut into *stripes* of neighbouring samples,
-the variants of a stripe are gathered into a *tile*, and tasks transpose tile by tile. A tile is bounded on both
-sides: by the stripe width, and by a block of lines, the panel or the model input.
-"""
-
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedcast.functions.arrow import byte_view, to_texts
-from seedcast.functions.calls import EMPTY_CALL, NO_CALL, mark_stripes, marks_to_codes
+from seedcast.functions.calls import EMPTY_CALL, mark_stripes, marks_to_codes
 from seedcast.functions.tensors import SIDE
+from seedcast.operators import tiles
 from seedcast.operators.bounded import require_none
 from seedcast.operators.joins import Lookup
 from seedcast.operators.panel import Panel
 from seedcast.operators.vcf import VcfFiles
 
-STRIPE_SAMPLES = 256
-
-
-def stripe_of(sample_ord: str = "sample_ord") -> Column:
-    return F.expr(f"int(({sample_ord}) div {STRIPE_SAMPLES})")
-
-
-def _stripes(vcf: VcfFiles, variants: DataFrame) -> DataFrame:
-    """Replace each variant's `calls` by rows of (stripe, marks)."""
-    stripes = F.posexplode(mark_stripes("calls", STRIPE_SAMPLES, vcf.unphased)).alias("stripe", "marks")
-    return variants.select("*", stripes).drop("calls")
-
-
-def _tiles(variants: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each list of (position, marks) as its positions and a matrix with a row per variant."""
-    members = variants.flatten()
-    positions = members.field("position").to_numpy()
-    marks, offsets = byte_view(members.field("marks"))
-    bounds = variants.offsets.to_numpy()
-    for first, last in pairwise(bounds - bounds[0]):
-        tile = marks[offsets[first] : offsets[last]]
-        yield positions[first:last], tile.reshape(last - first, len(tile) // max(last - first, 1))
-
-
-def _transpose(vcf: VcfFiles, stripes: DataFrame, samples: DataFrame, n_positions: int | None = None) -> DataFrame:
-    """Give each row of `samples` its `marks` from `stripes`, and `n_found`, the number of variants behind them.
-
-    Marks come in the order of the variants' `position`. With `n_positions` they stand at exactly that position, and
-    positions without a variant are missing calls.
-    """
-    width = STRIPE_SAMPLES
-
-    def transpose_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (positions, tile), wanted in zip(_tiles(batch["variants"]), batch["samples"]):
-                wanted = pa.RecordBatch.from_struct_array(wanted.values)
-                places = positions if n_positions is not None else np.argsort(np.argsort(positions))
-                marks = np.full((n_positions or len(places), len(wanted)), ord(NO_CALL), np.uint8)
-                if len(places):
-                    marks[places] = tile[:, wanted["sample_ord"].to_numpy() % width]
-                n_found = pa.array(np.full(len(wanted), len(places), np.int32))
-                yield wanted.append_column("marks", to_texts(marks.T)).append_column("n_found", n_found)
-
-    variant_rows = stripes.selectExpr("file_id", "stripe", "struct(position, marks) AS variant")
-    sample_rows = samples.select("file_id", stripe_of().alias("stripe"), F.struct("*").alias("sample"))
-    tiles = (
-        variant_rows.unionByName(sample_rows, allowMissingColumns=True)
-        .repartition(vcf.n_tasks, "file_id", "stripe")
-        .groupBy("file_id", "stripe")
-        .agg(F.expr("collect_list(variant) AS variants"), F.expr("collect_list(sample) AS samples"))
-        .where("size(samples) > 0")
-    )
-    schema = f"{samples.schema.toNullable().toDDL()}, marks string, n_found int"
-    return tiles.select("variants", "samples").mapInArrow(transpose_tiles, schema)
-
 
 def model_inputs(vcf: VcfFiles, side: int = SIDE, samples: DataFrame | None = None) -> DataFrame:
     """Every sample, or the given ones, with the `codes` that its image holds: its file's variants in file order."""
@@ -83,37 +18,14 @@ def model_inputs(vcf: VcfFiles, side: int = SIDE, samples: DataFrame | None = No
     if samples is None:
         samples = vcf.samples().select("file_id", "sample_ord", "sample_id")
     variants = vcf.variants("line_no", "variants_before", "calls").where(f"variants_before < {cells}")
-    marked = _transpose(vcf, _stripes(vcf, variants.withColumnRenamed("line_no", "position")), samples)
+    marked = tiles.transpose(vcf, variants.selectExpr("*", "line_no AS position"), samples)
     return marked.select(*samples.columns, marks_to_codes(f"left(marks, {cells})").alias("codes"))
 
 
 def genotype_matrix(vcf: VcfFiles) -> DataFrame:
     """Every sample with the `codes` of all its file's variants. Blocks are transposed apart and then strung up."""
-    width = STRIPE_SAMPLES
-
-    def transpose_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = zip(*(batch[name].to_numpy() for name in ("file_id", "block", "stripe")))
-            for (positions, tile), (file_id, block, stripe) in zip(_tiles(batch["variants"]), keys):
-                n_samples = tile.shape[1]
-                yield pa.record_batch(
-                    {
-                        "file_id": np.full(n_samples, file_id),
-                        "sample_ord": np.arange(n_samples, dtype=np.int32) + stripe * width,
-                        "block": np.full(n_samples, block),
-                        "marks": to_texts(tile[np.argsort(positions)].T),
-                    }
-                )
-
-    segments = (
-        _stripes(vcf, vcf.variants("block", "line_no", "calls"))
-        .repartition(vcf.n_tasks, "file_id", "block", "stripe")
-        .groupBy("file_id", "block", "stripe")
-        .agg(F.expr("collect_list(struct(line_no AS position, marks)) AS variants"))
-        .mapInArrow(transpose_blocks, "file_id bigint, sample_ord int, block bigint, marks string")
-    )
     in_order = F.expr("array_join(sort_array(collect_list(struct(block, marks))).marks, '') AS marks")
-    rows = segments.groupBy("file_id", "sample_ord").agg(in_order)
+    rows = tiles.transpose_blocks(vcf).groupBy("file_id", "sample_ord").agg(in_order)
     codes = marks_to_codes("coalesce(marks, '')").alias("codes")
     named = vcf.samples().hint("shuffle_hash").join(rows, ["file_id", "sample_ord"], "left")
     return named.select("file_id", "sample_ord", "sample_id", "n_variants", codes)
@@ -133,9 +45,7 @@ def genotyped_samples(vcf: VcfFiles) -> DataFrame:
 def panel_marks(vcf: VcfFiles, panel: Panel, samples: DataFrame) -> DataFrame:
     """Give `samples` their `marks` in panel order, from each marker's first variant in their file."""
     on_panel = vcf.variants("line_no", "snp_id", "calls").join(panel.markers, "snp_id")
-    stripes = _stripes(vcf, on_panel.select("file_id", "line_no", "position", "calls"))
-    firsts = stripes.groupBy("file_id", "stripe", "position").agg(F.expr("min_by(marks, line_no) AS marks"))
-    return _transpose(vcf, firsts, samples, len(panel))
+    return tiles.transpose(vcf, on_panel, samples, len(panel))
 
 
 def cohort(vcf: VcfFiles, panel: Panel) -> DataFrame:
@@ -147,28 +57,24 @@ def cohort(vcf: VcfFiles, panel: Panel) -> DataFrame:
     return marked.select("sample_id", "file_id", "n_files", n_absent, marks_to_codes("marks").alias("codes"))
 
 
-def variant_stripes(vcf: VcfFiles, columns: Sequence[str] = ()) -> DataFrame:
-    """A row per variant and stripe, with `marks` and the named columns of `VcfFiles.variants`."""
-    return _stripes(vcf, vcf.variants(*columns, "calls"))
-
-
 def long_calls(vcf: VcfFiles, strict: bool = False) -> DataFrame:
     """A row per variant and sample. Rows multiply only in the last step, after every join and shuffle."""
-    stripes = variant_stripes(vcf, ["block", "line_no", "variants_before", "snp_id"])
+    marks = F.posexplode(mark_stripes("calls", tiles.STRIPE_SAMPLES, vcf.unphased)).alias("stripe", "marks")
+    stripes = vcf.variants("block", "line_no", "variants_before", "snp_id", "calls").select("*", marks).drop("calls")
     if strict:
-        empty = stripes.where(f"contains(string(marks), '{EMPTY_CALL}')")
+        empty = stripes.where(f"contains(marks, '{EMPTY_CALL}')")
         require_none(empty.select("file_id", "line_no"), "some variants have an empty call")
     in_order = F.expr("sort_array(collect_list(struct(sample_ord, sample_id))).sample_id AS sample_ids")
-    names = Lookup.of(vcf.samples().groupBy("file_id", stripe_of().alias("stripe")).agg(in_order))
+    names = Lookup.of(vcf.samples().groupBy("file_id", tiles.stripe_of().alias("stripe")).agg(in_order))
     numbered = stripes.repartition(vcf.n_tasks, "file_id", "block", "stripe").selectExpr(
         "*",
         "variants_before - 1 + row_number() OVER (PARTITION BY file_id, block, stripe ORDER BY line_no) AS variant_ord",
     )
     calls = (
         names.join_to(numbered, ["file_id", "stripe"])
-        .withColumn("codes", marks_to_codes("string(marks)").cast("binary"))
+        .withColumn("codes", marks_to_codes("marks").cast("binary"))
         .selectExpr("*", "posexplode(sample_ids) AS (place, sample_id)")
     )
-    sample_ord = f"stripe * {STRIPE_SAMPLES} + place AS sample_ord"
+    sample_ord = f"stripe * {tiles.STRIPE_SAMPLES} + place AS sample_ord"
     code = "ascii(string(substring(codes, place + 1, 1))) - ascii('0') AS code"
     return calls.selectExpr("file_id", "variant_ord", sample_ord, "snp_id", "sample_id", code)

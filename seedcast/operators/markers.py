@@ -16,11 +16,10 @@ from seedcast.operators.joins import Lookup
 from seedcast.operators.metrics import SCORE_DECIMALS
 from seedcast.operators.panel import Panel
 from seedcast.operators.scoring import SCORING_BATCH
-from seedcast.operators.tallies import tally_positions
+from seedcast.operators.tallies import CODE_DIGITS, tally_codes
 from seedcast.storage.workspace import stage
 
 TOP_PERCENT = 5
-CODE_SYMBOLS = {"1": "1", "2": "2", "3": "3"}
 
 
 def top_markers(markers: DataFrame, panel: Panel, strength: str, percent: int = TOP_PERCENT) -> DataFrame:
@@ -46,7 +45,7 @@ def correlations(observed: DataFrame, cohort: Lookup) -> DataFrame:
     # Centred amounts keep the sums below free of cancellation.
     centred = observed.join(spreads, "trait").selectExpr("trait", "record_id", "acid", "spread", "amount - mean AS offset")
     pairs = cohort.select("sample_id AS acid", "codes").join_to(centred, ["acid"])
-    moments = tally_positions(pairs, ["trait", "spread"], "codes", CODE_SYMBOLS, "offset").selectExpr(
+    moments = tally_codes(pairs, ["trait", "spread"], "offset").selectExpr(
         "*",
         "n_1 + n_2 + n_3 AS n_rows",
         "(n_3 - n_1) / n_rows AS shift",
@@ -68,11 +67,11 @@ def chi_squares(observed: DataFrame, cohort: Lookup) -> DataFrame:
     The statistic is n * (sum of count^2 / (row total * column total) - 1), so empty cells need no rows.
     """
     pairs = cohort.select("sample_id AS acid", "codes").join_to(observed, ["acid"])
-    cells = tally_positions(pairs, ["trait", "level_name"], "codes", CODE_SYMBOLS)
-    totals = [f"sum(n_{code}) AS n_{code}" for code in CODE_SYMBOLS]
-    totals += [f"sum(pow(n_{code}, 2) / (n_1 + n_2 + n_3)) AS squares_{code}" for code in CODE_SYMBOLS]
+    cells = tally_codes(pairs, ["trait", "level_name"])
+    totals = [f"sum(n_{code}) AS n_{code}" for code in CODE_DIGITS]
+    totals += [f"sum(pow(n_{code}, 2) / (n_1 + n_2 + n_3)) AS squares_{code}" for code in CODE_DIGITS]
     tables = cells.groupBy("trait", "position").agg(F.expr("count(*) AS n_levels"), *map(F.expr, totals))
-    terms = " + ".join(f"coalesce(try_divide(squares_{code}, n_{code}), 0)" for code in CODE_SYMBOLS)
+    terms = " + ".join(f"coalesce(try_divide(squares_{code}, n_{code}), 0)" for code in CODE_DIGITS)
     return (
         tables.selectExpr("*", "n_1 + n_2 + n_3 AS n_rows")
         .where("n_levels > 1 AND greatest(n_1, n_2, n_3) < n_rows")
@@ -82,7 +81,7 @@ def chi_squares(observed: DataFrame, cohort: Lookup) -> DataFrame:
 
 def code_shares(cohort: DataFrame) -> DataFrame:
     """Per marker `position`, the `shares` of the cohort with each code."""
-    counts = tally_positions(cohort.withColumn("everyone", F.lit(0)), ["everyone"], "codes", CODE_SYMBOLS)
+    counts = tally_codes(cohort.withColumn("everyone", F.lit(0)), ["everyone"])
     return counts.selectExpr("position", "transform(array(n_1, n_2, n_3), n -> n / (n_1 + n_2 + n_3)) AS shares")
 
 

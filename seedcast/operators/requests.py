@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedcast.operators import genotypes
+from seedcast.operators import genotypes, tiles
 from seedcast.operators.bounded import local_frame
 from seedcast.operators.joins import Lookup, salted_join
 from seedcast.operators.scoring import Predictor
@@ -45,10 +45,10 @@ def serve(validated: DataFrame, inputs_of: Callable[[Lookup], DataFrame], predic
     """
     accepted = validated.where("status = 'ok'")
     wanted = Lookup.of(accepted.groupBy("file_id").agg(F.expr("collect_set(trait) AS traits")))
-    predictions = predictor.predict(inputs_of(wanted), "traits").withColumn("stripe", genotypes.stripe_of())
-    stripes = F.explode(F.sequence(F.lit(0), genotypes.stripe_of("n_samples - 1"))).alias("stripe")
+    predictions = predictor.predict(inputs_of(wanted), "traits").withColumn("stripe", tiles.stripe_of())
+    stripes = F.explode(F.sequence(F.lit(0), tiles.stripe_of("n_samples - 1"))).alias("stripe")
     asked = accepted.select("request_id", "requested_at", "file_id", "trait", stripes)
-    served = salted_join(asked, predictions, ["file_id", "trait", "stripe"], fan_out=genotypes.STRIPE_SAMPLES)
+    served = salted_join(asked, predictions, ["file_id", "trait", "stripe"], fan_out=tiles.STRIPE_SAMPLES)
     return served.select(*PREDICTION_COLUMNS, "requested_at")
 
 

@@ -1,4 +1,4 @@
-"""Position-wise counts over runs of codes, without making a row per call."""
+"""Code counts per marker over groups of samples, without making a row per call."""
 
 from collections.abc import Iterator, Sequence
 
@@ -9,39 +9,38 @@ from pyspark.sql import functions as F
 
 from seedcast.functions.arrow import to_matrix
 
-HELD_POSITIONS = 1 << 21
-CELLS_PER_STEP = 1 << 22
+CODE_DIGITS = "123"
 
+# A task hands its totals on when it holds this many groups times markers.
+HELD_TOTALS = 1 << 21
+CODES_PER_STEP = 1 << 18
 
-def tally_positions(
-    rows: DataFrame, keys: Sequence[str], text: str, symbols: dict[str, str], weight: str | None = None
-) -> DataFrame:
-    """Count how often each symbol stands at each `position` of `text`, which is equally long within a group.
 
-    `symbols` maps names to characters. The result has the keys, `position` and a count `n_<name>` per symbol; with
-    `weight`, also `sum_<name>`, that column's total over the same rows. Tasks add up their own rows first.
+def tally_codes(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Per group and marker `position`, how many rows have each code there, as `n_1`, `n_2` and `n_3`.
+
+    `rows` has `codes` in panel order. With `weight`, `sum_1` to `sum_3` total that column over the same rows. Tasks
+    add up their own rows before the shuffle.
     """
-    characters = [ord(character) for character in symbols.values()]
-    counts = [f"n_{name}" for name in symbols]
-    sums = [f"sum_{name}" for name in symbols] if weight else []
-    held_positions = HELD_POSITIONS
+    counts = [f"n_{code}" for code in CODE_DIGITS]
+    sums = [f"sum_{code}" for code in CODE_DIGITS] if weight else []
+    held_totals = HELD_TOTALS
 
     def tally(members: pa.RecordBatch) -> np.ndarray:
-        matrix = to_matrix(members[text])
+        matrix = to_matrix(members["codes"])
         factors = np.array([np.ones(len(members)), *([members[weight].to_numpy()] if weight else [])])
-        totals = np.zeros((len(factors), len(characters), matrix.shape[1]))
-        step = max(CELLS_PER_STEP // max(matrix.shape[1], 1), 1)
+        totals = np.zeros((len(factors), len(CODE_DIGITS), matrix.shape[1]))
+        step = max(CODES_PER_STEP // max(matrix.shape[1], 1), 1)
         for start in range(0, len(matrix), step):
-            for index, character in enumerate(characters):
-                totals[:, index] += factors[:, start : start + step] @ (matrix[start : start + step] == character)
+            for index, code in enumerate(CODE_DIGITS):
+                totals[:, index] += factors[:, start : start + step] @ (matrix[start : start + step] == ord(code))
         return np.concatenate(totals)
 
     def emit(held: dict[tuple, np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
-        widths = [totals.shape[1] for totals in held.values()]
-        owners = np.repeat(np.arange(len(held)), widths)
+        figures = np.hstack(list(held.values()))
+        owners, positions = np.divmod(np.arange(figures.shape[1], dtype=np.int32), figures.shape[1] // len(held))
         groups = [pa.array(values, schema.field(key).type).take(owners) for key, values in zip(keys, zip(*held))]
-        positions = np.concatenate([np.arange(width, dtype=np.int32) for width in widths])
-        return pa.record_batch([*groups, positions, *np.hstack(list(held.values()))], [*keys, "position", *counts, *sums])
+        return pa.record_batch([*groups, positions, *figures], [*keys, "position", *counts, *sums])
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
@@ -50,7 +49,7 @@ def tally_positions(
             groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
             for group, members in zip(zip(*(groups[key].to_pylist() for key in keys)), groups["row_list"]):
                 held[group] = held.get(group, 0) + tally(batch.take(members.values))
-            if sum(totals.shape[1] for totals in held.values()) > held_positions:
+            if sum(totals.shape[1] for totals in held.values()) > held_totals:
                 yield emit(held, batch.schema)
                 held = {}
         if held:
@@ -58,6 +57,6 @@ def tally_positions(
 
     figures = ", ".join(f"{name} double" for name in (*counts, *sums))
     schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, position int, {figures}"
-    partial = rows.select(*keys, text, *([weight] if weight else [])).mapInArrow(tally_partition, schema)
+    partial = rows.select(*keys, "codes", *([weight] if weight else [])).mapInArrow(tally_partition, schema)
     totals = [f"sum(bigint({name})) AS {name}" for name in counts] + [f"sum({name}) AS {name}" for name in sums]
     return partial.groupBy(*keys, "position").agg(*map(F.expr, totals))

@@ -22,6 +22,7 @@ INDEX_ROW_BYTES = 72
 CALLS_PER_TASK = 64 << 20
 
 TALLY_KEYS = ("file_id", "block", "kind", "n_fields", "own_line")
+_MAY_BE_REJECTED = "line_no >= first_rejected AND line_no <= last_rejected"
 
 
 def _block() -> str:
@@ -68,7 +69,7 @@ def _index_blocks(lines: DataFrame) -> DataFrame:
     tallies = (
         classify_lines(lines)
         .groupBy(*TALLY_KEYS, text)
-        .agg(*tally_measures(), F.expr("max(received_at) AS received_at"))
+        .agg(*tally_measures(), F.expr("max(line_no) AS last_line"), F.expr("max(received_at) AS received_at"))
     )
     blocks = (
         judge_tallies(tallies)
@@ -79,6 +80,8 @@ def _index_blocks(lines: DataFrame) -> DataFrame:
             F.expr("sum(n_lines) AS block_lines"),
             F.expr("sum(IF(is_variant, n_lines, 0)) AS block_variants"),
             F.expr("sum(IF(is_rejected, n_lines, 0)) AS block_rejected"),
+            F.expr("min(IF(is_rejected, first_line, NULL)) AS first_rejected"),
+            F.expr("max(IF(is_rejected, last_line, NULL)) AS last_rejected"),
         )
     )
     in_order = "PARTITION BY file_id ORDER BY block"
@@ -148,7 +151,7 @@ class VcfFiles:
         """A row per sample of each valid header. The k-th repeat of a name gets the `sample_id` name.k."""
         # A header is a single row, so partitioning headers by file puts no more in a task than reading them does.
         headers = self.blocks.table.where("header IS NOT NULL").repartition("file_id")
-        names = F.split(F.substr(sample_fields("header"), F.lit(2)), "\t")
+        names = F.split(F.substr(sample_fields("header").cast("string"), F.lit(2)), "\t")
         samples = headers.select(
             "file_id", F.posexplode(names).alias("sample_ord", "sample_name"), "n_variants", "file_time"
         )
@@ -163,9 +166,9 @@ class VcfFiles:
         `n_variants` and `variants_before` of the index. Only `variant_ord` can cost a shuffle.
         """
         rows = self._lines_of("block_variants > 0").where("line_no > header_no AND line != ''")
-        # Fields need counting again only in blocks that have a rejected line.
+        # Fields need counting again only between a block's first and last rejected line.
         fits = field_count("line") == F.col("n_samples") + len(FIXED_FIELDS)
-        rows = rows.where(F.expr("block_rejected = 0") | fits)
+        rows = rows.where(F.expr(f"({_MAY_BE_REJECTED}) IS NOT TRUE") | fits)
         parsed = {name: _variant_column(name) for name in ("file_id", *columns) if name != "variant_ord"}
         if "variant_ord" not in columns:
             return rows.select(*parsed.values())
@@ -180,7 +183,7 @@ class VcfFiles:
         reason = """CASE WHEN n_expected IS NULL THEN 'bad_header' WHEN n_fields < n_expected THEN 'too_few_fields'
                          ELSE 'too_many_fields' END AS reason"""
         return (
-            lines.where("line_no >= header_no AND line != ''")
+            lines.where(f"{_MAY_BE_REJECTED} AND line != ''")
             .withColumn("n_fields", field_count("line"))
             .selectExpr("*", f"IF(n_samples > 0, n_samples + {len(FIXED_FIELDS)}, NULL) AS n_expected")
             .where("n_fields IS DISTINCT FROM n_expected")
@@ -192,8 +195,8 @@ class VcfFiles:
 
     def _lines_of(self, condition: str) -> DataFrame:
         """The lines of the blocks that meet `condition`, with what the index knows about them."""
-        columns = ("file_id", "block", "header_no", "n_samples", "n_variants", "variants_before", "block_rejected")
-        blocks = self.blocks.table.where(condition).selectExpr(*columns)
+        known = ("header_no", "n_samples", "n_variants", "variants_before", "first_rejected", "last_rejected")
+        blocks = self.blocks.table.where(condition).selectExpr("file_id", "block", *known)
         blocks = blocks.hint("broadcast" if self.blocks.fits_broadcast else "shuffle_hash")
         return self.lines.selectExpr("file_id", "line_no", "line", _block()).join(blocks, ["file_id", "block"])
 

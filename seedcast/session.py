@@ -8,10 +8,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Genotype text inflates about tenfold when read, so even small files are worth splitting.
+    # Genotype text inflates about tenfold when read, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # Tiles are gathered by hashing; the default gives up and sorts after 128 of them.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
+    # Jobs share most of their generated code. These two let it be compiled once, also across streams.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
