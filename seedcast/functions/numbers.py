@@ -16,9 +16,12 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def parse_number(text: Column) -> Column:
-    """The number that `text` spells, spaces around it ignored. One too large for a double comes out infinite."""
-    return F.regexp_extract(text, rf"\A *+({NUMBER}) *+\z", 1).try_cast("double")
+def parse_number(text: Column, before: str = "", after: str = r"\z") -> Column:
+    """The number that `text` spells between the patterns `before` and `after`, spaces around it ignored.
+
+    One too large for a double comes out infinite.
+    """
+    return F.regexp_extract(text, rf"\A{before} *+({NUMBER}) *+{after}", 1).try_cast("double")
 
 
 def pearson(x: str, y: str) -> Column:

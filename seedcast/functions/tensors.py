@@ -62,3 +62,8 @@ def feature_vector(codes: Column | str) -> Column:
 def code_indexes(digits: np.ndarray) -> np.ndarray:
     """ASCII codes as row numbers of `CHANNELS`, which is the form that models take."""
     return digits - np.uint8(ord("1"))
+
+
+def channel_values(codes: np.ndarray) -> np.ndarray:
+    """Rows of `code_indexes` as (samples, channels, markers). Each channel is 0 for exactly one code."""
+    return (codes[:, None, :] != np.uint8(CHANNELS.argmin(axis=0))[:, None]).astype(np.float64)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from seedcast.errors import LimitError
-from seedcast.functions.tensors import CHANNELS, SIDE
+from seedcast.functions.tensors import CHANNELS, SIDE, channel_values
 from seedcast.models.base import MAX_MODEL_BYTES, Model
 from seedcast.operators.bounded import local_frame
 
@@ -31,7 +31,7 @@ def smallest_side(n_markers: int) -> int:
 
 @dataclass
 class LinearModel(Model):
-    """`weights` has the shape (cells, channels, outputs) and covers only the `cells` that have any."""
+    """`weights` has the shape (channels, cells, outputs) and covers only the `cells` that have any."""
 
     bias: np.ndarray
     cells: np.ndarray
@@ -42,16 +42,16 @@ class LinearModel(Model):
 
     @classmethod
     def from_code_effects(cls, effects: np.ndarray, bias: np.ndarray) -> "LinearModel":
-        """From what each code of each marker adds to each output, shaped (markers, codes, outputs)."""
-        weights = on_grid(np.linalg.inv(CHANNELS) @ effects)
+        """From what each code of each marker adds to each output, shaped (codes, markers, outputs)."""
+        weights = on_grid(np.tensordot(np.linalg.inv(CHANNELS), effects, 1))
         return cls(on_grid(bias), np.arange(len(effects)), weights, smallest_side(len(effects)))
 
     def fold(self, n_markers: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions among `n_markers` that have weights, and those weights summed over each one's cells."""
         if self._last_fold[0] != n_markers:
             positions, owners = np.unique(self.cells % n_markers, return_inverse=True)
-            folded = np.zeros((len(positions), *self.weights.shape[1:]))
-            np.add.at(folded, owners, self.weights)
+            folded = np.zeros((len(CHANNELS), len(positions), len(self.bias)))
+            np.add.at(folded, (slice(None), owners), self.weights)
             self._last_fold = (n_markers, positions, folded)
         return self._last_fold[1:]
 
@@ -60,7 +60,7 @@ class LinearModel(Model):
         with np.errstate(invalid="ignore"):
             positions, folded = self.fold(max(codes.shape[1], 1))
             shape = (len(codes), len(positions) * len(CHANNELS))
-            channels = CHANNELS.take(codes[:, positions], axis=0).reshape(shape) if codes.size else np.zeros(shape)
+            channels = channel_values(codes.take(positions, axis=1)).reshape(shape) if codes.size else np.zeros(shape)
             return self.bias + channels @ folded.reshape(-1, len(self.bias))
 
 
@@ -81,10 +81,10 @@ def load_linear_models(table: DataFrame, side: int = SIDE) -> dict[str, LinearMo
         for row, weights in zip(dense, outputs["weights"]):
             given = weights.values[:n_values].fill_null(0).to_numpy()
             row[: len(given)] = given
-        by_cell = dense.reshape(len(indexes), len(CHANNELS), -1).T
-        cells = np.flatnonzero((by_cell != 0).any(axis=(1, 2)))
+        by_cell = dense.reshape(len(indexes), len(CHANNELS), -1).transpose(1, 2, 0)
+        cells = np.flatnonzero((by_cell != 0).any(axis=(0, 2)))
         bias, output_ids = outputs["bias"].to_numpy().astype(np.float64), tuple(outputs["output_idx"].to_pylist())
-        models[trait] = LinearModel(bias, cells, by_cell[cells], side, output_ids)
+        models[trait] = LinearModel(bias, cells, by_cell[:, cells], side, output_ids)
     return models
 
 
@@ -92,8 +92,8 @@ def linear_model_table(spark: SparkSession, models: Mapping[str, LinearModel]) -
     """The rows that `load_linear_models` reads."""
     rows = []
     for trait, model in models.items():
-        dense = np.zeros((model.side * model.side, *model.weights.shape[1:]))
-        dense[model.cells] = model.weights
+        dense = np.zeros((len(CHANNELS), model.side * model.side, len(model.bias)))
+        dense[:, model.cells] = model.weights
         for column, output_idx in enumerate(model.output_ids or range(len(model.bias))):
-            rows.append((trait, output_idx, model.bias[column], dense[:, :, column].T.ravel()))
+            rows.append((trait, output_idx, model.bias[column], dense[:, :, column].ravel()))
     return local_frame(spark, rows, SCHEMA)

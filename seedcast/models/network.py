@@ -51,16 +51,20 @@ class Wiring:
 
     def scatter(self, columns: np.ndarray) -> np.ndarray:
         """The reverse of `gather`: add up what all taps send back to each input unit."""
-        order, read, starts = self._readers
         taps = columns.reshape(len(columns) // len(self.sources), self.sources.size, -1)
-        values = np.zeros((len(taps), self.n_inputs, taps.shape[2]), columns.dtype)
-        values[:, read] = np.add.reduceat(taps.take(order, axis=1), starts, axis=1)
-        return values
+        busiest_first, turns = self._turns
+        sums = np.zeros((len(taps), self.n_inputs, taps.shape[2]), columns.dtype)
+        for readers in turns:
+            sums[:, : len(readers)] += taps.take(readers, axis=1)
+        return sums.take(np.argsort(busiest_first), axis=1)
 
     @cached_property
-    def _readers(self) -> tuple[np.ndarray, ...]:
-        order = np.argsort(self.sources, axis=None, kind="stable")
-        return order, *np.unique(self.sources.ravel()[order], return_index=True)
+    def _turns(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The input units by falling number of readers, and for each k the k-th reader of all units that have one."""
+        counts = np.bincount(self.sources.ravel(), minlength=self.n_inputs)
+        readers, busiest_first = np.argsort(self.sources, axis=None), np.argsort(-counts)
+        firsts = (np.cumsum(counts) - counts)[busiest_first]
+        return busiest_first, [readers[firsts[: (counts > turn).sum()] + turn] for turn in range(counts.max())]
 
 
 def wire(layers: Sequence[Layer], n_markers: int, side: int) -> list[Wiring | None]:

@@ -11,7 +11,7 @@ from seedcast.operators.bounded import local_frame
 from seedcast.storage.workspace import stage_measured
 
 BROADCAST_BYTES = 32 << 20
-ROWS_PER_SALT = 1 << 20
+ROWS_PER_SALT = 1 << 17
 SALTED_KEYS = 10_000
 
 
@@ -66,8 +66,9 @@ def salted_join(
     counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > rows_per_salt)
     hottest = counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
     if not hottest:
-        return rows.join(other, list(keys), how)
-    salts = [(hashed, -(-n_rows // rows_per_salt)) for hashed, n_rows in hottest]
+        return rows.join(other.hint("merge"), list(keys), how)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = [(hashed, min(-(-n_rows // rows_per_salt), 4 * n_tasks)) for hashed, n_rows in hottest]
     hot = F.broadcast(local_frame(rows.sparkSession, salts, "key_hash bigint, n_salts bigint"))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
@@ -75,5 +76,6 @@ def salted_join(
 
     left = with_salt_count(rows).withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "n_salts"))
     right = with_salt_count(other).withColumn("salt", F.expr("explode(sequence(0L, n_salts - 1))"))
-    helpers = ("key_hash", "n_salts")
-    return left.drop(*helpers).join(right.drop(*helpers), [*keys, "salt"], how).drop("salt")
+    # A fixed number of partitions keeps Spark from merging small inputs whose output is large.
+    left, right = (side.drop("key_hash", "n_salts").repartition(n_tasks, *keys, "salt") for side in (left, right))
+    return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seedcast.functions.numbers import finite, parse_number
 from seedcast.operators.joins import Lookup
-from seedcast.operators.ordering import with_position
+from seedcast.operators.ordering import top_per_group, with_position
 
 LOG = ("experiment_id", "folder", "file_name")
 CURVE = (*LOG, "trait")
@@ -38,33 +38,53 @@ def training_size() -> Column:
     return F.regexp_extract("file_name", r"\A([0-9]{1,9})_out\.txt\z", 1).try_cast("int")
 
 
+def body_edges(lines: DataFrame) -> DataFrame:
+    """Per log that has a body, the line numbers `last_head` and `first_tail` between which it lies.
+
+    Only the few lowest and highest numbers of each task's lines reach the window of a log.
+    """
+    ends = f"stack(2, {HEAD_LINES}, line_no, {TAIL_LINES}, ~line_no) AS (depth, inwards)"
+    numbers = lines.select(*LOG, "line_no").distinct().selectExpr("*", ends)
+    outermost = top_per_group(numbers, [*LOG, "depth"], [F.asc("inwards")], HEAD_LINES, "place")
+    edges = outermost.groupBy(*LOG).agg(
+        F.expr(f"max(line_no) FILTER (WHERE place = depth AND depth = {HEAD_LINES}) AS last_head"),
+        F.expr(f"max(line_no) FILTER (WHERE place = depth AND depth = {TAIL_LINES}) AS first_tail"),
+    )
+    return edges.where("last_head < first_tail")
+
+
 def parse_lines(lines: DataFrame, traits: Sequence[str], whole_words: bool = True) -> DataFrame:
-    """Reduce each line of the known folders to the `traits` that it names and its `figures`. Works on streams too.
+    """A row per line and `trait` that it names, with its `figures`, wherever in its log the line stands.
 
     Without `whole_words`, a line about rd1 also counts for d1.
     """
-    line, wanted = F.expr("trim(TRAILING ' \t' FROM line)"), F.lit(list(dict.fromkeys(traits))).cast("array<string>")
-    parts = lines.where(F.col("folder").isin(*FIGURES)).withColumn("parts", F.split(line, r" \| ", 3))
-    subject = F.expr("IF(size(parts) > 1, parts[0], NULL)")
-    named = F.array_intersect(F.split(subject, " "), wanted) if whole_words else F.filter(wanted, lambda trait: subject.contains(trait))
+    parts = F.split(F.expr("trim(TRAILING ' \t' FROM line)"), r" \| ", 3)
+    subject, wanted = F.expr("IF(size(parts) > 1, parts[0], NULL)"), F.lit(sorted(set(traits))).cast("array<string>")
+    if whole_words:
+        named = F.array_intersect(F.split(subject, " "), wanted)
+    else:
+        named = F.filter(wanted, lambda trait: subject.contains(trait))
+    places = range(len(FIGURES[QUALITY_FOLDER]))
+    numbers = {f"number_{place}": parse_number(F.get("pieces", place), "[^:]*+:", r"(?::|\z)") for place in places}
     n_figures = " ".join(f"WHEN '{folder}' THEN {len(names)}" for folder, names in FIGURES.items())
-    pieces = f"transform(sequence(1, CASE folder {n_figures} END), n -> split_part(split_part(parts[1], ',', n), ':', 2))"
-    figures = F.transform(F.transform(F.expr(pieces), parse_number), finite)
-    return parts.withColumn("traits", named).select(
-        *LOG, "line_no", "traits", F.when(F.array_size("traits") > 0, figures).alias("figures")
+    figures = F.slice(F.array(*[finite(F.col(name)) for name in numbers]), 1, F.expr(f"CASE folder {n_figures} END"))
+    return (
+        lines.where(F.col("folder").isin(*FIGURES) & F.col("line").contains(" | "))
+        .withColumn("parts", parts)
+        .selectExpr("*", "split(get(parts, 1), ',') AS pieces")
+        .withColumns(numbers)
+        .select(*LOG, F.explode(named).alias("trait"), "line_no", figures.alias("figures"))
     )
 
 
-def trim_to_bodies(parsed: DataFrame) -> DataFrame:
-    """Drop repeated lines, and blank the `traits` and `figures` of the lines outside each log's body."""
-    in_body = f"position >= {HEAD_LINES} AND position < group_size - {TAIL_LINES}"
-    return with_position(parsed.distinct(), LOG, "line_no").selectExpr(
-        *LOG, "line_no", f"IF({in_body}, traits, NULL) AS traits", f"IF({in_body}, figures, NULL) AS figures"
-    )
+def inside_bodies(parsed: DataFrame, edges: DataFrame) -> DataFrame:
+    """The rows of `parse_lines` that lie within `body_edges`, once each."""
+    inside = Lookup.of(edges).join_to(parsed, LOG).where("line_no > last_head AND line_no < first_tail")
+    return inside.select(*CURVE, "line_no", "figures").distinct()
 
 
-def metric_lines(bodies: DataFrame) -> DataFrame:
-    return bodies.selectExpr(*LOG, "explode(traits) AS trait", "line_no", "figures")
+def metric_lines(lines: DataFrame, traits: Sequence[str], whole_words: bool = True) -> DataFrame:
+    return inside_bodies(parse_lines(lines, traits, whole_words), body_edges(lines))
 
 
 def number_epochs(metrics: DataFrame) -> DataFrame:
@@ -138,17 +158,16 @@ def size_gains(metrics: DataFrame) -> DataFrame:
     return sizes.selectExpr("*", "mean_best - lag(mean_best) OVER (PARTITION BY folder, trait ORDER BY n_samples) AS gain")
 
 
-def completeness(bodies: DataFrame, full_epochs: int = FULL_EPOCHS) -> DataFrame:
-    """A row per log that tells whether all its curves have `full_epochs` readable epochs."""
-    logs = bodies.groupBy(*LOG).agg(
-        F.expr("count(*) AS n_lines"), F.expr("count_if(exists(figures, figure -> figure IS NULL)) AS n_unreadable")
-    )
-    lengths = metric_lines(bodies).groupBy(*CURVE).agg(F.expr("int(count(*)) AS n"))
+def completeness(lines: DataFrame, metrics: DataFrame, full_epochs: int = FULL_EPOCHS) -> DataFrame:
+    """A row per log of distinct `lines` that tells whether all its curves have `full_epochs` readable epochs."""
+    faults = unreadable(metrics).groupBy(*LOG).agg(F.expr("count(DISTINCT line_no) AS n_unreadable"))
+    logs = lines.groupBy(*LOG).agg(F.expr("count(*) AS n_lines")).join(faults, list(LOG), "left")
+    lengths = metrics.groupBy(*CURVE).agg(F.expr("int(count(*)) AS n"))
     curves = lengths.groupBy(*LOG).agg(
         F.expr("int(count(*)) AS n_traits"), F.expr("min(n) AS min_epochs"), F.expr("max(n) AS max_epochs")
     )
     complete = f"(min_epochs = {full_epochs} AND max_epochs = {full_epochs} AND n_unreadable = 0) IS TRUE AS complete"
-    report = logs.join(curves, list(LOG), "left").fillna({"n_traits": 0}).withColumn("n_samples", training_size())
+    report = logs.join(curves, list(LOG), "left").fillna(0, ["n_traits", "n_unreadable"]).withColumn("n_samples", training_size())
     return report.selectExpr(*LOG, "n_samples", "n_lines", "n_traits", "min_epochs", "max_epochs", "n_unreadable", complete)
 
 

@@ -95,9 +95,9 @@ def linear_importance(cohort: DataFrame, panel: Panel, models: Mapping[str, Line
     for trait, model in models.items():
         if len(panel) and np.isfinite(model.weights).all():
             positions, weights = model.fold(len(panel))
-            effects = np.zeros((len(panel), *weights.shape[1:]))
-            effects[positions] = CHANNELS @ weights
-            distances.append((trait, *np.square(effects - np.roll(effects, -1, axis=1)).sum(axis=2).T))
+            effects = np.zeros((len(CHANNELS), len(panel), len(model.bias)))
+            effects[:, positions] = np.tensordot(CHANNELS, weights, 1)
+            distances.append((trait, *np.square(effects - np.roll(effects, -1, axis=0)).sum(axis=2)))
     schema = "trait string, d12 array<double>, d23 array<double>, d31 array<double>"
     markers = local_frame(cohort.sparkSession, distances, schema).selectExpr(
         "trait", "posexplode(arrays_zip(d12, d23, d31)) AS (position, apart)"

@@ -53,7 +53,8 @@ def with_running(
         running[f"{name}_before"] = F.zeroifnull(f"{name}_before") + F.coalesce(F.sum(name).over(earlier_rows), F.lit(0))
     for name in maxima:
         running[f"{name}_before"] = F.greatest(f"{name}_before", F.max(name).over(earlier_rows))
-    return rows.join(offsets, [*keys, "bucket"]).withColumns(running).drop("bucket")
+    # The join and the inner window need the same partitioning, so `rows` is shuffled once.
+    return rows.join(offsets.hint("shuffle_hash"), [*keys, "bucket"]).withColumns(running).drop("bucket")
 
 
 def with_position(

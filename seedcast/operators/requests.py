@@ -1,7 +1,5 @@
 """Prediction requests: each names one VCF file and the traits wanted for its samples."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from seedcast.operators.scoring import Predictor
 from seedcast.operators.vcf import VcfFiles
 
 PREDICTION_COLUMNS = ("request_id", "sample_ord", "trait", "file_id", "sample_id", "level_name", "amount")
+MEETING_KEYS = ("file_id", "trait", "stripe")
 
 
 def validate(requests: DataFrame, files: Lookup, predictor: Predictor) -> DataFrame:
@@ -36,28 +35,33 @@ def refusals(validated: DataFrame) -> DataFrame:
     return validated.where("status != 'ok'").selectExpr("request_id", "file_id", "trait", "status AS reason")
 
 
-def serve(validated: DataFrame, inputs_of: Callable[[Lookup], DataFrame], predictor: Predictor) -> DataFrame:
-    """Predictions for the accepted rows of a stored `validate` result, with their `requested_at`.
+def accepted(validated: DataFrame) -> DataFrame:
+    return validated.where("status = 'ok'").select("request_id", "requested_at", "file_id", "trait", "n_samples")
+
+
+def wanted_traits(validated: DataFrame) -> Lookup:
+    """Per requested file, the `traits` that anyone asks of it. They all have a model, so they are few."""
+    return Lookup.of(accepted(validated).groupBy("file_id").agg(F.expr("collect_set(trait) AS traits")))
+
+
+def requested_inputs(vcf: VcfFiles, wanted: Lookup, side: int) -> DataFrame:
+    """The model inputs of the `wanted` files, with their `traits`. Other files are not recoded or transposed."""
+    requested = vcf.only(wanted.table)
+    samples = wanted.join_to(requested.samples().select("file_id", "sample_ord", "sample_id"), ["file_id"])
+    return genotypes.model_inputs(requested, side, samples)
+
 
-    `inputs_of` gives the model inputs of the files in a lookup, joined with it. Each file is scored once for each
-    trait that anyone asks of it. Requests meet predictions stripe by stripe, and much-requested files are salted, so
-    neither a wide nor a popular file ends up in one task.
-    """
-    accepted = validated.where("status = 'ok'")
-    wanted = Lookup.of(accepted.groupBy("file_id").agg(F.expr("collect_set(trait) AS traits")))
-    predictions = predictor.predict(inputs_of(wanted), "traits").withColumn("stripe", tiles.stripe_of())
-    stripes = F.explode(F.sequence(F.lit(0), tiles.stripe_of("n_samples - 1"))).alias("stripe")
-    asked = accepted.select("request_id", "requested_at", "file_id", "trait", stripes)
-    served = salted_join(asked, predictions, ["file_id", "trait", "stripe"], fan_out=tiles.STRIPE_SAMPLES)
-    return served.select(*PREDICTION_COLUMNS, "requested_at")
+def predict_requested(inputs: DataFrame, predictor: Predictor) -> DataFrame:
+    """Score each sample once for each of its `traits`, however many requests ask for it."""
+    return predictor.predict(inputs, "traits").withColumn("stripe", tiles.stripe_of())
 
 
-def serve_from_files(validated: DataFrame, vcf: VcfFiles, predictor: Predictor) -> DataFrame:
-    """`serve` straight from VCF lines. Only requested files are recoded and transposed."""
+def by_stripe(asked: DataFrame) -> DataFrame:
+    """Repeat each row for every stripe of its file's samples, so that no join key holds all of a wide file."""
+    return asked.withColumn("stripe", F.explode(F.sequence(F.lit(0), tiles.stripe_of("n_samples - 1"))))
 
-    def inputs_of(wanted: Lookup) -> DataFrame:
-        requested = vcf.only(wanted.table)
-        samples = wanted.join_to(requested.samples().select("file_id", "sample_ord", "sample_id"), ["file_id"])
-        return genotypes.model_inputs(requested, predictor.side, samples)
 
-    return serve(validated, inputs_of, predictor)
+def serve(validated: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Hand the result of `predict_requested` to every accepted request. Much-requested files are salted."""
+    served = salted_join(by_stripe(accepted(validated)), predictions, MEETING_KEYS, fan_out=tiles.STRIPE_SAMPLES)
+    return served.select(*PREDICTION_COLUMNS)

@@ -12,6 +12,8 @@ from seedcast.functions.text import csv_cells, csv_records, decode_batch, is_bla
 from seedcast.operators.traits import TraitRoles
 from seedcast.storage.workspace import stage
 
+RECORDS_TOGETHER = 1024
+
 
 def _headed_sheets(sheets: DataFrame, roles: TraitRoles, encoding: str) -> DataFrame:
     def decode_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,7 +34,7 @@ def _headed_sheets(sheets: DataFrame, roles: TraitRoles, encoding: str) -> DataF
 
 
 def parse_records(sheets: DataFrame, roles: TraitRoles, encoding: str = "gbk") -> DataFrame:
-    """A row per record of `sheets` (sheet_id, csv_bytes, received_at), without a shuffle. Works on streams too.
+    """A row per record of `sheets` (sheet_id, csv_bytes, received_at). Long sheets are shared among tasks.
 
     Row 0 stands for the sheet itself and is the only row of a refused sheet. A record has either a `problem` or its
     `entries`: the non-blank cells of known traits, with neither level nor amount for a number that cannot be read.
@@ -40,6 +42,8 @@ def parse_records(sheets: DataFrame, roles: TraitRoles, encoding: str = "gbk") -
     records = (
         _headed_sheets(sheets, roles, encoding)
         .selectExpr("*", "posexplode(IF(status = 'ok', records, array(get(records, 0)))) AS (row_no, record)")
+        .drop("text", "records")
+        .repartition("sheet_id", F.expr(f"row_no div {RECORDS_TOGETHER}"))
         .withColumn("cells", csv_cells(F.expr("IF(row_no > 0, record, NULL)")))
         .selectExpr("*", "get(cells, int(array_position(header, 'acid')) - 1) AS acid")
     )

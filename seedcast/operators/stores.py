@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seedcast.functions.arrow import to_matrix, to_texts
 from seedcast.functions.calls import EMPTY_CALL, NO_CALL, is_called, marks_to_codes
 from seedcast.functions.numbers import utc_month
-from seedcast.operators import genotypes
+from seedcast.operators import genotypes, requests
 from seedcast.operators.bounded import collect_bounded
 from seedcast.operators.panel import Panel
 from seedcast.operators.sheets import Sheets
@@ -76,7 +76,8 @@ class GenotypeStore:
 
     def merge(self, offers: DataFrame) -> None:
         """Merge stored `offers`. Files that were merged before are skipped."""
-        self.table.merge(offers, self._combine, source="file_id")
+        new_offers = self.table.unseen(offers, "file_id")
+        self.table.merge(new_offers, self._combine, new_offers.select("file_id").distinct())
 
     def read(self) -> DataFrame:
         @F.arrow_udf("string")
@@ -121,11 +122,12 @@ class TraitValueStore:
     def merge(self, sheets: Sheets) -> None:
         """Merge the values of `sheets` and quarantine their faults. Sheets that came before are skipped."""
         value = "struct(received_at, sheet_id, bigint(row_no) AS row_no, level_name, amount) AS current"
-        rows = sheets.values().selectExpr("*", value, "IF(false, current, NULL) AS original", "1L AS n_values")
+        values = self.table.unseen(sheets.values(), "sheet_id")
+        rows = values.selectExpr("acid", "trait", value, "IF(false, current, NULL) AS original", "1L AS n_values")
         faults = self.quarantine.unseen(sheets.quarantine(), "sheet_id")
         together(
             self.table.spark,
-            lambda: self.table.merge(rows, self._combine, source="sheet_id"),
+            lambda: self.table.merge(rows, self._combine, values.select("sheet_id").distinct()),
             lambda: self.quarantine.append(faults, faults.select("sheet_id").distinct()),
         )
 
@@ -150,16 +152,25 @@ class PredictionStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["sample_id", "trait"])
 
-    @staticmethod
-    def offers(served: DataFrame) -> DataFrame:
-        """A row per request, sample id and trait, from the result of `requests.serve`."""
-        latest = "struct(requested_at, request_id, -sample_ord AS earliness, file_id, level_name, amount)"
-        rows = served.groupBy("sample_id", "trait", "request_id").agg(F.expr(f"max({latest}) AS latest"))
-        return rows.selectExpr("*", "1L AS n_requests")
+    def merge(self, accepted: DataFrame, predictions: DataFrame) -> None:
+        """Merge stored accepted requests, given their files' `predictions`. Requests merged before are skipped.
 
-    def merge(self, offers: DataFrame) -> None:
-        """Merge stored `offers`. Requests that were merged before are skipped."""
-        self.table.merge(offers, self._combine, source="request_id")
+        Requests are reduced to a row per file and trait first, so a popular file's samples are not repeated for each.
+        """
+        new_requests = self.table.unseen(accepted, "request_id")
+        asked = new_requests.groupBy("file_id", "trait", "n_samples").agg(
+            F.expr("max(struct(requested_at, request_id)) AS request"), F.expr("count(*) AS n_requests")
+        )
+        latest = "struct(request.*, file_id, level_name, amount) AS latest"
+        offers = predictions.join(requests.by_stripe(asked), list(requests.MEETING_KEYS))
+        offers = offers.selectExpr("sample_id", "trait", latest, "n_requests")
+        self.table.merge(offers, self._combine, new_requests.select("request_id").distinct())
+
+    @staticmethod
+    def first_columns(predictions: DataFrame) -> DataFrame:
+        """`requests.predict_requested` with one row per sample id, from the first column of a file that has it."""
+        first = F.expr("min_by(struct(stripe, level_name, amount), sample_ord) AS own")
+        return predictions.groupBy("file_id", "sample_id", "trait").agg(first).selectExpr("* EXCEPT (own)", "own.*")
 
     def read(self) -> DataFrame:
         winner = [f"latest.{name}" for name in ("request_id", "file_id", "level_name", "amount")]

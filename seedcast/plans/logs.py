@@ -12,10 +12,6 @@ from seedcast.sources.logs import as_log_lines, read_logs, write_logs
 from seedcast.storage.workspace import next_run_folder, stage, write_table, write_tables
 
 
-def _metric_lines(lines: DataFrame, traits: Sequence[str], whole_words: bool = True) -> DataFrame:
-    return logs.metric_lines(logs.trim_to_bodies(logs.parse_lines(lines, traits, whole_words)))
-
-
 def _lines_and_traits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[str]]:
     inputs = Inputs(spark, data_dir)
     return inputs.table("log_lines"), inputs.roles().traits
@@ -31,7 +27,7 @@ def report_curves(
 ) -> DataFrame:
     """Write a curve table per trait from the log files or lines of one `folder`, and report unreadable lines."""
     lines = as_log_lines(spark, source).where(F.col("folder") == folder)
-    metrics = stage(_metric_lines(lines, traits, whole_words))
+    metrics = stage(logs.metric_lines(lines, traits, whole_words))
     run = next_run_folder(spark, out_dir, "curves")
     return write_tables(run, ["trait"], curves=logs.curve_table(metrics, folder), unreadable=logs.unreadable(metrics))
 
@@ -46,7 +42,7 @@ def compare_curves(
 ) -> DataFrame:
     """Write a comparison of training sizes per trait, and report experiments with missing or uneven curves."""
     wanted = (F.col("folder") == folder) & F.col("file_name").isin(*map(logs.log_name, sizes))
-    metrics = stage(_metric_lines(as_log_lines(spark, source).where(wanted), traits))
+    metrics = stage(logs.metric_lines(as_log_lines(spark, source).where(wanted), traits))
     return write_tables(
         next_run_folder(spark, out_dir, "compare"),
         ["trait"],
@@ -77,8 +73,8 @@ def log_quantity_compare(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def validate_log_folder(spark: SparkSession, path: str, traits: Sequence[str], line_end: str | None = None) -> DataFrame:
     """A row per log on disk that tells whether its curves are complete enough to chart."""
-    parsed = logs.parse_lines(read_logs(spark, path, line_end), traits)
-    return logs.completeness(stage(logs.trim_to_bodies(parsed)))
+    lines = stage(read_logs(spark, path, line_end).hint("rebalance"))
+    return logs.completeness(lines, stage(logs.metric_lines(lines, traits)))
 
 
 def log_folder_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,9 +87,9 @@ def log_folder_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def log_axis_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded axis range and the ticks of every loss and score chart drawn from the logs."""
-    return logs.axis_ticks(_metric_lines(*_lines_and_traits(spark, data_dir)))
+    return logs.axis_ticks(logs.metric_lines(*_lines_and_traits(spark, data_dir)))
 
 
 def training_size_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over all experiments, how much each larger training set improves a trait's best score."""
-    return logs.size_gains(_metric_lines(*_lines_and_traits(spark, data_dir)))
+    return logs.size_gains(logs.metric_lines(*_lines_and_traits(spark, data_dir)))

@@ -142,10 +142,11 @@ def predict_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("request_id", "trait_ord", "trait", "trait_kind", "status", "n_samples")
 
 
-def _serve_requests(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+def _requests_and_predictions(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     vcf, predictor = inputs.vcf_and_predictor()
     validated = stage(requests.validate(inputs.table("predict_requests"), vcf.files(), predictor))
-    return requests.serve_from_files(validated, vcf, predictor), requests.refusals(validated)
+    samples = requests.requested_inputs(vcf, requests.wanted_traits(validated), predictor.side)
+    return validated, requests.predict_requested(samples, predictor)
 
 
 def _request_bucket(request_id: Column) -> Column:
@@ -154,11 +155,11 @@ def _request_bucket(request_id: Column) -> Column:
 
 def predict_requests_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve all requests. Results are bucketed and sorted by request, so that `fetch_request` reads little."""
-    served, refused = _serve_requests(Inputs(spark, data_dir))
-    bucketed = served.drop("requested_at").withColumn("bucket", _request_bucket(F.col("request_id")))
+    validated, predictions = _requests_and_predictions(Inputs(spark, data_dir))
+    bucketed = requests.serve(validated, predictions).withColumn("bucket", _request_bucket(F.col("request_id")))
     laid_out = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "request_id")
     run = next_run_folder(spark, out_dir, "predict")
-    return write_tables(run, ["bucket"], predictions=laid_out, refused=refused).drop("bucket")
+    return write_tables(run, ["bucket"], predictions=laid_out, refused=requests.refusals(validated)).drop("bucket")
 
 
 def fetch_request(spark: SparkSession, run: str, request_id: int) -> DataFrame:
@@ -173,10 +174,14 @@ def prediction_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     The last delivery is sent twice, as it would be after a lost acknowledgement.
     """
     store = PredictionStore(spark, f"{output_folder(spark, out_dir)}/latest_predictions")
-    served, _ = _serve_requests(Inputs(spark, data_dir))
-    deliveries = monthly_deliveries(store.offers(served), "latest.requested_at")
-    for offers in (*deliveries, deliveries[-1]):
-        store.merge(offers)
+    validated, predictions = _requests_and_predictions(Inputs(spark, data_dir))
+    stored, deliveries = together(
+        spark,
+        lambda: stage(store.first_columns(predictions)),
+        lambda: monthly_deliveries(requests.accepted(validated), "requested_at"),
+    )
+    for accepted in (*deliveries, deliveries[-1]):
+        store.merge(accepted, stored)
     return store.read()
 
 

@@ -111,13 +111,8 @@ class KeyedTable(AppendTable):
             all_sources = self.read_versioned("sources") if "sources" in manifest else None
             self._commit({"version": manifest["version"]}, self.read(), all_sources)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], source: str | None = None) -> None:
-        """Insert new keys and update known ones: `combine` reduces the stored and the new rows of each key.
-
-        With `source`, rows from sources merged earlier are left out, so that counts survive repeated deliveries.
-        """
-        candidates = self.unseen(rows, source) if source else rows
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], sources: DataFrame | None = None) -> None:
+        """Insert new keys and update known ones: `combine` reduces the stored and the new rows of each key."""
         if self.version:
-            stored = self.read(rows.select(*self.keys))
-            candidates = stored.unionByName(candidates.select(*stored.columns))
-        self.replace(combine(candidates), self.unseen(rows.select(source).distinct(), source) if source else None)
+            rows = self.read(rows.select(*self.keys).distinct()).unionByName(rows)
+        self.replace(combine(rows), sources)

@@ -75,8 +75,9 @@ class RequestServer(StreamJob):
         validated = stage(requests.validate(new_requests, self.files, self.predictor))
 
         def append_predictions() -> None:
-            served = requests.serve(validated, lambda wanted: wanted.join_to(self.model_inputs, ["file_id"]), self.predictor)
-            self.predictions.append_batch(served.drop("requested_at"), batch_id)
+            samples = requests.wanted_traits(validated).join_to(self.model_inputs, ["file_id"])
+            served = requests.serve(validated, requests.predict_requested(samples, self.predictor))
+            self.predictions.append_batch(served, batch_id)
 
         together(self.spark, append_predictions, lambda: self.refused.append_batch(requests.refusals(validated), batch_id))
 

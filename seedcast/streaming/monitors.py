@@ -13,7 +13,7 @@ from seedcast.operators.dictionary import TraitDictionary
 from seedcast.operators.joins import Lookup
 from seedcast.operators.traits import TraitRoles
 from seedcast.storage.tables import AppendTable, KeyedTable
-from seedcast.storage.workspace import stage
+from seedcast.storage.workspace import stage, together
 from seedcast.streaming.job import StreamJob, upsert_into
 
 
@@ -81,14 +81,19 @@ class LogFollower(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/log_progress", logs.CURVE)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"curves": self.each_batch(logs.parse_lines(stream, self.roles.traits), self._update)}
+        return {"curves": self.each_batch(stream, self._update)}
 
     def read(self) -> DataFrame:
         return self.curves.read()
 
     def _update(self, new_lines: DataFrame, batch_id: int) -> None:
-        lines = AppendTable(self.spark, f"{self.folder}/parsed_lines")
-        lines.append_batch(new_lines, batch_id)
-        touched = Lookup.of(new_lines.select(*logs.LOG).distinct()).join_to(lines.read(), logs.LOG, "left_semi")
+        numbers, parsed = (AppendTable(self.spark, f"{self.folder}/{name}") for name in ("line_numbers", "parsed_lines"))
+        touched, *_ = together(
+            self.spark,
+            lambda: Lookup.of(new_lines.select(*logs.LOG).distinct()),
+            lambda: numbers.append_batch(new_lines.select(*logs.LOG, "line_no"), batch_id),
+            lambda: parsed.append_batch(logs.parse_lines(new_lines, self.roles.traits), batch_id),
+        )
+        own_numbers, own_parsed = (touched.join_to(table.read(), logs.LOG, "left_semi") for table in (numbers, parsed))
         # More lines only ever widen a body, so no curve has to be taken back.
-        self.curves.replace(logs.progress(stage(logs.metric_lines(logs.trim_to_bodies(touched)))))
+        self.curves.replace(logs.progress(stage(logs.inside_bodies(own_parsed, logs.body_edges(own_numbers)))))

@@ -7,11 +7,14 @@ from itertools import pairwise
 
 import numpy as np
 
-from seedcast.functions.tensors import CHANNELS
+from seedcast.functions.tensors import CHANNELS, channel_values
 from seedcast.models.linear import LinearModel, on_grid, smallest_side
 from seedcast.training.blocks import Block, Task, TrainingData, check_model_size
 from seedcast.training.optimizer import WEIGHT_DECAY, Adam, losses_and_slopes
 
+# Few enough rows for their inputs to stay in the processor's cache between the two products of a step.
+ROWS_PER_PRODUCT = 256
+
 # Cross-product matrices up to this size in all are summed and solved directly; wider panels are solved by iteration.
 MAX_GRAM_BYTES = 32 << 20
 RIDGE_TOLERANCE = 0.00001
@@ -22,14 +25,20 @@ def _output_columns(tasks: Sequence[Task]) -> list[slice]:
 
 
 def _losses_and_gradient(tasks: Sequence[Task], weights: np.ndarray, block: Block) -> list:
-    inputs = CHANNELS.take(block.codes, axis=0).reshape(len(block.codes), -1)
-    outputs = inputs @ weights[:-1] + weights[-1]
-    losses, slopes = np.zeros(len(tasks)), np.zeros_like(outputs)
-    for task_no, (task, own) in enumerate(zip(tasks, _output_columns(tasks))):
-        rows = block.is_train[:, task_no]
-        row_losses, row_slopes = losses_and_slopes(outputs[rows, own], block.labels[rows, task_no], task.n_levels)
-        losses[task_no], slopes[rows, own] = row_losses.sum() / task.n_train, row_slopes / task.n_train
-    return [losses, np.vstack([inputs.T @ slopes, slopes.sum(axis=0)])]
+    losses, gradient, columns = np.zeros(len(tasks)), np.zeros_like(weights), _output_columns(tasks)
+    for start in range(0, len(block.codes), ROWS_PER_PRODUCT):
+        part = slice(start, start + ROWS_PER_PRODUCT)
+        inputs = channel_values(block.codes[part]).reshape(len(block.codes[part]), -1)
+        outputs = inputs @ weights[:-1] + weights[-1]
+        slopes = np.zeros_like(outputs)
+        for task_no, (task, own) in enumerate(zip(tasks, columns)):
+            rows = block.is_train[part, task_no]
+            row_losses, row_slopes = losses_and_slopes(outputs[rows, own], block.labels[part, task_no][rows], task.n_levels)
+            losses[task_no] += row_losses.sum() / task.n_train
+            slopes[rows, own] = row_slopes / task.n_train
+        gradient[:-1] += inputs.T @ slopes
+        gradient[-1] += slopes.sum(axis=0)
+    return [losses, gradient]
 
 
 def descend(
@@ -50,7 +59,7 @@ def descend(
         adam.step(gradient, weight_decay)
         losses, gradient = data.total(partial(_losses_and_gradient, data.tasks, adam.weights))
         curve += [(task.name, epoch, task.n_train, loss) for task, loss in zip(data.tasks, losses)]
-    by_marker = adam.weights[:-1].reshape(data.n_markers, len(CHANNELS), shape[1])
+    by_marker = adam.weights[:-1].reshape(len(CHANNELS), data.n_markers, shape[1])
     cells, side = np.arange(data.n_markers), smallest_side(data.n_markers)
     models = {
         task.name: LinearModel(adam.weights[-1, own], cells, by_marker[:, :, own], side)
@@ -68,7 +77,7 @@ class Ridge:
 
     def model(self, columns: Sequence[int] | slice = slice(None)) -> LinearModel:
         """A model with an output for each of the chosen fits."""
-        by_code = self.effects[:, None, columns] * np.array([1, 2, 3])[:, None]
+        by_code = np.multiply.outer([1, 2, 3], self.effects[:, columns])
         return LinearModel.from_code_effects(by_code, self.intercepts[columns])
 
 
