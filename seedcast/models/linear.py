@@ -44,7 +44,7 @@ class LinearModel(Model):
     def from_code_effects(cls, effects: np.ndarray, bias: np.ndarray) -> "LinearModel":
         """From what each code of each marker adds to each output, shaped (codes, markers, outputs)."""
         weights = on_grid(np.tensordot(np.linalg.inv(CHANNELS), effects, 1))
-        return cls(on_grid(bias), np.arange(len(effects)), weights, smallest_side(len(effects)))
+        return cls(on_grid(bias), np.arange(effects.shape[1]), weights, smallest_side(effects.shape[1]))
 
     def fold(self, n_markers: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions among `n_markers` that have weights, and those weights summed over each one's cells."""

@@ -53,7 +53,7 @@ def split_rows(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SE
     """
     drawn = with_random_position(rows, ["trait", "stratum"], "record_id", f"split {seed}")
     placed = drawn.join(F.broadcast(training_places(rows, train_share)), ["trait", "stratum"])
-    return placed.selectExpr("* EXCEPT (stratum, position, group_size)", "IF(position < n_train, 'train', 'test') AS split")
+    return placed.selectExpr("* EXCEPT (position, group_size)", "IF(position < n_train, 'train', 'test') AS split")
 
 
 @dataclass(frozen=True)

@@ -48,6 +48,12 @@ def panel_marks(vcf: VcfFiles, panel: Panel, samples: DataFrame) -> DataFrame:
     return tiles.transpose(vcf, on_panel, samples, len(panel))
 
 
+def panel_inputs(vcf: VcfFiles, panel: Panel) -> DataFrame:
+    """Like `model_inputs`, but with `codes` in panel order, whatever order and extra markers a file has."""
+    samples = vcf.samples().select("file_id", "sample_ord", "sample_id")
+    return panel_marks(vcf, panel, samples).select(*samples.columns, marks_to_codes("marks").alias("codes"))
+
+
 def cohort(vcf: VcfFiles, panel: Panel) -> DataFrame:
     """A row per sample id with its `codes` on the panel, taken from the newest file that holds it."""
     newest = F.expr("max(struct(file_time, file_id, sample_ord)) AS newest")

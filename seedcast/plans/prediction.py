@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from seedcast.operators import genotypes, markers, metrics, requests, traits
 from seedcast.operators.bounded import local_frame
 from seedcast.operators.joins import Lookup
 from seedcast.operators.ordering import top_per_group
+from seedcast.operators.panel import Panel
 from seedcast.operators.scoring import SCORING_BATCH, Predictor, raw_outputs
 from seedcast.operators.stores import PredictionStore, monthly_deliveries
 from seedcast.operators.traits import QUALITY, QUANTITY
@@ -23,6 +25,7 @@ from seedcast.storage.workspace import next_run_folder, output_folder, stage, to
 ROUTINE_TRAITS = ("starch", "ripening", "petal", "aroma")
 SELECTION_PERCENTS = (1, 5, 10)
 REQUEST_BUCKETS = 16
+SAMPLE_PREDICTIONS = "file_id bigint, sample_ord int, trait string, sample_id string, level_name string, amount double"
 
 
 def predict_traits(
@@ -32,20 +35,23 @@ def predict_traits(
     wanted: Sequence[str],
     batch_size: int = SCORING_BATCH,
     out_dir: str | None = None,
+    panel: Panel | None = None,
     **reading: bool,
 ) -> DataFrame:
     """Predict the `wanted` traits for every sample of VCF files or lines, with a column per trait.
 
     The next numbered predict folder gets the result as CSV and Parquet, the rejected lines, and the traits that
-    could not be scored. `reading` takes the options of `VcfFiles.index`.
+    could not be scored. Models read each file's markers in file order, or else in the order of `panel`. `reading`
+    takes the options of `VcfFiles.index`.
     """
     predictor = replace(predictor.only(wanted), batch_size=batch_size)
     vcf = VcfFiles.index(as_vcf_lines(spark, source), **reading)
     refused = [(trait, predictor.status(trait)) for trait in dict.fromkeys(wanted) if trait not in predictor.scorable]
+    samples = genotypes.model_inputs(vcf, predictor.side) if panel is None else genotypes.panel_inputs(vcf, panel)
     run = next_run_folder(spark, out_dir, "predict")
     result = write_tables(
         run,
-        predictions=predictor.predict_wide(genotypes.model_inputs(vcf, predictor.side), wanted),
+        predictions=predictor.predict_wide(samples, wanted),
         quarantine=vcf.rejected_lines(),
         unusable_files=vcf.files().table.where("n_samples = 0").select("file_id", "status"),
         refused_traits=local_frame(spark, refused, "trait string, reason string"),
@@ -104,6 +110,15 @@ def linear_model_outputs(spark: SparkSession, data_dir: str, *, batch_size: int
     return outputs.select("file_id", "sample_ord", "trait", "output_idx", "sample_id", "raw_output")
 
 
+def _id_ranges(files: DataFrame, count: int) -> list[tuple[int, int]]:
+    """At most `count` ranges of ids that together hold all `files`, and about equally many each."""
+    cuts = F.percentile_approx("file_id", [step / count for step in range(1, count + 1)])
+    lowest, ends, highest = files.agg(F.min("file_id"), cuts, F.max("file_id")).first()
+    if lowest is None:
+        return []
+    return [(before + 1, end) for before, end in pairwise(sorted({lowest - 1, *ends[:-1], highest}))]
+
+
 def continue_prediction(
     vcf: VcfFiles, predictor: Predictor, run: str, instalments: int, stop_after: int | None = None
 ) -> DataFrame:
@@ -114,16 +129,11 @@ def continue_prediction(
     """
     table = AppendTable(vcf.lines.sparkSession, f"{run}/predictions")
     pending = stage(table.unseen(vcf.files().table.select("file_id"), "file_id"))
-    shares = [step / instalments for step in range(1, instalments)]
-    first_id, cuts, last_id = pending.agg(F.min("file_id"), F.percentile_approx("file_id", [*shares, 1.0]), F.max("file_id")).first()
-    if first_id is None and not table.version:
-        table.append(_by_sample(predictor.predict(genotypes.model_inputs(vcf))), pending)
-    for end in sorted({*cuts, last_id})[:stop_after] if cuts else ():
-        part = vcf.between(first_id, end).only(pending)
-        predictions = predictor.predict(genotypes.model_inputs(part, predictor.side))
-        table.append(_by_sample(predictions), pending.where(F.col("file_id").between(first_id, end)))
-        first_id = end + 1
-    return table.read()
+    for first_id, last_id in _id_ranges(pending, instalments)[:stop_after]:
+        part = pending.where(F.col("file_id").between(first_id, last_id))
+        samples = genotypes.model_inputs(vcf.between(first_id, last_id).only(part), predictor.side)
+        table.append(_by_sample(predictor.predict(samples)), sources=part)
+    return table.read() if table.version else local_frame(table.spark, [], SAMPLE_PREDICTIONS)
 
 
 def predict_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

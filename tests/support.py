@@ -1,10 +1,13 @@
 """Running DuckDB SQL over a data folder, and comparing tables regardless of row order."""
 
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from seedcast.sources.tables import SCHEMAS
 
@@ -37,3 +40,33 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not ours.equals(theirs):
             differing = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist()) if pair[0] != pair[1]]
             assert not differing, f"{name} differs in {len(differing)} rows, such as {differing[:3]}"
+
+
+def rows_of(frame: DataFrame, *columns: str) -> Counter:
+    """A DataFrame's rows, or some of their columns, as a multiset of tuples."""
+    return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
+def code_matrix(codes: Iterable[str]) -> np.ndarray:
+    return np.array([[int(digit) for digit in text] for text in codes])
+
+
+def full_image(codes: str, side: int = 206) -> np.ndarray:
+    """A sample's tensor, built cell by cell."""
+    cells = [{"1": (1, 1, 0), "2": (1, 0, 1), "3": (0, 1, 1)}[code] for code in codes] or [(0, 0, 0)]
+    return np.resize(np.array(cells, float), (side, side, 3)).transpose(2, 0, 1)
+
+
+def run_layers(layers: Iterable, values: np.ndarray) -> np.ndarray:
+    """A network's outputs for one image, computed on every window."""
+    for layer in layers:
+        if layer.op == "relu":
+            values = np.maximum(values, 0)
+        elif layer.op == "linear":
+            values = layer.weights.reshape(len(layer.biases), -1) @ values.ravel() + layer.biases
+        else:
+            padded = np.pad(values, [(0, 0), *[(layer.padding, layer.padding)] * 2], mode="reflect")
+            starts = range(0, padded.shape[1] - layer.kernel + 1, layer.stride)
+            windows = [[padded[:, i : i + layer.kernel, j : j + layer.kernel].ravel() for j in starts] for i in starts]
+            values = (windows @ layer.weights.reshape(len(layer.biases), -1).T + layer.biases).transpose(2, 0, 1)
+    return values
