@@ -40,3 +40,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The first row, and every row that differs from the one before it in any of the columns."""
     changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     return np.flatnonzero(np.append(len(columns[0]) > 0, changes))
+
+
+def group_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each distinct combination of the columns, and for every row the number of its combination."""
+    order = np.lexsort(columns)
+    starts, groups = run_starts(*(column[order] for column in columns)), np.empty_like(order)
+    groups[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    return order[starts], groups

@@ -7,16 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedcast.functions.arrow import to_matrix
+from seedcast.functions.arrow import group_rows, to_matrix
 from seedcast.functions.calls import EMPTY_CALL, NO_CALL, call_code, code_counts, is_called, recode
 from seedcast.functions.tensors import RESIDUAL_SIDE, SIDE
-from seedcast.operators import genotypes
+from seedcast.operators import genotypes, tiles
 from seedcast.operators.joins import Lookup
 from seedcast.operators.panel import Panel
-from seedcast.operators.vcf import VcfFiles
+from seedcast.operators.vcf import LINE_GROUP, LINE_GROUP_SCHEMA, VcfFiles
 from seedcast.storage.workspace import stage
 
 CODE_COUNTS = ("n_code1", "n_code2", "n_code3")
+MARK_COUNTS = {"n_code1": "1", "n_code2": "2", "n_dot": NO_CALL, "n_empty": EMPTY_CALL}
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -27,38 +28,43 @@ def _sums(*names: str) -> list[Column]:
 
 
 def _counted_variants(vcf: VcfFiles, column: str) -> DataFrame:
-    variants = vcf.variants(column, "calls").where(f"{column} IS NOT NULL")
-    counted = variants.withColumn("counts", code_counts("calls", vcf.unphased))
-    return counted.selectExpr("file_id", column, "1L AS n_variants", "counts.*")
+    counts = code_counts("calls", vcf.unphased)
+    counted = vcf.summarise_variants(lambda lines: lines.withColumn("counts", counts), [column, "calls"])
+    return counted.where(f"{column} IS NOT NULL").selectExpr("file_id", column, "1L AS n_variants", "counts.*")
 
 
 def codes_per_marker(vcf: VcfFiles) -> DataFrame:
     """Code frequencies and missing calls of every marker, over all files."""
-    totals = _sums("n_variants", *CODE_COUNTS, "n_missing")
-    markers = _counted_variants(vcf, "snp_id").groupBy("snp_id").agg(F.expr("count(DISTINCT file_id) AS n_files"), *totals)
+    totals = [F.expr("count(DISTINCT file_id) AS n_files"), *_sums("n_variants", *CODE_COUNTS, "n_missing")]
+    markers = _counted_variants(vcf, "snp_id").groupBy("snp_id").agg(*totals)
     return markers.selectExpr("*", "n_code3 / (n_code1 + n_code2 + n_code3) AS share_code3")
 
 
-def codes_per_sample(vcf: VcfFiles) -> DataFrame:
-    """Code frequencies and missing calls of every sample of every file."""
-    counted, unphased = {"n_code1": "1", "n_code2": "2", "n_dot": NO_CALL, "n_empty": EMPTY_CALL}, vcf.unphased
-
-    def count_by_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Gives every sample of a batch's files a slot, and counts the marks that fall into each."""
+def _count_by_sample(lines: DataFrame, unphased: bool) -> DataFrame:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Gives every sample of a batch's line groups a slot, and counts the marks that fall into each."""
         for batch in batches:
             marks, offsets = recode(batch["calls"], unphased)
-            file_ids, first_lines, owners = np.unique(batch["file_id"], return_index=True, return_inverse=True)
+            first_lines, groups = group_rows(*(batch[key].to_numpy() for key in LINE_GROUP))
             widths = np.diff(offsets)[first_lines]
             first_slots, n_slots = np.cumsum(widths) - widths, widths.sum()
-            slots = np.arange(len(marks)) + np.repeat(first_slots[owners] - offsets[:-1], widths[owners])
-            counts = {name: np.bincount(slots[marks == ord(mark)], minlength=n_slots) for name, mark in counted.items()}
-            sample_ords = np.int32(np.arange(n_slots) - np.repeat(first_slots, widths))
-            yield pa.record_batch({"file_id": np.repeat(file_ids, widths), "sample_ord": sample_ords, **counts})
-
-    schema = "file_id bigint, sample_ord int, " + ", ".join(f"{name} bigint" for name in counted)
-    tallies = vcf.variants("calls").mapInArrow(count_by_sample, schema).groupBy("file_id", "sample_ord").agg(*_sums(*counted))
-    samples = vcf.samples().join(tallies, ["file_id", "sample_ord"], "left")
-    return samples.fillna(0, list(counted)).selectExpr(
+            slots = np.arange(len(marks)) + np.repeat(first_slots[groups] - offsets[:-1], widths[groups])
+            columns = {key: batch[key].take(np.repeat(first_lines, widths)) for key in LINE_GROUP}
+            columns["sample_ord"] = np.int32(np.arange(n_slots) - np.repeat(first_slots, widths))
+            for name, mark in MARK_COUNTS.items():
+                columns[name] = np.bincount(slots[marks == ord(mark)], minlength=n_slots)
+            yield pa.record_batch(columns)
+
+    schema = ", ".join([LINE_GROUP_SCHEMA, "sample_ord int", *(f"{name} bigint" for name in MARK_COUNTS)])
+    return lines.select(*LINE_GROUP, "calls").mapInArrow(count_batches, schema)
+
+
+def codes_per_sample(vcf: VcfFiles) -> DataFrame:
+    """Code frequencies and missing calls of every sample of every file."""
+    counts = vcf.summarise_variants(lambda lines: _count_by_sample(lines, vcf.unphased), ["calls"])
+    totals = counts.groupBy("file_id", "sample_ord").agg(*_sums(*MARK_COUNTS))
+    samples = vcf.samples().join(totals, ["file_id", "sample_ord"], "left")
+    return samples.fillna(0, list(MARK_COUNTS)).selectExpr(
         "file_id",
         "sample_ord",
         "sample_id",
@@ -80,14 +86,18 @@ def codes_by_file_and_chromosome(vcf: VcfFiles) -> DataFrame:
     return cube.select("grain", "file_id", "chrom", "n_variants", *CODE_COUNTS)
 
 
-def recode_audit(vcf: VcfFiles) -> DataFrame:
-    """Every distinct start of a call, with its code under both rules. `n_cut` counts genotypes cut short."""
-    calls = vcf.variants("calls").selectExpr("file_id", "explode(split(string(substring(calls, 2)), '\t')) AS call")
-    per_file = calls.groupBy("file_id", F.expr("left(call, 3) AS call_start")).agg(
+def _count_call_starts(lines: DataFrame) -> DataFrame:
+    calls = lines.selectExpr(*LINE_GROUP, "explode(split(string(substring(calls, 2)), '\t')) AS call")
+    return calls.groupBy(*LINE_GROUP, F.expr("left(call, 3) AS call_start")).agg(
         F.expr("count(*) AS n_calls"),
         F.expr("count_if(octet_length(call) > 3 AND length(substring_index(call, ':', 1)) > 3) AS n_cut"),
     )
-    starts = per_file.groupBy("call_start").agg(F.expr("count(*) AS n_files"), *_sums("n_calls", "n_cut"))
+
+
+def recode_audit(vcf: VcfFiles) -> DataFrame:
+    """Every distinct start of a call, with its code under both rules. `n_cut` counts genotypes cut short."""
+    counts = vcf.summarise_variants(_count_call_starts, ["calls"])
+    starts = counts.groupBy("call_start").agg(F.expr("count(DISTINCT file_id) AS n_files"), *_sums("n_calls", "n_cut"))
     code, unphased_code = (call_code(F.col("call_start"), unphased) for unphased in (False, True))
     return starts.select(
         "call_start", code.alias("code"), unphased_code.alias("unphased_code"), "n_calls", "n_files", "n_cut"
@@ -177,7 +187,7 @@ def concordance(vcf: VcfFiles, panel: Panel) -> DataFrame:
         .where("n_files > 1")
         .drop("n_files")
     )
-    marked = stage(genotypes.panel_marks(vcf, panel, Lookup.of(retyped).join_to(typings, ["sample_id"])))
+    marked = stage(tiles.transpose(vcf, Lookup.of(retyped).join_to(typings, ["sample_id"]), panel))
     newest = marked.where("file_id = newest_file_id").selectExpr("sample_id", "marks AS newest_marks")
     pairs = Lookup.of(newest).join_to(marked.where("file_id != newest_file_id"), ["sample_id"])
     return pairs.withColumn("agreement", _agreement("marks", "newest_marks")).selectExpr(

@@ -9,17 +9,14 @@ from seedcast.operators import tiles
 from seedcast.operators.bounded import require_none
 from seedcast.operators.joins import Lookup
 from seedcast.operators.panel import Panel
-from seedcast.operators.vcf import VcfFiles
+from seedcast.operators.vcf import VcfFiles, variant_ord
 
 
 def model_inputs(vcf: VcfFiles, side: int = SIDE, samples: DataFrame | None = None) -> DataFrame:
     """Every sample, or the given ones, with the `codes` that its image holds: its file's variants in file order."""
-    cells = side * side
     if samples is None:
         samples = vcf.samples().select("file_id", "sample_ord", "sample_id")
-    variants = vcf.variants("line_no", "variants_before", "calls").where(f"variants_before < {cells}")
-    marked = tiles.transpose(vcf, variants.selectExpr("*", "line_no AS position"), samples)
-    return marked.select(*samples.columns, marks_to_codes(f"left(marks, {cells})").alias("codes"))
+    return tiles.transpose(vcf, samples, side * side).select(*samples.columns, marks_to_codes("marks").alias("codes"))
 
 
 def genotype_matrix(vcf: VcfFiles) -> DataFrame:
@@ -42,23 +39,17 @@ def genotyped_samples(vcf: VcfFiles) -> DataFrame:
     return typings(vcf).groupBy("sample_id").agg(F.expr("count(*) AS n_files"))
 
 
-def panel_marks(vcf: VcfFiles, panel: Panel, samples: DataFrame) -> DataFrame:
-    """Give `samples` their `marks` in panel order, from each marker's first variant in their file."""
-    on_panel = vcf.variants("line_no", "snp_id", "calls").join(panel.markers, "snp_id")
-    return tiles.transpose(vcf, on_panel, samples, len(panel))
-
-
 def panel_inputs(vcf: VcfFiles, panel: Panel) -> DataFrame:
     """Like `model_inputs`, but with `codes` in panel order, whatever order and extra markers a file has."""
     samples = vcf.samples().select("file_id", "sample_ord", "sample_id")
-    return panel_marks(vcf, panel, samples).select(*samples.columns, marks_to_codes("marks").alias("codes"))
+    return tiles.transpose(vcf, samples, panel).select(*samples.columns, marks_to_codes("marks").alias("codes"))
 
 
 def cohort(vcf: VcfFiles, panel: Panel) -> DataFrame:
     """A row per sample id with its `codes` on the panel, taken from the newest file that holds it."""
     newest = F.expr("max(struct(file_time, file_id, sample_ord)) AS newest")
     chosen = typings(vcf).groupBy("sample_id").agg(newest, F.expr("count(*) AS n_files"))
-    marked = panel_marks(vcf, panel, chosen.select("sample_id", "newest.file_id", "newest.sample_ord", "n_files"))
+    marked = tiles.transpose(vcf, chosen.select("sample_id", "newest.file_id", "newest.sample_ord", "n_files"), panel)
     n_absent = F.expr(f"{len(panel)} - n_found AS n_absent")
     return marked.select("sample_id", "file_id", "n_files", n_absent, marks_to_codes("marks").alias("codes"))
 
@@ -66,15 +57,16 @@ def cohort(vcf: VcfFiles, panel: Panel) -> DataFrame:
 def long_calls(vcf: VcfFiles, strict: bool = False) -> DataFrame:
     """A row per variant and sample. Rows multiply only in the last step, after every join and shuffle."""
     marks = F.posexplode(mark_stripes("calls", tiles.STRIPE_SAMPLES, vcf.unphased)).alias("stripe", "marks")
-    stripes = vcf.variants("block", "line_no", "variants_before", "snp_id", "calls").select("*", marks).drop("calls")
+    stripes = vcf.summarise_variants(lambda lines: lines.select("*", marks), ["snp_id", "calls"])
     if strict:
         empty = stripes.where(f"contains(marks, '{EMPTY_CALL}')")
         require_none(empty.select("file_id", "line_no"), "some variants have an empty call")
     in_order = F.expr("sort_array(collect_list(struct(sample_ord, sample_id))).sample_id AS sample_ids")
     names = Lookup.of(vcf.samples().groupBy("file_id", tiles.stripe_of().alias("stripe")).agg(in_order))
-    numbered = stripes.repartition(vcf.n_tasks, "file_id", "block", "stripe").selectExpr(
-        "*",
-        "variants_before - 1 + row_number() OVER (PARTITION BY file_id, block, stripe ORDER BY line_no) AS variant_ord",
+    numbered = (
+        stripes.repartition(vcf.n_tasks, "file_id", "block", "stripe")
+        .withColumn("variant_ord", variant_ord("stripe"))
+        .select("file_id", "variant_ord", "snp_id", "stripe", "marks")
     )
     calls = (
         names.join_to(numbered, ["file_id", "stripe"])

@@ -45,8 +45,8 @@ def wanted_traits(validated: DataFrame) -> Lookup:
 
 
 def requested_inputs(vcf: VcfFiles, wanted: Lookup, side: int) -> DataFrame:
-    """The model inputs of the `wanted` files, with their `traits`. Other files are not recoded or transposed."""
-    requested = vcf.only(wanted.table)
+    """The model inputs of the `wanted` files, with their `traits`. Other files are not transposed."""
+    requested = vcf.only(wanted)
     samples = wanted.join_to(requested.samples().select("file_id", "sample_ord", "sample_id"), ["file_id"])
     return genotypes.model_inputs(requested, side, samples)
 

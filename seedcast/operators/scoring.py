@@ -3,7 +3,7 @@
 Samples reach Python as a byte per marker, never as tensors, and are scored for all traits in one visit.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -116,19 +116,20 @@ class Predictor:
             unscale(F.expr("get(outputs, amount_at)"), F.col("low"), F.col("high")).alias("amount"),
         )
 
-    def predict_wide(self, samples: DataFrame, traits: Sequence[str]) -> DataFrame:
-        """Replace each sample's `codes` by a column per trait, in the order asked for; null if not scorable."""
+    def predict_wide(
+        self, samples: DataFrame, traits: Sequence[str], amounts: Collection[str] | None = None
+    ) -> DataFrame:
+        """Replace each sample's `codes` by a column per trait, in the order asked for; null if not scorable.
+
+        The traits in `amounts`, by default the range traits, hold amounts. All others hold level names.
+        """
         models, columns = self.only(traits).scorable, []
+        amounts = self.dictionary.ranges.keys() - self.dictionary.levels.keys() if amounts is None else amounts
         for trait in dict.fromkeys(traits):
-            if trait not in models:
-                columns.append(F.lit(None).cast("double" if trait in self.dictionary.ranges else "string").alias(trait))
-                continue
-            outputs = F.col("all_outputs")[list(models).index(trait)]
-            names, amount_at, low, high = map(F.lit, self._decoder(trait))
-            if trait in self.dictionary.levels:
-                columns.append(_level(outputs, names.cast("array<string>")).alias(trait))
-            else:
-                columns.append(unscale(F.get(outputs, amount_at), low, high).alias(trait))
+            outputs = F.get("all_outputs", list(models).index(trait) if trait in models else -1)
+            names, amount_at, low, high = map(F.lit, self._decoder(trait) if trait in models else [None] * 4)
+            amount = unscale(F.get(outputs, amount_at), low.cast("double"), high.cast("double"))
+            columns.append((amount if trait in amounts else _level(outputs, names.cast("array<string>"))).alias(trait))
         scored = samples.withColumn("all_outputs", model_outputs(list(models.values()), self.batch_size))
         return scored.select(*samples.drop("codes").columns, *columns)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seedcast.functions.arrow import to_matrix, to_texts
 from seedcast.functions.calls import EMPTY_CALL, NO_CALL, is_called, marks_to_codes
 from seedcast.functions.numbers import utc_month
-from seedcast.operators import genotypes, requests
+from seedcast.operators import genotypes, requests, tiles
 from seedcast.operators.bounded import collect_bounded
 from seedcast.operators.panel import Panel
 from seedcast.operators.sheets import Sheets
@@ -70,7 +70,7 @@ class GenotypeStore:
     @staticmethod
     def offers(vcf: VcfFiles, panel: Panel) -> DataFrame:
         """A row per file and sample with at least one call on the panel."""
-        marked = genotypes.panel_marks(vcf, panel, genotypes.typings(vcf))
+        marked = tiles.transpose(vcf, genotypes.typings(vcf), panel)
         with_calls = marked.where(f"trim(BOTH '{NO_CALL}{EMPTY_CALL}' FROM marks) != ''")
         return with_calls.selectExpr("sample_id", "file_time", "file_id", "marks", "1L AS n_files")
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from seedcast.functions.arrow import byte_view, cut_text, run_starts, to_lists, to_texts
 from seedcast.functions.calls import NO_CALL, recode_stripes
-from seedcast.operators.vcf import VcfFiles
+from seedcast.operators.panel import Panel
+from seedcast.operators.vcf import LINE_GROUP, LINE_GROUP_SCHEMA, VcfFiles
 
 STRIPE_SAMPLES = 256
 TILE = ("file_id", "block", "stripe")
@@ -33,29 +34,35 @@ def _first_at_each(line_nos: np.ndarray, *places: np.ndarray) -> np.ndarray:
     return order[run_starts(*(place[order] for place in places))]
 
 
-def _fragments(vcf: VcfFiles, variants: DataFrame) -> DataFrame:
+def _fragments(vcf: VcfFiles, panel: Panel | None = None, first: int | None = None) -> DataFrame:
+    """Variants packed by line group and stripe. A variant's position is its place in `panel`, else in its file."""
     width, unphased = STRIPE_SAMPLES, vcf.unphased
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stripes = recode_stripes(batch["calls"], width, unphased)
             lines = stripes.value_parent_indices().to_numpy()
-            file_id, block, position, line_no = (column.to_numpy()[lines] for column in batch.columns[:-1])
-            tile = (file_id, block, np.int32(np.arange(len(lines)) - stripes.offsets.to_numpy()[lines]))
-            kept = _first_at_each(line_no, *tile, position)
-            bounds = np.append(run_starts(*(key[kept] for key in tile)), len(kept))
+            position, line_no = batch["position"].to_numpy()[lines], batch["line_no"].to_numpy()[lines]
+            keys = {name: batch[name].to_numpy()[lines] for name in LINE_GROUP}
+            keys["stripe"] = np.int32(np.arange(len(lines)) - stripes.offsets.to_numpy()[lines])
+            kept = _first_at_each(line_no, *keys.values(), position)
+            bounds = np.append(run_starts(*(key[kept] for key in keys.values())), len(kept))
             marks, offsets = byte_view(stripes.flatten().take(kept))
             yield pa.record_batch(
                 {
-                    **{name: key[kept[bounds[:-1]]] for name, key in zip(TILE, tile)},
+                    **{name: key[kept[bounds[:-1]]] for name, key in keys.items()},
                     "positions": to_lists(position[kept], np.diff(bounds)),
                     "line_nos": to_lists(line_no[kept], np.diff(bounds)),
                     "marks": cut_text(marks, offsets[bounds]),
                 }
             )
 
-    schema = "file_id bigint, block bigint, stripe int, positions array<bigint>, line_nos array<bigint>, marks string"
-    return variants.selectExpr("file_id", "block", "bigint(position)", "line_no", "calls").mapInArrow(pack, schema)
+    def pack(lines: DataFrame) -> DataFrame:
+        placed = lines.selectExpr("*", "line_no AS position") if panel is None else lines.join(panel.markers, "snp_id")
+        schema = f"{LINE_GROUP_SCHEMA}, stripe int, positions array<bigint>, line_nos array<bigint>, marks string"
+        return placed.selectExpr(*LINE_GROUP, "bigint(position)", "line_no", "calls").mapInArrow(pack_batches, schema)
+
+    return vcf.summarise_variants(pack, ["snp_id", "calls"], first).select(*TILE, "positions", "line_nos", "marks")
 
 
 @dataclass
@@ -99,14 +106,14 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tile]:
         yield tile
 
 
-def transpose(vcf: VcfFiles, variants: DataFrame, samples: DataFrame, n_positions: int | None = None) -> DataFrame:
+def transpose(vcf: VcfFiles, samples: DataFrame, markers: Panel | int) -> DataFrame:
     """Give each row of `samples` its `marks`, and `n_found`, the number of variants behind them.
 
-    `variants` has line_no, calls and a `position`, of which a file has a bounded number; of several variants at one
-    position, the first counts. Marks come in the order of positions. With `n_positions` they stand at exactly their
-    position, and positions without a variant are missing calls.
+    `markers` is a panel, whose markers take their first variant or else a missing call, or the number of variants to
+    take from the start of each file.
     """
-    width = STRIPE_SAMPLES
+    panel, first = (markers, None) if isinstance(markers, Panel) else (None, markers)
+    width, n_positions = STRIPE_SAMPLES, len(panel or ())
 
     def pick_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _assemble(batches):
@@ -116,12 +123,11 @@ def transpose(vcf: VcfFiles, variants: DataFrame, samples: DataFrame, n_position
                 places = tile.positions if n_positions else slice(None)
                 marks[places] = tile.marks.take(wanted["sample_ord"].to_numpy() % width, axis=1)
             counts = pa.array(np.full(len(wanted), n_found, np.int32))
-            yield wanted.append_column("marks", to_texts(marks.T)).append_column("n_found", counts)
+            yield wanted.append_column("marks", to_texts(marks[:first].T)).append_column("n_found", counts)
 
-    one_block = F.expr("0L AS block")
-    fragments = _fragments(vcf, variants.select("*", one_block))
-    sample_rows = samples.select("file_id", one_block, stripe_of().alias("stripe"), F.struct("*").alias("sample"))
-    rows = _by_tile(vcf, fragments.unionByName(sample_rows, allowMissingColumns=True))
+    fragments = _fragments(vcf, panel, first)
+    sample_rows = samples.select("file_id", stripe_of().alias("stripe"), F.struct("*").alias("sample"))
+    rows = _by_tile(vcf, fragments.unionByName(sample_rows, allowMissingColumns=True).withColumn("block", F.lit(0)))
     return rows.mapInArrow(pick_samples, f"{samples.schema.toNullable().toDDL()}, marks string, n_found int")
 
 
@@ -141,5 +147,5 @@ def transpose_blocks(vcf: VcfFiles) -> DataFrame:
                 }
             )
 
-    fragments = _fragments(vcf, vcf.variants("block", "line_no", "calls").selectExpr("*", "line_no AS position"))
-    return _by_tile(vcf, fragments).mapInArrow(list_samples, "file_id bigint, sample_ord int, block bigint, marks string")
+    schema = "file_id bigint, sample_ord int, block bigint, marks string"
+    return _by_tile(vcf, _fragments(vcf)).mapInArrow(list_samples, schema)

@@ -7,6 +7,7 @@ One aggregation over all lines gives an index with a row per *block* of consecut
 to the index by file and block, so even a file with most of the rows is spread over many tasks.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,24 +22,25 @@ BLOCK_LINES = 8192
 INDEX_ROW_BYTES = 72
 CALLS_PER_TASK = 64 << 20
 
-TALLY_KEYS = ("file_id", "block", "kind", "n_fields", "own_line")
+# Non-empty lines that agree in these columns are all variants or none, whatever the header turns out to be. The fate
+# of a line that starts with # depends on its place, so its `own_line` is its number; all others share the highest.
+LINE_GROUP = ("file_id", "block", "n_fields", "own_line")
+LINE_GROUP_SCHEMA = "file_id bigint, block bigint, n_fields int, own_line bigint"
+TALLY_KEYS = (*LINE_GROUP, "kind")
+
 _MAY_BE_REJECTED = "line_no >= first_rejected AND line_no <= last_rejected"
 
 
-def _block() -> str:
-    return f"line_no div {BLOCK_LINES} AS block"
+def _place_lines(lines: DataFrame) -> DataFrame:
+    own_line = f"IF(startswith(line, '#'), line_no, {2**63 - 1}) AS own_line"
+    return lines.selectExpr("file_id", "line_no", "line", "received_at", f"line_no div {BLOCK_LINES} AS block", own_line)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the `TALLY_KEYS`, which need no knowledge of the header.
-
-    Lines that agree in them are all variants, all rejected or all ignored, whatever the header turns out to be. For
-    that, a line whose fate depends on its place is a group of its own.
-    """
+    """Add the `TALLY_KEYS`, which need no knowledge of the header. Works on streams too."""
     kind = """CASE WHEN line = '' THEN 'empty' WHEN startswith(line, '##') THEN 'meta'
-                   WHEN startswith(line, '#CHROM\t') THEN 'chrom' ELSE 'data' END AS kind"""
-    classified = lines.selectExpr("*", _block(), kind).withColumn("n_fields", field_count("line"))
-    return classified.selectExpr("*", "IF(kind IN ('meta', 'chrom'), line_no, NULL) AS own_line")
+                   WHEN startswith(line, '#CHROM\t') THEN 'chrom' ELSE 'data' END"""
+    return _place_lines(lines).withColumns({"kind": F.expr(kind), "n_fields": field_count("line")})
 
 
 def tally_measures() -> list[Column]:
@@ -97,11 +99,10 @@ def _index_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _variant_column(name: str) -> Column | str:
-    if name in FIXED_FIELDS:
-        return fixed_field("line", name).alias(name)
+def _parse(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     parsers = {"snp_id": marker_id, "calls": sample_fields}
-    return parsers[name]("line").alias(name) if name in parsers else name
+    parsed = {name: fixed_field("line", name) for name in columns if name in FIXED_FIELDS}
+    return lines.withColumns(parsed | {name: parsers[name]("line") for name in columns if name in parsers})
 
 
 @dataclass(frozen=True)
@@ -111,17 +112,17 @@ class VcfFiles:
     lines: DataFrame
     blocks: Lookup
     n_calls: int
-    n_rejected: int
+    n_dirty_blocks: int
     unphased: bool = False
 
     @classmethod
     def index(cls, lines: DataFrame, *, strict: bool = False, unphased: bool = False) -> "VcfFiles":
         """Index `lines` (file_id, line_no, line, received_at). Strict mode fails if any line is rejected."""
         blocks, totals = stage_measured(
-            _index_blocks(lines), n_blocks="1", n_calls="block_variants * n_samples", n_rejected="block_rejected"
+            _index_blocks(lines), n_blocks="1", n_calls="block_variants * n_samples", n_dirty="block_rejected > 0"
         )
         lookup = Lookup(blocks, totals["n_blocks"] * INDEX_ROW_BYTES)
-        files = cls(lines, lookup, totals["n_calls"], totals["n_rejected"], unphased)
+        files = cls(lines, lookup, totals["n_calls"], totals["n_dirty"], unphased)
         if strict:
             require_none(files.rejected_lines(), "some VCF lines are rejected")
         return files
@@ -131,9 +132,13 @@ class VcfFiles:
         """How many tasks should share the calls: enough to use every core, and more as the calls grow."""
         return max(self.lines.sparkSession.sparkContext.defaultParallelism, -(-self.n_calls // CALLS_PER_TASK))
 
-    def only(self, file_ids: DataFrame) -> "VcfFiles":
-        """The files named in the `file_id` column of `file_ids`. Other lines are dropped before any parsing."""
-        return self._with_blocks(self.blocks.table.join(file_ids.select("file_id"), "file_id", "left_semi"))
+    def only(self, file_ids: Lookup) -> "VcfFiles":
+        """The files that `file_ids` has. If these are few, other lines are dropped before any parsing."""
+        wanted = file_ids.select("file_id")
+        files = self._with_blocks(wanted.join_to(self.blocks.table, ["file_id"], "left_semi"))
+        if wanted.fits_broadcast and not self.blocks.fits_broadcast:
+            return replace(files, lines=wanted.join_to(self.lines, ["file_id"], "left_semi"))
+        return files
 
     def between(self, first_id: int, last_id: int) -> "VcfFiles":
         """The files in a range of ids. The condition reaches the scan, which skips other files' row groups."""
@@ -159,27 +164,38 @@ class VcfFiles:
         sample_id = "IF(n_before = 0, sample_name, concat(sample_name, '.', n_before)) AS sample_id"
         return samples.selectExpr("*", repeat).selectExpr("* EXCEPT (n_before)", sample_id)
 
-    def variants(self, *columns: str) -> DataFrame:
-        """A row per variant with `file_id` and the named columns; only those are parsed.
+    def summarise_variants(
+        self, summarise: Callable[[DataFrame], DataFrame], columns: Sequence[str], first: int | None = None
+    ) -> DataFrame:
+        """Apply `summarise` to the variants without ever shuffling their text.
 
-        They may be `FIXED_FIELDS`, `snp_id`, `calls`, `line_no`, `variant_ord`, or `block`, `n_samples`,
-        `n_variants` and `variants_before` of the index. Only `variant_ord` can cost a shuffle.
+        It gets the `LINE_GROUP`, `line_no` and the parsed `columns`: any of `FIXED_FIELDS`, `snp_id` and `calls`. It
+        must keep line groups apart and pass their columns on, because with an index too large to broadcast all lines
+        are summarised where they lie, and only the summaries are shuffled to be checked against it. With `first`,
+        blocks beyond that many variants of a file are left out.
         """
-        rows = self._lines_of("block_variants > 0").where("line_no > header_no AND line != ''")
-        # Fields need counting again only between a block's first and last rejected line.
-        fits = field_count("line") == F.col("n_samples") + len(FIXED_FIELDS)
-        rows = rows.where(F.expr(f"({_MAY_BE_REJECTED}) IS NOT TRUE") | fits)
-        parsed = {name: _variant_column(name) for name in ("file_id", *columns) if name != "variant_ord"}
-        if "variant_ord" not in columns:
-            return rows.select(*parsed.values())
-        placing = [name for name in ("block", "line_no", "variants_before") if name not in parsed]
-        place = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line_no"))
-        numbered = rows.select(*parsed.values(), *placing).withColumn("variant_ord", F.col("variants_before") + place - 1)
-        return numbered.select("file_id", *columns)
+        wanted = "block_variants > 0" + (f" AND variants_before < {first}" if first else "")
+        blocks = self._blocks(wanted, self.blocks.n_bytes)
+        lines, n_expected = _place_lines(self.lines).where("line != ''"), F.col("n_samples") + len(FIXED_FIELDS)
+        if self.blocks.fits_broadcast:
+            # Fields need counting again only between a block's first and last rejected line.
+            fits = F.expr(f"({_MAY_BE_REJECTED}) IS NOT TRUE") | (field_count("line") == n_expected)
+            variants = lines.join(blocks, ["file_id", "block"]).where("line_no > header_no").where(fits)
+            return summarise(_parse(variants.withColumn("n_fields", n_expected), columns))
+        with_calls = lines.where(f"substring_index(line, '\t', {len(FIXED_FIELDS)}) != line")
+        summaries = summarise(_parse(with_calls.withColumn("n_fields", field_count("line")), columns))
+        checked = summaries.join(blocks, ["file_id", "block"]).where("own_line > header_no")
+        return checked.where(F.col("n_fields") == n_expected)
+
+    def variants(self, *columns: str) -> DataFrame:
+        """A row per variant with `file_id` and the named columns, which may also be `variant_ord` or `n_variants`."""
+        variants = self.summarise_variants(lambda lines: lines, columns)
+        return variants.withColumn("variant_ord", variant_ord()).select("file_id", *columns)
 
     def rejected_lines(self) -> DataFrame:
         """Non-empty lines that are no variants although they follow the header, and all from a bad header on."""
-        lines = self._lines_of("block_rejected > 0" if self.n_rejected else "false")
+        blocks = self._blocks("block_rejected > 0", self.n_dirty_blocks * INDEX_ROW_BYTES)
+        lines = _place_lines(self.lines).join(blocks, ["file_id", "block"])
         reason = """CASE WHEN n_expected IS NULL THEN 'bad_header' WHEN n_fields < n_expected THEN 'too_few_fields'
                          ELSE 'too_many_fields' END AS reason"""
         return (
@@ -193,12 +209,16 @@ class VcfFiles:
     def _with_blocks(self, blocks: DataFrame) -> "VcfFiles":
         return replace(self, blocks=Lookup(blocks, self.blocks.n_bytes))
 
-    def _lines_of(self, condition: str) -> DataFrame:
-        """The lines of the blocks that meet `condition`, with what the index knows about them."""
+    def _blocks(self, condition: str, n_bytes: int) -> DataFrame:
         known = ("header_no", "n_samples", "n_variants", "variants_before", "first_rejected", "last_rejected")
         blocks = self.blocks.table.where(condition).selectExpr("file_id", "block", *known)
-        blocks = blocks.hint("broadcast" if self.blocks.fits_broadcast else "shuffle_hash")
-        return self.lines.selectExpr("file_id", "line_no", "line", _block()).join(blocks, ["file_id", "block"])
+        return blocks.hint("broadcast" if Lookup(blocks, n_bytes).fits_broadcast else "shuffle_hash")
+
+
+def variant_ord(*copies: str) -> Column:
+    """A variant's place in its file, from a window over its block. `copies` tell apart the rows of one variant."""
+    block = Window.partitionBy("file_id", "block", "n_fields", *copies).orderBy("line_no")
+    return F.col("variants_before") + F.row_number().over(block) - 1
 
 
 def variant_list(vcf: VcfFiles) -> DataFrame:

@@ -15,14 +15,14 @@ from seedcast.operators.ordering import top_per_group
 from seedcast.operators.panel import Panel
 from seedcast.operators.scoring import SCORING_BATCH, Predictor, raw_outputs
 from seedcast.operators.stores import PredictionStore, monthly_deliveries
-from seedcast.operators.traits import QUALITY, QUANTITY
+from seedcast.operators.traits import QUALITY, QUANTITY, TraitRoles
 from seedcast.operators.vcf import VcfFiles
 from seedcast.plans.inputs import Inputs
 from seedcast.sources.vcf import as_vcf_lines
 from seedcast.storage.tables import AppendTable
 from seedcast.storage.workspace import next_run_folder, output_folder, stage, together, write_csv, write_tables
 
-ROUTINE_TRAITS = ("starch", "ripening", "petal", "aroma")
+ROUTINE_TRAITS = TraitRoles(quantity=("starch",), quality=("ripening", "petal", "aroma"))
 SELECTION_PERCENTS = (1, 5, 10)
 REQUEST_BUCKETS = 16
 SAMPLE_PREDICTIONS = "file_id bigint, sample_ord int, trait string, sample_id string, level_name string, amount double"
@@ -32,7 +32,7 @@ def predict_traits(
     spark: SparkSession,
     source: str | DataFrame,
     predictor: Predictor,
-    wanted: Sequence[str],
+    wanted: Sequence[str] | TraitRoles,
     batch_size: int = SCORING_BATCH,
     out_dir: str | None = None,
     panel: Panel | None = None,
@@ -40,18 +40,21 @@ def predict_traits(
 ) -> DataFrame:
     """Predict the `wanted` traits for every sample of VCF files or lines, with a column per trait.
 
+    Column types follow the dictionary, or the roles if `wanted` has any, which keeps a report's schema fixed.
+
     The next numbered predict folder gets the result as CSV and Parquet, the rejected lines, and the traits that
     could not be scored. Models read each file's markers in file order, or else in the order of `panel`. `reading`
     takes the options of `VcfFiles.index`.
     """
-    predictor = replace(predictor.only(wanted), batch_size=batch_size)
+    names, amounts = (wanted.traits, wanted.quantity) if isinstance(wanted, TraitRoles) else (wanted, None)
+    predictor = replace(predictor.only(names), batch_size=batch_size)
     vcf = VcfFiles.index(as_vcf_lines(spark, source), **reading)
-    refused = [(trait, predictor.status(trait)) for trait in dict.fromkeys(wanted) if trait not in predictor.scorable]
+    refused = [(trait, predictor.status(trait)) for trait in dict.fromkeys(names) if trait not in predictor.scorable]
     samples = genotypes.model_inputs(vcf, predictor.side) if panel is None else genotypes.panel_inputs(vcf, panel)
     run = next_run_folder(spark, out_dir, "predict")
     result = write_tables(
         run,
-        predictions=predictor.predict_wide(samples, wanted),
+        predictions=predictor.predict_wide(samples, names, amounts),
         quarantine=vcf.rejected_lines(),
         unusable_files=vcf.files().table.where("n_samples = 0").select("file_id", "status"),
         refused_traits=local_frame(spark, refused, "trait string, reason string"),
@@ -65,7 +68,7 @@ def predict_traits_run(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    wanted: Sequence[str] = ROUTINE_TRAITS,
+    wanted: Sequence[str] | TraitRoles = ROUTINE_TRAITS,
     batch_size: int = SCORING_BATCH,
 ) -> DataFrame:
     """Predict traits for every delivered sample with the linear models, and write one wide CSV result."""
@@ -128,11 +131,11 @@ def continue_prediction(
     files, so a run can stop, or be stopped, at any moment. `stop_after` ends this call after that many ranges.
     """
     table = AppendTable(vcf.lines.sparkSession, f"{run}/predictions")
-    pending = stage(table.unseen(vcf.files().table.select("file_id"), "file_id"))
-    for first_id, last_id in _id_ranges(pending, instalments)[:stop_after]:
-        part = pending.where(F.col("file_id").between(first_id, last_id))
-        samples = genotypes.model_inputs(vcf.between(first_id, last_id).only(part), predictor.side)
-        table.append(_by_sample(predictor.predict(samples)), sources=part)
+    pending = Lookup.of(table.unseen(vcf.files().table.select("file_id"), "file_id"))
+    for first_id, last_id in _id_ranges(pending.table, instalments)[:stop_after]:
+        part = vcf.between(first_id, last_id).only(pending)
+        predictions = predictor.predict(genotypes.model_inputs(part, predictor.side))
+        table.append(_by_sample(predictions), sources=part.files().table.select("file_id"))
     return table.read() if table.version else local_frame(table.spark, [], SAMPLE_PREDICTIONS)
 
 

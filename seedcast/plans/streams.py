@@ -1,6 +1,6 @@
 """Backfills: each runs a streaming job over a whole table, restarting it from saved progress between spans of time.
 
-Afterwards the job's folder is ready for live input: `start` it on a stream of `<out_dir>/inbox`.
+Afterwards the job's folder is ready for live input: `start` the job on its `inbox` with a trigger.
 """
 
 from pyspark.sql import DataFrame, SparkSession

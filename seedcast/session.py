@@ -11,6 +11,8 @@ SETTINGS = {
     # Genotype text inflates about tenfold when read, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
+    # One line of a wide VCF file can hold hundreds of kilobytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The default starts a task for every folder of an exported file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Jobs share most of their generated code. These two let it be compiled once, also across streams.

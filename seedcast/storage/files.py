@@ -45,17 +45,24 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    (system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(path)
+
+
 def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file so that readers see all of it or nothing. An existing file is never replaced."""
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move_into_place(spark, draft, path)
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:

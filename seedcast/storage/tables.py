@@ -6,8 +6,10 @@ writer at a time; of two that race, the second fails.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,8 +34,13 @@ class AppendTable:
 
     @property
     def version(self) -> int:
-        """The number of committed changes."""
-        return self._manifest()["version"]
+        """The number of committed changes. Manifests are numbered without gaps, so bisection finds the last."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = next(1 << power for power in count() if is_missing(1 << power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def read(self) -> DataFrame:
         return self.read_versioned().drop("version")
@@ -62,11 +69,12 @@ class AppendTable:
         if batch_id > manifest.get("batch_id", -1):
             self._commit({**manifest, "batch_id": batch_id}, rows, None)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"
+
     def _manifest(self) -> dict:
-        names = [name for name in files.names(self.spark, f"{self.path}/manifests") if name.endswith(".json")]
-        if not names:
-            return {"version": 0}
-        return json.loads(files.read_bytes(self.spark, f"{self.path}/manifests/{names[-1]}"))
+        version = self.version
+        return json.loads(files.read_bytes(self.spark, self._manifest_path(version))) if version else {"version": 0}
 
     def _commit(self, manifest: dict, rows: DataFrame, sources: DataFrame | None) -> None:
         version, part = manifest["version"] + 1, f"part=p{uuid4().hex}"
@@ -79,7 +87,7 @@ class AppendTable:
                 folder = f"{self.path}/{content}/{part}"
                 writes.append(partial(frame.write.parquet, folder, partitionBy=partition_by or None))
         together(self.spark, *writes)
-        files.publish(self.spark, f"{self.path}/manifests/{version:010d}.json", json.dumps(manifest).encode())
+        files.publish(self.spark, self._manifest_path(version), json.dumps(manifest).encode())
 
 
 class KeyedTable(AppendTable):

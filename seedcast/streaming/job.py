@@ -3,15 +3,19 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from seedcast.storage import files
 from seedcast.storage.tables import KeyedTable
 from seedcast.storage.workspace import staging_path, staging_scope
 
 BACKFILL_SPANS = 3
+SPAN_PREFIX = "until_"
 
 
 def upsert_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
@@ -52,16 +56,19 @@ class StreamJob:
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Continue from the saved progress. Without a trigger, work off what has arrived and stop."""
+        trigger = trigger or {"availableNow": True}
         return [
-            sink.trigger(**(trigger or {"availableNow": True})).start(checkpointLocation=f"{self.folder}/progress/{name}")
+            sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
             for name, sink in self.sinks(stream).items()
         ]
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Put `rows` into the job's inbox, and run the job until it has caught up."""
-        inbox = f"{self.folder}/inbox"
-        rows.write.parquet(inbox, mode="append")
-        queries = self.start(self.spark.readStream.schema(rows.schema).parquet(inbox))
+    def inbox(self, schema: StructType | str) -> DataFrame:
+        """A stream of the Parquet files in the folders of `<folder>/inbox`."""
+        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/inbox/*")
+
+    def catch_up(self, schema: StructType | str) -> None:
+        """Run the job until it has worked off its inbox."""
+        queries = self.start(self.inbox(schema))
         try:
             for query in queries:
                 query.awaitTermination()
@@ -69,13 +76,25 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
+    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
+        """Put `rows` into the inbox, all at once, and catch up."""
+        draft = f"{self.folder}/landing/{uuid4().hex}"
+        rows.write.parquet(draft)
+        files.move_into_place(self.spark, draft, f"{self.folder}/inbox/{name or uuid4().hex}")
+        self.catch_up(rows.schema)
+
     def backfill(self, rows: DataFrame, time: str, n_spans: int = BACKFILL_SPANS) -> DataFrame:
-        """Deliver a table in equal spans of its `time` column. The job stops after each and restarts for the next."""
-        first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        if first is None:
-            self.deliver(rows)
-            return self.read()
-        cuts = sorted({first + (last + 1 - first) * span // n_spans for span in range(n_spans + 1)})
+        """Deliver a table in equal spans of its arrival `time`. The job stops after each and restarts for the next.
+
+        A later backfill of the same folder goes on from the last span delivered.
+        """
+        first, last = rows.agg(*[F.expr(f"coalesce(unix_micros({end}({time})), 0)") for end in ("min", "max")]).first()
+        delivered = [name for name in files.names(self.spark, f"{self.folder}/inbox") if name.startswith(SPAN_PREFIX)]
+        if delivered:
+            self.catch_up(rows.schema)
+            first = max(int(name.removeprefix(SPAN_PREFIX)) for name in delivered)
+        cuts = sorted({first + max(last + 1 - first, 0) * span // n_spans for span in range(n_spans + 1)})
         for start, end in pairwise(cuts):
-            self.deliver(rows.where(f"{time} >= timestamp_micros({start}) AND {time} < timestamp_micros({end})"))
+            span = rows.where(f"{time} >= timestamp_micros({start}) AND {time} < timestamp_micros({end})")
+            self.deliver(span, f"{SPAN_PREFIX}{end}")
         return self.read()

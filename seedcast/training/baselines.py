@@ -12,8 +12,8 @@ from seedcast.models.linear import LinearModel, on_grid, smallest_side
 from seedcast.training.blocks import Block, Task, TrainingData, check_model_size
 from seedcast.training.optimizer import WEIGHT_DECAY, Adam, losses_and_slopes
 
-# Few enough rows for their inputs to stay in the processor's cache between the two products of a step.
-ROWS_PER_PRODUCT = 256
+# Rows are expanded a few at a time, so that they stay in the processor's cache between the two products of a step.
+CODES_PER_PRODUCT, MIN_ROWS_PER_PRODUCT = 1 << 17, 32
 
 # Cross-product matrices up to this size in all are summed and solved directly; wider panels are solved by iteration.
 MAX_GRAM_BYTES = 32 << 20
@@ -26,14 +26,15 @@ def _output_columns(tasks: Sequence[Task]) -> list[slice]:
 
 def _losses_and_gradient(tasks: Sequence[Task], weights: np.ndarray, block: Block) -> list:
     losses, gradient, columns = np.zeros(len(tasks)), np.zeros_like(weights), _output_columns(tasks)
-    for start in range(0, len(block.codes), ROWS_PER_PRODUCT):
-        part = slice(start, start + ROWS_PER_PRODUCT)
-        inputs = channel_values(block.codes[part]).reshape(len(block.codes[part]), -1)
+    step = max(CODES_PER_PRODUCT // max(block.codes.shape[1], 1), MIN_ROWS_PER_PRODUCT)
+    for start in range(0, len(block.codes), step):
+        codes, labels, is_train = (part[start : start + step] for part in (block.codes, block.labels, block.is_train))
+        inputs = channel_values(codes).reshape(len(codes), -1)
         outputs = inputs @ weights[:-1] + weights[-1]
         slopes = np.zeros_like(outputs)
         for task_no, (task, own) in enumerate(zip(tasks, columns)):
-            rows = block.is_train[part, task_no]
-            row_losses, row_slopes = losses_and_slopes(outputs[rows, own], block.labels[part, task_no][rows], task.n_levels)
+            rows = is_train[:, task_no]
+            row_losses, row_slopes = losses_and_slopes(outputs[rows, own], labels[rows, task_no], task.n_levels)
             losses[task_no] += row_losses.sum() / task.n_train
             slopes[rows, own] = row_slopes / task.n_train
         gradient[:-1] += inputs.T @ slopes

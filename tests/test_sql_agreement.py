@@ -24,3 +24,8 @@ def test_on_odd_rows_by_the_paths_for_large_input(spark, odd_dir, tight_limits,
     expected = run_sql(sql, odd_dir)
     assert len(expected)
     assert_same_rows(job(spark, odd_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize(("job", "sql"), [case for case in CASES if case.values[0].__module__.endswith("genotypes")])
+def test_on_odd_rows_with_a_broadcast_index(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir).toArrow(), run_sql(sql, odd_dir))

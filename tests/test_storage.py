@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from support import assert_same_rows, rows_of, run_sql
 
 from seedcast.operators.stores import GenotypeStore
-from seedcast.plans import evaluation, genotypes, genotypes_sql, prediction, traits
+from seedcast.plans import evaluation, genotypes, genotypes_sql, prediction, streams, traits
 from seedcast.plans.inputs import Inputs
 from seedcast.storage import files
 from seedcast.storage.tables import AppendTable, KeyedTable
@@ -74,6 +74,7 @@ def test_genotype_deliveries_may_overlap_and_come_in_any_order(spark, odd_dir, t
     [
         genotypes.genotype_calls,
         traits.phenotype_upsert,
+        streams.stream_trait_dictionaries,
         prediction.prediction_store_upsert,
         evaluation.evaluate_quantity_runs,
         evaluation.evaluate_quality_runs,

@@ -98,6 +98,11 @@ def test_models_do_as_well_as_the_best_marker_on_held_out_rows(spark, request, t
         assert len(scores) == 5 and set(rows.best_epoch) == {tied.max() if rows.trait_role.iloc[0] == "n" else tied.min()}
 
 
+def test_trained_models_point_at_the_gene(spark, one_gene_dir):
+    top = training.trained_marker_importance(spark, one_gene_dir).toArrow().to_pandas().sort_values("marker_rank")
+    assert top.groupby("trait").snp_id.agg(["first", "size"]).values.tolist() == [["c_17", 3]] * 2
+
+
 def test_recorded_figures_are_those_of_the_saved_models(spark, small_dir):
     run = TrainingRun.create(*Inputs(spark, small_dir).for_training()).train()
     tested = run.fitted().where("split = 'test'").withColumnRenamed("label", "truth")
