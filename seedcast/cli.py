@@ -54,8 +54,11 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         folder, levels, ranges = options.onnx
         models = load_onnx_models(spark, folder, options.traits, options.side)
         predictor, panel = Predictor(models, TraitDictionary.from_yaml(spark, levels, ranges)), None
-    wanted, reading = options.traits or list(predictor.scorable), {"strict": options.strict, "unphased": options.unphased}
-    return prediction.predict_traits(spark, options.vcf, predictor, wanted, options.batch_size, options.out, panel, **reading)
+    wanted = options.traits or list(predictor.scorable)
+    reading = {"strict": options.strict, "unphased": options.unphased}
+    return prediction.predict_traits(
+        spark, options.vcf, predictor, wanted, options.batch_size, options.out, panel, **reading
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -73,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--resumable", action="store_true", help="store the state after each epoch")
     for name in ("train_share", "epochs", "batch_size", "weight_decay", "seed", "side"):
         default = getattr(defaults, name)
-        train.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=f"default {default}")
+        flag = f"--{name.replace('_', '-')}"
+        train.add_argument(flag, type=type(default), default=default, help=f"default {default}")
 
     resume = commands.add_parser("resume", help="finish a stopped training run")
     resume.set_defaults(action=_resume)
@@ -92,7 +96,8 @@ def build_parser() -> argparse.ArgumentParser:
     predict.add_argument("--strict", action="store_true", help="fail if any VCF line is rejected")
     predict.add_argument("--unphased", action="store_true", help="code 1/0 and 1|0 like 0/1")
 
-    jobs = commands.add_parser("job", help="run a job on a folder of tables").add_subparsers(required=True, metavar="NAME")
+    by_name = commands.add_parser("job", help="run a job on a folder of tables")
+    jobs = by_name.add_subparsers(required=True, metavar="NAME")
     for name, job in table_jobs().items():
         purpose = inspect.getdoc(job)
         one = jobs.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)

@@ -124,7 +124,9 @@ def shuffled_batches(rows: DataFrame, epochs: int, batch_size: int = BATCH_SIZE,
     repeated = rows.withColumn("epoch", F.explode(F.lit(list(range(1, epochs + 1)))))
     ordered = with_random_position(repeated, ["trait", "split", "epoch"], "record_id", f"batches {seed}")
     return ordered.selectExpr(
-        "* EXCEPT (position, group_size)", f"position div {batch_size} AS batch_no", f"int(position % {batch_size}) AS slot"
+        "* EXCEPT (position, group_size)",
+        f"position div {batch_size} AS batch_no",
+        f"int(position % {batch_size}) AS slot",
     )
 
 

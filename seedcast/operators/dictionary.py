@@ -103,7 +103,8 @@ class TraitDictionary:
             entries += [(trait, name, index, None, None) for name, index in first_places.items()]
         schema = "trait string, entry string, level_idx int, low double, high double"
         known = F.broadcast(local_frame(observed.sparkSession, entries, schema))
-        looked_up = observed.selectExpr("*", "coalesce(level_name, '') AS entry").join(known, ["trait", "entry"], "left")
+        keyed = observed.selectExpr("*", "coalesce(level_name, '') AS entry")
+        looked_up = keyed.join(known, ["trait", "entry"], "left")
         label = F.coalesce(F.expr("double(level_idx)"), scale(F.col("amount"), F.col("low"), F.col("high")))
         return looked_up.select(*observed.columns, label.alias("label"))
 

@@ -114,7 +114,8 @@ def compare_sizes(metrics: DataFrame, folder: str, sizes: Sequence[int] = TRAIN_
     series, chart = f"stack({len(pairs)}, {', '.join(pairs)}) AS (metric, figure)", ["experiment_id", "trait", "metric"]
 
     by_size = [F.expr(f"max(IF(file_name = '{log_name(size)}', figure, NULL)) AS n{size}") for size in sizes]
-    table = number_epochs(compared).selectExpr("*", series).groupBy("experiment_id", "trait", "epoch", "metric").agg(*by_size)
+    points = number_epochs(compared).selectExpr("*", series)
+    table = points.groupBy("experiment_id", "trait", "epoch", "metric").agg(*by_size)
 
     loss_padding = COMPARED_REGRESSION_LOSS_HIGH if folder == QUANTITY_FOLDER else AXIS_HIGH
     top = F.expr(f"max(figure) * IF(metric = 'test_loss', {loss_padding}D, {AXIS_HIGH}D) AS axis_top")
@@ -143,8 +144,9 @@ def axis_ticks(metrics: DataFrame) -> DataFrame:
         )
         .where("axis_high > axis_low")
     )
-    ticks = axes.selectExpr(*CURVE, "chart", f"explode(sequence(0, {AXIS_TICKS - 1})) AS tick_no", "axis_low", "axis_high")
-    return ticks.selectExpr("*", f"rint((axis_low + tick_no * ((axis_high - axis_low) / {AXIS_TICKS})) * 100) / 100 AS tick")
+    tick_no = f"explode(sequence(0, {AXIS_TICKS - 1})) AS tick_no"
+    tick = f"rint((axis_low + tick_no * ((axis_high - axis_low) / {AXIS_TICKS})) * 100) / 100 AS tick"
+    return axes.selectExpr(*CURVE, "chart", tick_no, "axis_low", "axis_high").selectExpr("*", tick)
 
 
 def size_gains(metrics: DataFrame) -> DataFrame:
@@ -155,7 +157,8 @@ def size_gains(metrics: DataFrame) -> DataFrame:
         .groupBy("folder", "trait", "n_samples")
         .agg(F.expr("count(*) AS n_logs"), F.expr("avg(best) AS mean_best"), F.expr("max(best) AS max_best"))
     )
-    return sizes.selectExpr("*", "mean_best - lag(mean_best) OVER (PARTITION BY folder, trait ORDER BY n_samples) AS gain")
+    gain = "mean_best - lag(mean_best) OVER (PARTITION BY folder, trait ORDER BY n_samples) AS gain"
+    return sizes.selectExpr("*", gain)
 
 
 def completeness(lines: DataFrame, metrics: DataFrame, full_epochs: int = FULL_EPOCHS) -> DataFrame:
@@ -167,8 +170,9 @@ def completeness(lines: DataFrame, metrics: DataFrame, full_epochs: int = FULL_E
         F.expr("int(count(*)) AS n_traits"), F.expr("min(n) AS min_epochs"), F.expr("max(n) AS max_epochs")
     )
     complete = f"(min_epochs = {full_epochs} AND max_epochs = {full_epochs} AND n_unreadable = 0) IS TRUE AS complete"
-    report = logs.join(curves, list(LOG), "left").fillna(0, ["n_traits", "n_unreadable"]).withColumn("n_samples", training_size())
-    return report.selectExpr(*LOG, "n_samples", "n_lines", "n_traits", "min_epochs", "max_epochs", "n_unreadable", complete)
+    report = logs.join(curves, list(LOG), "left").fillna(0, ["n_traits", "n_unreadable"])
+    figures = ("n_samples", "n_lines", "n_traits", "min_epochs", "max_epochs", "n_unreadable", complete)
+    return report.withColumn("n_samples", training_size()).selectExpr(*LOG, *figures)
 
 
 def progress(metrics: DataFrame) -> DataFrame:
@@ -177,6 +181,6 @@ def progress(metrics: DataFrame) -> DataFrame:
     figures = curves.agg(
         F.expr("max(epoch) AS n_epochs"),
         F.expr(f"max_by({TEST_LOSS}, epoch) AS last_test_loss"),
-        F.expr(f"max(struct({MAIN_SCORE} AS score, -epoch AS earliness)) FILTER (WHERE {MAIN_SCORE} IS NOT NULL) AS best"),
+        F.expr(f"max(IF({MAIN_SCORE} IS NULL, NULL, struct({MAIN_SCORE} AS score, -epoch AS earliness))) AS best"),
     )
     return figures.selectExpr("* EXCEPT (best)", "best.score AS best_score", "-best.earliness AS best_epoch")

@@ -39,11 +39,13 @@ def correlations(observed: DataFrame, cohort: Lookup) -> DataFrame:
     """Per quantity trait and marker, the correlation of amount with code and the slope, unless either is constant."""
     genotyped = cohort.select("sample_id AS acid").join_to(observed, ["acid"], "left_semi")
     spreads = genotyped.groupBy("trait").agg(
-        F.expr("avg(amount) AS mean"), F.expr("stddev_pop(amount) AS spread"), F.expr("min(amount) < max(amount) AS varies")
+        F.expr("avg(amount) AS mean"),
+        F.expr("stddev_pop(amount) AS spread"),
+        F.expr("min(amount) < max(amount) AS varies"),
     )
     spreads = F.broadcast(spreads.where("varies"))
     # Centred amounts keep the sums below free of cancellation.
-    centred = observed.join(spreads, "trait").selectExpr("trait", "record_id", "acid", "spread", "amount - mean AS offset")
+    centred = observed.join(spreads, "trait").withColumn("offset", F.expr("amount - mean"))
     pairs = cohort.select("sample_id AS acid", "codes").join_to(centred, ["acid"])
     moments = tally_codes(pairs, ["trait", "spread"], "offset").selectExpr(
         "*",
@@ -102,7 +104,7 @@ def linear_importance(cohort: DataFrame, panel: Panel, models: Mapping[str, Line
     markers = local_frame(cohort.sparkSession, distances, schema).selectExpr(
         "trait", "posexplode(arrays_zip(d12, d23, d31)) AS (position, apart)"
     )
-    variance = "shares[0] * shares[1] * apart.d12 + shares[1] * shares[2] * apart.d23 + shares[2] * shares[0] * apart.d31"
+    variance = "shares[0] * (shares[1] * apart.d12 + shares[2] * apart.d31) + shares[1] * shares[2] * apart.d23"
     return markers.join(code_shares(cohort), "position").selectExpr("trait", "position", f"{variance} AS importance")
 
 

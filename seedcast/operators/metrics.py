@@ -150,7 +150,8 @@ def prefix_scores(rows: DataFrame) -> DataFrame:
 def confusion_counts(rows: DataFrame) -> DataFrame:
     """Per epoch, `confusion`: a count at truth * n_levels + predicted for all levels of the dictionary."""
     cells = rows.groupBy(*EPOCH, "n_levels", F.expr("truth * n_levels + predicted AS cell")).count()
-    filled = cells.groupBy(*EPOCH, "n_levels").agg(F.expr("map_from_entries(collect_list(struct(cell, count))) AS filled"))
+    by_cell = F.expr("map_from_entries(collect_list(struct(cell, count))) AS filled")
+    filled = cells.groupBy(*EPOCH, "n_levels").agg(by_cell)
     dense = "transform(sequence(0, n_levels * n_levels - 1), cell -> coalesce(try_element_at(filled, cell), 0L))"
     return filled.selectExpr(*EPOCH, "n_levels", f"{dense} AS confusion")
 

@@ -50,7 +50,7 @@ def with_running(
     earlier_rows = inside.rowsBetween(Window.unboundedPreceding, -1)
     running = {}
     for name in sums:
-        running[f"{name}_before"] = F.zeroifnull(f"{name}_before") + F.coalesce(F.sum(name).over(earlier_rows), F.lit(0))
+        running[f"{name}_before"] = F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows))
     for name in maxima:
         running[f"{name}_before"] = F.greatest(f"{name}_before", F.max(name).over(earlier_rows))
     # The join and the inner window need the same partitioning, so `rows` is shuffled once.
@@ -61,7 +61,8 @@ def with_position(
     rows: DataFrame, keys: Sequence[str], order: str, bucket: Column | None = None, tie_break: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's `position` in its group, from 0 by `order`, and the `group_size`."""
-    counted = with_running(rows.withColumn("one", F.lit(1)), keys, order, sums=["one"], bucket=bucket, tie_break=tie_break)
+    ones = rows.withColumn("one", F.lit(1))
+    counted = with_running(ones, keys, order, sums=["one"], bucket=bucket, tie_break=tie_break)
     return counted.withColumnsRenamed({"one_before": "position", "one_overall": "group_size"}).drop("one")
 
 

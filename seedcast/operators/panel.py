@@ -9,23 +9,23 @@ from seedcast.errors import InputError
 from seedcast.functions.tensors import RESIDUAL_SIDE, SIDE
 from seedcast.operators.bounded import collect_bounded, local_frame
 from seedcast.operators.vcf import VcfFiles
+from seedcast.sources.tables import SCHEMAS
 
 MAX_MARKERS = RESIDUAL_SIDE * RESIDUAL_SIDE
 
 
 @dataclass(frozen=True)
 class Panel:
-    """`markers` has snp_id, position from 0, panel_ref and panel_alt. It fits a model input, so it is broadcast."""
+    """`table` has the markers numbered from 0 without gaps. They fit a model input, so they are broadcast."""
 
     snp_ids: list[str]
-    markers: DataFrame
+    table: DataFrame
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Panel":
         rows = sorted(collect_bounded(table, MAX_MARKERS, "panel markers"), key=lambda row: (row.panel_ord, row.snp_id))
         placed = [(row.snp_id, position, row.ref_allele, row.alt_allele) for position, row in enumerate(rows)]
-        schema = "snp_id string, position int, panel_ref string, panel_alt string"
-        return cls([row.snp_id for row in rows], F.broadcast(local_frame(table.sparkSession, placed, schema)))
+        return cls([row.snp_id for row in rows], local_frame(table.sparkSession, placed, SCHEMAS["marker_panel"]))
 
     @classmethod
     def from_vcf(cls, vcf: VcfFiles, side: int = SIDE) -> "Panel":
@@ -33,13 +33,16 @@ class Panel:
         newest = vcf.files().table.where("n_variants > 0").orderBy(F.desc("file_time"), F.desc("file_id")).first()
         if newest is None:
             raise InputError("no VCF file has variants")
-        variants = vcf.between(newest.file_id, newest.file_id).variants("variant_ord", "snp_id", "ref_allele", "alt_allele")
+        own_file = vcf.between(newest.file_id, newest.file_id)
+        variants = own_file.variants("variant_ord", "snp_id", "ref_allele", "alt_allele")
         markers = variants.where(f"variant_ord < {side * side} AND snp_id IS NOT NULL").groupBy("snp_id")
         firsts = markers.agg(F.expr("min(struct(variant_ord AS panel_ord, ref_allele, alt_allele)) AS earliest"))
         return cls.from_table(firsts.select("snp_id", "earliest.*"))
 
-    def to_table(self) -> DataFrame:
-        return self.markers.toDF("snp_id", "panel_ord", "ref_allele", "alt_allele")
+    @property
+    def markers(self) -> DataFrame:
+        """The table for joining, with names that do not clash with a variant's."""
+        return F.broadcast(self.table.toDF("snp_id", "position", "panel_ref", "panel_alt"))
 
     def __len__(self) -> int:
         return len(self.snp_ids)

@@ -54,7 +54,9 @@ def model_outputs(models: Sequence[Model], batch_size: int = SCORING_BATCH, want
     return run_models("codes") if wanted is None else run_models("codes", wanted)
 
 
-def _scored(samples: DataFrame, models: Mapping[str, Model], batch_size: int, wanted: Column | None = None) -> DataFrame:
+def _scored(
+    samples: DataFrame, models: Mapping[str, Model], batch_size: int, wanted: Column | None = None
+) -> DataFrame:
     outputs = F.posexplode(model_outputs(list(models.values()), batch_size, wanted)).alias("model_no", "outputs")
     return samples.select("*", outputs).drop("codes")
 

@@ -47,7 +47,8 @@ def parse_records(sheets: DataFrame, roles: TraitRoles, encoding: str = "gbk") -
         .withColumn("cells", csv_cells(F.expr("IF(row_no > 0, record, NULL)")))
         .selectExpr("*", "get(cells, int(array_position(header, 'acid')) - 1) AS acid")
     )
-    problem = F.when(F.expr("array_size(cells) != size(header)"), "bad_width").when(is_blank(F.col("acid")), "blank_acid")
+    is_ragged = F.expr("array_size(cells) != size(header)")
+    problem = F.when(is_ragged, "bad_width").when(is_blank(F.col("acid")), "blank_acid")
     filled = F.filter(
         F.expr("IF(problem IS NULL, arrays_zip(header, cells), NULL)"),
         lambda pair: pair["header"].isin(*roles.traits) & ~is_blank(pair["cells"]),
@@ -85,7 +86,9 @@ class Sheets:
             "sheet_id", "row_no", "string(NULL) AS trait", "coalesce(problem, status) AS reason", "record"
         )
         unreadable = self._entries().where("level_name IS NULL AND amount IS NULL")
-        return rejected.unionByName(unreadable.selectExpr("sheet_id", "row_no", "trait", "'bad_number' AS reason", "record"))
+        return rejected.unionByName(
+            unreadable.selectExpr("sheet_id", "row_no", "trait", "'bad_number' AS reason", "record")
+        )
 
     def report(self) -> DataFrame:
         """A row per sheet with its status and, if it can be loaded, counts of what is wrong in it."""

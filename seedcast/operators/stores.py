@@ -115,9 +115,10 @@ class TraitValueStore:
 
     def start(self, observed: DataFrame) -> None:
         """Merge observations of the trait table, of which the last record counts."""
-        value = "struct(timestamp(NULL) AS received_at, bigint(NULL) AS sheet_id, record_id AS row_no, level_name, amount)"
-        rows = observed.where("acid IS NOT NULL")
-        self.table.merge(rows.selectExpr("acid", "trait", f"{value} AS current", f"{value} AS original", "0L AS n_values"), self._combine)
+        no_sheet = "timestamp(NULL) AS received_at, bigint(NULL) AS sheet_id"
+        value = f"struct({no_sheet}, record_id AS row_no, level_name, amount) AS current"
+        rows = observed.selectExpr("acid", "trait", value, "current AS original", "0L AS n_values")
+        self.table.merge(rows.where("acid IS NOT NULL"), self._combine)
 
     def merge(self, sheets: Sheets) -> None:
         """Merge the values of `sheets` and quarantine their faults. Sheets that came before are skipped."""
@@ -178,4 +179,5 @@ class PredictionStore:
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("sample_id", "trait").agg(F.expr("max(latest) AS latest"), F.expr("sum(n_requests) AS n_requests"))
+        totals = F.expr("max(latest) AS latest"), F.expr("sum(n_requests) AS n_requests")
+        return rows.groupBy("sample_id", "trait").agg(*totals)

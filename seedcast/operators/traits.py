@@ -29,7 +29,8 @@ class TraitRoles:
     def from_table(cls, table: DataFrame) -> "TraitRoles":
         """From rows of (trait, trait_role). Rows with any role but `n` and `p` are ignored."""
         rows = collect_bounded(table, MAX_TRAITS, "traits")
-        return cls(*(tuple(sorted(row.trait for row in rows if row.trait_role == role)) for role in (QUANTITY, QUALITY)))
+        by_role = (sorted(row.trait for row in rows if row.trait_role == role) for role in (QUANTITY, QUALITY))
+        return cls(*map(tuple, by_role))
 
     @classmethod
     def from_yaml(cls, spark: SparkSession, path: str) -> "TraitRoles":
@@ -94,7 +95,12 @@ def levels(records: DataFrame, roles: TraitRoles) -> DataFrame:
     """Each quality trait's levels, numbered from 0 by first appearance."""
     tallies = value_tallies(observations(records, roles.only(QUALITY)))
     return with_position(tallies, ["trait"], "first_record_id").selectExpr(
-        "trait", "int(position) AS level_idx", "level_name", "first_record_id", "n_observed", "int(group_size) AS n_levels"
+        "trait",
+        "int(position) AS level_idx",
+        "level_name",
+        "first_record_id",
+        "n_observed",
+        "int(group_size) AS n_levels",
     )
 
 
@@ -102,12 +108,13 @@ def ranges(records: DataFrame, roles: TraitRoles) -> DataFrame:
     """Each quantity trait's least and greatest observation, and how many records lack it."""
     traits = roles.fitting(records).quantity
     amounts = [f"IF(abs({quoted_name(trait)}) < double('inf'), {quoted_name(trait)}, NULL)" for trait in traits]
-    figures = ", ".join(f"(min({amount}), max({amount}), count({amount}), count(*) - count({amount}))" for amount in amounts)
+    figures = ", ".join(f"(min({own}), max({own}), count({own}), count(*) - count({own}))" for own in amounts)
     fields = "min_value double, max_value double, n_observed bigint, n_missing bigint"
     totals = records.selectExpr(f"CAST(array({figures}) AS array<struct<{fields}>>) AS figures")
     trait = F.lit(list(traits)).cast("array<string>")[F.col("trait_no")].alias("trait")
     scalable = F.expr("(max_value > min_value) IS TRUE")
-    return totals.selectExpr("posexplode(figures) AS (trait_no, own)").select(trait, "own.*").withColumn("scalable", scalable)
+    by_trait = totals.selectExpr("posexplode(figures) AS (trait_no, own)").select(trait, "own.*")
+    return by_trait.withColumn("scalable", scalable)
 
 
 def quantiles(amounts: DataFrame, percents: dict[int, float], rank_error: float) -> DataFrame:
@@ -120,7 +127,8 @@ def quantiles(amounts: DataFrame, percents: dict[int, float], rank_error: float)
 
 def unmatched(records: DataFrame, genotyped: DataFrame) -> DataFrame:
     """Ids with trait records but no genotype, or the reverse. `genotyped` has sample_id and n_files."""
-    recorded = records.where("acid IS NOT NULL").groupBy(F.expr("acid AS sample_id")).agg(F.expr("count(*) AS n_records"))
+    named = records.where("acid IS NOT NULL").selectExpr("acid AS sample_id")
+    recorded = named.groupBy("sample_id").agg(F.expr("count(*) AS n_records"))
     return (
         recorded.join(genotyped, "sample_id", "full")
         .where("n_records IS NULL OR n_files IS NULL")
@@ -147,8 +155,13 @@ def training_readiness(records: DataFrame, roles: TraitRoles, genotyped: DataFra
         F.expr("count(DISTINCT IF(matched, sample_id, NULL)) AS n_accessions"),
         F.expr("min(low) < max(high) AS varies"),
     )
-    level_sizes = accessions.where("matched AND level_name IS NOT NULL").groupBy("trait", "level_name").agg(F.expr("sum(n) AS n"))
-    level_totals = level_sizes.groupBy("trait").agg(F.expr("count(*) AS n_levels"), F.expr("count_if(n = 1) AS n_single"))
+    level_totals = (
+        accessions.where("matched AND level_name IS NOT NULL")
+        .groupBy("trait", "level_name")
+        .agg(F.expr("sum(n) AS n"))
+        .groupBy("trait")
+        .agg(F.expr("count(*) AS n_levels"), F.expr("count_if(n = 1) AS n_single"))
+    )
     ready = f"""IF(trait_role = '{QUANTITY}', n_train >= 1 AND varies,
                    n_levels >= 1 AND n_single = 0 AND least(n_train, n_matched - n_train) >= n_levels) IS TRUE"""
     return (

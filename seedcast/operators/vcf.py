@@ -33,7 +33,9 @@ _MAY_BE_REJECTED = "line_no >= first_rejected AND line_no <= last_rejected"
 
 def _place_lines(lines: DataFrame) -> DataFrame:
     own_line = f"IF(startswith(line, '#'), line_no, {2**63 - 1}) AS own_line"
-    return lines.selectExpr("file_id", "line_no", "line", "received_at", f"line_no div {BLOCK_LINES} AS block", own_line)
+    return lines.selectExpr(
+        "file_id", "line_no", "line", "received_at", f"line_no div {BLOCK_LINES} AS block", own_line
+    )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

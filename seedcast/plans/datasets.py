@@ -69,7 +69,7 @@ def trait_scaling_train_only(
     inputs = Inputs(spark, data_dir)
     vcf, roles = together(spark, inputs.vcf, inputs.roles)
     genotyped = Lookup.of(genotypes.genotyped_samples(vcf).selectExpr("sample_id AS acid"))
-    observed = traits.observations(inputs.table("phenotypes"), roles.only(QUANTITY))
+    observed = traits.observations(inputs.records(), roles.only(QUANTITY))
     rows = genotyped.join_to(observed, ["acid"], "left_semi").selectExpr("trait", "record_id", "amount", "0 AS stratum")
     scaled = datasets.scale_by_training_rows(stage(datasets.split_rows(stage(rows), train_share, seed)))
     return scaled.select("trait", "record_id", "amount", "split", "train_min", "train_max", "label")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from seedcast.models.linear import LinearModel, load_linear_models
+from seedcast.models.network import Network, load_networks
 from seedcast.operators import genotypes
 from seedcast.operators.dictionary import TraitDictionary
 from seedcast.operators.panel import Panel
@@ -29,6 +30,9 @@ class Inputs:
     def panel(self) -> Panel:
         return Panel.from_table(self.table("marker_panel"))
 
+    def records(self) -> DataFrame:
+        return self.table("phenotypes")
+
     def roles(self) -> TraitRoles:
         return TraitRoles.from_table(self.table("trait_roles"))
 
@@ -39,6 +43,10 @@ class Inputs:
     def linear_models(self) -> dict[str, LinearModel]:
         return load_linear_models(self.table("linear_models"))
 
+    def networks(self) -> tuple[dict[str, Network], dict[str, str]]:
+        """The supplied networks that fit the model input, and what is wrong with the others."""
+        return load_networks(self.table("net_layers"))
+
     def predictor(self) -> Predictor:
         return Predictor(*together(self.spark, self.linear_models, self.dictionary))
 
@@ -53,5 +61,5 @@ class Inputs:
 
     def for_training(self, role: str | None = None) -> tuple[VcfFiles, Panel, DataFrame, TraitRoles]:
         """Genotypes, panel, trait records and the traits of one role, or all: what a dataset is built from."""
-        vcf, panel, records, roles = together(self.spark, self.vcf, self.panel, lambda: self.table("phenotypes"), self.roles)
+        vcf, panel, records, roles = together(self.spark, self.vcf, self.panel, self.records, self.roles)
         return vcf, panel, records, roles.only(role)

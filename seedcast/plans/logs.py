@@ -71,7 +71,9 @@ def log_quantity_compare(spark: SparkSession, data_dir: str, out_dir: str | None
     return compare_curves(spark, *_lines_and_traits(spark, data_dir), QUANTITY_FOLDER, out_dir)
 
 
-def validate_log_folder(spark: SparkSession, path: str, traits: Sequence[str], line_end: str | None = None) -> DataFrame:
+def validate_log_folder(
+    spark: SparkSession, path: str, traits: Sequence[str], line_end: str | None = None
+) -> DataFrame:
     """A row per log on disk that tells whether its curves are complete enough to chart."""
     lines = stage(read_logs(spark, path, line_end).hint("rebalance"))
     return logs.completeness(lines, stage(logs.metric_lines(lines, traits)))

@@ -7,7 +7,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedcast.models.network import load_networks
 from seedcast.operators import genotypes, markers, metrics, requests, traits
 from seedcast.operators.bounded import local_frame
 from seedcast.operators.joins import Lookup
@@ -99,9 +98,7 @@ def predict_network_run(
 ) -> DataFrame:
     """Score every delivered sample with each trait's convolutional network."""
     inputs = Inputs(spark, data_dir)
-    vcf, dictionary, (networks, misfits) = together(
-        spark, inputs.vcf, inputs.dictionary, lambda: load_networks(inputs.table("net_layers"))
-    )
+    vcf, dictionary, (networks, misfits) = together(spark, inputs.vcf, inputs.dictionary, inputs.networks)
     return predict_samples(vcf, Predictor(networks, dictionary, batch_size), out_dir, misfits)
 
 
@@ -215,21 +212,23 @@ def predict_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def top_candidates(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
     """Shortlist the accessions with the highest predicted amount of each quantity."""
     amounts = _cohort_predictions(Inputs(spark, data_dir), QUANTITY).where("amount IS NOT NULL")
-    ranked = top_per_group(amounts, ["trait"], [F.round("amount", 6).desc(), F.asc("sample_id")], count, "candidate_rank")
+    best_first = [F.round("amount", 6).desc(), F.asc("sample_id")]
+    ranked = top_per_group(amounts, ["trait"], best_first, count, "candidate_rank")
     return ranked.select("trait", "candidate_rank", "sample_id", "file_id", "amount")
 
 
 def approx_selection_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted amount that an accession needs to be among the best 1%, 5% or 10% of the cohort."""
     amounts = _cohort_predictions(Inputs(spark, data_dir), QUANTITY).where("amount IS NOT NULL")
-    cutoffs = traits.quantiles(amounts, {percent: 1 - percent / 100 for percent in SELECTION_PERCENTS}, rank_error=0.0005)
+    shares = {percent: 1 - percent / 100 for percent in SELECTION_PERCENTS}
+    cutoffs = traits.quantiles(amounts, shares, rank_error=0.0005)
     return cutoffs.selectExpr("trait", "percent AS top_percent", "n AS n_samples", "amount AS cutoff")
 
 
 def _observed_and_predicted(inputs: Inputs, role: str, value: str) -> DataFrame:
     predicted = _cohort_predictions(inputs, role).where(f"{value} IS NOT NULL")
     predicted = Lookup.of(predicted.selectExpr("sample_id AS acid", "trait", f"{value} AS predicted"))
-    observed = traits.observations(inputs.table("phenotypes"), inputs.roles().only(role))
+    observed = traits.observations(inputs.records(), inputs.roles().only(role))
     return predicted.join_to(observed.withColumnRenamed(value, "truth"), ["acid", "trait"])
 
 
@@ -242,7 +241,8 @@ def quantity_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the supplied classifiers against observed levels, which are compared by name."""
     pairs = _observed_and_predicted(Inputs(spark, data_dir), QUALITY, "level_name")
-    return metrics.classification_scores(pairs, ["trait"]).withColumnsRenamed({"n_rows": "n_pairs", "n_labels": "n_levels"})
+    scores = metrics.classification_scores(pairs, ["trait"])
+    return scores.withColumnsRenamed({"n_rows": "n_pairs", "n_labels": "n_levels"})
 
 
 def model_marker_importance(spark: SparkSession, data_dir: str, *, percent: int = markers.TOP_PERCENT) -> DataFrame:
@@ -256,6 +256,6 @@ def model_marker_importance(spark: SparkSession, data_dir: str, *, percent: int
 def network_marker_importance(spark: SparkSession, data_dir: str, *, percent: int = markers.TOP_PERCENT) -> DataFrame:
     """Trace each network's outputs back to its input over the whole cohort, and name the markers that matter most."""
     inputs = Inputs(spark, data_dir)
-    vcf, panel, (networks, _) = together(spark, inputs.vcf, inputs.panel, lambda: load_networks(inputs.table("net_layers")))
+    vcf, panel, (networks, _) = together(spark, inputs.vcf, inputs.panel, inputs.networks)
     importance = markers.network_importance(genotypes.cohort(vcf, panel), panel, networks)
     return markers.top_markers(importance.where("importance < double('inf')"), panel, "importance", percent)

@@ -38,7 +38,7 @@ def stream_trait_dictionaries(spark: SparkSession, data_dir: str, out_dir: str |
     """Keep the level and range dictionaries current while trait records stream in."""
     inputs = Inputs(spark, data_dir)
     job = DictionaryPublisher(spark, output_folder(spark, out_dir), inputs.roles())
-    return job.backfill(inputs.table("phenotypes"), "recorded_at")
+    return job.backfill(inputs.records(), "recorded_at")
 
 
 def stream_epoch_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

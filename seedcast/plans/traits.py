@@ -34,25 +34,25 @@ def convert_traits(
 def trait_conversion_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training labels for every observation: level numbers, and amounts scaled to 0..1."""
     inputs = Inputs(spark, data_dir)
-    return convert_traits(spark, inputs.table("phenotypes"), inputs.roles(), out_dir)
+    return convert_traits(spark, inputs.records(), inputs.roles(), out_dir)
 
 
 def trait_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level dictionary of each quality trait, numbered by first appearance."""
     inputs = Inputs(spark, data_dir)
-    return traits.levels(inputs.table("phenotypes"), inputs.roles())
+    return traits.levels(inputs.records(), inputs.roles())
 
 
 def trait_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range dictionary that scales each quantity trait, and scales predictions back."""
     inputs = Inputs(spark, data_dir)
-    return traits.ranges(inputs.table("phenotypes"), inputs.roles())
+    return traits.ranges(inputs.records(), inputs.roles())
 
 
 def approx_trait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quantity trait's distribution, to see how far outliers stretch the range used for scaling."""
     inputs = Inputs(spark, data_dir)
-    amounts = traits.observations(inputs.table("phenotypes"), inputs.roles().only(QUANTITY))
+    amounts = traits.observations(inputs.records(), inputs.roles().only(QUANTITY))
     estimates = traits.quantiles(amounts, {percent: percent / 100 for percent in QUANTILE_PERCENTS}, rank_error=0.001)
     return estimates.selectExpr("trait", "percent AS pct", "n AS n_observed", "amount")
 
@@ -60,7 +60,7 @@ def approx_trait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the models' dictionary against today's records: new, renumbered and unseen levels, and outliers."""
     inputs = Inputs(spark, data_dir)
-    return drift(inputs.table("phenotypes"), inputs.roles(), inputs.dictionary())
+    return drift(inputs.records(), inputs.roles(), inputs.dictionary())
 
 
 def unmatched_samples(
@@ -68,7 +68,7 @@ def unmatched_samples(
 ) -> DataFrame:
     """Report ids with traits but no genotype, and the reverse. Strict mode then fails on the former."""
     inputs = Inputs(spark, data_dir)
-    unmatched = traits.unmatched(inputs.table("phenotypes"), genotypes.genotyped_samples(inputs.vcf()))
+    unmatched = traits.unmatched(inputs.records(), genotypes.genotyped_samples(inputs.vcf()))
     report = write_table(unmatched, f"{next_run_folder(spark, out_dir, 'check')}/unmatched")
     if strict:
         require_none(report.where("problem = 'no_genotype'"), "some accessions have no genotype")
@@ -79,7 +79,7 @@ def trait_coverage(spark: SparkSession, data_dir: str, *, train_share: float = T
     """How much genotyped data each trait has, and whether it can be split as it stands."""
     inputs = Inputs(spark, data_dir)
     vcf, roles = together(spark, inputs.vcf, inputs.roles)
-    return traits.training_readiness(inputs.table("phenotypes"), roles, genotypes.genotyped_samples(vcf), train_share)
+    return traits.training_readiness(inputs.records(), roles, genotypes.genotyped_samples(vcf), train_share)
 
 
 def ingest_sheets(
@@ -112,7 +112,7 @@ def phenotype_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     roles, store = inputs.roles(), TraitValueStore(spark, folder)
     _, deliveries = together(
         spark,
-        lambda: store.start(traits.observations(inputs.table("phenotypes"), roles)),
+        lambda: store.start(traits.observations(inputs.records(), roles)),
         lambda: monthly_deliveries(parse_records(inputs.table("trait_sheets"), roles), "received_at"),
     )
     for records in (*deliveries, deliveries[-1]):

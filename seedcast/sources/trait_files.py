@@ -45,7 +45,8 @@ def read_trait_csv(
         return (parse_number(text) if name in roles.quantity else text).alias(name)
 
     scan = spark.read.options(**options).schema(untyped.schema).csv(path, header=True)
-    raw = with_file_order(scan, "record_id").select("record_id", *[F.encode(c, _BYTE_PRESERVING).alias(c) for c in cells])
+    as_bytes = [F.encode(cell, _BYTE_PRESERVING).alias(cell) for cell in cells]
+    raw = with_file_order(scan, "record_id").select("record_id", *as_bytes)
     text = raw.mapInArrow(decode_cells, ", ".join(["record_id bigint", *[f"{cell} string" for cell in cells]]))
     return text.select("record_id", *map(typed, names, cells))
 
@@ -57,7 +58,9 @@ def as_records(spark: SparkSession, source: str | DataFrame, roles: TraitRoles)
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """A folder of delivered CSV files as (sheet_id, csv_bytes, received_at, path). The id is a hash of the path."""
     sheets = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return sheets.selectExpr("xxhash64(path) AS sheet_id", "content AS csv_bytes", "modificationTime AS received_at", "path")
+    return sheets.selectExpr(
+        "xxhash64(path) AS sheet_id", "content AS csv_bytes", "modificationTime AS received_at", "path"
+    )
 
 
 def as_sheets(spark: SparkSession, source: str | DataFrame) -> DataFrame:

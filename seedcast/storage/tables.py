@@ -119,7 +119,9 @@ class KeyedTable(AppendTable):
             all_sources = self.read_versioned("sources") if "sources" in manifest else None
             self._commit({"version": manifest["version"]}, self.read(), all_sources)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], sources: DataFrame | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], sources: DataFrame | None = None
+    ) -> None:
         """Insert new keys and update known ones: `combine` reduces the stored and the new rows of each key."""
         if self.version:
             rows = self.read(rows.select(*self.keys).distinct()).unionByName(rows)

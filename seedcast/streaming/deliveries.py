@@ -79,7 +79,8 @@ class RequestServer(StreamJob):
             served = requests.serve(validated, requests.predict_requested(samples, self.predictor))
             self.predictions.append_batch(served, batch_id)
 
-        together(self.spark, append_predictions, lambda: self.refused.append_batch(requests.refusals(validated), batch_id))
+        refusals = requests.refusals(validated)
+        together(self.spark, append_predictions, lambda: self.refused.append_batch(refusals, batch_id))
 
 
 @dataclass

@@ -60,7 +60,8 @@ class CheckpointRegistry(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/registry", metrics.RUN)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"registry": upsert_into(self.registry, histories.kept_models(histories.clean_history(stream, self.roles)))}
+        kept = histories.kept_models(histories.clean_history(stream, self.roles))
+        return {"registry": upsert_into(self.registry, kept)}
 
     def read(self) -> DataFrame:
         return self.registry.read()
@@ -87,7 +88,8 @@ class LogFollower(StreamJob):
         return self.curves.read()
 
     def _update(self, new_lines: DataFrame, batch_id: int) -> None:
-        numbers, parsed = (AppendTable(self.spark, f"{self.folder}/{name}") for name in ("line_numbers", "parsed_lines"))
+        numbers = AppendTable(self.spark, f"{self.folder}/line_numbers")
+        parsed = AppendTable(self.spark, f"{self.folder}/parsed_lines")
         touched, *_ = together(
             self.spark,
             lambda: Lookup.of(new_lines.select(*logs.LOG).distinct()),

@@ -115,7 +115,8 @@ def _conjugate_gradients(data: TrainingData, moments: Sequence[np.ndarray], deca
         curved = np.array(data.total(partial(_gram_times, directions, means))) / n_rows + decays * directions
         step = np.divide(size, dot(directions, curved), out=np.zeros_like(size), where=is_open)
         effects, residuals = effects + step * directions, residuals - step * curved
-        directions = residuals + np.divide(dot(residuals, residuals), size, out=np.zeros_like(size), where=is_open) * directions
+        carried = np.divide(dot(residuals, residuals), size, out=np.zeros_like(size), where=is_open)
+        directions = residuals + carried * directions
 
 
 def fit_ridge(data: TrainingData, weight_decays: Sequence[float]) -> dict[str, Ridge]:
@@ -143,12 +144,16 @@ def fit_ridge(data: TrainingData, weight_decays: Sequence[float]) -> dict[str, R
 
 
 def _squared_errors(fits: Sequence[Ridge], block: Block) -> list:
-    rows = map(block.rows, range(len(fits)))
-    errors = ((codes + 1.0) @ fit.effects + fit.intercepts - labels[:, None] for fit, (codes, labels) in zip(fits, rows))
-    return [np.square(error).sum(axis=0) for error in errors]
+    sums = []
+    for task_no, fit in enumerate(fits):
+        codes, labels = block.rows(task_no)
+        sums.append(np.square((codes + 1.0) @ fit.effects + fit.intercepts - labels[:, None]).sum(axis=0))
+    return sums
 
 
-def ridge_objectives(data: TrainingData, fits: dict[str, Ridge], weight_decays: Sequence[float]) -> dict[str, np.ndarray]:
+def ridge_objectives(
+    data: TrainingData, fits: dict[str, Ridge], weight_decays: Sequence[float]
+) -> dict[str, np.ndarray]:
     """The objective of each fit, measured on the rows."""
     errors = data.total(partial(_squared_errors, [fits[task.name] for task in data.tasks]))
     return {

@@ -118,8 +118,10 @@ def _phenotypes(draw: random.Random) -> list[tuple]:
 def sheet_rows() -> list[tuple]:
     # Deliberately broken files, made up for the tests.
     texts = [
-        'acid,starch,petal,extra\r\n007, 4.1e+01 ,"weak, wilted",x\r\n\r\na1,41d,"NA",\r\nNA,1,x,y\r\na2,1\r\n007,2,褐色,',
-        'petal,acid\n"two\nlines ""quoted""",a1\n5" pot,a3\n"closed"tail,a4\nlone\rreturn,a5\n""\n \nx,"never closed\n,\n',
+        'acid,starch,petal,extra\r\n007, 4.1e+01 ,"weak, wilted",x\r\n\r\na1,41d,"NA",\r\n'
+        "NA,1,x,y\r\na2,1\r\n007,2,褐色,",
+        'petal,acid\n"two\nlines ""quoted""",a1\n5" pot,a3\n"closed"tail,a4\n'
+        'lone\rreturn,a5\n""\n \nx,"never closed\n,\n',
         "acid,starch,fibre\na1,1e999,-.5\na1,nan,5.\na1,inf,+7\ncheck, ,0x10\na2,\"4,1\",１\n",
         "\n\r\n",
         "",
@@ -165,8 +167,9 @@ def _net_layers(draw: random.Random) -> list[tuple]:
 
     relu = ("relu", 0, 0, 0, [], [])
     first = ("conv", 5, 2, 9, values(2 * 3 * 25), values(2))
+    second = ("conv", 4, 3, 5, values(3 * 2 * 16), values(3))
     networks = {
-        "starch": [first, relu, ("conv", 4, 3, 5, values(3 * 2 * 16), values(3)), ("linear", 0, 0, 0, values(108), [0.5])],
+        "starch": [first, relu, second, ("linear", 0, 0, 0, values(108), [0.5])],
         "ripening": [first, ("linear", 0, 0, 0, values(3174), values(3)), relu, ("linear", 0, 0, 0, values(6), [0, 0])],
         "vigour": [first, ("linear", 0, 0, 0, values(1058), [0.0])],
         "fibre": [first, relu],

@@ -20,10 +20,12 @@ def protobuf(*fields):
     def varint(number):
         return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
 
-    return b"".join(
-        varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
-        for tag, value in fields
-    )
+    def field(tag, value):
+        if isinstance(value, int):
+            return varint(tag << 3) + varint(value)
+        return varint(tag << 3 | 2) + varint(len(value)) + value
+
+    return b"".join(field(*pair) for pair in fields)
 
 
 def onnx_product(weights):
@@ -49,7 +51,17 @@ def test_train_on_files_then_predict_a_reordered_file(spark, tmp_path):
     main(["train", "--vcf", write_vcf(tmp_path / "known.vcf", known, range(12)), *inputs, "--epochs", "8"])
     run = f"{tmp_path}/train/train1"
     main(["resume", run])
-    main(["predict", "--vcf", write_vcf(tmp_path / "new.vcf", new, range(11, -1, -1)), "--run", run, "--out", str(tmp_path)])
+    main(
+        [
+            "predict",
+            "--vcf",
+            write_vcf(tmp_path / "new.vcf", new, range(11, -1, -1)),
+            "--run",
+            run,
+            "--out",
+            str(tmp_path),
+        ]
+    )
     rows = spark.read.parquet(f"{tmp_path}/predict/predict1/predictions").orderBy("sample_ord").collect()
     assert [row.husk for row in rows] == ["褐白"[int(own[7] == 0)] for own in new]
     assert [row.starch for row in rows] == pytest.approx(40 + 5 * new[:, 2], abs=0.5)

@@ -13,22 +13,29 @@ from seedcast.plans.datasets_sql import DATASET_ROWS
 
 def strata(spark, *sizes, partitions=4):
     stratum = " + ".join(f"int(id >= {end})" for end in np.cumsum(sizes))
-    return spark.range(0, sum(sizes), 1, partitions).selectExpr("'t' AS trait", "id AS record_id", f"{stratum} AS stratum")
+    return spark.range(0, sum(sizes), 1, partitions).selectExpr(
+        "'t' AS trait", "id AS record_id", f"{stratum} AS stratum"
+    )
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 @pytest.mark.parametrize(
-    ("job", "role", "kind"), [(datasets.dataset_build_quantity, "n", "DOUBLE"), (datasets.dataset_build_quality, "p", "INT")]
+    ("job", "role", "kind"),
+    [(datasets.dataset_build_quantity, "n", "DOUBLE"), (datasets.dataset_build_quality, "p", "INT")],
 )
 def test_datasets(spark, request, tmp_path, folder, job, role, kind):
     data_dir = request.getfixturevalue(folder)
     built = job(spark, data_dir, str(tmp_path)).toArrow()
-    expected = run_sql(f"SELECT * REPLACE (label::{kind} AS label) FROM ({DATASET_ROWS}) WHERE trait_role = '{role}'", data_dir)
+    expected = run_sql(
+        f"SELECT * REPLACE (label::{kind} AS label) FROM ({DATASET_ROWS}) WHERE trait_role = '{role}'", data_dir
+    )
     assert_same_rows(built.drop_columns("split"), expected.drop_columns(["trait_role", "codes"]))
     for _, stratum in built.to_pandas().groupby(["trait", "label"] if role == "p" else ["trait"]):
         assert (stratum.split == "train").sum() == stratum.n_train.iloc[0]
 
-    stored = datasets.read_dataset(spark, f"{tmp_path}/dataset/dataset1", "starch" if role == "n" else "petal", "test", 30)
+    stored = datasets.read_dataset(
+        spark, f"{tmp_path}/dataset/dataset1", "starch" if role == "n" else "petal", "test", 30
+    )
     codes = dict(zip(expected["acid"].to_pylist(), expected["codes"].to_pylist()))
     row = stored.first()
     np.testing.assert_array_equal(row.tensor, full_image(codes[row.acid], 30).ravel())
@@ -36,7 +43,9 @@ def test_datasets(spark, request, tmp_path, folder, job, role, kind):
 
 def test_dataset_reports_and_strict_mode(spark, odd_dir, tmp_path):
     datasets.dataset_build_quality(spark, odd_dir, str(tmp_path))
-    rare, unmatched = (spark.read.parquet(f"{tmp_path}/dataset/dataset1/{name}") for name in ("rare_levels", "without_genotype"))
+    rare, unmatched = (
+        spark.read.parquet(f"{tmp_path}/dataset/dataset1/{name}") for name in ("rare_levels", "without_genotype")
+    )
     assert rows_of(rare, "trait") == {("petal",): 1}
     assert {(None,), ("A1",), (" a1",), ("lonely",)} <= set(rows_of(unmatched, "acid"))
     with pytest.raises(InputError, match="no genotype"):
@@ -73,7 +82,9 @@ def test_scaling_ignores_test_rows(spark, odd_dir):
         training = rows.amount[rows.split == "train"]
         assert len(training) == math.floor(0.7 * len(rows))
         np.testing.assert_array_equal(rows[["train_min", "train_max"]], [[training.min(), training.max()]] * len(rows))
-        np.testing.assert_allclose(rows.label, (rows.amount - training.min()) / (training.max() - training.min() or np.nan))
+        np.testing.assert_allclose(
+            rows.label, (rows.amount - training.min()) / (training.max() - training.min() or np.nan)
+        )
 
 
 def test_batches_are_full_and_reshuffled(spark, medium_dir):

@@ -46,7 +46,9 @@ def test_known_calls(spark, unphased, codes):
 def test_long_files_are_cut_to_the_image_across_blocks(spark, odd_dir, tight_limits):
     whole = run_sql(genotypes_sql.VCF_GENOTYPE_MATRIX, odd_dir).to_pylist()
     cut = model_inputs(Inputs(spark, odd_dir).vcf(), side=2)
-    assert set(rows_of(cut)) == {(row["file_id"], row["sample_ord"], row["sample_id"], row["codes"][:4]) for row in whole}
+    assert set(rows_of(cut)) == {
+        (row["file_id"], row["sample_ord"], row["sample_id"], row["codes"][:4]) for row in whole
+    }
 
 
 @pytest.mark.parametrize("side", [2, 3, 206])
@@ -67,7 +69,9 @@ def test_feature_vectors_convert_for_spark_ml(spark, odd_dir):
 
 def test_matrix_run_keeps_marker_order_and_rejected_lines(spark, odd_dir, tmp_path):
     genotypes.vcf_genotype_matrix(spark, odd_dir, str(tmp_path))
-    markers, quarantine = (spark.read.parquet(f"{tmp_path}/matrix/matrix1/{name}") for name in ("markers", "quarantine"))
+    markers, quarantine = (
+        spark.read.parquet(f"{tmp_path}/matrix/matrix1/{name}") for name in ("markers", "quarantine")
+    )
     first = [row.snp_id for row in markers.where("file_id = 1").orderBy("variant_ord").collect()]
     assert first == ["c1_3", "c1_1", "c1_3", "##late_1", None, None, "C1_4", "#CHROM_POS"]
     assert quarantine.count() == len(run_sql(genotypes_sql.VCF_REJECTED_LINES, odd_dir))

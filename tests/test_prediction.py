@@ -59,7 +59,9 @@ def test_runs_are_numbered_and_hold_csv_and_reports(spark, odd_dir, tmp_path):
     written = [row for part in run.glob("result.csv/*.csv") for row in csv.DictReader(part.read_text().splitlines())]
     expected = Counter((row.sample_id, row.petal or "") for row in result.collect())
     assert Counter((row["sample_id"], row["petal"]) for row in written) == expected
-    assert dict(spark.read.parquet(f"{run}/refused_traits").collect()) == {"plot_m2": "no_model", "a.b": "unknown_trait"}
+    assert dict(spark.read.parquet(f"{run}/refused_traits").collect()) == {
+        "plot_m2": "no_model", "a.b": "unknown_trait"
+    }
     assert dict(spark.read.parquet(f"{run}/unusable_files").collect()).keys() == {3, 4, 5, 6}
     assert not list((tmp_path / "predict" / "predict7").iterdir())
 
@@ -85,7 +87,8 @@ def test_one_request_is_fetched_from_its_bucket(spark, odd_dir, tmp_path):
     for request_id in (1, 17):
         fetched = rows_of(prediction.fetch_request(spark, run, request_id))
         assert fetched and fetched == rows_of(served.where(f"request_id = {request_id}"))
-    refused = f"SELECT request_id, trait, status AS reason FROM ({prediction_sql.PREDICT_REQUEST_VALIDATION}) WHERE status != 'ok'"
+    validated = prediction_sql.PREDICT_REQUEST_VALIDATION
+    refused = f"SELECT request_id, trait, status AS reason FROM ({validated}) WHERE status != 'ok'"
     assert_same_rows(spark.read.parquet(f"{run}/refused").drop("file_id").toArrow(), run_sql(refused, odd_dir))
 
 

@@ -22,7 +22,10 @@ def tiny_splits(spark):
 
 
 def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, tiny_splits):
-    texts = {name: [f"{name} {number} " + "x" * (number % 7 * 150) for number in range(count)] for name, count in [("a", 30), ("b", 3)]}
+    texts = {
+        name: [f"{name} {number} " + "x" * (number % 7 * 150) for number in range(count)]
+        for name, count in [("a", 30), ("b", 3)]
+    }
     for name, lines in texts.items():
         (tmp_path / name).write_text("\n".join(lines))
     read = read_lines(spark, str(tmp_path))

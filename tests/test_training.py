@@ -54,13 +54,19 @@ def scores_of_model_and_best_marker(rows):
     levels = np.eye(int(rows.label.max()) + 1)[train.label.astype(int)]
     counts = np.stack([(known == code).T @ levels for code in (1, 2, 3)], axis=1)
     best = counts.max(axis=2).sum(axis=1).argmax()
-    return (test.predicted == test.label).mean(), (counts[best].argmax(axis=1)[unseen[:, best] - 1] == test.label).mean()
+    return (test.predicted == test.label).mean(), (
+        counts[best].argmax(axis=1)[unseen[:, best] - 1] == test.label
+    ).mean()
 
 
 def ridge_minimum(codes, labels, decay):
     centred, target = codes - codes.mean(axis=0), labels - labels.mean()
-    effects = np.linalg.solve(centred.T @ centred / len(labels) + decay * np.eye(codes.shape[1]), target @ centred / len(labels))
-    return centred @ effects + labels.mean(), (np.mean((centred @ effects - target) ** 2) + decay * effects @ effects) / 2
+    effects = np.linalg.solve(
+        centred.T @ centred / len(labels) + decay * np.eye(codes.shape[1]), target @ centred / len(labels)
+    )
+    return centred @ effects + labels.mean(), (
+        np.mean((centred @ effects - target) ** 2) + decay * effects @ effects
+    ) / 2
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +101,9 @@ def test_models_do_as_well_as_the_best_marker_on_held_out_rows(spark, request, t
         assert rows.groupby("codes").predicted.nunique().eq(1).all()
         scores = history[history.trait == trait].set_index("epoch").score
         tied = scores.index[scores == scores.max()]
-        assert len(scores) == 5 and set(rows.best_epoch) == {tied.max() if rows.trait_role.iloc[0] == "n" else tied.min()}
+        assert len(scores) == 5 and set(rows.best_epoch) == {
+            tied.max() if rows.trait_role.iloc[0] == "n" else tied.min()
+        }
 
 
 def test_trained_models_point_at_the_gene(spark, one_gene_dir):
@@ -106,10 +114,14 @@ def test_trained_models_point_at_the_gene(spark, one_gene_dir):
 def test_recorded_figures_are_those_of_the_saved_models(spark, small_dir):
     run = TrainingRun.create(*Inputs(spark, small_dir).for_training()).train()
     tested = run.fitted().where("split = 'test'").withColumnRenamed("label", "truth")
-    regression = metrics.regression_scores(tested.where("trait_role = 'n'"), ["trait"]).withColumnRenamed("loss", "test_loss")
+    regression = metrics.regression_scores(tested.where("trait_role = 'n'"), ["trait"])
+    regression = regression.withColumnRenamed("loss", "test_loss")
     classification = metrics.classification_scores(tested.where("trait_role = 'p'"), ["trait"])
     for measured, figures in [(regression, ("mse", "test_loss", "r")), (classification, metrics.CLASSIFIER_SCORES)]:
-        ours, theirs = (rows.where(f"{figures[0]} IS NOT NULL").select("trait", *figures) for rows in (run.evaluation.read(), measured))
+        ours, theirs = (
+            rows.where(f"{figures[0]} IS NOT NULL").select("trait", *figures)
+            for rows in (run.evaluation.read(), measured)
+        )
         assert_same_rows(ours.toArrow(), theirs.toArrow())
     assert all(sum(row.confusion) == row.n_test for row in run.evaluation.read().where("trait_role = 'p'").collect())
 
@@ -160,7 +172,9 @@ def test_larger_training_sets_score_better(spark, medium_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/study/study1/history").count() == 10 * 3 * 5
 
 
-@pytest.mark.parametrize(("job", "role"), [(training.linear_descent_quantity, "n"), (training.linear_descent_quality, "p")])
+@pytest.mark.parametrize(
+    ("job", "role"), [(training.linear_descent_quantity, "n"), (training.linear_descent_quality, "p")]
+)
 @pytest.mark.parametrize(("folder", "n_epochs"), [("small_dir", 100), ("odd_dir", 5), ("one_gene_dir", 5)])
 def test_descent_equals_adam_on_one_machine(spark, request, job, role, folder, n_epochs):
     data_dir = request.getfixturevalue(folder)
@@ -189,11 +203,14 @@ def test_descent_equals_adam_on_one_machine(spark, request, job, role, folder, n
         assert set(curves[curves.trait == trait].n_rows) == {len(rows)}
 
 
-@pytest.mark.parametrize(("folder", "gram_bytes"), [("medium_dir", 1 << 30), ("odd_dir", 1 << 30), ("odd_dir", 0), ("one_gene_dir", 0)])
+@pytest.mark.parametrize(
+    ("folder", "gram_bytes"), [("medium_dir", 1 << 30), ("odd_dir", 1 << 30), ("odd_dir", 0), ("one_gene_dir", 0)]
+)
 def test_ridge_reaches_the_minimum(spark, request, monkeypatch, tmp_path, folder, gram_bytes):
     data_dir = request.getfixturevalue(folder)
     monkeypatch.setattr(baselines, "MAX_GRAM_BYTES", gram_bytes)
-    fits = training.ridge_marker_effects(spark, data_dir, str(tmp_path)).toArrow().to_pandas().set_index(["trait", "snp_id"])
+    fits = training.ridge_marker_effects(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+    fits = fits.set_index(["trait", "snp_id"])
     snp_ids = Inputs(spark, data_dir).panel().snp_ids
     saved = load_linear_models(spark.read.parquet(f"{tmp_path}/train/train1/models"), smallest_side(len(snp_ids)))
     for trait, rows in dataset_rows(data_dir, "n").groupby("trait"):
@@ -210,11 +227,14 @@ def test_weight_decay_search_keeps_the_best_candidate(spark, request, tmp_path,
     data_dir = request.getfixturevalue(folder)
     search = with_codes(training.weight_decay_search(spark, data_dir, str(tmp_path)), data_dir, "n")
     for (_, decay), rows in search[search.split == "train"].groupby(["trait", "weight_decay"]):
-        np.testing.assert_allclose(rows.predicted, ridge_minimum(code_matrix(rows.codes), rows.label.to_numpy(), decay)[0], atol=1e-7)
+        np.testing.assert_allclose(
+            rows.predicted, ridge_minimum(code_matrix(rows.codes), rows.label.to_numpy(), decay)[0], atol=1e-7
+        )
     for _, rows in search[search.split == "test"].groupby("trait"):
         scores = rows.groupby("candidate").predicted.corr(rows.label)
         assert set(rows.candidate[rows.chosen]) == {scores.fillna(-2).idxmax()}
-    assert spark.read.parquet(f"{tmp_path}/train/train1/models").count() == search[search.split == "train"].trait.nunique()
+    saved = spark.read.parquet(f"{tmp_path}/train/train1/models")
+    assert saved.count() == search[search.split == "train"].trait.nunique()
 
 
 def small_learner(n_levels):
@@ -267,8 +287,8 @@ def test_convolutional_networks_learn(spark, medium_dir, tmp_path):
         ("1024", "1000"),
         ("num_classes", "7"),
         ("ReLU_.1: ()", "SE_attention.1: (16, 4)"),
-        ("(3, 16, 4, 0, 4, 0.0)", "(3, 16, 4)"),
-        ("(3, 16, 4, 0, 4, 0.0)", "(3, 16, 4, 0, 4, print(1))"),
+        ("(3, 16, 8, 0, 6, 0.0)", "(3, 16, 8)"),
+        ("(3, 16, 8, 0, 6, 0.0)", "(3, 16, 8, 0, 6, print(1))"),
     ],
 )
 def test_unusable_layouts_are_refused(old, new):

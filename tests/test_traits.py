@@ -84,7 +84,9 @@ def read_sheets(data_dir):
 
 
 def observations(data_dir):
-    return run_sql(f"WITH {traits_sql.OBSERVATIONS} SELECT * FROM observations ORDER BY record_id", data_dir).to_pylist()
+    return run_sql(
+        f"WITH {traits_sql.OBSERVATIONS} SELECT * FROM observations ORDER BY record_id", data_dir
+    ).to_pylist()
 
 
 @settings(deadline=None, database=None, max_examples=15)
@@ -151,7 +153,9 @@ def test_saved_dictionaries_turn_labels_back_into_values(spark, odd_dir, tmp_pat
 def test_hand_written_dictionaries_keep_levels_as_text(spark, tmp_path):
     (tmp_path / "levels.yaml").write_text("habit:\n  2: no\n  0: 007\n")
     (tmp_path / "ranges.yaml").write_text("starch:\n  max: 57\n  min: 1e-1\n")
-    assert TraitDictionary.load(spark, str(tmp_path)) == TraitDictionary({"habit": ["007", None, "no"]}, {"starch": (0.1, 57)})
+    assert TraitDictionary.load(spark, str(tmp_path)) == TraitDictionary(
+        {"habit": ["007", None, "no"]}, {"starch": (0.1, 57)}
+    )
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
