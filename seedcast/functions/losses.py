@@ -13,8 +13,7 @@ def smooth_l1(error: Column) -> Column:
     return F.when(F.abs(error) < 1, error * error / 2).otherwise(F.abs(error) - 0.5)
 
 
-def cross_entropy(logits: Column, truth: Column) -> Column:
-    """Minus the log of the softmax probability of index `truth`. Shifting by the top logit keeps it finite."""
-    top = F.array_max(logits)
+def cross_entropy(logits: Column, truth: Column, top: Column) -> Column:
+    """Minus the log of the softmax probability of index `truth`. Shifting by the `top` logit keeps it finite."""
     total = F.aggregate(logits, F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - top))
     return F.log(total) + (top - F.get(logits, truth))

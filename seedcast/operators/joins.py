@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
 from seedcast.operators.bounded import local_frame
+from seedcast.session import shuffle_partitions
 from seedcast.storage.workspace import stage_measured
 
 BROADCAST_BYTES = 32 << 20
@@ -67,7 +68,7 @@ def salted_join(
     hottest = counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
     if not hottest:
         return rows.join(other.hint("merge"), list(keys), how)
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(rows)
     salts = [(hashed, min(-(-n_rows // rows_per_salt), 4 * n_tasks)) for hashed, n_rows in hottest]
     hot = F.broadcast(local_frame(rows.sparkSession, salts, "key_hash bigint, n_salts bigint"))
 

@@ -68,11 +68,12 @@ def regression_rows(checked: DataFrame) -> DataFrame:
 def classification_rows(checked: DataFrame) -> DataFrame:
     """The usable rows of level traits, once each. Logits are reduced to `predicted` and `loss` before the shuffle."""
     logits, truth = F.col("outputs"), F.expr("try_cast(truth AS int)")
-    reduced = checked.where("reason IS NULL AND level_names IS NOT NULL").select(
+    usable = checked.where("reason IS NULL AND level_names IS NOT NULL")
+    reduced = usable.withColumn("top", F.array_max(logits)).select(
         *ROW,
         truth.alias("truth"),
         argmax(logits).alias("predicted"),
-        cross_entropy(logits, truth).alias("loss"),
+        cross_entropy(logits, truth, F.col("top")).alias("loss"),
         F.size(logits).alias("n_levels"),
     )
     return reduced.distinct()

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seedcast.session import shuffle_partitions
+
 BUCKET_SPAN = 1 << 16
-RANDOM_BUCKET_BITS = 12
+RANDOM_BUCKETS_PER_TASK = 4
 
 
 def _bucket_of(order: str) -> Column:
@@ -69,7 +71,7 @@ def with_position(
 def with_random_position(rows: DataFrame, keys: Sequence[str], identity: str, seed: str) -> DataFrame:
     """Like `with_position`, in a random order that depends only on `seed`, the keys and the `identity` column."""
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), *keys, identity))
-    bucket = F.shiftright("draw", 64 - RANDOM_BUCKET_BITS)
+    bucket = F.shiftright("draw", 64 - (RANDOM_BUCKETS_PER_TASK * shuffle_partitions(rows)).bit_length())
     return with_position(drawn, keys, "draw", bucket, tie_break=[identity]).drop("draw")
 
 

@@ -1,6 +1,6 @@
 """A Spark session with settings that suit the jobs. Their results do not depend on any of them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,3 +26,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("seedcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedcast.operators.joins import Lookup
+from seedcast.session import shuffle_partitions
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -49,8 +50,7 @@ def write_lines(lines: DataFrame, keys: Sequence[str], path: str) -> None:
     # Readers drop a leading byte order mark, so a first line that starts with one needs a second.
     is_first = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY line_no) = 1"
     text = f"IF({is_first} AND startswith(line, '{BYTE_ORDER_MARK}'), concat('{BYTE_ORDER_MARK}', line), line) AS line"
-    n_writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.repartition(n_writers, *keys).selectExpr(*keys, "line_no", text)
+    ordered = lines.repartition(shuffle_partitions(lines), *keys).selectExpr(*keys, "line_no", text)
     ordered.sortWithinPartitions(*keys, "line_no").drop("line_no").write.partitionBy(*keys).text(path, lineSep="\n")
 
 

@@ -15,7 +15,7 @@ from seedcast.training.optimizer import WEIGHT_DECAY, Adam, losses_and_slopes
 # Rows are expanded a few at a time, so that they stay in the processor's cache between the two products of a step.
 CODES_PER_PRODUCT, MIN_ROWS_PER_PRODUCT = 1 << 17, 32
 
-# Cross-product matrices up to this size in all are summed and solved directly; wider panels are solved by iteration.
+# A cross-product matrix up to this size is summed and solved directly; wider panels are solved by iteration.
 MAX_GRAM_BYTES = 32 << 20
 RIDGE_TOLERANCE = 0.00001
 
@@ -32,10 +32,10 @@ def _losses_and_gradient(tasks: Sequence[Task], weights: np.ndarray, block: Bloc
         inputs = channel_values(codes).reshape(len(codes), -1)
         outputs = inputs @ weights[:-1] + weights[-1]
         slopes = np.zeros_like(outputs)
-        for task_no, (task, own) in enumerate(zip(tasks, columns)):
-            rows = is_train[:, task_no]
-            row_losses, row_slopes = losses_and_slopes(outputs[rows, own], labels[rows, task_no], task.n_levels)
-            losses[task_no] += row_losses.sum() / task.n_train
+        for task, own in zip(tasks, columns):
+            rows = is_train[:, task.number]
+            row_losses, row_slopes = losses_and_slopes(outputs[rows, own], labels[rows, task.number], task.n_levels)
+            losses[task.number] += row_losses.sum() / task.n_train
             slopes[rows, own] = row_slopes / task.n_train
         gradient[:-1] += inputs.T @ slopes
         gradient[-1] += slopes.sum(axis=0)
@@ -55,10 +55,10 @@ def descend(
     shape = (len(CHANNELS) * data.n_markers + 1, sum(task.n_outputs for task in data.tasks))
     check_model_size(shape[0] * shape[1])
     adam, curve = Adam(np.zeros(shape)), []
-    _, gradient = data.total(partial(_losses_and_gradient, data.tasks, adam.weights))
+    _, gradient = data.total(partial(_losses_and_gradient, data.tasks, adam.weights), adam.weights.size)
     for epoch in range(1, epochs + 1):
         adam.step(gradient, weight_decay)
-        losses, gradient = data.total(partial(_losses_and_gradient, data.tasks, adam.weights))
+        losses, gradient = data.total(partial(_losses_and_gradient, data.tasks, adam.weights), adam.weights.size)
         curve += [(task.name, epoch, task.n_train, loss) for task, loss in zip(data.tasks, losses)]
     by_marker = adam.weights[:-1].reshape(len(CHANNELS), data.n_markers, shape[1])
     cells, side = np.arange(data.n_markers), smallest_side(data.n_markers)
@@ -82,24 +82,20 @@ class Ridge:
         return LinearModel.from_code_effects(by_code, self.intercepts[columns])
 
 
-def _ridge_sums(n_tasks: int, with_gram: bool, block: Block) -> list:
-    sums = []
-    for codes, labels in map(block.rows, range(n_tasks)):
-        inputs = codes.astype(np.float64)
-        gram = inputs.T @ inputs if with_gram else 0.0
-        sums.append([inputs.sum(axis=0), labels.sum(), labels @ inputs, labels @ labels, gram])
-    return sums
+def _ridge_sums(task: Task, with_gram: bool, block: Block) -> list:
+    codes, labels = block.rows(task)
+    inputs = codes.astype(np.float64)
+    return [inputs.sum(axis=0), labels.sum(), labels @ inputs, labels @ labels, inputs.T @ inputs if with_gram else 0.0]
 
 
-def _gram_times(directions: Sequence[np.ndarray], means: Sequence[np.ndarray], block: Block) -> list:
-    centred = (block.rows(task_no)[0] - mean for task_no, mean in enumerate(means))
-    return [inputs.T @ (inputs @ direction) for inputs, direction in zip(centred, directions)]
+def _covariance_times(task: Task, directions: np.ndarray, means: np.ndarray, block: Block) -> np.ndarray:
+    centred = block.rows(task)[0] - means
+    return centred.T @ (centred @ directions) / task.n_train
 
 
 def _conjugate_gradients(data: TrainingData, moments: Sequence[np.ndarray], decays: np.ndarray) -> np.ndarray:
     """Solve all tasks and decays together, one pass per step, until each objective is provably near its minimum."""
     means, covariances, label_variances = moments
-    n_rows = np.array([task.n_train for task in data.tasks])[:, None, None]
     targets = np.repeat(covariances[:, :, None], len(decays), axis=2)
     effects, residuals, directions = np.zeros_like(targets), targets, targets
 
@@ -112,7 +108,8 @@ def _conjugate_gradients(data: TrainingData, moments: Sequence[np.ndarray], deca
         is_open = size / (2 * decays) > RIDGE_TOLERANCE * (objectives + RIDGE_TOLERANCE)
         if not is_open.any():
             return effects
-        curved = np.array(data.total(partial(_gram_times, directions, means))) / n_rows + decays * directions
+        products = [partial(_covariance_times, *own) for own in zip(data.tasks, directions, means)]
+        curved = np.array(data.total_per_task(products, [own.size for own in directions])) + decays * directions
         step = np.divide(size, dot(directions, curved), out=np.zeros_like(size), where=is_open)
         effects, residuals = effects + step * directions, residuals - step * curved
         carried = np.divide(dot(residuals, residuals), size, out=np.zeros_like(size), where=is_open)
@@ -126,9 +123,9 @@ def fit_ridge(data: TrainingData, weight_decays: Sequence[float]) -> dict[str, R
     if not data.tasks:
         return {}
     decays, n_tasks = np.array(weight_decays), len(data.tasks)
-    check_model_size(n_tasks * data.n_markers * len(decays))
-    is_narrow = 8 * n_tasks * data.n_markers**2 <= MAX_GRAM_BYTES
-    sums = data.total(partial(_ridge_sums, n_tasks, is_narrow))
+    is_narrow = 8 * data.n_markers**2 <= MAX_GRAM_BYTES
+    sizes = [data.n_markers * (data.n_markers if is_narrow else 2)] * n_tasks
+    sums = data.total_per_task([partial(_ridge_sums, task, is_narrow) for task in data.tasks], sizes)
     averages = ([total / task.n_train for total in own] for task, own in zip(data.tasks, sums))
     means, label_means, products, label_squares, grams = map(np.array, zip(*averages))
     covariances = products - means * label_means[:, None]
@@ -143,19 +140,17 @@ def fit_ridge(data: TrainingData, weight_decays: Sequence[float]) -> dict[str, R
     }
 
 
-def _squared_errors(fits: Sequence[Ridge], block: Block) -> list:
-    sums = []
-    for task_no, fit in enumerate(fits):
-        codes, labels = block.rows(task_no)
-        sums.append(np.square((codes + 1.0) @ fit.effects + fit.intercepts - labels[:, None]).sum(axis=0))
-    return sums
+def _squared_errors(task: Task, fit: Ridge, block: Block) -> np.ndarray:
+    codes, labels = block.rows(task)
+    return np.square((codes + 1.0) @ fit.effects + fit.intercepts - labels[:, None]).sum(axis=0)
 
 
 def ridge_objectives(
     data: TrainingData, fits: dict[str, Ridge], weight_decays: Sequence[float]
 ) -> dict[str, np.ndarray]:
     """The objective of each fit, measured on the rows."""
-    errors = data.total(partial(_squared_errors, [fits[task.name] for task in data.tasks]))
+    measures = [partial(_squared_errors, task, fits[task.name]) for task in data.tasks]
+    errors = data.total_per_task(measures, [fit.effects.size for fit in fits.values()])
     return {
         task.name: (error / task.n_train + weight_decays * np.square(fits[task.name].effects).sum(axis=0)) / 2
         for task, error in zip(data.tasks, errors)

@@ -13,7 +13,7 @@ from seedcast.operators import metrics
 from seedcast.plans import genotypes_sql, training, traits_sql
 from seedcast.plans.datasets_sql import DATASET_ROWS
 from seedcast.plans.inputs import Inputs
-from seedcast.training import baselines, epochs
+from seedcast.training import baselines, blocks, epochs
 from seedcast.training.blocks import Task
 from seedcast.training.layout import compact_layout, parse_layout
 from seedcast.training.network_model import NetworkLearner
@@ -139,6 +139,20 @@ def test_a_stopped_run_continues_where_it_was(spark, small_dir, tmp_path, monkey
     assert all(row.n_epochs == 5 and row.n_train == math.floor(0.7 * (row.n_train + row.n_test)) for row in summary)
 
 
+def test_lost_blocks_and_separate_passes_change_nothing(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_RECORDS", 16)
+    sources, total = Inputs(spark, small_dir).for_training("n"), blocks.TrainingData.total
+    expected = TrainingRun.create(*sources, epochs.Settings(epochs=2)).train().history.read().toArrow()
+
+    def total_after_losing_the_cache(data, *arguments):
+        data.__exit__()
+        return total(data, *arguments)
+
+    monkeypatch.setattr(blocks, "FAN_IN_VALUES", 1)
+    monkeypatch.setattr(blocks.TrainingData, "total", total_after_losing_the_cache)
+    assert_same_rows(TrainingRun.create(*sources, epochs.Settings(epochs=2)).train().history.read().toArrow(), expected)
+
+
 def test_traits_without_training_rows_get_no_prediction(spark, odd_dir, tight_limits):
     fitted = with_codes(training.train_quantity_run(spark, odd_dir), odd_dir, "n")
     assert fitted.predicted.isna().equals(fitted.best_epoch.isna())
@@ -240,7 +254,7 @@ def test_weight_decay_search_keeps_the_best_candidate(spark, request, tmp_path,
 def small_learner(n_levels):
     steps = parse_layout(SMALL_LAYOUT, max(n_levels, 1), 9)
     wirings = wire([step.blank_layer() for step in steps], 7, 9)
-    learner = NetworkLearner(Task("t", n_levels, 6, 0), steps, wirings, 9, np.zeros(max(n_levels, 1)), 1.0)
+    learner = NetworkLearner(Task(0, "t", n_levels, 6, 0), steps, wirings, 9, np.zeros(max(n_levels, 1)), 1.0)
     draw = np.random.default_rng(5)
     batch = draw.integers(0, 3, (6, 7)), draw.integers(0, 3, 6).astype(float)
     return learner, draw.normal(0, 0.5, learner.n_weights), learner.start(draw)[1], batch

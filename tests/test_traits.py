@@ -112,7 +112,8 @@ def test_sheet_ingest_and_quarantine(spark, data_dir, tmp_path):
     assert rows_of(traits.trait_sheet_ingest(spark, data_dir, str(tmp_path))) == Counter(values)
     faults = Counter()
     for sheet_id, status, _, _, bad_width, blank_acid, _, bad_number in reports:
-        counts = dict(bad_width=bad_width, blank_acid=blank_acid, bad_number=bad_number) if status == "ok" else {status: 1}
+        counts = dict(bad_width=bad_width, blank_acid=blank_acid, bad_number=bad_number)
+        counts = counts if status == "ok" else {status: 1}
         faults += Counter({(sheet_id, reason): count for reason, count in counts.items()})
     assert rows_of(spark.read.parquet(f"{tmp_path}/ingest/ingest1/quarantine"), "sheet_id", "reason") == faults
 
