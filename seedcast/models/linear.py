@@ -1,11 +1,12 @@
 """One-layer models: an output is a bias plus weights times the tensor."""
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from seedcast.errors import LimitError
@@ -13,7 +14,8 @@ from seedcast.functions.tensors import CHANNELS, SIDE, channel_values
 from seedcast.models.base import MAX_MODEL_BYTES, Model
 from seedcast.operators.bounded import local_frame
 
-SCHEMA = "trait string, output_idx int, bias double, weights array<double>"
+SCHEMA = "trait string, output_idx int, bias double, weights array<double>, side int"
+MAX_OUTPUTS = MAX_MODEL_BYTES // (8 * len(CHANNELS) * SIDE * SIDE)
 
 # Fitted weights are rounded to multiples of this. Their sums are then exact in any order, so equal genotypes get
 # equal outputs whatever batch they are scored in.
@@ -64,27 +66,29 @@ class LinearModel(Model):
             return self.bias + channels @ folded.reshape(-1, len(self.bias))
 
 
+def _from_outputs(outputs: pa.Table, side: int) -> LinearModel:
+    dense = np.zeros((len(outputs), len(CHANNELS) * side * side))
+    for row, weights in zip(dense, outputs["weights"]):
+        given = weights.values[: len(row)].fill_null(0).to_numpy()
+        row[: len(given)] = given
+    by_cell = dense.reshape(len(outputs), len(CHANNELS), -1).transpose(1, 2, 0)
+    cells = np.flatnonzero((by_cell != 0).any(axis=(0, 2)))
+    bias, output_ids = outputs["bias"].to_numpy().astype(np.float64), tuple(outputs["output_idx"].to_pylist())
+    return LinearModel(bias, cells, by_cell[:, cells], side, output_ids)
+
+
 def load_linear_models(table: DataFrame, side: int = SIDE) -> dict[str, LinearModel]:
-    """Models from rows of (trait, output_idx, bias, weights). Absent, null and surplus weights count as 0."""
-    n_values = len(CHANNELS) * side * side
-    max_outputs = MAX_MODEL_BYTES // (8 * n_values)
-    rows = table.limit(max_outputs + 1).toArrow().sort_by([("trait", "ascending"), ("output_idx", "ascending")])
-    if len(rows) > max_outputs:
-        raise LimitError(f"more than {max_outputs:,} linear outputs; load fewer traits at a time")
-    by_trait = defaultdict(list)
-    for index, trait in enumerate(rows["trait"].to_pylist()):
-        by_trait[trait].append(index)
+    """Models from rows of (trait, output_idx, bias, weights). Absent, null and surplus weights count as 0.
+
+    `side` applies unless the table has a column of that name.
+    """
+    rows = table.limit(MAX_OUTPUTS + 1).toArrow()
+    if len(rows) > MAX_OUTPUTS:
+        raise LimitError(f"more than {MAX_OUTPUTS:,} linear outputs; load fewer traits at a time")
     models = {}
-    for trait, indexes in by_trait.items():
-        outputs = rows.take(indexes)
-        dense = np.zeros((len(indexes), n_values))
-        for row, weights in zip(dense, outputs["weights"]):
-            given = weights.values[:n_values].fill_null(0).to_numpy()
-            row[: len(given)] = given
-        by_cell = dense.reshape(len(indexes), len(CHANNELS), -1).transpose(1, 2, 0)
-        cells = np.flatnonzero((by_cell != 0).any(axis=(0, 2)))
-        bias, output_ids = outputs["bias"].to_numpy().astype(np.float64), tuple(outputs["output_idx"].to_pylist())
-        models[trait] = LinearModel(bias, cells, by_cell[:, cells], side, output_ids)
+    for trait in sorted(set(rows["trait"].to_pylist())):
+        outputs = rows.filter(pc.equal(rows["trait"], trait)).sort_by("output_idx")
+        models[trait] = _from_outputs(outputs, outputs["side"][0].as_py() if "side" in table.columns else side)
     return models
 
 
@@ -95,5 +99,5 @@ def linear_model_table(spark: SparkSession, models: Mapping[str, LinearModel]) -
         dense = np.zeros((len(CHANNELS), model.side * model.side, len(model.bias)))
         dense[:, model.cells] = model.weights
         for column, output_idx in enumerate(model.output_ids or range(len(model.bias))):
-            rows.append((trait, output_idx, model.bias[column], dense[:, :, column].ravel()))
+            rows.append((trait, output_idx, model.bias[column], dense[:, :, column].ravel(), model.side))
     return local_frame(spark, rows, SCHEMA)

@@ -160,12 +160,15 @@ class Network(Model):
 
 
 def load_networks(table: DataFrame, side: int = SIDE) -> tuple[dict[str, Network], dict[str, str]]:
-    """The networks in a table of layers that fit the input, and what is wrong with each of the others."""
+    """The networks in a table of layers that fit the input, and what is wrong with each of the others.
+
+    `side` applies unless the table has a column of that name.
+    """
     (n_values,) = table.agg(F.expr("sum(8L + size(weights) + size(biases))")).first()
     if 8 * (n_values or 0) > MAX_MODEL_BYTES:
         raise LimitError(f"networks of more than {MAX_MODEL_BYTES:,} bytes; load fewer traits at a time")
     rows = table.toArrow().sort_by([("trait", "ascending"), ("layer_no", "ascending")])
-    layers, misfits = {}, {}
+    layers, sides, misfits = {}, {}, {}
     for row, *arrays in zip(rows.drop_columns(["weights", "biases"]).to_pylist(), rows["weights"], rows["biases"]):
         if any(array.values is None or array.values.null_count for array in arrays):
             misfits[row["trait"]] = f"layer {row['layer_no']} holds nulls"
@@ -173,10 +176,11 @@ def load_networks(table: DataFrame, side: int = SIDE) -> tuple[dict[str, Network
         weights, biases = (array.values.to_numpy().astype(np.float64) for array in arrays)
         layer = Layer(row["layer_op"], weights, biases, row["kernel"], row["padding"], row["stride"])
         layers.setdefault(row["trait"], []).append(layer)
+        sides[row["trait"]] = row.get("side", side)
     networks = {}
     for trait in sorted(layers.keys() - misfits.keys()):
         try:
-            networks[trait] = Network(layers[trait], side)
+            networks[trait] = Network(layers[trait], sides[trait])
         except InputError as misfit:
             misfits[trait] = str(misfit)
     return networks, misfits
@@ -188,5 +192,5 @@ def network_table(spark: SparkSession, networks: Mapping[str, Network]) -> DataF
     for trait, network in networks.items():
         for layer_no, layer in enumerate(network.layers, 1):
             arrays = (np.float32(values).ravel() for values in (layer.weights, layer.biases))
-            rows.append((trait, layer_no, layer.op, layer.kernel, layer.padding, layer.stride, *arrays))
-    return local_frame(spark, rows, SCHEMAS["net_layers"])
+            rows.append((trait, layer_no, layer.op, layer.kernel, layer.padding, layer.stride, *arrays, network.side))
+    return local_frame(spark, rows, f"{SCHEMAS['net_layers']}, side int")

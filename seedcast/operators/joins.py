@@ -14,6 +14,7 @@ from seedcast.storage.workspace import stage_measured
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 1 << 17
 SALTED_KEYS = 10_000
+FILTER_WORDS = 1 << 21
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
@@ -80,3 +81,15 @@ def salted_join(
     # A fixed number of partitions keeps Spark from merging small inputs whose output is large.
     left, right = (side.drop("key_hash", "n_salts").repartition(n_tasks, *keys, "salt") for side in (left, right))
     return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def likely_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose keys are in `other`, and few others, so that a join that follows has little to shuffle.
+
+    The keys of `other` are hashed into a bitmap, which is broadcast and never has more than `FILTER_WORDS` rows.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word_no, bit = f"pmod(shiftright({key_hash}, 6), {FILTER_WORDS}) AS word_no", f"shiftleft(1L, int({key_hash} & 63))"
+    bitmap = other.groupBy(F.expr(word_no)).agg(F.expr(f"bit_or({bit}) AS word"))
+    probed = rows.selectExpr("*", word_no).join(F.broadcast(bitmap), "word_no")
+    return probed.where(f"word & {bit} != 0").drop("word_no", "word")

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from seedcast.functions.calls import FIXED_FIELDS, field_count, fixed_field, marker_id, sample_fields
 from seedcast.operators.bounded import require_none
-from seedcast.operators.joins import Lookup
+from seedcast.operators.joins import Lookup, likely_matches
 from seedcast.storage.workspace import stage, stage_measured
 
 BLOCK_LINES = 8192
 INDEX_ROW_BYTES = 72
-CALLS_PER_TASK = 64 << 20
+FEW_CALLS_PER_TASK, MOST_CALLS_PER_TASK = 16 << 20, 1 << 30
 
 # Non-empty lines that agree in these columns are all variants or none, whatever the header turns out to be. The fate
 # of a line that starts with # depends on its place, so its `own_line` is its number; all others share the highest.
@@ -32,10 +32,8 @@ _MAY_BE_REJECTED = "line_no >= first_rejected AND line_no <= last_rejected"
 
 
 def _place_lines(lines: DataFrame) -> DataFrame:
-    own_line = f"IF(startswith(line, '#'), line_no, {2**63 - 1}) AS own_line"
-    return lines.selectExpr(
-        "file_id", "line_no", "line", "received_at", f"line_no div {BLOCK_LINES} AS block", own_line
-    )
+    block = f"line_no div {BLOCK_LINES} AS block"
+    return lines.selectExpr("*", block, f"IF(startswith(line, '#'), line_no, {2**63 - 1}) AS own_line")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -86,6 +84,7 @@ def _index_blocks(lines: DataFrame) -> DataFrame:
             F.expr("sum(IF(is_rejected, n_lines, 0)) AS block_rejected"),
             F.expr("min(IF(is_rejected, first_line, NULL)) AS first_rejected"),
             F.expr("max(IF(is_rejected, last_line, NULL)) AS last_rejected"),
+            F.expr("collect_set(IF(is_rejected, n_fields, NULL)) AS rejected_widths"),
         )
     )
     in_order = "PARTITION BY file_id ORDER BY block"
@@ -114,33 +113,34 @@ class VcfFiles:
     lines: DataFrame
     blocks: Lookup
     n_calls: int
-    n_dirty_blocks: int
+    n_rejected: int
     unphased: bool = False
 
     @classmethod
     def index(cls, lines: DataFrame, *, strict: bool = False, unphased: bool = False) -> "VcfFiles":
         """Index `lines` (file_id, line_no, line, received_at). Strict mode fails if any line is rejected."""
         blocks, totals = stage_measured(
-            _index_blocks(lines), n_blocks="1", n_calls="block_variants * n_samples", n_dirty="block_rejected > 0"
+            _index_blocks(lines), n_blocks="1", n_calls="block_variants * n_samples", n_rejected="block_rejected"
         )
         lookup = Lookup(blocks, totals["n_blocks"] * INDEX_ROW_BYTES)
-        files = cls(lines, lookup, totals["n_calls"], totals["n_dirty"], unphased)
+        files = cls(lines, lookup, totals["n_calls"], totals["n_rejected"], unphased)
         if strict:
             require_none(files.rejected_lines(), "some VCF lines are rejected")
         return files
 
     @property
     def n_tasks(self) -> int:
-        """How many tasks should share the calls: enough to use every core, and more as the calls grow."""
-        return max(self.lines.sparkSession.sparkContext.defaultParallelism, -(-self.n_calls // CALLS_PER_TASK))
+        """How many tasks should share the calls: up to four waves for balance, and more only if they get too full."""
+        n_cores = self.lines.sparkSession.sparkContext.defaultParallelism
+        balanced = min(max(self.n_calls // FEW_CALLS_PER_TASK, n_cores), 4 * n_cores)
+        return max(balanced, self.n_calls // MOST_CALLS_PER_TASK)
 
     def only(self, file_ids: Lookup) -> "VcfFiles":
-        """The files that `file_ids` has. If these are few, other lines are dropped before any parsing."""
-        wanted = file_ids.select("file_id")
-        files = self._with_blocks(wanted.join_to(self.blocks.table, ["file_id"], "left_semi"))
-        if wanted.fits_broadcast and not self.blocks.fits_broadcast:
-            return replace(files, lines=wanted.join_to(self.lines, ["file_id"], "left_semi"))
-        return files
+        """The files that `file_ids` has. Nearly all other lines are dropped before any parsing."""
+        files = self._with_blocks(file_ids.select("file_id").join_to(self.blocks.table, ["file_id"], "left_semi"))
+        if self.blocks.fits_broadcast:
+            return files
+        return replace(files, lines=likely_matches(self.lines, file_ids.table, ["file_id"]))
 
     def between(self, first_id: int, last_id: int) -> "VcfFiles":
         """The files in a range of ids. The condition reaches the scan, which skips other files' row groups."""
@@ -176,8 +176,7 @@ class VcfFiles:
         are summarised where they lie, and only the summaries are shuffled to be checked against it. With `first`,
         blocks beyond that many variants of a file are left out.
         """
-        wanted = "block_variants > 0" + (f" AND variants_before < {first}" if first else "")
-        blocks = self._blocks(wanted, self.blocks.n_bytes)
+        blocks = self._blocks("block_variants > 0" + (f" AND variants_before < {first}" if first else ""))
         lines, n_expected = _place_lines(self.lines).where("line != ''"), F.col("n_samples") + len(FIXED_FIELDS)
         if self.blocks.fits_broadcast:
             # Fields need counting again only between a block's first and last rejected line.
@@ -196,13 +195,15 @@ class VcfFiles:
 
     def rejected_lines(self) -> DataFrame:
         """Non-empty lines that are no variants although they follow the header, and all from a bad header on."""
-        blocks = self._blocks("block_rejected > 0", self.n_dirty_blocks * INDEX_ROW_BYTES)
-        lines = _place_lines(self.lines).join(blocks, ["file_id", "block"])
+        lines = _place_lines(self.lines).withColumn("n_fields", field_count("line"))
+        if not self.blocks.fits_broadcast:
+            widths = self.blocks.table.selectExpr("file_id", "block", "explode(rejected_widths) AS n_fields")
+            lines = likely_matches(lines, widths, widths.columns)
+        lines = lines.join(self._blocks("block_rejected > 0" if self.n_rejected else "false"), ["file_id", "block"])
         reason = """CASE WHEN n_expected IS NULL THEN 'bad_header' WHEN n_fields < n_expected THEN 'too_few_fields'
                          ELSE 'too_many_fields' END AS reason"""
         return (
             lines.where(f"{_MAY_BE_REJECTED} AND line != ''")
-            .withColumn("n_fields", field_count("line"))
             .selectExpr("*", f"IF(n_samples > 0, n_samples + {len(FIXED_FIELDS)}, NULL) AS n_expected")
             .where("n_fields IS DISTINCT FROM n_expected")
             .selectExpr("file_id", "line_no", reason, "n_fields", "n_expected", "line")
@@ -211,10 +212,10 @@ class VcfFiles:
     def _with_blocks(self, blocks: DataFrame) -> "VcfFiles":
         return replace(self, blocks=Lookup(blocks, self.blocks.n_bytes))
 
-    def _blocks(self, condition: str, n_bytes: int) -> DataFrame:
+    def _blocks(self, condition: str) -> DataFrame:
         known = ("header_no", "n_samples", "n_variants", "variants_before", "first_rejected", "last_rejected")
         blocks = self.blocks.table.where(condition).selectExpr("file_id", "block", *known)
-        return blocks.hint("broadcast" if Lookup(blocks, n_bytes).fits_broadcast else "shuffle_hash")
+        return blocks.hint("broadcast" if self.blocks.fits_broadcast else "shuffle_hash")
 
 
 def variant_ord(*copies: str) -> Column:

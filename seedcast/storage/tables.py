@@ -1,8 +1,8 @@
 """Parquet tables that change over time, one atomic step after another.
 
 A change writes its rows to a new folder and then publishes a small manifest that names the table's folders.
-Readers go by the newest manifest, so whatever an interrupted change left behind is never read. A table has one
-writer at a time; of two that race, the second fails.
+Readers go by the newest manifest, so whatever an interrupted change left behind is never read. A table must have one
+writer at a time.
 """
 
 import json

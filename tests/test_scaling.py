@@ -10,7 +10,7 @@ from support import rows_of
 from seedcast.errors import LimitError
 from seedcast.operators import genotype_checks, genotypes, joins
 from seedcast.operators.bounded import collect_bounded
-from seedcast.operators.joins import Lookup, salted_join
+from seedcast.operators.joins import Lookup, likely_matches, salted_join
 from seedcast.operators.ordering import with_running
 from seedcast.plans import evaluation, prediction, traits
 from seedcast.plans.inputs import Inputs
@@ -48,7 +48,7 @@ def skewed(spark):
         genotype_checks.image_cells,
     ],
 )
-def test_vcf_text_is_never_shuffled(spark, odd_dir, tight_limits, plan_of, operator):
+def test_the_text_of_variants_is_never_shuffled(spark, odd_dir, tight_limits, plan_of, operator):
     shuffles = shuffled_columns(plan_of(operator(Inputs(spark, odd_dir).vcf())))
     assert shuffles and not any(columns & {"line", "calls"} for columns in shuffles)
 
@@ -79,6 +79,14 @@ def test_salting_spreads_a_hot_key(spark, skewed, monkeypatch):
     assert max(rows_of(joined.select(F.spark_partition_id())).values()) < 6000 / 4
 
 
+@pytest.mark.parametrize(("n_words", "most"), [(1, 10_000), (128, 400)])
+def test_filtering_by_bitmap_loses_no_match(spark, monkeypatch, n_words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", n_words)
+    wanted = spark.range(0, 10_000, 100)
+    kept = rows_of(likely_matches(spark.range(10_000), wanted, ["id"]))
+    assert rows_of(wanted) <= kept and kept.total() <= most
+
+
 def test_lookups_are_broadcast_by_measured_size(spark, skewed, plan_of):
     def plan_with_texts_of(length):
         # Repeated text takes almost no room on disk, so the size of the files would mislead.

@@ -7,7 +7,7 @@ from odd_tables import day, header, variant, write_tables
 from support import assert_same_rows, code_matrix, full_image, run_layers, run_sql
 
 from seedcast.errors import InputError
-from seedcast.models.linear import load_linear_models, smallest_side
+from seedcast.models.linear import load_linear_models
 from seedcast.models.network import wire
 from seedcast.operators import metrics
 from seedcast.plans import genotypes_sql, training, traits_sql
@@ -226,7 +226,7 @@ def test_ridge_reaches_the_minimum(spark, request, monkeypatch, tmp_path, folder
     fits = training.ridge_marker_effects(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
     fits = fits.set_index(["trait", "snp_id"])
     snp_ids = Inputs(spark, data_dir).panel().snp_ids
-    saved = load_linear_models(spark.read.parquet(f"{tmp_path}/train/train1/models"), smallest_side(len(snp_ids)))
+    saved = load_linear_models(spark.read.parquet(f"{tmp_path}/train/train1/models"))
     for trait, rows in dataset_rows(data_dir, "n").groupby("trait"):
         fit, codes, labels = fits.loc[trait].loc[snp_ids], code_matrix(rows.codes), rows.label.to_numpy()
         predicted = codes @ fit.effect + fit.intercept.iloc[0]
