@@ -65,9 +65,13 @@ def recode(calls: pa.Array, unphased: bool) -> tuple[np.ndarray, np.ndarray]:
     return marks, np.searchsorted(tabs, offsets)
 
 
-def recode_stripes(calls: pa.Array, width: int, unphased: bool) -> pa.ListArray:
-    """Recode a batch of `sample_fields`, and cut each line's marks into a list of stripes of `width` samples."""
-    marks, offsets = recode(calls, unphased)
+def fields_of(offsets: np.ndarray) -> np.ndarray:
+    """Each line's `field_count` from the offsets of `recode`, which spares Spark a pass over the text."""
+    return np.int32(np.diff(offsets) + len(FIXED_FIELDS))
+
+
+def cut_stripes(marks: np.ndarray, offsets: np.ndarray, width: int) -> pa.ListArray:
+    """Cut each line's marks from `recode` into a list of stripes of `width` samples."""
     n_stripes = -(-np.diff(offsets) // width)
     stripe_no = np.arange(n_stripes.sum()) - np.repeat(np.cumsum(n_stripes) - n_stripes, n_stripes)
     cuts = np.append(np.repeat(offsets[:-1], n_stripes) + stripe_no * width, len(marks))
@@ -77,7 +81,7 @@ def recode_stripes(calls: pa.Array, width: int, unphased: bool) -> pa.ListArray:
 def mark_stripes(calls: Column | str, width: int, unphased: bool = False) -> Column:
     @F.arrow_udf("array<string>")
     def stripes(batch: pa.Array) -> pa.Array:
-        return recode_stripes(batch, width, unphased)
+        return cut_stripes(*recode(batch, unphased), width)
 
     return stripes(calls)
 

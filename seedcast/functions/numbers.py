@@ -21,7 +21,8 @@ def parse_number(text: Column, before: str = "", after: str = r"\z") -> Column:
 
     One too large for a double comes out infinite.
     """
-    return F.regexp_extract(text, rf"\A{before} *+({NUMBER}) *+{after}", 1).try_cast("double")
+    spelt = F.regexp_extract(text, rf"\A{before} *+({NUMBER}) *+{after}", 1)
+    return F.nullif(spelt, F.lit("")).cast("double")
 
 
 def pearson(x: str, y: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedcast.functions.arrow import group_rows, to_matrix
-from seedcast.functions.calls import EMPTY_CALL, NO_CALL, call_code, code_counts, is_called, recode
+from seedcast.functions.calls import EMPTY_CALL, NO_CALL, call_code, code_counts, fields_of, is_called, recode
 from seedcast.functions.tensors import RESIDUAL_SIDE, SIDE
 from seedcast.operators import genotypes, tiles
 from seedcast.operators.joins import Lookup
@@ -45,6 +45,7 @@ def _count_by_sample(lines: DataFrame, unphased: bool) -> DataFrame:
         """Gives every sample of a batch's line groups a slot, and counts the marks that fall into each."""
         for batch in batches:
             marks, offsets = recode(batch["calls"], unphased)
+            batch = batch.append_column("n_fields", fields_of(offsets))
             first_lines, groups = group_rows(*(batch[key].to_numpy() for key in LINE_GROUP))
             widths = np.diff(offsets)[first_lines]
             first_slots, n_slots = np.cumsum(widths) - widths, widths.sum()
@@ -56,7 +57,7 @@ def _count_by_sample(lines: DataFrame, unphased: bool) -> DataFrame:
             yield pa.record_batch(columns)
 
     schema = ", ".join([LINE_GROUP_SCHEMA, "sample_ord int", *(f"{name} bigint" for name in MARK_COUNTS)])
-    return lines.select(*LINE_GROUP, "calls").mapInArrow(count_batches, schema)
+    return lines.select(*LINE_GROUP, "calls").drop("n_fields").mapInArrow(count_batches, schema)
 
 
 def codes_per_sample(vcf: VcfFiles) -> DataFrame:
@@ -138,7 +139,7 @@ def image_cells(vcf: VcfFiles, sides: Sequence[int] = (SIDE, RESIDUAL_SIDE)) ->
 
 def coverage(vcf: VcfFiles, panel: Panel) -> DataFrame:
     """How each file with a valid header differs from the panel: absent, extra, repeated and moved markers."""
-    variants = vcf.variants("variant_ord", "snp_id", "ref_allele", "alt_allele").join(panel.markers, "snp_id")
+    variants = panel.place(vcf.variants("variant_ord", "snp_id", "ref_allele", "alt_allele"))
     markers = variants.groupBy("file_id", "position").agg(
         F.expr("count(*) AS n_on_panel"),
         F.expr("min(variant_ord) AS first_ord"),

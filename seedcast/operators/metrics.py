@@ -65,18 +65,14 @@ def regression_rows(checked: DataFrame) -> DataFrame:
     return usable.selectExpr(*ROW, "truth", "get(outputs, 0) AS predicted").distinct()
 
 
-def classification_rows(checked: DataFrame) -> DataFrame:
+def classification_rows(checked: DataFrame, with_loss: bool = False) -> DataFrame:
     """The usable rows of level traits, once each. Logits are reduced to `predicted` and `loss` before the shuffle."""
     logits, truth = F.col("outputs"), F.expr("try_cast(truth AS int)")
+    figures = [truth.alias("truth"), argmax(logits).alias("predicted"), F.size(logits).alias("n_levels")]
+    if with_loss:
+        figures.append(cross_entropy(logits, truth, F.col("top")).alias("loss"))
     usable = checked.where("reason IS NULL AND level_names IS NOT NULL")
-    reduced = usable.withColumn("top", F.array_max(logits)).select(
-        *ROW,
-        truth.alias("truth"),
-        argmax(logits).alias("predicted"),
-        cross_entropy(logits, truth, F.col("top")).alias("loss"),
-        F.size(logits).alias("n_levels"),
-    )
-    return reduced.distinct()
+    return usable.withColumn("top", F.array_max(logits)).select(*ROW, *figures).distinct()
 
 
 def mean_losses(rows: DataFrame, *losses: str) -> DataFrame:

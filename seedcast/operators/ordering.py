@@ -17,7 +17,8 @@ RANDOM_BUCKETS_PER_TASK = 4
 
 
 def _bucket_of(order: str) -> Column:
-    return F.expr(f"{order} div {BUCKET_SPAN}")
+    """Never null, so Spark adds no null test to one of the two readers of `rows`, and they can share its shuffle."""
+    return F.expr(f"coalesce({order} div {BUCKET_SPAN}, 0)")
 
 
 def with_running(

@@ -44,5 +44,11 @@ class Panel:
         """The table for joining, with names that do not clash with a variant's."""
         return F.broadcast(self.table.toDF("snp_id", "position", "panel_ref", "panel_alt"))
 
+    def place(self, variants: DataFrame) -> DataFrame:
+        """The `variants` of panel markers, with their `position` and the panel's alleles."""
+        # With plain equality Spark would add a test for null, and parse every line's marker id twice.
+        markers = self.markers.withColumnRenamed("snp_id", "panel_id")
+        return variants.join(markers, F.expr("snp_id <=> panel_id")).drop("panel_id")
+
     def __len__(self) -> int:
         return len(self.snp_ids)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedcast.functions.arrow import byte_view, cut_text, run_starts, to_lists, to_texts
-from seedcast.functions.calls import NO_CALL, recode_stripes
+from seedcast.functions.calls import NO_CALL, cut_stripes, fields_of, recode
 from seedcast.operators.panel import Panel
 from seedcast.operators.vcf import LINE_GROUP, LINE_GROUP_SCHEMA, VcfFiles
 
@@ -40,27 +40,29 @@ def _fragments(vcf: VcfFiles, panel: Panel | None = None, first: int | None = No
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stripes = recode_stripes(batch["calls"], width, unphased)
+            marks, offsets = recode(batch["calls"], unphased)
+            batch, stripes = batch.append_column("n_fields", fields_of(offsets)), cut_stripes(marks, offsets, width)
             lines = stripes.value_parent_indices().to_numpy()
             position, line_no = batch["position"].to_numpy()[lines], batch["line_no"].to_numpy()[lines]
             keys = {name: batch[name].to_numpy()[lines] for name in LINE_GROUP}
             keys["stripe"] = np.int32(np.arange(len(lines)) - stripes.offsets.to_numpy()[lines])
             kept = _first_at_each(line_no, *keys.values(), position)
             bounds = np.append(run_starts(*(key[kept] for key in keys.values())), len(kept))
-            marks, offsets = byte_view(stripes.flatten().take(kept))
+            packed, cuts = byte_view(stripes.flatten().take(kept))
             yield pa.record_batch(
                 {
                     **{name: key[kept[bounds[:-1]]] for name, key in keys.items()},
                     "positions": to_lists(position[kept], np.diff(bounds)),
                     "line_nos": to_lists(line_no[kept], np.diff(bounds)),
-                    "marks": cut_text(marks, offsets[bounds]),
+                    "marks": cut_text(packed, cuts[bounds]),
                 }
             )
 
     def pack(lines: DataFrame) -> DataFrame:
-        placed = lines.selectExpr("*", "line_no AS position") if panel is None else lines.join(panel.markers, "snp_id")
+        placed = lines.selectExpr("*", "line_no AS position") if panel is None else panel.place(lines)
         schema = f"{LINE_GROUP_SCHEMA}, stripe int, positions array<bigint>, line_nos array<bigint>, marks string"
-        return placed.selectExpr(*LINE_GROUP, "bigint(position)", "line_no", "calls").mapInArrow(pack_batches, schema)
+        needed = placed.selectExpr(*LINE_GROUP, "bigint(position)", "line_no", "calls").drop("n_fields")
+        return needed.mapInArrow(pack_batches, schema)
 
     return vcf.summarise_variants(pack, ["snp_id", "calls"], first).select(*TILE, "positions", "line_nos", "marks")
 

@@ -171,22 +171,20 @@ class VcfFiles:
     ) -> DataFrame:
         """Apply `summarise` to the variants without ever shuffling their text.
 
-        It gets the `LINE_GROUP`, `line_no` and the parsed `columns`: any of `FIXED_FIELDS`, `snp_id` and `calls`. It
-        must keep line groups apart and pass their columns on, because with an index too large to broadcast all lines
-        are summarised where they lie, and only the summaries are shuffled to be checked against it. With `first`,
-        blocks beyond that many variants of a file are left out.
+        Lines are summarised where they lie, and only the summaries are checked against the index. So `summarise` must
+        keep line groups apart and pass their columns on. It gets the `LINE_GROUP`, `line_no` and the parsed `columns`:
+        any of `FIXED_FIELDS`, `snp_id` and `calls`. With `first`, blocks beyond that many variants are left out.
         """
         blocks = self._blocks("block_variants > 0" + (f" AND variants_before < {first}" if first else ""))
         lines, n_expected = _place_lines(self.lines).where("line != ''"), F.col("n_samples") + len(FIXED_FIELDS)
         if self.blocks.fits_broadcast:
-            # Fields need counting again only between a block's first and last rejected line.
-            fits = F.expr(f"({_MAY_BE_REJECTED}) IS NOT TRUE") | (field_count("line") == n_expected)
-            variants = lines.join(blocks, ["file_id", "block"]).where("line_no > header_no").where(fits)
-            return summarise(_parse(variants.withColumn("n_fields", n_expected), columns))
-        with_calls = lines.where(f"substring_index(line, '\t', {len(FIXED_FIELDS)}) != line")
-        summaries = summarise(_parse(with_calls.withColumn("n_fields", field_count("line")), columns))
-        checked = summaries.join(blocks, ["file_id", "block"]).where("own_line > header_no")
-        return checked.where(F.col("n_fields") == n_expected)
+            # An early look drops unwanted blocks, and saves counting fields where no line is rejected.
+            n_fields = F.when(F.expr(_MAY_BE_REJECTED), field_count("line")).otherwise(n_expected)
+            lines = lines.join(blocks, ["file_id", "block"]).select(*lines.columns, n_fields.alias("n_fields"))
+        else:
+            lines = lines.withColumn("n_fields", field_count("line"))
+        summaries = summarise(_parse(lines, columns)).join(blocks, ["file_id", "block"])
+        return summaries.where("own_line > header_no").where(F.col("n_fields") == n_expected)
 
     def variants(self, *columns: str) -> DataFrame:
         """A row per variant with `file_id` and the named columns, which may also be `variant_ord` or `n_variants`."""

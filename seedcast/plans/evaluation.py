@@ -33,7 +33,7 @@ def epoch_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-entropy loss for every epoch of every classification run."""
-    return metrics.mean_losses(metrics.classification_rows(_checked_outputs(spark, data_dir)), "loss")
+    return metrics.mean_losses(metrics.classification_rows(_checked_outputs(spark, data_dir), with_loss=True), "loss")
 
 
 def epoch_macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def evaluate_quantity_runs(spark: SparkSession, data_dir: str, out_dir: str | No
 def evaluate_quality_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each classification run's best epoch and confusion matrix, in place of its older record."""
     checked = _checked_outputs(spark, data_dir)
-    epochs = metrics.classification_epochs(metrics.classification_rows(checked))
+    epochs = metrics.classification_epochs(stage(metrics.classification_rows(checked, with_loss=True)))
     epochs = stage(epochs.withColumnRenamed("batch_loss", "test_loss"))
     score = F.round(F.expr(" + ".join(CLASSIFIER_SCORES)), SCORE_DECIMALS)
     best = metrics.best_epochs(epochs, score, ["n_rows", "test_loss", *CLASSIFIER_SCORES, "confusion"])

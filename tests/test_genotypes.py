@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from support import full_image, rows_of, run_sql
 
 from seedcast.errors import InputError
-from seedcast.functions.calls import recode_stripes
+from seedcast.functions.calls import cut_stripes, recode
 from seedcast.operators.genotypes import genotype_matrix, model_inputs
 from seedcast.operators.panel import Panel
 from seedcast.operators.vcf import VcfFiles
@@ -28,12 +28,12 @@ def mark(call):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.text("01/|.:é", max_size=5), min_size=1, max_size=7), max_size=5), st.integers(1, 4))
+@given(st.lists(st.lists(st.text("01/|.:é", max_size=5), max_size=7), max_size=5), st.integers(1, 4))
 def test_recoding_a_batch_equals_recoding_each_call(lines, width):
     batch = pa.array(["unused", *("".join(f"\t{call}" for call in calls) for calls in lines)])[1:]
     marks = ["".join(map(mark, calls)) for calls in lines]
     expected = [[line[start : start + width] for start in range(0, len(line), width)] for line in marks]
-    assert recode_stripes(batch, width, unphased=False).to_pylist() == expected
+    assert cut_stripes(*recode(batch, unphased=False), width).to_pylist() == expected
 
 
 @pytest.mark.parametrize(("unphased", "codes"), [(False, "1122333311333"), (True, "1122223311333")])

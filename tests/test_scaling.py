@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from support import rows_of
+from support import assert_same_rows, rows_of, run_sql
 
 from seedcast.errors import LimitError
 from seedcast.operators import genotype_checks, genotypes, joins
 from seedcast.operators.bounded import collect_bounded
 from seedcast.operators.joins import Lookup, likely_matches, salted_join
 from seedcast.operators.ordering import with_running
-from seedcast.plans import evaluation, prediction, traits
+from seedcast.operators.vcf import VcfFiles
+from seedcast.plans import evaluation, genotypes_sql, prediction, traits
 from seedcast.plans.inputs import Inputs
 
 
@@ -37,19 +39,23 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize(
-    "operator",
+    ("operator", "n_python_steps"),
     [
-        genotypes.model_inputs,
-        genotypes.genotype_matrix,
-        genotypes.long_calls,
-        genotype_checks.codes_per_marker,
-        genotype_checks.codes_per_sample,
-        genotype_checks.recode_audit,
-        genotype_checks.image_cells,
+        (genotypes.model_inputs, 2),
+        (genotypes.genotype_matrix, 2),
+        (genotypes.long_calls, 1),
+        (genotype_checks.codes_per_marker, 1),
+        (genotype_checks.codes_per_sample, 1),
+        (genotype_checks.recode_audit, 0),
+        (genotype_checks.image_cells, 0),
     ],
 )
-def test_the_text_of_variants_is_never_shuffled(spark, odd_dir, tight_limits, plan_of, operator):
-    shuffles = shuffled_columns(plan_of(operator(Inputs(spark, odd_dir).vcf())))
+def test_variants_are_recoded_once_and_never_shuffled_as_text(
+    spark, odd_dir, tight_limits, plan_of, operator, n_python_steps
+):
+    plan = plan_of(operator(Inputs(spark, odd_dir).vcf()))
+    assert len(re.findall(r"\) (?:ArrowEvalPython|MapInArrow)", plan)) == n_python_steps
+    shuffles = shuffled_columns(plan)
     assert shuffles and not any(columns & {"line", "calls"} for columns in shuffles)
 
 
@@ -109,3 +115,18 @@ def test_oversized_configuration_fails_rather_than_being_cut(spark):
     assert len(collect_bounded(spark.range(5), 5, "traits")) == 5
     with pytest.raises(LimitError):
         collect_bounded(spark.range(6), 5, "traits")
+
+
+def test_retried_tasks_neither_lose_nor_repeat_rows(spark, odd_dir, tight_limits):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    inputs = Inputs(spark, odd_dir)
+    vcf = VcfFiles.index(unreliable(inputs.table("vcf_lines")))
+    cohort = Lookup.of(unreliable(genotypes.cohort(vcf, inputs.panel())))
+    assert_same_rows(cohort.table.toArrow(), run_sql(genotypes_sql.COHORT_GENOTYPES, odd_dir))
