@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 
 import pytest
 from odd_tables import write_odd_tables
@@ -42,18 +44,41 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
-def tight_limits(spark, monkeypatch):
+@contextmanager
+def shrunk_limits(spark):
     """Shrink every size limit, so that a few rows take the paths meant for very large inputs."""
-    monkeypatch.setattr(vcf, "BLOCK_LINES", 4)
-    monkeypatch.setattr(tiles, "STRIPE_SAMPLES", 2)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(joins, "SALTED_KEYS", 2)
-    monkeypatch.setattr(ordering, "BUCKET_SPAN", 3)
-    monkeypatch.setattr(sheets, "RECORDS_TOGETHER", 2)
-    monkeypatch.setattr(tallies, "HELD_TOTALS", 10)
-    monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 2)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(vcf, "BLOCK_LINES", 4)
+        patch.setattr(tiles, "STRIPE_SAMPLES", 2)
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        patch.setattr(joins, "ROWS_PER_SALT", 3)
+        patch.setattr(joins, "SALTED_KEYS", 2)
+        patch.setattr(joins, "FILTER_WORDS", 1)
+        patch.setattr(ordering, "BUCKET_SPAN", 3)
+        patch.setattr(sheets, "RECORDS_TOGETHER", 2)
+        patch.setattr(tallies, "HELD_TOTALS", 10)
+        patch.setattr(tables, "CHANGES_PER_COMPACTION", 2)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+        yield
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.fixture
+def tight_limits(spark):
+    with shrunk_limits(spark):
+        yield
+
+
+@pytest.fixture(scope="class")
+def class_dir(request):
+    """The data folder whose fixture a test class names as its `folder`."""
+    return request.getfixturevalue(request.cls.folder)
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, class_dir):
+    """A future for each `job` that the class's selected tests take. Tiny jobs mostly wait, so four run at a time."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    with shrunk_limits(spark) if request.cls.shrink_limits else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(lambda job: job(spark, class_dir).toArrow(), job) for job in jobs}
+        pool.shutdown(cancel_futures=True)

@@ -9,6 +9,9 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", table_jobs())
-def test_no_rows_in_give_no_rows_out(spark, empty_dir, name):
-    assert table_jobs()[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("job", table_jobs().values())
+class TestEmptyTables:
+    folder, shrink_limits = "empty_dir", False
+
+    def test_no_rows_in_give_no_rows_out(self, results, job):
+        assert len(results[job].result()) == 0

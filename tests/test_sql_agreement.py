@@ -14,18 +14,25 @@ CASES = [
 ]
 
 
+class Agreement:
+    shrink_limits = False
+
+    def test_job_equals_its_sql(self, results, class_dir, job, sql):
+        expected = run_sql(sql, class_dir)
+        assert len(expected) or self.folder != "odd_dir"
+        assert_same_rows(results[job].result(), expected)
+
+
 @pytest.mark.parametrize(("job", "sql"), CASES)
-def test_on_programme_tables(spark, small_dir, job, sql):
-    assert_same_rows(job(spark, small_dir).toArrow(), run_sql(sql, small_dir))
+class TestProgrammeTables(Agreement):
+    folder = "small_dir"
 
 
 @pytest.mark.parametrize(("job", "sql"), CASES)
-def test_on_odd_rows_by_the_paths_for_large_input(spark, odd_dir, tight_limits, job, sql):
-    expected = run_sql(sql, odd_dir)
-    assert len(expected)
-    assert_same_rows(job(spark, odd_dir).toArrow(), expected)
+class TestOddRowsByThePathsForLargeInput(Agreement):
+    folder, shrink_limits = "odd_dir", True
 
 
 @pytest.mark.parametrize(("job", "sql"), [case for case in CASES if case.values[0].__module__.endswith("genotypes")])
-def test_on_odd_rows_with_a_broadcast_index(spark, odd_dir, job, sql):
-    assert_same_rows(job(spark, odd_dir).toArrow(), run_sql(sql, odd_dir))
+class TestOddRowsWithABroadcastIndex(Agreement):
+    folder = "odd_dir"
