@@ -87,6 +87,7 @@ def likely_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     """Every row whose keys are in `other`, and few others, so that a join that follows has little to shuffle.
 
     The keys of `other` are hashed into a bitmap, which is broadcast and never has more than `FILTER_WORDS` rows.
+    Keys must have the same types on both sides. All rows of one key pass, or none.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     word_no, bit = f"pmod(shiftright({key_hash}, 6), {FILTER_WORDS}) AS word_no", f"shiftleft(1L, int({key_hash} & 63))"

@@ -43,12 +43,13 @@ def body_edges(lines: DataFrame) -> DataFrame:
 
     Only the few lowest and highest numbers of each task's lines reach the window of a log.
     """
-    ends = f"stack(2, {HEAD_LINES}, line_no, {TAIL_LINES}, ~line_no) AS (depth, inwards)"
+    # Flipping a number's bits reverses the order without overflow, so one ranking serves both ends.
+    ends = "stack(2, 'head', line_no, 'tail', ~line_no) AS (edge, inwards)"
     numbers = lines.select(*LOG, "line_no").distinct().selectExpr("*", ends)
-    outermost = top_per_group(numbers, [*LOG, "depth"], [F.asc("inwards")], HEAD_LINES, "place")
+    outermost = top_per_group(numbers, [*LOG, "edge"], [F.asc("inwards")], max(HEAD_LINES, TAIL_LINES), "place")
     edges = outermost.groupBy(*LOG).agg(
-        F.expr(f"max(line_no) FILTER (WHERE place = depth AND depth = {HEAD_LINES}) AS last_head"),
-        F.expr(f"max(line_no) FILTER (WHERE place = depth AND depth = {TAIL_LINES}) AS first_tail"),
+        F.expr(f"max(line_no) FILTER (WHERE edge = 'head' AND place = {HEAD_LINES}) AS last_head"),
+        F.expr(f"max(line_no) FILTER (WHERE edge = 'tail' AND place = {TAIL_LINES}) AS first_tail"),
     )
     return edges.where("last_head < first_tail")
 
@@ -79,8 +80,8 @@ def parse_lines(lines: DataFrame, traits: Sequence[str], whole_words: bool = Tru
 
 def inside_bodies(parsed: DataFrame, edges: DataFrame) -> DataFrame:
     """The rows of `parse_lines` that lie within `body_edges`, once each."""
-    inside = Lookup.of(edges).join_to(parsed, LOG).where("line_no > last_head AND line_no < first_tail")
-    return inside.select(*CURVE, "line_no", "figures").distinct()
+    inside = Lookup.of(edges).join_to(parsed.distinct(), LOG).where("line_no > last_head AND line_no < first_tail")
+    return inside.select(*CURVE, "line_no", "figures")
 
 
 def metric_lines(lines: DataFrame, traits: Sequence[str], whole_words: bool = True) -> DataFrame:

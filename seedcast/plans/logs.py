@@ -75,7 +75,7 @@ def validate_log_folder(
     spark: SparkSession, path: str, traits: Sequence[str], line_end: str | None = None
 ) -> DataFrame:
     """A row per log on disk that tells whether its curves are complete enough to chart."""
-    lines = stage(read_logs(spark, path, line_end).hint("rebalance"))
+    lines = read_logs(spark, path, line_end)
     return logs.completeness(lines, stage(logs.metric_lines(lines, traits)))
 
 

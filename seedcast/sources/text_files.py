@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seedcast.operators.joins import Lookup
 from seedcast.session import shuffle_partitions
+from seedcast.storage.workspace import stage
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -14,17 +15,19 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 def with_file_order(scan: DataFrame, name: str, **from_path: Column) -> DataFrame:
     """Add `path`, `modified_at` and, as `name`, each row's number in its file from 1, to a scan of files.
 
-    A large file is read in splits, in no particular order. A first pass counts the rows of each split; their running
-    total turns a row's place in its split into its place in the file, without sorting or gathering any file. The
-    columns in `from_path` are worked out once per split.
+    A large file is read in splits, in no particular order. The running total of the splits' row counts turns a row's
+    place in its split into its place in the file, without sorting or gathering any file. The columns in `from_path`
+    are worked out once per split.
     """
-    rows = scan.selectExpr(
+    located = scan.selectExpr(
         "*",
         "_metadata.file_path AS path",
         "_metadata.file_modification_time AS modified_at",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS scan_id",
     )
+    # Splits depend on how many executors are alive, so a second scan might not cut the files in the same places.
+    rows = stage(located)
     splits = rows.groupBy("path", "split_start").agg(F.expr("count(*) AS n_rows"), F.expr("max(scan_id) AS last_id"))
     shift = "sum(n_rows) OVER (PARTITION BY path ORDER BY split_start) - last_id AS shift"
     shifts = Lookup.of(splits.selectExpr("path", "split_start", shift).withColumns(from_path))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seedcast.operators.joins import likely_matches
 from seedcast.storage import files
 from seedcast.storage.workspace import together
 
@@ -101,11 +102,15 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, partition_by)
         self.keys = list(keys)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, which holds some of the key columns, only those found there."""
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """The current rows.
+
+        With `touched`, which holds some of the key columns, only those keys and perhaps a few others are read. They are
+        picked during the scan, so the rest of the table is never shuffled.
+        """
         rows = self.read_versioned()
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*rows.columns)
+        if touched is not None:
+            rows = likely_matches(rows, touched, touched.columns)
         if len(self._manifest()["rows"]["parts"]) > 1:
             newest = F.max("version").over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("newest", newest).where("version = newest")
@@ -124,5 +129,5 @@ class KeyedTable(AppendTable):
     ) -> None:
         """Insert new keys and update known ones: `combine` reduces the stored and the new rows of each key."""
         if self.version:
-            rows = self.read(rows.select(*self.keys).distinct()).unionByName(rows)
+            rows = self.read(rows.select(*self.keys)).unionByName(rows)
         self.replace(combine(rows), sources)

@@ -10,7 +10,7 @@ from seedcast.functions.losses import argmax
 from seedcast.functions.numbers import pearson
 from seedcast.operators import histories, logs, metrics
 from seedcast.operators.dictionary import TraitDictionary
-from seedcast.operators.joins import Lookup
+from seedcast.operators.joins import likely_matches
 from seedcast.operators.traits import TraitRoles
 from seedcast.storage.tables import AppendTable, KeyedTable
 from seedcast.storage.workspace import stage, together
@@ -90,12 +90,11 @@ class LogFollower(StreamJob):
     def _update(self, new_lines: DataFrame, batch_id: int) -> None:
         numbers = AppendTable(self.spark, f"{self.folder}/line_numbers")
         parsed = AppendTable(self.spark, f"{self.folder}/parsed_lines")
-        touched, *_ = together(
+        together(
             self.spark,
-            lambda: Lookup.of(new_lines.select(*logs.LOG).distinct()),
             lambda: numbers.append_batch(new_lines.select(*logs.LOG, "line_no"), batch_id),
             lambda: parsed.append_batch(logs.parse_lines(new_lines, self.roles.traits), batch_id),
         )
-        own_numbers, own_parsed = (touched.join_to(table.read(), logs.LOG, "left_semi") for table in (numbers, parsed))
+        own_numbers, own_parsed = (likely_matches(table.read(), new_lines, logs.LOG) for table in (numbers, parsed))
         # More lines only ever widen a body, so no curve has to be taken back.
         self.curves.replace(logs.progress(stage(logs.inside_bodies(own_parsed, logs.body_edges(own_numbers)))))

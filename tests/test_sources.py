@@ -35,6 +35,14 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, tiny_
     assert read.where("line LIKE 'a 28 %'").first().line_no == 29
 
 
+def test_line_numbers_survive_a_change_in_how_files_are_split(spark, tmp_path, tiny_splits):
+    """On a cluster the size of splits follows the number of live executors."""
+    (tmp_path / "lines").write_text("\n".join(str(number) for number in range(1, 1001)))
+    read = read_lines(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 900)
+    assert rows_of(read, "line_no", "line") == Counter((number, str(number)) for number in range(1, 1001))
+
+
 def test_compressed_and_crlf_vcf_files(spark, tmp_path):
     lines = ["##fileformat=VCFv4.3", header("a", "b"), variant("c", 1, "1/1", "0/1"), variant("c", 2, "0/0", "1|1")]
     (tmp_path / "plain +1.vcf").write_bytes("\r\n".join(lines).encode())
