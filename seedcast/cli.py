@@ -64,6 +64,7 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("seedcast", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands, defaults = parser.add_subparsers(required=True, metavar="COMMAND"), Settings()
 
     train = commands.add_parser("train", help="train a model per trait from VCF files and a trait CSV file")
@@ -110,4 +111,5 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    options.action(SparkSession.getActiveSession() or build_session(options.master), options).show()
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.action(SparkSession.getActiveSession() or build_session(options.master, settings), options).show()

@@ -10,6 +10,7 @@ from seedcast.operators.joins import Lookup
 from seedcast.operators.stores import GenotypeStore, monthly_deliveries
 from seedcast.operators.vcf import VcfFiles, variant_list
 from seedcast.plans.inputs import Inputs
+from seedcast.sources.text_files import origins
 from seedcast.sources.vcf import as_vcf_lines, read_vcf, write_vcf
 from seedcast.storage.tables import AppendTable
 from seedcast.storage.workspace import next_run_folder, output_folder, write_table, write_tables
@@ -17,17 +18,20 @@ from seedcast.storage.workspace import next_run_folder, output_folder, write_tab
 CHANNEL_COLUMNS = ("channel_1", "channel_2", "channel_3")
 
 
-def scan_vcf_folder(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """A row per VCF file on disk that tells whether it is fit to use. Empty files have no row."""
-    files = VcfFiles.index(read_vcf(spark, path, line_end)).files().table
-    return files.withColumnRenamed("header_no", "header_at").drop("file_time")
+def scan_vcf_folder(
+    spark: SparkSession, path: str, out_dir: str | None = None, line_end: str | None = None
+) -> DataFrame:
+    """Write a report that tells for each VCF file on disk whether it is fit to use. Empty files have no row."""
+    lines = read_vcf(spark, path, line_end)
+    report = VcfFiles.index(lines).files().table.withColumnRenamed("header_no", "header_at").drop("file_time")
+    return write_tables(next_run_folder(spark, out_dir, "check"), report=report, **origins(lines, "file_id"))
 
 
 def vcf_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the deliveries as VCF text files, and report from those files alone which are fit to use."""
     run = next_run_folder(spark, out_dir, "export")
     write_vcf(Inputs(spark, data_dir).table("vcf_lines"), f"{run}/vcf")
-    return write_table(scan_vcf_folder(spark, f"{run}/vcf", line_end="\n"), f"{run}/report")
+    return scan_vcf_folder(spark, f"{run}/vcf", run, line_end="\n")
 
 
 def vcf_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +71,7 @@ def store_genotype_matrix(
         matrix=genotypes.genotype_matrix(vcf),
         markers=vcf.variants("variant_ord", "snp_id"),
         quarantine=vcf.rejected_lines(),
+        **origins(vcf.lines, "file_id"),
     )
 
 

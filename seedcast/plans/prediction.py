@@ -17,6 +17,7 @@ from seedcast.operators.stores import PredictionStore, monthly_deliveries
 from seedcast.operators.traits import QUALITY, QUANTITY, TraitRoles
 from seedcast.operators.vcf import VcfFiles
 from seedcast.plans.inputs import Inputs
+from seedcast.sources.text_files import origins
 from seedcast.sources.vcf import as_vcf_lines
 from seedcast.storage.tables import AppendTable
 from seedcast.storage.workspace import next_run_folder, output_folder, stage, together, write_csv, write_tables
@@ -57,6 +58,7 @@ def predict_traits(
         quarantine=vcf.rejected_lines(),
         unusable_files=vcf.files().table.where("n_samples = 0").select("file_id", "status"),
         refused_traits=local_frame(spark, refused, "trait string, reason string"),
+        **origins(vcf.lines, "file_id"),
     )
     write_csv(result, f"{run}/result.csv")
     return result

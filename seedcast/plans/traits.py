@@ -10,6 +10,7 @@ from seedcast.operators.sheets import Sheets, parse_records
 from seedcast.operators.stores import TraitValueStore, monthly_deliveries
 from seedcast.operators.traits import QUANTITY, TraitRoles
 from seedcast.plans.inputs import Inputs
+from seedcast.sources.text_files import origins
 from seedcast.sources.trait_files import as_records, as_sheets
 from seedcast.storage.workspace import next_run_folder, output_folder, together, write_table, write_tables
 
@@ -86,9 +87,14 @@ def ingest_sheets(
     spark: SparkSession, source: str | DataFrame, roles: TraitRoles, out_dir: str | None = None
 ) -> DataFrame:
     """Write the values of a folder of GBK CSV files, or of their bytes, and quarantine what cannot be read."""
-    sheets = Sheets.parse(as_sheets(spark, source), roles)
-    run = next_run_folder(spark, out_dir, "ingest")
-    return write_tables(run, values=sheets.values().drop("received_at"), quarantine=sheets.quarantine())
+    delivered = as_sheets(spark, source)
+    sheets = Sheets.parse(delivered, roles)
+    return write_tables(
+        next_run_folder(spark, out_dir, "ingest"),
+        values=sheets.values().drop("received_at"),
+        quarantine=sheets.quarantine(),
+        **origins(delivered, "sheet_id"),
+    )
 
 
 def trait_sheet_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -45,6 +45,11 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None, **fr
     return with_file_order(scan, "line_no", **from_path).withColumnRenamed("value", "line")
 
 
+def origins(rows: DataFrame, key: str) -> dict[str, DataFrame]:
+    """For rows that were read from files, a table `paths` that tells which file each `key` stands for."""
+    return {"paths": rows.select(key, "path").distinct()} if "path" in rows.columns else {}
+
+
 def write_lines(lines: DataFrame, keys: Sequence[str], path: str) -> None:
     """Write each key's lines, in `line_no` order and ending in LF, as the one file in a folder `<key>=<value>`.
 

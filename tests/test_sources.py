@@ -47,8 +47,10 @@ def test_compressed_and_crlf_vcf_files(spark, tmp_path):
     lines = ["##fileformat=VCFv4.3", header("a", "b"), variant("c", 1, "1/1", "0/1"), variant("c", 2, "0/0", "1|1")]
     (tmp_path / "plain +1.vcf").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "packed.vcf.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    matrix = genotypes.store_genotype_matrix(spark, str(tmp_path), strict=True)
+    matrix = genotypes.store_genotype_matrix(spark, f"{tmp_path}/*.vcf*", str(tmp_path), strict=True)
     assert rows_of(matrix, "sample_id", "codes") == {("a", "13"): 2, ("b", "21"): 2}
+    paths = dict(spark.read.parquet(f"{tmp_path}/matrix/matrix1/paths").collect())
+    assert {paths[row.file_id].rpartition("/")[2] for row in matrix.collect()} == {"plain%20+1.vcf", "packed.vcf.gz"}
 
 
 def test_trait_csv_is_typed_by_role_and_numbered_in_file_order(spark, tmp_path, tiny_splits):
