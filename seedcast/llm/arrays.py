@@ -77,8 +77,18 @@ def regroup(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(counts)), lists.values)
 
 
-def find_sorted(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of a position in `values` and a position in the sorted `table` that hold the same value."""
-    first = np.searchsorted(table, values, "left")
-    counts = np.searchsorted(table, values, "right") - first
-    return row_numbers(counts), ranges(first, counts)
+class HashIndex:
+    """Finds well-mixed integers among many. A bitmap turns most absent ones away before the binary search."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._order = np.argsort(hashes).astype(np.int32)
+        self._sorted = hashes[self._order]
+        self._present = np.zeros(8 << len(hashes).bit_length(), bool)
+        self._present[hashes & (len(self._present) - 1)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a position in `hashes` and a position among the indexed ones that hold the same value."""
+        likely = np.flatnonzero(self._present[hashes & (len(self._present) - 1)])
+        first = np.searchsorted(self._sorted, hashes[likely], "left")
+        counts = np.searchsorted(self._sorted, hashes[likely], "right") - first
+        return np.repeat(likely, counts), self._order[ranges(first, counts)]

@@ -5,6 +5,8 @@ other columns may have any name. Filters return all the columns they were given.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,7 @@ from seedcast.llm.arrays import slices
 from seedcast.operators.bounded import collect_bounded
 from seedcast.operators.joins import Lookup
 from seedcast.operators.ordering import top_per_group
+from seedcast.storage import files
 
 BLOCK_BYTES = 4 << 20
 FOLDS = 5
@@ -47,6 +50,12 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 
 
+def stored_bytes(rows: DataFrame, max_files: int) -> int | None:
+    """The size of the files that `rows` is read from; None if there are none, or too many to ask about."""
+    uris = rows.inputFiles()
+    return sum(files.size(rows.sparkSession, unquote(uri)) for uri in uris) if 0 < len(uris) <= max_files else None
+
+
 def _join_ids(docs: DataFrame, ids: Lookup, how: str) -> DataFrame:
     wanted = F.broadcast(ids.table) if ids.fits_broadcast else ids.table
     return docs.join(wanted, docs["doc_id"] == wanted["doc_id"], how)
@@ -72,8 +81,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return _join_ids(docs, repeated, "left_anti").union(merged)
 
 
-def sample_per_label(docs: DataFrame, label: str, size: int) -> tuple[DataFrame, list]:
-    """At most `size` documents of each label, drawn by a hash of their ids, and the sorted labels.
+def sample_per_label(docs: DataFrame, label: str, size: int) -> tuple[DataFrame, dict]:
+    """At most `size` documents of each label, drawn by a hash of their ids, and how many each label has in all.
 
     The sample has the columns `doc_id`, `text` and `label`. Rows without an id or a label are never drawn.
     """
@@ -89,4 +98,12 @@ def sample_per_label(docs: DataFrame, label: str, size: int) -> tuple[DataFrame,
         thinned = drawn_below({value: (2 * size + 50) / count for value, count in counts.items()})
         first = top_per_group(thinned.select("label", draw.alias("draw")), ["label"], [F.col("draw")], size, "rank")
         rows = drawn_below(dict(first.groupBy("label").max("draw").collect()))
-    return rows, sorted(counts)
+    return rows, counts
+
+
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The rows with the greatest `count`, `limit` at most. A histogram finds the cut, so that nothing is sorted."""
+    step = F.floor(8 * F.log2("count"))
+    steps = sorted(counts.groupBy(step).count().collect(), reverse=True)
+    fitting = [value for (value, _), so_far in zip(steps, accumulate(size for _, size in steps)) if so_far <= limit]
+    return counts.where(step >= fitting[-1] if fitting else F.lit(False)).toArrow()

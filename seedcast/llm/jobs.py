@@ -3,10 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedcast.llm import exact_dedup, language, piece_codec, secrets
-from seedcast.llm.corpus import in_fold
-from seedcast.storage import files
-
+from seedcast.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    jaccard_join,
+    language,
+    lm_scoring,
+    piece_codec,
+    secrets,
+    token_shards,
+    toxicity,
+)
+from seedcast.llm.corpus import in_fold, stored_bytes
+
+END_ID = 2
 SMALL_TABLE_BYTES = 64 << 20
 BYTES_WORTH_A_TASK = 2 << 20
 
@@ -14,8 +25,7 @@ BYTES_WORTH_A_TASK = 2 << 20
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table. One small file, which a single task would read, is dealt out to the idle cores by its id."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    paths = table.inputFiles()
-    if len(paths) == 1 and BYTES_WORTH_A_TASK < (size := files.size(spark, paths[0])) <= SMALL_TABLE_BYTES:
+    if BYTES_WORTH_A_TASK < (size := stored_bytes(table, max_files=1) or 0) <= SMALL_TABLE_BYTES:
         n_tasks = min(size // BYTES_WORTH_A_TASK + 1, spark.sparkContext.defaultParallelism)
         return table.repartition(n_tasks, table.columns[0])
     return table
@@ -28,6 +38,23 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from four fifths of the labels, and score every document."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its place."""
+    return decontamination.find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 90% of their three-word shingles."""
+    return jaccard_join.link_similar(read_table(spark, data_dir, "documents"), n_words=3, min_similarity=0.9)
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as `kind:start:end`, with counts and a digest of those that fixed patterns find."""
 
@@ -46,11 +73,29 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_token_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as token ids, and report each one's place, length and checksum from the written files."""
+    shards = token_shards.write(read_table(spark, data_dir, "documents"), END_ID, out_dir)
+    return shards.scan().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def score_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on four fifths of the documents, and score all of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1)
+    scores = lm_scoring.score(docs, lm_scoring.train(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one of the identical texts that stays."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
 
 
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extraction.extract(read_table(spark, data_dir, "pages"))
+
+
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, decoded again to show that nothing is lost."""
     return piece_codec.encode(read_table(spark, data_dir, "documents"))

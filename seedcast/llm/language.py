@@ -115,7 +115,8 @@ def train(
     Rows without an id or a language teach nothing, and a language none of whose texts has a letter is not learned.
     """
     pieces = Pieces(read_vocabulary(model_path, PIECE_MODEL))
-    sample, languages = sample_per_label(docs, "lang", docs_per_language)
+    sample, n_docs = sample_per_label(docs, "lang", docs_per_language)
+    languages = sorted(n_docs)
     log_probs = np.full((len(pieces), len(languages)), -np.log(len(pieces)))
     if not languages:
         return LanguageModel(pieces, [], log_probs)

@@ -10,7 +10,7 @@ from seedcast.functions.arrow import byte_view
 from seedcast.llm.arrays import binary_array, offsets_of
 from seedcast.llm.corpus import blocks
 
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 40 << 20
 # A character of a script written without spaces, or a character beyond ASCII that is no part of a word.
 _WIDE_BREAK = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pM\pN]"
 
@@ -51,6 +51,14 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return _split(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_BREAK, r" \1 "), _is_alphanumeric)
 
 
+def positions_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each of a block's `distinct` words is among the `known` ones, or -1. Only the block's are indexed."""
+    wanted = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
+    positions, found = np.full(len(distinct), -1, np.int32), np.flatnonzero(wanted >= 0)
+    positions[wanted[found]] = found
+    return positions
+
+
 class Memo:
     """Remembers what `compute` gave for each word. It starts afresh whenever it has grown beyond `MEMO_BYTES`."""
 
@@ -62,9 +70,11 @@ class Memo:
         """The remembered results, and where among them each word's is."""
         if self._words is None or self._words.nbytes + self._results.nbytes > MEMO_BYTES:
             self._words, self._results = words[:0], self._compute(words[:0])
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, unseen = encoded.dictionary, encoded.dictionary[n_known:]
+        encoded = words.dictionary_encode()
+        places = positions_in(self._words, encoded.dictionary)
+        unseen = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
         computed = [self._compute(unseen[batch]) for batch in blocks(unseen, self._batch_bytes)]
+        self._words = pa.concat_arrays([self._words, unseen])
         self._results = pa.concat_arrays([self._results, *computed])
-        return self._results, encoded.indices.to_numpy()[n_known:]
+        return self._results, places[encoded.indices.to_numpy()]
