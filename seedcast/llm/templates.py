@@ -123,7 +123,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class TokenClass:
-    """Its tokens in page order, and the numbers of the classes that it nests in."""
+    """Its tokens in page order, and the number of the class that it nests in, if any."""
 
     tokens: list[int]
     outer: list[int]
@@ -150,7 +150,7 @@ class Template:
         while ready := [members for members in waiting if _outside_parents(members) <= class_of.keys()]:
             for members in ready:
                 waiting.remove(members)
-                outer = sorted({class_of[parent] for parent in _outside_parents(members)})
+                outer = [class_of[parent] for parent in _outside_parents(members)]
                 class_of.update({token["token"]: len(classes) for token in members})
                 classes.append(TokenClass([token["token"] for token in members], outer))
                 nested += members
@@ -209,7 +209,9 @@ class Template:
 
 
 def _outside_parents(members: list[dict]) -> set[int]:
-    return {token["parent"] for token in members} - {token["token"] for token in members}
+    """The element that a class starts in; none for the class of the page itself."""
+    first = next(token for token in members if not token["is_text"])
+    return {first["parent"]} - {first["token"]}
 
 
 def _enclosing_article(element: Element | None) -> Element | None:
