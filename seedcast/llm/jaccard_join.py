@@ -1,19 +1,21 @@
 """An exact Jaccard self-join on word shingles, by prefix trees.
 
 1. Shingles get one global order, rare ones first. Documents with the same set are one class with one representative.
-2. Similar sets share an item of their prefixes. The smallest document that has such an item is its *hub*, and a set
-   goes to each of its hubs once: near copies share most of their prefixes, but only a few hubs.
-3. A hub's sets are stored in a prefix tree and joined there; see `prefix_tree`. A hub too large for one task is cut
+2. Similar sets share many items of slightly extended prefixes (Wang, Li and Feng, 2012). A set with too few items that
+   any other prefix has is done; so are most sets, also those that quote a passage.
+3. Of the other sets that have an item in their prefix and about the same size, the smallest document is the item's
+   *hub*. A set goes to each of its hubs once: near copies share most of their prefixes, but only a few hubs.
+4. A hub's sets are stored in a prefix tree and joined there; see `prefix_tree`. A hub too large for one task is cut
    into blocks, and each pair of blocks is a task. A pair of sets is counted at the hub of its least common shingle.
-4. Tasks report link counts and a spanning forest, never pairs. The forests are merged into components.
+5. Tasks report link counts and a spanning forest, never pairs. The forests are merged into components.
 
-Only documents that share a prefix item have their whole set shuffled. Shingles are compared by their 53-bit hash and
-their length.
+No step can lose a link. Shingles are compared by their 53-bit hash and their length.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
 from itertools import pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +41,27 @@ _CELL = ["hub", "low_block", "high_block"]
 
 
 def _sketches(texts: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
-    """Per document: the size of its set, a digest of the set unless it is empty, and its prefix."""
+    """Per document: the size of its set, a digest of the set unless it is empty, and its extended prefix.
+
+    A similar set has the least common item among the first `n_leading`, and `n_needed` in its own extended prefix.
+    """
+
+    def extension(sizes: np.ndarray) -> np.ndarray:
+        return sizes * (threshold.denominator - threshold.numerator) // (2 * threshold.denominator)
 
     def sketch(block: pa.Array) -> pa.Array:
         shingles, sizes = shingler.sets(block)
         offsets = offsets_of(sizes)
         digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
         least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-        in_prefix = np.minimum(sizes - least_overlap + 1, sizes)
+        n_leading, n_needed = sizes - least_overlap + 1, 1 + extension(least_overlap)
+        in_prefix = np.minimum(n_leading + extension(sizes), sizes)
         prefixes = to_lists(shingles[ranges(offsets[:-1], in_prefix)], in_prefix)
-        fields = [sizes, pa.array(digests, pa.binary(), mask=sizes == 0), prefixes]
-        return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "prefix"])
+        fields = [sizes, pa.array(digests, pa.binary(), mask=sizes == 0), prefixes, n_leading, n_needed]
+        return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "prefix", "n_leading", "n_needed"])
 
-    sketched = from_texts(lambda: sketch, "n_shingles bigint, digest binary, prefix array<bigint>", F.col("text"))
+    schema = "n_shingles bigint, digest binary, prefix array<bigint>, n_leading bigint, n_needed bigint"
+    sketched = from_texts(lambda: sketch, schema, F.col("text"))
     return texts.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
 
 
@@ -65,12 +75,31 @@ def _classes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _visits(sketches: DataFrame) -> DataFrame:
-    """A row per set and hub, with the items of its prefix that lead there as `anchors`."""
-    items = sketches.select("doc_id", "n_shingles", F.explode("prefix").alias("item"))
-    owners = items.groupBy("item").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n_sets"))
-    shared = stage(owners.where("n_sets > 1").select("item", "hub"))
-    routed = salted_join(likely_matches(items, shared, ["item"]), shared, ["item"])
+def _leads(sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shared leading items of the sets that share enough. Similar sets differ by one `size_class` at most."""
+    items = sketches.select("*", F.posexplode("prefix").alias("place", "item")).selectExpr(
+        "doc_id", "n_shingles", "n_needed", "item", "place < n_leading AS is_leading"
+    )
+    shared = stage(items.groupBy("item").count().where("count > 1").select("item"))
+    matched = salted_join(likely_matches(items, shared, ["item"]), shared, ["item"], "left_semi")
+    sets = matched.groupBy("doc_id", "n_shingles", "n_needed").agg(
+        F.expr("count(*) AS n_shared"), F.expr("collect_list(item) FILTER (WHERE is_leading) AS items")
+    )
+    size_class = F.floor(F.log("n_shingles") / (0.001 - log(threshold))).alias("size_class")
+    item = F.explode("items").alias("item")
+    return sets.where("n_shared >= n_needed").select("doc_id", "n_shingles", size_class, item)
+
+
+def _visits(leads: DataFrame) -> DataFrame:
+    """A row per set and hub, with the items that lead there as `anchors`. An item has a hub per run of size classes."""
+    in_run = "OVER (PARTITION BY item, run)"
+    hubs = (
+        leads.groupBy("item", "size_class")
+        .agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+        .selectExpr("*", "size_class - row_number() OVER (PARTITION BY item ORDER BY size_class) AS run")
+        .selectExpr("item", "size_class", f"min(least) {in_run} AS hub", f"sum(n) {in_run} AS n_sets")
+    )
+    routed = salted_join(leads, hubs.where("n_sets > 1").drop("n_sets"), ["item", "size_class"])
     return routed.groupBy("hub", "doc_id", "n_shingles").agg(F.collect_list("item").alias("anchors"))
 
 
@@ -119,7 +148,8 @@ def _link(docs: DataFrame, n_words: int, min_similarity: float) -> DataFrame:
     shingler = fit_shingler(texts, n_words)
     sketches = stage(_sketches(texts, shingler, threshold))
     classes = stage(_classes(sketches))
-    visits = stage(_visits(without(sketches, classes.where("doc_id != representative"))))
+    representatives = without(sketches, classes.where("doc_id != representative"))
+    visits = stage(_visits(stage(_leads(representatives, threshold))))
 
     def packed_sets(block: pa.Array) -> pa.Array:
         shingles, sizes = shingler.sets(block)
