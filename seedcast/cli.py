@@ -6,14 +6,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seedcast.errors import InputError
 from seedcast.models.onnx import load_onnx_models
 from seedcast.operators.dictionary import TraitDictionary
+from seedcast.operators.panel import Panel
 from seedcast.operators.scoring import SCORING_BATCH, Predictor
 from seedcast.operators.traits import TraitRoles
+from seedcast.operators.vcf import VcfFiles
 from seedcast.plans import datasets, evaluation, genotypes, logs, prediction, streams, training, traits
 from seedcast.session import build_session
+from seedcast.sources.vcf import read_vcf
 from seedcast.storage import files
 from seedcast.training.epochs import Settings
+from seedcast.training.positional import PositionalRun
 from seedcast.training.runs import TrainingRun
 
 
@@ -37,9 +42,13 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     chosen = {name: getattr(options, name) for name in vars(Settings())}
     chosen["layout"] = options.layout and files.read_bytes(spark, options.layout).decode()
     roles = TraitRoles.from_yaml(spark, options.roles)
-    run = training.train_traits(spark, options.vcf, options.records, roles, Settings(**chosen), options.out)
+    inputs = (spark, options.vcf, options.records, roles, Settings(**chosen), options.out)
+    if options.by_position:
+        run = training.train_by_position(*inputs)
+    else:
+        run = training.train_traits(*inputs, options.panel and Panel.from_table(spark.read.parquet(options.panel)))
     print(f"saved in {run.folder}")
-    return run.evaluation.read()
+    return run.fitted() if options.by_position else run.evaluation.read()
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -47,12 +56,19 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.run and PositionalRun.is_in(spark, options.run):
+        vcf = VcfFiles.index(read_vcf(spark, options.vcf), strict=options.strict)
+        return PositionalRun(spark, options.run).predict(vcf, options.out)
     if options.run:
         run = TrainingRun(spark, options.run)
-        predictor, panel = run.predictor(), run.panel()
+        if options.unphased and not run.settings.unphased:
+            raise InputError(f"{options.run} was trained without --unphased")
+        predictor, panel, options.unphased = run.predictor(), run.panel(), run.settings.unphased
     else:
         folder, levels, ranges = options.onnx
-        models = load_onnx_models(spark, folder, options.traits, options.side)
+        models, faults = load_onnx_models(spark, folder, options.traits, options.side)
+        for trait, fault in faults.items():
+            print(f"skipping {trait}, {fault}")
         predictor, panel = Predictor(models, TraitDictionary.from_yaml(spark, levels, ranges)), None
     wanted = options.traits or list(predictor.scorable)
     reading = {"strict": options.strict, "unphased": options.unphased}
@@ -74,6 +90,12 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--roles", required=True, help="a YAML file that lists quantity (n) and quality (p) traits")
     train.add_argument("--out", required=True, help="the folder that gets train/train<n>")
     train.add_argument("--layout", help="a network layout file; without one, models are linear")
+    markers = train.add_mutually_exclusive_group()
+    markers.add_argument("--panel", help="a Parquet table of the markers to read; default: those of all files")
+    markers.add_argument("--by-position", action="store_true", help="train linear models for each layout of markers")
+    train.add_argument("--strict", action="store_true", help="fail on records without a genotype and on empty calls")
+    train.add_argument("--unphased", action="store_true", help="code 1/0 and 1|0 like 0/1")
+    train.add_argument("--keep-first-best", action="store_true", help="keep the first best epoch, whatever its r")
     train.add_argument("--resumable", action="store_true", help="store the state after each epoch")
     for name in ("train_share", "epochs", "batch_size", "weight_decay", "seed", "side"):
         default = getattr(defaults, name)
@@ -95,7 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     predict.add_argument("--batch-size", type=int, default=SCORING_BATCH)
     predict.add_argument("--side", type=int, default=defaults.side, help="the image side of the ONNX models")
     predict.add_argument("--strict", action="store_true", help="fail if any VCF line is rejected")
-    predict.add_argument("--unphased", action="store_true", help="code 1/0 and 1|0 like 0/1")
+    predict.add_argument("--unphased", action="store_true", help="code 1/0 and 1|0 like 0/1; a run sets this itself")
 
     by_name = commands.add_parser("job", help="run a job on a folder of tables")
     jobs = by_name.add_subparsers(required=True, metavar="NAME")

@@ -36,6 +36,11 @@ def decode_batch(batch: pa.Array, encoding: str) -> pa.Array:
     return pa.array(map(decode, batch.to_pylist()), pa.string(), size=len(batch))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z')
+
+
 def csv_records(text: Column) -> Column:
     """The records of CSV text, without their line ends. Empty lines are no records."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")

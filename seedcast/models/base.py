@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from seedcast.errors import LimitError
 from seedcast.functions.tensors import CHANNELS, SIDE
 
 # Every task holds the models that it scores with.
@@ -17,18 +18,29 @@ class Model:
     side: int = SIDE
     output_ids: tuple[int, ...] | None = None
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of the weights that a task needs, where it is known."""
+        return 0
+
     def outputs(self, codes: np.ndarray) -> np.ndarray:
         """A row of raw outputs for each row of `codes`, which holds a sample's codes minus 1."""
         raise NotImplementedError
 
 
+def check_total_size(n_bytes: int) -> None:
+    if n_bytes > MAX_MODEL_BYTES:
+        raise LimitError(f"models of more than {MAX_MODEL_BYTES:,} bytes together; use fewer traits at a time")
+
+
 def to_images(codes: np.ndarray, side: int) -> np.ndarray:
     """Rows of codes as a float32 tensor of shape (samples, 3, side, side)."""
     n_samples, n_markers = codes.shape
     if n_markers == 0:
         return np.zeros((n_samples, len(CHANNELS), side, side), np.float32)
-    channels = CHANNELS.astype(np.float32)[codes].transpose(0, 2, 1)
-    return channels.take(np.arange(side * side), axis=2, mode="wrap").reshape(n_samples, -1, side, side)
+    channels = CHANNELS.astype(np.float32)[codes[:, : side * side]].transpose(0, 2, 1)
+    repeated = np.tile(channels, -(-side * side // n_markers))
+    return np.ascontiguousarray(repeated[:, :, : side * side]).reshape(n_samples, -1, side, side)
 
 
 @dataclass

@@ -1,7 +1,7 @@
 """One-layer models: an output is a bias plus weights times the tensor."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -48,6 +48,10 @@ class LinearModel(Model):
         weights = on_grid(np.tensordot(np.linalg.inv(CHANNELS), effects, 1))
         return cls(on_grid(bias), np.arange(effects.shape[1]), weights, smallest_side(effects.shape[1]))
 
+    @property
+    def n_bytes(self) -> int:
+        return self.weights.nbytes + self.cells.nbytes
+
     def fold(self, n_markers: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions among `n_markers` that have weights, and those weights summed over each one's cells."""
         if self._last_fold[0] != n_markers:
@@ -85,19 +89,26 @@ def load_linear_models(table: DataFrame, side: int = SIDE) -> dict[str, LinearMo
     rows = table.limit(MAX_OUTPUTS + 1).toArrow()
     if len(rows) > MAX_OUTPUTS:
         raise LimitError(f"more than {MAX_OUTPUTS:,} linear outputs; load fewer traits at a time")
+    return linear_models_of(rows, side)
+
+
+def linear_models_of(rows: pa.Table, side: int = SIDE) -> dict[str, LinearModel]:
+    """`load_linear_models` for rows that are already at hand."""
     models = {}
     for trait in sorted(set(rows["trait"].to_pylist())):
         outputs = rows.filter(pc.equal(rows["trait"], trait)).sort_by("output_idx")
-        models[trait] = _from_outputs(outputs, outputs["side"][0].as_py() if "side" in table.columns else side)
+        models[trait] = _from_outputs(outputs, outputs["side"][0].as_py() if "side" in rows.column_names else side)
     return models
 
 
-def linear_model_table(spark: SparkSession, models: Mapping[str, LinearModel]) -> DataFrame:
-    """The rows that `load_linear_models` reads."""
-    rows = []
+def linear_model_rows(models: Mapping[str, LinearModel]) -> Iterator[tuple]:
     for trait, model in models.items():
         dense = np.zeros((len(CHANNELS), model.side * model.side, len(model.bias)))
         dense[:, model.cells] = model.weights
         for column, output_idx in enumerate(model.output_ids or range(len(model.bias))):
-            rows.append((trait, output_idx, model.bias[column], dense[:, :, column].ravel(), model.side))
-    return local_frame(spark, rows, SCHEMA)
+            yield trait, output_idx, model.bias[column], dense[:, :, column].ravel(), model.side
+
+
+def linear_model_table(spark: SparkSession, models: Mapping[str, LinearModel]) -> DataFrame:
+    """The rows that `load_linear_models` reads."""
+    return local_frame(spark, linear_model_rows(models), SCHEMA)

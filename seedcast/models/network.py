@@ -5,7 +5,8 @@ therefore computes only its distinct windows, called *units*, and a *wiring* say
 each one reads. The result equals that of the full convolution. Values are shaped (channels, units, samples).
 """
 
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -14,12 +15,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedcast.errors import InputError, LimitError
+from seedcast.errors import InputError
 from seedcast.functions.tensors import CHANNELS, SIDE
-from seedcast.models.base import MAX_MODEL_BYTES, Model
+from seedcast.models.base import Model, check_total_size
 from seedcast.operators.bounded import local_frame
 from seedcast.sources.tables import SCHEMAS
 
+WINDOW_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -123,12 +126,26 @@ class Network(Model):
         if not self.layers or self.layers[-1].op != "linear":
             raise InputError("the last layer is not linear")
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(layer.weights.nbytes for layer in self.layers)
+
     def outputs(self, codes: np.ndarray) -> np.ndarray:
-        return self._activations(codes)[-1][:, 0].T
+        """Holds one layer at a time, for as many samples as `WINDOW_BYTES` allows."""
+        return np.vstack([deque(self._activations(batch), maxlen=1)[0][:, 0].T for batch in self._batches(codes)])
 
     def input_gradients(self, codes: np.ndarray) -> np.ndarray:
         """How each output responds to each marker, over all its cells, as (outputs, channels, markers, samples)."""
-        activations = self._activations(codes)
+        return np.concatenate([self._input_gradients(batch) for batch in self._batches(codes)], axis=-1)
+
+    def _batches(self, codes: np.ndarray) -> list[np.ndarray]:
+        wired = zip(self.layers, self._wirings(codes.shape[1]))
+        n_values = max(max(layer.matrix.shape) * wiring.sources.shape[1] for layer, wiring in wired if wiring)
+        size = max(WINDOW_BYTES // (8 * n_values), 1)
+        return np.split(codes, range(size, len(codes), size))
+
+    def _input_gradients(self, codes: np.ndarray) -> np.ndarray:
+        activations = list(self._activations(codes))
         steps = list(zip(self.layers, self._wirings(codes.shape[1]), activations))
         gradients = []
         for output in range(len(activations[-1])):
@@ -147,16 +164,15 @@ class Network(Model):
             self._last_wiring = (n_markers, wire(self.layers, n_markers, self.side))
         return self._last_wiring[1]
 
-    def _activations(self, codes: np.ndarray) -> list[np.ndarray]:
-        values, activations = input_units(codes), []
+    def _activations(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        values = input_units(codes)
         for layer, wiring in zip(self.layers, self._wirings(codes.shape[1])):
             if wiring is None:
                 values = np.maximum(values, 0)
             else:
                 values = layer.matrix @ wiring.gather(values) + layer.biases[:, None]
                 values = values.reshape(len(values), -1, len(codes))
-            activations.append(values)
-        return activations
+            yield values
 
 
 def load_networks(table: DataFrame, side: int = SIDE) -> tuple[dict[str, Network], dict[str, str]]:
@@ -165,8 +181,7 @@ def load_networks(table: DataFrame, side: int = SIDE) -> tuple[dict[str, Network
     `side` applies unless the table has a column of that name.
     """
     (n_values,) = table.agg(F.expr("sum(8L + size(weights) + size(biases))")).first()
-    if 8 * (n_values or 0) > MAX_MODEL_BYTES:
-        raise LimitError(f"networks of more than {MAX_MODEL_BYTES:,} bytes; load fewer traits at a time")
+    check_total_size(8 * (n_values or 0))
     rows = table.toArrow().sort_by([("trait", "ascending"), ("layer_no", "ascending")])
     layers, sides, misfits = {}, {}, {}
     for row, *arrays in zip(rows.drop_columns(["weights", "biases"]).to_pylist(), rows["weights"], rows["biases"]):

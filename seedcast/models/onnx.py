@@ -1,20 +1,48 @@
 """Models of any architecture that were trained elsewhere and exported to ONNX. Executors need onnxruntime."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seedcast.errors import LimitError
 from seedcast.functions.tensors import SIDE
-from seedcast.models.base import MAX_MODEL_BYTES, Model, to_images
+from seedcast.models.base import Model, check_total_size, to_images
 from seedcast.storage import files
 
 FILE_SUFFIX = "_best.onnx"
-PREFERRED_PROVIDERS = ("CUDAExecutionProvider", "CPUExecutionProvider")
+INPUT, OUTPUT = "input", "output"
+GPU, CPU = "CUDAExecutionProvider", "CPUExecutionProvider"
+TRIAL_BATCHES = (1, 2, 3)
+_FATAL_ONLY = 4
+
+
+def _open(graph: bytes):
+    import onnxruntime
+
+    options, task = onnxruntime.SessionOptions(), TaskContext.get()
+    options.intra_op_num_threads, options.log_severity_level = task.cpus() if task else 1, _FATAL_ONLY
+    providers = [name for name in (GPU, CPU) if name in onnxruntime.get_available_providers()]
+    return onnxruntime.InferenceSession(graph, options, providers=providers)
+
+
+def _fault(graph: bytes, side: int) -> str | None:
+    """Why the graph does not turn any batch of images into a row of floats per image, if it does not."""
+    try:
+        session = _open(graph)
+        results = [session.run([OUTPUT], {INPUT: to_images(np.zeros((n, 1), int), side)})[0] for n in TRIAL_BATCHES]
+    except ImportError:
+        raise
+    except Exception as failure:
+        # The errors of onnxruntime have no base class of their own.
+        return str(failure).strip()
+    width = np.size(results[0])
+    if not width or [np.shape(result) for result in results] != [(n, width) for n in TRIAL_BATCHES]:
+        return "the output is not one row per image"
+    return None if results[0].dtype == np.float32 else "the output is not of 32-bit floats"
 
 
 @dataclass
@@ -26,27 +54,36 @@ class OnnxModel(Model):
 
     @cached_property
     def _session(self):
-        import onnxruntime
-
-        options, task = onnxruntime.SessionOptions(), TaskContext.get()
-        options.intra_op_num_threads = task.cpus() if task else 1
-        providers = [name for name in PREFERRED_PROVIDERS if name in onnxruntime.get_available_providers()]
-        return onnxruntime.InferenceSession(self.graph.value, options, providers=providers)
+        return _open(self.graph.value)
 
     def outputs(self, codes: np.ndarray) -> np.ndarray:
-        feed = {self._session.get_inputs()[0].name: to_images(codes, self.side)}
-        return self._session.run(None, feed)[0].reshape(len(codes), -1)
+        """A CPU gets one image at a time: that stays in its cache, and no rounding depends on the batch."""
+        batches = [codes] if GPU in self._session.get_providers() else codes[:, None]
+        return np.vstack([self._session.run([OUTPUT], {INPUT: to_images(batch, self.side)})[0] for batch in batches])
+
+
+def _read_graphs(spark: SparkSession, source: str | DataFrame, traits: Sequence[str] | None) -> Iterable[Sequence]:
+    if isinstance(source, DataFrame):
+        wanted = source if traits is None else source.where(F.col("trait").isin(*traits))
+        check_total_size(wanted.select(F.sum(F.octet_length("model_bytes") + 64)).first()[0] or 0)
+        return sorted(wanted.select("trait", "model_bytes").collect())
+    paths = {name.removesuffix(FILE_SUFFIX): f"{source}/{name}" for name in files.names(spark, source)}
+    paths = {trait: path for trait, path in paths.items() if path.endswith(FILE_SUFFIX) and trait in (traits or paths)}
+    check_total_size(sum(files.size(spark, path) for path in paths.values()))
+    return ((trait, files.read_bytes(spark, path)) for trait, path in paths.items())
 
 
 def load_onnx_models(
-    spark: SparkSession, folder: str, traits: Sequence[str] | None = None, side: int = SIDE
-) -> dict[str, OnnxModel]:
-    """The models `<trait>_best.onnx` in `folder`: all of them, or those of `traits`."""
-    models = {}
-    for name in files.names(spark, folder):
-        trait, path = name.removesuffix(FILE_SUFFIX), f"{folder}/{name}"
-        if name.endswith(FILE_SUFFIX) and (traits is None or trait in traits):
-            if files.size(spark, path) > MAX_MODEL_BYTES:
-                raise LimitError(f"{path} has more than {MAX_MODEL_BYTES:,} bytes")
-            models[trait] = OnnxModel(spark.sparkContext.broadcast(files.read_bytes(spark, path)), side)
-    return models
+    spark: SparkSession, source: str | DataFrame, traits: Sequence[str] | None = None, side: int = SIDE
+) -> tuple[dict[str, OnnxModel], dict[str, str]]:
+    """The runnable models, all or those of `traits`, and what is wrong with each of the others.
+
+    `source` is a folder of `<trait>_best.onnx` files, or a table of trait and model_bytes.
+    """
+    models, faults = {}, {}
+    for trait, graph in _read_graphs(spark, source, traits):
+        if fault := _fault(bytes(graph), side):
+            faults[trait] = f"not_runnable: {fault}"
+        else:
+            models[trait] = OnnxModel(spark.sparkContext.broadcast(bytes(graph)), side)
+    return models, faults

@@ -18,13 +18,15 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def arrow_table(rows: Iterable[Sequence], fields: pa.Schema) -> pa.Table:
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return pa.table([pa.array(column, field.type) for column, field in zip(columns, fields)], schema=fields)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Rows held in Python as a local relation, which Spark sizes exactly and reads without Python workers."""
     struct = StructType.fromDDL(schema)
-    fields = to_arrow_schema(struct)
-    columns = list(zip(*rows)) or [()] * len(fields)
-    arrays = [pa.array(column, field.type) for column, field in zip(columns, fields)]
-    return spark.createDataFrame(pa.table(arrays, schema=fields), struct)
+    return spark.createDataFrame(arrow_table(rows, to_arrow_schema(struct)), struct)
 
 
 def require_none(offenders: DataFrame, problem: str) -> None:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from seedcast.functions.numbers import scale
 from seedcast.operators import genotypes
 from seedcast.operators.bounded import require_none
-from seedcast.operators.dictionary import TraitDictionary, fit_labels
-from seedcast.operators.joins import Lookup
+from seedcast.operators.dictionary import StoredDictionary, TraitDictionary, fit_labels
+from seedcast.operators.joins import Lookup, likely_matches
 from seedcast.operators.ordering import with_random_position
 from seedcast.operators.panel import Panel
 from seedcast.operators.traits import QUALITY, TraitRoles
@@ -46,24 +46,70 @@ def training_places(rows: DataFrame, train_share: float) -> DataFrame:
     )
 
 
-def split_rows(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+def split_rows(
+    rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED, strata_join: str = "broadcast"
+) -> DataFrame:
     """Add `split`, the stratum's `n_train` and the trait's `n_rows` to rows with trait, stratum and record_id.
 
-    Strata are the entries of a dictionary, whose size is checked, so their places are broadcast.
+    `strata_join` is the hint for a table with a row per stratum. The default needs their number to have been checked.
     """
     drawn = with_random_position(rows, ["trait", "stratum"], "record_id", f"split {seed}")
-    placed = drawn.join(F.broadcast(training_places(rows, train_share)), ["trait", "stratum"])
+    placed = drawn.join(training_places(rows, train_share).hint(strata_join), ["trait", "stratum"])
     return placed.selectExpr("* EXCEPT (position, group_size)", "IF(position < n_train, 'train', 'test') AS split")
 
 
 @dataclass(frozen=True)
-class Dataset:
-    """Labelled observations, each marked as `genotyped` or not, with the cohort, panel and dictionary behind them."""
+class Examples:
+    """Labelled observations, each marked as `genotyped` or not, and their dictionary."""
 
     observations: DataFrame
+    dictionary: TraitDictionary | StoredDictionary
+
+    @staticmethod
+    def match(labelled: DataFrame, samples: Lookup) -> DataFrame:
+        """Mark the observations whose accession is exactly one of the `sample_id`s."""
+        matched = samples.select("sample_id AS acid", "true AS found").join_to(labelled, ["acid"], "left")
+        columns = ("trait", "trait_role", "record_id", "acid", "label", "found IS TRUE AS genotyped")
+        return stage(matched.selectExpr(*columns))
+
+    @property
+    def _levels_join(self) -> str:
+        return "broadcast" if isinstance(self.dictionary, TraitDictionary) else "merge"
+
+    def without_genotype(self) -> DataFrame:
+        return self.observations.where("NOT genotyped").select("trait", "record_id", "acid")
+
+    def rare_levels(self) -> DataFrame:
+        """Levels with a single genotyped observation, which cannot be on both sides of a split."""
+        levels = self.observations.where(f"genotyped AND trait_role = '{QUALITY}'").groupBy("trait", "label")
+        return levels.count().where("count = 1").drop("count")
+
+    def rows(self) -> DataFrame:
+        """The observations that models can learn from: genotyped, of no constant trait and of no rare level."""
+        usable = self.observations.where("genotyped AND label IS NOT NULL").drop("genotyped")
+        if not self.dictionary.levels:
+            return usable
+        return usable.join(self.rare_levels().hint(self._levels_join), ["trait", "label"], "left_anti")
+
+    def split(self, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+        """`rows` split at random: quantity traits as a whole, quality traits level by level."""
+        return split_rows(self.rows().selectExpr("*", STRATUM), train_share, seed, self._levels_join)
+
+
+def examples_of(vcf: VcfFiles, records: DataFrame, roles: TraitRoles) -> Examples:
+    """The examples that a dataset would have, found from the files' headers without reading a call."""
+    genotyped, (dictionary, labelled) = together(
+        records.sparkSession, lambda: Lookup.of(genotypes.genotyped_samples(vcf)), lambda: fit_labels(records, roles)
+    )
+    return Examples(Examples.match(labelled, genotyped), dictionary)
+
+
+@dataclass(frozen=True)
+class Dataset(Examples):
+    """Examples with the cohort's genotypes on a panel."""
+
     cohort: Lookup
     panel: Panel
-    dictionary: TraitDictionary
 
     @classmethod
     def build(
@@ -81,34 +127,17 @@ class Dataset:
         """
         cohort, (dictionary, labelled) = together(
             records.sparkSession,
-            lambda: Lookup.of(genotypes.cohort(vcf, panel), cohort_path),
+            lambda: Lookup.of(genotypes.cohort(vcf, panel, count_empty=True), cohort_path),
             lambda: fit_labels(records, roles),
         )
-        matched = cohort.select("sample_id AS acid", "true AS found").join_to(labelled, ["acid"], "left")
-        columns = ("trait", "trait_role", "record_id", "acid", "label", "found IS TRUE AS genotyped")
-        dataset = cls(stage(matched.selectExpr(*columns)), cohort, panel, dictionary)
+        dataset = cls(cls.match(labelled, cohort), dictionary, cohort, panel)
         if strict:
             require_none(dataset.without_genotype(), "some observations have no genotype")
         return dataset
 
-    def without_genotype(self) -> DataFrame:
-        return self.observations.where("NOT genotyped").select("trait", "record_id", "acid")
-
-    def rare_levels(self) -> DataFrame:
-        """Levels with a single genotyped observation, which cannot be on both sides of a split."""
-        levels = self.observations.where(f"genotyped AND trait_role = '{QUALITY}'").groupBy("trait", "label")
-        return levels.count().where("count = 1").drop("count")
-
-    def rows(self) -> DataFrame:
-        """The observations that models can learn from: genotyped, of no constant trait and of no rare level."""
-        usable = self.observations.where("genotyped AND label IS NOT NULL").drop("genotyped")
-        if not self.dictionary.levels:
-            return usable
-        return usable.join(F.broadcast(self.rare_levels()), ["trait", "label"], "left_anti")
-
-    def split(self, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-        """`rows` split at random: quantity traits as a whole, quality traits level by level."""
-        return split_rows(self.rows().selectExpr("*", STRATUM), train_share, seed)
+    def observed_cohort(self) -> DataFrame:
+        """The cohort's rows of all accessions that have an observation, and perhaps of a few others."""
+        return likely_matches(self.cohort.table, self.observations.selectExpr("acid AS sample_id"), ["sample_id"])
 
 
 def scale_by_training_rows(rows: DataFrame) -> DataFrame:
@@ -130,6 +159,15 @@ def shuffled_batches(rows: DataFrame, epochs: int, batch_size: int = BATCH_SIZE,
     )
 
 
+def with_folds(rows: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
+    """Deal each trait's `n_accessions` at random into folds from 1 that differ by one in size at most."""
+    if n_folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
+    drawn = with_random_position(rows.select("trait", "acid").distinct(), ["trait"], "acid", f"folds {seed}")
+    folds = drawn.selectExpr("trait", "acid", "group_size AS n_accessions", f"int(position % {n_folds} + 1) AS fold")
+    return Lookup.of(folds).join_to(rows, ["trait", "acid"])
+
+
 def nested_draws(rows: DataFrame, sizes: Sequence[int], seed: int = SEED) -> DataFrame:
     """Repeat split rows for each `train_size`, leaving that many in training and marking the rest `unused`.
 

@@ -1,17 +1,22 @@
 """The dictionary that turns trait values into labels, and model outputs back into trait values."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 import yaml
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seedcast.errors import LimitError
 from seedcast.functions.numbers import scale
 from seedcast.operators import traits
 from seedcast.operators.bounded import collect_bounded, local_frame
+from seedcast.operators.joins import Lookup
 from seedcast.operators.traits import MAX_TRAITS, QUALITY, QUANTITY, TraitRoles
+from seedcast.sources.text_files import write_lines
 from seedcast.storage import files
+from seedcast.storage.workspace import stage
 
 MAX_ENTRIES = 200_000
 LEVELS_FILE, RANGES_FILE = "levels.yaml", "ranges.yaml"
@@ -24,6 +29,10 @@ class _QuotingDumper(yaml.SafeDumper):
 _QuotingDumper.add_representer(str, lambda dumper, text: dumper.represent_scalar("tag:yaml.org,2002:str", text, '"'))
 
 
+def _to_yaml(content: object) -> str:
+    return yaml.dump(content, Dumper=_QuotingDumper, allow_unicode=True, width=float("inf"))
+
+
 @dataclass(frozen=True)
 class TraitDictionary:
     """The level of each output index for level traits, and the (min, max) that maps to 0..1 for range traits."""
@@ -39,9 +48,8 @@ class TraitDictionary:
         return trait in self.levels or trait in self.ranges
 
     @classmethod
-    def from_tallies(cls, tallies: DataFrame) -> "TraitDictionary":
-        """From `traits.value_tallies`: levels in order of first appearance, ranges over all observations."""
-        rows = collect_bounded(tallies, MAX_ENTRIES, "dictionary entries")
+    def from_tallies(cls, rows: Iterable[Row]) -> "TraitDictionary":
+        """From rows of `traits.value_tallies`: levels in order of first appearance, ranges over all observations."""
         levels, ranges = {}, {}
         for row in sorted(rows, key=lambda row: (row.trait, row.first_record_id)):
             if row.trait_role == QUALITY:
@@ -83,10 +91,12 @@ class TraitDictionary:
             trait: {index: name for index, name in enumerate(names) if name is not None}
             for trait, names in self.levels.items()
         }
+        files.publish(spark, f"{folder}/{LEVELS_FILE}", _to_yaml(levels).encode())
+        self.save_ranges(spark, folder)
+
+    def save_ranges(self, spark: SparkSession, folder: str) -> None:
         ranges = {trait: {"min": low, "max": high} for trait, (low, high) in self.ranges.items()}
-        for name, content in ((LEVELS_FILE, levels), (RANGES_FILE, ranges)):
-            text = yaml.dump(content, Dumper=_QuotingDumper, allow_unicode=True, encoding="utf-8")
-            files.publish(spark, f"{folder}/{name}", text)
+        files.publish(spark, f"{folder}/{RANGES_FILE}", _to_yaml(ranges).encode())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """A row per trait, as `from_table` takes them, marked for broadcast."""
@@ -109,10 +119,44 @@ class TraitDictionary:
         return looked_up.select(*observed.columns, label.alias("label"))
 
 
-def fit_labels(records: DataFrame, roles: TraitRoles) -> tuple[TraitDictionary, DataFrame]:
-    """The dictionary of `records`, and their observations labelled by it."""
+@dataclass(frozen=True)
+class StoredDictionary:
+    """A dictionary with more levels than any model could have. `levels` is a table as `traits.levels` makes it."""
+
+    levels: Lookup
+    quantities: TraitDictionary
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """The same two files as `TraitDictionary.save`, with the levels written by tasks."""
+
+        @F.arrow_udf("string")
+        def quoted(texts: pa.Array) -> pa.Array:
+            distinct = texts.dictionary_encode()
+            return pa.array([_to_yaml(text).strip() for text in distinct.dictionary.to_pylist()]).take(distinct.indices)
+
+        heading = F.when(F.col("level_idx") == 0, F.concat(quoted("trait"), F.lit(":\n")))
+        line = F.concat_ws("", heading, F.lit("  "), "level_idx", F.lit(": "), quoted("level_name")).alias("line")
+        lines = self.levels.table.select(F.expr("0 AS file"), F.expr("struct(trait, level_idx) AS line_no"), line)
+        with files.scratch_folder(spark, folder) as scratch:
+            write_lines(stage(lines), ["file"], f"{scratch}/levels")
+            files.move_into_place(spark, f"{scratch}/levels/file=0/lines.txt", f"{folder}/{LEVELS_FILE}")
+        self.quantities.save_ranges(spark, folder)
+
+    def label(self, observed: DataFrame) -> DataFrame:
+        numbers = self.levels.select("trait", "level_name", "double(level_idx) AS label")
+        named = numbers.join_to(observed.where(F.col("trait_role") == QUALITY), ["trait", "level_name"])
+        return self.quantities.label(observed.where(F.col("trait_role") == QUANTITY)).unionByName(named)
+
+
+def fit_labels(records: DataFrame, roles: TraitRoles) -> tuple[TraitDictionary | StoredDictionary, DataFrame]:
+    """The dictionary of `records`, and their observations labelled by it. Very many levels stay in a table."""
     observed = traits.observations(records, roles)
-    dictionary = TraitDictionary.from_tallies(traits.value_tallies(observed))
+    tallies = traits.value_tallies(observed)
+    if len(entries := tallies.limit(MAX_ENTRIES + 1).collect()) <= MAX_ENTRIES:
+        dictionary = TraitDictionary.from_tallies(entries)
+    else:
+        ranges = collect_bounded(tallies.where(F.col("trait_role") == QUANTITY), MAX_TRAITS, "traits")
+        dictionary = StoredDictionary(Lookup.of(traits.levels(records, roles)), TraitDictionary.from_tallies(ranges))
     return dictionary, dictionary.label(observed)
 
 

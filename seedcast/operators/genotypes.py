@@ -1,6 +1,6 @@
 """Genotypes with a row per sample: in file order for the models, or on the marker panel for a cohort."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedcast.functions.calls import EMPTY_CALL, mark_stripes, marks_to_codes
@@ -10,6 +10,10 @@ from seedcast.operators.bounded import require_none
 from seedcast.operators.joins import Lookup
 from seedcast.operators.panel import Panel
 from seedcast.operators.vcf import VcfFiles, variant_ord
+from seedcast.storage.workspace import stage
+
+# From this many calls on, finding the files whose samples are all superseded costs less than recoding them.
+CALLS_WORTH_PRUNING = 1 << 28
 
 
 def model_inputs(vcf: VcfFiles, side: int = SIDE, samples: DataFrame | None = None) -> DataFrame:
@@ -19,12 +23,16 @@ def model_inputs(vcf: VcfFiles, side: int = SIDE, samples: DataFrame | None = No
     return tiles.transpose(vcf, samples, side * side).select(*samples.columns, marks_to_codes("marks").alias("codes"))
 
 
-def genotype_matrix(vcf: VcfFiles) -> DataFrame:
-    """Every sample with the `codes` of all its file's variants. Blocks are transposed apart and then strung up."""
+def whole_marks(vcf: VcfFiles) -> DataFrame:
+    """Per file with variants and `sample_ord`, the `marks` of them all. Blocks are transposed apart and strung up."""
     in_order = F.expr("array_join(sort_array(collect_list(struct(block, marks))).marks, '') AS marks")
-    rows = tiles.transpose_blocks(vcf).groupBy("file_id", "sample_ord").agg(in_order)
+    return tiles.transpose_blocks(vcf).groupBy("file_id", "sample_ord").agg(in_order)
+
+
+def genotype_matrix(vcf: VcfFiles) -> DataFrame:
+    """Every sample with the `codes` of all its file's variants."""
     codes = marks_to_codes("coalesce(marks, '')").alias("codes")
-    named = vcf.samples().hint("shuffle_hash").join(rows, ["file_id", "sample_ord"], "left")
+    named = vcf.samples().hint("shuffle_hash").join(whole_marks(vcf), ["file_id", "sample_ord"], "left")
     return named.select("file_id", "sample_ord", "sample_id", "n_variants", codes)
 
 
@@ -45,13 +53,30 @@ def panel_inputs(vcf: VcfFiles, panel: Panel) -> DataFrame:
     return tiles.transpose(vcf, samples, panel).select(*samples.columns, marks_to_codes("marks").alias("codes"))
 
 
-def cohort(vcf: VcfFiles, panel: Panel) -> DataFrame:
-    """A row per sample id with its `codes` on the panel, taken from the newest file that holds it."""
+def newest_typings(vcf: VcfFiles) -> DataFrame:
+    """A row per sample id with its place in the newest file that holds it, and the number of such files."""
     newest = F.expr("max(struct(file_time, file_id, sample_ord)) AS newest")
     chosen = typings(vcf).groupBy("sample_id").agg(newest, F.expr("count(*) AS n_files"))
-    marked = tiles.transpose(vcf, chosen.select("sample_id", "newest.file_id", "newest.sample_ord", "n_files"), panel)
+    return chosen.select("sample_id", "newest.file_id", "newest.sample_ord", "n_files")
+
+
+def empty_call_count() -> Column:
+    return F.expr(f"bigint(octet_length(marks) - octet_length(replace(marks, '{EMPTY_CALL}', ''))) AS n_empty")
+
+
+def cohort(vcf: VcfFiles, panel: Panel, count_empty: bool = False) -> DataFrame:
+    """A row per sample id with its `codes` on the panel, taken from the newest file that holds it.
+
+    With `count_empty`, `n_empty` tells how many of the codes stand for an empty call.
+    """
+    chosen = newest_typings(vcf)
+    if vcf.n_calls > CALLS_WORTH_PRUNING:
+        chosen = stage(chosen)
+        vcf = vcf.only(Lookup.of(chosen.select("file_id").distinct()))
+    marked = tiles.transpose(vcf, chosen, panel)
     n_absent = F.expr(f"{len(panel)} - n_found AS n_absent")
-    return marked.select("sample_id", "file_id", "n_files", n_absent, marks_to_codes("marks").alias("codes"))
+    counts = [n_absent, empty_call_count()] if count_empty else [n_absent]
+    return marked.select("sample_id", "file_id", "n_files", *counts, marks_to_codes("marks").alias("codes"))
 
 
 def long_calls(vcf: VcfFiles, strict: bool = False) -> DataFrame:

@@ -38,16 +38,20 @@ def training_size() -> Column:
     return F.regexp_extract("file_name", r"\A([0-9]{1,9})_out\.txt\z", 1).try_cast("int")
 
 
-def body_edges(lines: DataFrame) -> DataFrame:
-    """Per log that has a body, the line numbers `last_head` and `first_tail` between which it lies.
+def outermost_lines(lines: DataFrame) -> DataFrame:
+    """The line numbers of each log that decide where its body lies, with their `place` from its head or tail `edge`.
 
     Only the few lowest and highest numbers of each task's lines reach the window of a log.
     """
     # Flipping a number's bits reverses the order without overflow, so one ranking serves both ends.
     ends = "stack(2, 'head', line_no, 'tail', ~line_no) AS (edge, inwards)"
     numbers = lines.select(*LOG, "line_no").distinct().selectExpr("*", ends)
-    outermost = top_per_group(numbers, [*LOG, "edge"], [F.asc("inwards")], max(HEAD_LINES, TAIL_LINES), "place")
-    edges = outermost.groupBy(*LOG).agg(
+    return top_per_group(numbers, [*LOG, "edge"], [F.asc("inwards")], max(HEAD_LINES, TAIL_LINES), "place")
+
+
+def body_edges(lines: DataFrame) -> DataFrame:
+    """Per log that has a body, the line numbers `last_head` and `first_tail` between which it lies."""
+    edges = outermost_lines(lines).groupBy(*LOG).agg(
         F.expr(f"max(line_no) FILTER (WHERE edge = 'head' AND place = {HEAD_LINES}) AS last_head"),
         F.expr(f"max(line_no) FILTER (WHERE edge = 'tail' AND place = {TAIL_LINES}) AS first_tail"),
     )
@@ -108,28 +112,61 @@ def log_name(size: int) -> str:
     return f"{size}_out.txt"
 
 
-def compare_sizes(metrics: DataFrame, folder: str, sizes: Sequence[int] = TRAIN_SIZES) -> DataFrame:
-    """Each test figure of each epoch side by side for all training sizes, with the top of their shared axis."""
-    compared = metrics.where((F.col("folder") == folder) & F.col("file_name").isin(*map(log_name, sizes)))
+def _of_sizes(metrics: DataFrame, folder: str, sizes: Sequence[int]) -> DataFrame:
+    return metrics.where((F.col("folder") == folder) & F.col("file_name").isin(*map(log_name, sizes)))
+
+
+def _test_figures(folder: str) -> str:
     pairs = [f"'{name}', figures[{place}]" for place, name in enumerate(FIGURES[folder]) if name != "train_loss"]
-    series, chart = f"stack({len(pairs)}, {', '.join(pairs)}) AS (metric, figure)", ["experiment_id", "trait", "metric"]
+    return f"stack({len(pairs)}, {', '.join(pairs)}) AS (metric, figure)"
+
+
+def comparison_axes(metrics: DataFrame, folder: str, sizes: Sequence[int] = TRAIN_SIZES) -> DataFrame:
+    """The range of each chart that compares a test figure across training sizes, and the padded top of its axis."""
+    loss_padding = COMPARED_REGRESSION_LOSS_HIGH if folder == QUANTITY_FOLDER else AXIS_HIGH
+    points = _of_sizes(metrics, folder, sizes).selectExpr("*", _test_figures(folder))
+    return points.groupBy("experiment_id", "folder", "trait", "metric").agg(
+        F.expr("min(figure) AS min_figure"),
+        F.expr("max(figure) AS max_figure"),
+        F.expr(f"max(figure) * IF(metric = 'test_loss', {loss_padding}D, {AXIS_HIGH}D) AS axis_top"),
+    )
 
+
+def compare_sizes(metrics: DataFrame, folder: str, sizes: Sequence[int] = TRAIN_SIZES) -> DataFrame:
+    """Each test figure of each epoch side by side for all training sizes, with the top of their shared axis."""
     by_size = [F.expr(f"max(IF(file_name = '{log_name(size)}', figure, NULL)) AS n{size}") for size in sizes]
-    points = number_epochs(compared).selectExpr("*", series)
+    points = number_epochs(_of_sizes(metrics, folder, sizes)).selectExpr("*", _test_figures(folder))
     table = points.groupBy("experiment_id", "trait", "epoch", "metric").agg(*by_size)
+    tops = Lookup.of(comparison_axes(metrics, folder, sizes))
+    return tops.join_to(table, ["experiment_id", "trait", "metric"]).select(*table.columns, "axis_top")
 
-    loss_padding = COMPARED_REGRESSION_LOSS_HIGH if folder == QUANTITY_FOLDER else AXIS_HIGH
-    top = F.expr(f"max(figure) * IF(metric = 'test_loss', {loss_padding}D, {AXIS_HIGH}D) AS axis_top")
-    tops = Lookup.of(compared.selectExpr("*", series).groupBy(*chart).agg(top))
-    return tops.join_to(table, chart).select(*table.columns, "axis_top")
 
+def uneven_experiments(lines: DataFrame, metrics: DataFrame, sizes: Sequence[int] = TRAIN_SIZES) -> DataFrame:
+    """Traits of an experiment in `lines` whose curve is missing for a training size, or shorter than for another.
 
-def uneven_experiments(metrics: DataFrame, sizes: Sequence[int] = TRAIN_SIZES) -> DataFrame:
-    """Traits of an experiment whose curve is missing for a training size, or shorter than for another."""
+    An experiment without a curve of any size, because its logs were renamed or died early, has a row without a trait.
+    """
     lengths = [F.expr(f"count_if(file_name = '{log_name(size)}')") for size in sizes]
     curves = metrics.groupBy("experiment_id", "folder", "trait").agg(F.array(*lengths).alias("n_epochs"))
-    problem = "IF(array_min(n_epochs) = 0, 'missing_size', 'unequal_lengths') AS problem"
-    return curves.where("array_min(n_epochs) < array_max(n_epochs)").selectExpr("*", problem)
+    experiments = lines.select("experiment_id", "folder").distinct().join(curves, ["experiment_id", "folder"], "left")
+    problem = """CASE WHEN array_min(n_epochs) = 0 THEN 'missing_size'
+                      WHEN array_min(n_epochs) < array_max(n_epochs) THEN 'unequal_lengths' END AS problem"""
+    counted = experiments.withColumn("n_epochs", F.expr(f"coalesce(n_epochs, array_repeat(0L, {len(sizes)}))"))
+    return counted.selectExpr("*", problem).where("problem IS NOT NULL")
+
+
+def _with_ticks(axes: DataFrame, chart: Sequence[str], low: str, high: str) -> DataFrame:
+    """Repeat each chart's row for evenly spaced ticks from `low` towards `high`, rounded to hundredths."""
+    tick_no = f"explode(sequence(0, {AXIS_TICKS - 1})) AS tick_no"
+    tick = f"rint(({low} + tick_no * (({high} - {low}) / {AXIS_TICKS})) * 100) / 100 AS tick"
+    spanned = axes.where(f"{high} > {low}")
+    return spanned.selectExpr(*chart, tick_no, *axes.drop(*chart).columns).selectExpr("*", tick)
+
+
+def comparison_ticks(metrics: DataFrame, sizes: Sequence[int] = TRAIN_SIZES) -> DataFrame:
+    """The `comparison_axes` of both folders with their ticks. A chart whose figures are all equal has none."""
+    axes = comparison_axes(metrics, QUALITY_FOLDER, sizes).union(comparison_axes(metrics, QUANTITY_FOLDER, sizes))
+    return _with_ticks(axes, ["experiment_id", "folder", "trait", "metric"], "min_figure", "max_figure")
 
 
 def axis_ticks(metrics: DataFrame) -> DataFrame:
@@ -143,11 +180,8 @@ def axis_ticks(metrics: DataFrame) -> DataFrame:
             F.expr("min(array_min(shown) * padding) AS axis_low"),
             F.expr(f"max(array_max(shown)) * {AXIS_HIGH}D AS axis_high"),
         )
-        .where("axis_high > axis_low")
     )
-    tick_no = f"explode(sequence(0, {AXIS_TICKS - 1})) AS tick_no"
-    tick = f"rint((axis_low + tick_no * ((axis_high - axis_low) / {AXIS_TICKS})) * 100) / 100 AS tick"
-    return axes.selectExpr(*CURVE, "chart", tick_no, "axis_low", "axis_high").selectExpr("*", tick)
+    return _with_ticks(axes, [*CURVE, "chart"], "axis_low", "axis_high")
 
 
 def size_gains(metrics: DataFrame) -> DataFrame:

@@ -2,42 +2,48 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedcast.errors import InputError
-from seedcast.functions.tensors import RESIDUAL_SIDE, SIDE
-from seedcast.operators.bounded import collect_bounded, local_frame
+from seedcast.errors import InputError, LimitError
 from seedcast.operators.vcf import VcfFiles
-from seedcast.sources.tables import SCHEMAS
 
-MAX_MARKERS = RESIDUAL_SIDE * RESIDUAL_SIDE
+# A panel is broadcast, and a sample's codes on it are one value.
+MAX_MARKERS = 1 << 22
 
 
 @dataclass(frozen=True)
 class Panel:
-    """`table` has the markers numbered from 0 without gaps. They fit a model input, so they are broadcast."""
+    """`table` has the markers numbered from 0 without gaps."""
 
     snp_ids: list[str]
     table: DataFrame
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Panel":
-        rows = sorted(collect_bounded(table, MAX_MARKERS, "panel markers"), key=lambda row: (row.panel_ord, row.snp_id))
-        placed = [(row.snp_id, position, row.ref_allele, row.alt_allele) for position, row in enumerate(rows)]
-        return cls([row.snp_id for row in rows], local_frame(table.sparkSession, placed, SCHEMAS["marker_panel"]))
+        """From rows of snp_id, panel_ord, ref_allele and alt_allele."""
+        return cls._in_order(table, ["panel_ord", "snp_id"])
 
     @classmethod
-    def from_vcf(cls, vcf: VcfFiles, side: int = SIDE) -> "Panel":
-        """Without a panel table: the markers that the image of the newest file holds, in file order."""
-        newest = vcf.files().table.where("n_variants > 0").orderBy(F.desc("file_time"), F.desc("file_id")).first()
-        if newest is None:
-            raise InputError("no VCF file has variants")
-        own_file = vcf.between(newest.file_id, newest.file_id)
-        variants = own_file.variants("variant_ord", "snp_id", "ref_allele", "alt_allele")
-        markers = variants.where(f"variant_ord < {side * side} AND snp_id IS NOT NULL").groupBy("snp_id")
-        firsts = markers.agg(F.expr("min(struct(variant_ord AS panel_ord, ref_allele, alt_allele)) AS earliest"))
-        return cls.from_table(firsts.select("snp_id", "earliest.*"))
+    def from_vcf(cls, vcf: VcfFiles) -> "Panel":
+        """Every named marker of every file: those of the longest file in its order, then what each next one adds."""
+        variants = vcf.variants("n_variants", "line_no", "snp_id", "ref_allele", "alt_allele")
+        earliest = F.expr("min(struct(-n_variants AS shortness, file_id, line_no, ref_allele, alt_allele)) AS earliest")
+        firsts = variants.where("snp_id IS NOT NULL").groupBy("snp_id").agg(earliest)
+        panel = cls._in_order(firsts.select("snp_id", "earliest.*"), ["shortness", "file_id", "line_no"])
+        if not panel:
+            raise InputError("no VCF file has a variant with a chromosome and a position")
+        return panel
+
+    @classmethod
+    def _in_order(cls, markers: DataFrame, order: list[str]) -> "Panel":
+        rows = markers.limit(MAX_MARKERS + 1).toArrow().sort_by([(name, "ascending") for name in order])
+        if len(rows) > MAX_MARKERS:
+            raise LimitError(f"more than {MAX_MARKERS:,} panel markers; name a smaller panel, or train by position")
+        positions = pa.array(range(len(rows)), pa.int32())
+        placed = rows.select(["snp_id", "ref_allele", "alt_allele"]).add_column(1, "panel_ord", positions)
+        return cls(rows["snp_id"].to_pylist(), markers.sparkSession.createDataFrame(placed))
 
     @property
     def markers(self) -> DataFrame:

@@ -16,7 +16,7 @@ from seedcast.functions.arrow import to_lists, to_matrix
 from seedcast.functions.losses import argmax
 from seedcast.functions.numbers import is_finite, unscale
 from seedcast.functions.tensors import SIDE, code_indexes
-from seedcast.models.base import Model
+from seedcast.models.base import Model, check_total_size
 from seedcast.operators.bounded import local_frame
 from seedcast.operators.dictionary import TraitDictionary
 
@@ -30,6 +30,7 @@ def model_outputs(models: Sequence[Model], batch_size: int = SCORING_BATCH, want
     """
     if not models:
         return F.expr("CAST(array() AS array<array<double>>)")
+    check_total_size(sum(model.n_bytes for model in models))
 
     @F.arrow_udf("array<array<double>>")
     def run_models(codes: pa.Array, *flags: pa.Array) -> pa.Array:

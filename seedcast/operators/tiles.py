@@ -21,11 +21,17 @@ from seedcast.operators.panel import Panel
 from seedcast.operators.vcf import LINE_GROUP, LINE_GROUP_SCHEMA, VcfFiles
 
 STRIPE_SAMPLES = 256
+PANEL_TILE_CALLS = 32 << 20
 TILE = ("file_id", "block", "stripe")
 
 
-def stripe_of(sample_ord: str = "sample_ord") -> Column:
-    return F.expr(f"int(({sample_ord}) div {STRIPE_SAMPLES})")
+def _stripe_width(panel: Panel | None) -> int:
+    """Stripes narrow as a panel grows, so that a tile stays the same size."""
+    return min(STRIPE_SAMPLES, PANEL_TILE_CALLS // (len(panel or ()) + 1) + 1)
+
+
+def stripe_of(sample_ord: str = "sample_ord", panel: Panel | None = None) -> Column:
+    return F.expr(f"int(({sample_ord}) div {_stripe_width(panel)})")
 
 
 def _first_at_each(line_nos: np.ndarray, *places: np.ndarray) -> np.ndarray:
@@ -36,7 +42,7 @@ def _first_at_each(line_nos: np.ndarray, *places: np.ndarray) -> np.ndarray:
 
 def _fragments(vcf: VcfFiles, panel: Panel | None = None, first: int | None = None) -> DataFrame:
     """Variants packed by line group and stripe. A variant's position is its place in `panel`, else in its file."""
-    width, unphased = STRIPE_SAMPLES, vcf.unphased
+    width, unphased = _stripe_width(panel), vcf.unphased
 
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +121,7 @@ def transpose(vcf: VcfFiles, samples: DataFrame, markers: Panel | int) -> DataFr
     take from the start of each file.
     """
     panel, first = (markers, None) if isinstance(markers, Panel) else (None, markers)
-    width, n_positions = STRIPE_SAMPLES, len(panel or ())
+    width, n_positions = _stripe_width(panel), len(panel or ())
 
     def pick_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _assemble(batches):
@@ -128,7 +134,7 @@ def transpose(vcf: VcfFiles, samples: DataFrame, markers: Panel | int) -> DataFr
             yield wanted.append_column("marks", to_texts(marks[:first].T)).append_column("n_found", counts)
 
     fragments = _fragments(vcf, panel, first)
-    sample_rows = samples.select("file_id", stripe_of().alias("stripe"), F.struct("*").alias("sample"))
+    sample_rows = samples.select("file_id", stripe_of(panel=panel).alias("stripe"), F.struct("*").alias("sample"))
     rows = _by_tile(vcf, fragments.unionByName(sample_rows, allowMissingColumns=True).withColumn("block", F.lit(0)))
     return rows.mapInArrow(pick_samples, f"{samples.schema.toNullable().toDDL()}, marks string, n_found int")
 

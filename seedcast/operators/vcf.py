@@ -156,8 +156,7 @@ class VcfFiles:
 
     def samples(self) -> DataFrame:
         """A row per sample of each valid header. The k-th repeat of a name gets the `sample_id` name.k."""
-        # A header is a single row, so partitioning headers by file puts no more in a task than reading them does.
-        headers = self.blocks.table.where("header IS NOT NULL").repartition("file_id")
+        headers = self.blocks.table.where("header IS NOT NULL")
         names = F.split(F.substr(sample_fields("header").cast("string"), F.lit(2)), "\t")
         samples = headers.select(
             "file_id", F.posexplode(names).alias("sample_ord", "sample_name"), "n_variants", "file_time"
@@ -175,13 +174,16 @@ class VcfFiles:
         keep line groups apart and pass their columns on. It gets the `LINE_GROUP`, `line_no` and the parsed `columns`:
         any of `FIXED_FIELDS`, `snp_id` and `calls`. With `first`, blocks beyond that many variants are left out.
         """
-        blocks = self._blocks("block_variants > 0" + (f" AND variants_before < {first}" if first else ""))
+        wanted = "block_variants > 0" + (f" AND variants_before < {first}" if first else "")
+        blocks = self._blocks(wanted)
         lines, n_expected = _place_lines(self.lines).where("line != ''"), F.col("n_samples") + len(FIXED_FIELDS)
         if self.blocks.fits_broadcast:
             # An early look drops unwanted blocks, and saves counting fields where no line is rejected.
             n_fields = F.when(F.expr(_MAY_BE_REJECTED), field_count("line")).otherwise(n_expected)
             lines = lines.join(blocks, ["file_id", "block"]).select(*lines.columns, n_fields.alias("n_fields"))
         else:
+            if first:
+                lines = likely_matches(lines, self.blocks.table.where(wanted), ["file_id", "block"])
             lines = lines.withColumn("n_fields", field_count("line"))
         summaries = summarise(_parse(lines, columns)).join(blocks, ["file_id", "block"])
         return summaries.where("own_line > header_no").where(F.col("n_fields") == n_expected)
@@ -222,6 +224,16 @@ def variant_ord(*copies: str) -> Column:
     return F.col("variants_before") + F.row_number().over(block) - 1
 
 
+def file_layouts(vcf: VcfFiles) -> DataFrame:
+    """Per file with variants, `n_markers` and `layout`: a 128-bit digest of its marker ids in file order.
+
+    The digest adds up a hash per variant, so no task has to see a whole file.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "variant_ord", "snp_id")) for half in (1, 2)]
+    layout = F.format_string("%016x%016x", *halves).alias("layout")
+    return vcf.variants("variant_ord", "snp_id").groupBy("file_id").agg(F.count("*").alias("n_markers"), layout)
+
+
 def variant_list(vcf: VcfFiles) -> DataFrame:
     """All variants with their fixed fields. `is_repeat` marks those whose marker came earlier in the file."""
     variants = stage(vcf.variants("variant_ord", "line_no", "snp_id", *FIXED_FIELDS))

@@ -19,7 +19,7 @@ def _build(inputs: Inputs, role: str, out_dir: str | None, train_share: float, s
     digest = F.md5(tensors.tensor_bits(tensors.channel_bits("codes"))).alias("tensor_md5")
     digests, _ = together(
         inputs.spark,
-        lambda: Lookup.of(dataset.cohort.table.select(F.expr("sample_id AS acid"), digest)),
+        lambda: Lookup.of(dataset.observed_cohort().select(F.expr("sample_id AS acid"), digest)),
         lambda: write_tables(run, without_genotype=dataset.without_genotype(), rare_levels=dataset.rare_levels()),
     )
     label = "int(label) AS label" if role == QUALITY else "label"
@@ -79,8 +79,9 @@ def epoch_batches(
     spark: SparkSession, data_dir: str, *, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED
 ) -> DataFrame:
     """Shuffle each trait's train and test rows anew for every epoch, and cut them into batches."""
-    dataset = Dataset.build(*Inputs(spark, data_dir).for_training())
-    rows = stage(dataset.split(seed=seed).select("trait", "record_id", "n_rows", "split"))
+    inputs = Inputs(spark, data_dir)
+    examples = datasets.examples_of(*together(spark, inputs.vcf, inputs.records, inputs.roles))
+    rows = stage(examples.split(seed=seed).select("trait", "record_id", "n_rows", "split"))
     batches = datasets.shuffled_batches(rows, epochs, batch_size, seed)
     return batches.select("trait", "record_id", "epoch", "n_rows", "split", "batch_no", "slot")
 

@@ -65,11 +65,13 @@ def _save_evaluation(checked: DataFrame, epochs: DataFrame, best: DataFrame, rol
     spark = checked.sparkSession
     records = KeyedTable(spark, f"{folder}/{'quantity' if role == QUANTITY else 'quality'}_records", RUN)
     run = next_run_folder(spark, folder, "evaluate")
+    # An unknown trait has no role, so both jobs report it.
+    own = checked.where(f"reason = 'unknown_trait' OR (level_names IS NULL) = {role == QUANTITY}")
     together(
         spark,
         lambda: records.replace(best),
         lambda: write_table(histories.curves(epochs.withColumn("trait_role", F.lit(role))), f"{run}/curves"),
-        lambda: write_table(metrics.unusable_rows(checked), f"{run}/quarantine"),
+        lambda: write_table(metrics.unusable_rows(own), f"{run}/quarantine"),
     )
     return records.read()
 

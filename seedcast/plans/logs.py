@@ -17,6 +17,10 @@ def _lines_and_traits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Se
     return inputs.table("log_lines"), inputs.roles().traits
 
 
+def _compared_metrics(lines: DataFrame, traits: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    return stage(logs.metric_lines(lines.where(F.col("file_name").isin(*map(logs.log_name, sizes))), traits))
+
+
 def report_curves(
     spark: SparkSession,
     source: str | DataFrame,
@@ -41,13 +45,13 @@ def compare_curves(
     sizes: Sequence[int] = TRAIN_SIZES,
 ) -> DataFrame:
     """Write a comparison of training sizes per trait, and report experiments with missing or uneven curves."""
-    wanted = (F.col("folder") == folder) & F.col("file_name").isin(*map(logs.log_name, sizes))
-    metrics = stage(logs.metric_lines(as_log_lines(spark, source).where(wanted), traits))
+    lines = as_log_lines(spark, source).where(F.col("folder") == folder)
+    metrics = _compared_metrics(lines, traits, sizes)
     return write_tables(
         next_run_folder(spark, out_dir, "compare"),
         ["trait"],
         comparison=logs.compare_sizes(metrics, folder, sizes),
-        uneven=logs.uneven_experiments(metrics, sizes),
+        uneven=logs.uneven_experiments(lines, metrics, sizes),
     )
 
 
@@ -92,6 +96,11 @@ def log_axis_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.axis_ticks(logs.metric_lines(*_lines_and_traits(spark, data_dir)))
 
 
+def log_compare_ticks(spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = TRAIN_SIZES) -> DataFrame:
+    """The axis range and the ticks of every chart that compares training sizes."""
+    return logs.comparison_ticks(_compared_metrics(*_lines_and_traits(spark, data_dir), sizes), sizes)
+
+
 def training_size_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over all experiments, how much each larger training set improves a trait's best score."""
     return logs.size_gains(logs.metric_lines(*_lines_and_traits(spark, data_dir)))

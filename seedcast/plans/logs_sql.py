@@ -73,6 +73,23 @@ SELECT experiment_id, folder, file_name, trait, chart, tick_no::INT AS tick_no,
        IF(x - floor(x) = 0.5, 2 * round(x / 2), round(x)) / 100 AS tick
 FROM ticks"""
 
+LOG_COMPARE_TICKS = f"""{LOGS},
+charts AS (
+    SELECT experiment_id, folder, trait,
+           IF(folder = 'qualitative_trait', ['test_loss', 'acc', 'recall', 'f1_score', 'prec'], ['test_loss', 'r'])[i]
+           AS metric, min(f[i + 1]) AS min_figure, max(f[i + 1]) AS max_figure
+    FROM metric_lines, range(1, 6) places(i)
+    WHERE file_name IN ('2000_out.txt', '5000_out.txt', '8000_out.txt', '10000_out.txt') GROUP BY ALL
+),
+ticks AS (
+    SELECT *, (min_figure + tick_no * ((max_figure - min_figure) / 6)) * 100 AS x
+    FROM charts, range(6) numbers(tick_no) WHERE max_figure > min_figure
+)
+SELECT experiment_id, folder, trait, metric, tick_no::INT AS tick_no, min_figure, max_figure,
+       max_figure * IF(folder = 'quantitative_trait' AND metric = 'test_loss', 1.05, 1.2)::DOUBLE AS axis_top,
+       IF(x - floor(x) = 0.5, 2 * round(x / 2), round(x)) / 100 AS tick
+FROM ticks"""
+
 TRAINING_SIZE_GAIN = f"""{LOGS}
 SELECT folder, trait, n_samples, count(*) AS n_logs, avg(best) AS mean_best, max(best) AS max_best,
        avg(best) - lag(avg(best)) OVER (PARTITION BY folder, trait ORDER BY n_samples) AS gain

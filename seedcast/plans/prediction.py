@@ -1,14 +1,16 @@
 """Jobs that predict traits with supplied models, and that examine those models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedcast.models.onnx import load_onnx_models
 from seedcast.operators import genotypes, markers, metrics, requests, traits
 from seedcast.operators.bounded import local_frame
+from seedcast.operators.dictionary import TraitDictionary
 from seedcast.operators.joins import Lookup
 from seedcast.operators.ordering import top_per_group
 from seedcast.operators.panel import Panel
@@ -17,17 +19,28 @@ from seedcast.operators.stores import PredictionStore, monthly_deliveries
 from seedcast.operators.traits import QUALITY, QUANTITY, TraitRoles
 from seedcast.operators.vcf import VcfFiles
 from seedcast.plans.inputs import Inputs
+from seedcast.session import shuffle_partitions
 from seedcast.sources.text_files import origins
 from seedcast.sources.vcf import as_vcf_lines
+from seedcast.storage import files
 from seedcast.storage.tables import AppendTable
 from seedcast.storage.workspace import next_run_folder, output_folder, stage, together, write_csv, write_tables
 
 ROUTINE_TRAITS = TraitRoles(quantity=("starch",), quality=("ripening", "petal", "aroma"))
 SELECTION_PERCENTS = (1, 5, 10)
-REQUEST_BUCKETS = 16
+MIN_REQUEST_BUCKETS = 16
 SAMPLE_PREDICTIONS = "file_id bigint, sample_ord int, trait string, sample_id string, level_name string, amount double"
 
 
+def _reports(vcf: VcfFiles, refused: Iterable[tuple[str, str]]) -> dict[str, DataFrame]:
+    return {
+        "quarantine": vcf.rejected_lines(),
+        "unusable_files": vcf.files().table.where("n_samples = 0").select("file_id", "status"),
+        "refused_traits": local_frame(vcf.lines.sparkSession, refused, "trait string, reason string"),
+        **origins(vcf.lines, "file_id"),
+    }
+
+
 def predict_traits(
     spark: SparkSession,
     source: str | DataFrame,
@@ -52,14 +65,7 @@ def predict_traits(
     refused = [(trait, predictor.status(trait)) for trait in dict.fromkeys(names) if trait not in predictor.scorable]
     samples = genotypes.model_inputs(vcf, predictor.side) if panel is None else genotypes.panel_inputs(vcf, panel)
     run = next_run_folder(spark, out_dir, "predict")
-    result = write_tables(
-        run,
-        predictions=predictor.predict_wide(samples, names, amounts),
-        quarantine=vcf.rejected_lines(),
-        unusable_files=vcf.files().table.where("n_samples = 0").select("file_id", "status"),
-        refused_traits=local_frame(spark, refused, "trait string, reason string"),
-        **origins(vcf.lines, "file_id"),
-    )
+    result = write_tables(run, predictions=predictor.predict_wide(samples, names, amounts), **_reports(vcf, refused))
     write_csv(result, f"{run}/result.csv")
     return result
 
@@ -104,6 +110,44 @@ def predict_network_run(
     return predict_samples(vcf, Predictor(networks, dictionary, batch_size), out_dir, misfits)
 
 
+def predict_with_onnx(
+    spark: SparkSession,
+    source: str | DataFrame,
+    models: str | DataFrame,
+    dictionary: TraitDictionary,
+    wanted: Sequence[str] | None = None,
+    batch_size: int = SCORING_BATCH,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """A row per sample of VCF files or lines and `wanted` trait, by default all, that has a runnable ONNX model.
+
+    `models` is a folder or a table, as `load_onnx_models` takes it. The next numbered predict folder also gets the
+    result as CSV with a column per trait, the rejected lines and files, and every refused trait with its reason.
+    """
+    vcf, (runnable, faults) = together(
+        spark, lambda: VcfFiles.index(as_vcf_lines(spark, source)), lambda: load_onnx_models(spark, models, wanted)
+    )
+    predictor, run = Predictor(runnable, dictionary, batch_size), next_run_folder(spark, out_dir, "predict")
+    names = sorted({*runnable, *faults, *dictionary.levels, *dictionary.ranges}) if wanted is None else wanted
+    refused = {trait: faults.get(trait, predictor.status(trait)) for trait in names if trait not in predictor.scorable}
+    predictions = _by_sample(predictor.predict(genotypes.model_inputs(vcf, predictor.side)))
+    result = write_tables(run, predictions=predictions, **_reports(vcf, refused.items()))
+    values = {name: "level_name" if name in dictionary.levels else "amount" for name in names if name not in refused}
+    columns = [F.max(F.when(F.col("trait") == trait, F.col(value))).alias(trait) for trait, value in values.items()]
+    by_sample = result.groupBy("file_id", "sample_ord").agg(F.max("sample_id").alias("sample_id"), *columns)
+    write_csv(by_sample, f"{run}/result.csv")
+    return result
+
+
+def predict_onnx_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = SCORING_BATCH
+) -> DataFrame:
+    """Score every delivered sample with each trait's ONNX model, whatever its layers."""
+    inputs = Inputs(spark, data_dir)
+    lines, models = inputs.table("vcf_lines"), inputs.table("onnx_models")
+    return predict_with_onnx(spark, lines, models, inputs.dictionary(), None, batch_size, out_dir)
+
+
 def linear_model_outputs(spark: SparkSession, data_dir: str, *, batch_size: int = SCORING_BATCH) -> DataFrame:
     """The raw outputs of every linear model for every delivered sample, neither scaled nor decoded."""
     inputs = Inputs(spark, data_dir)
@@ -161,22 +205,25 @@ def _requests_and_predictions(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return validated, requests.predict_requested(samples, predictor)
 
 
-def _request_bucket(request_id: Column) -> Column:
-    return F.pmod(F.hash(request_id.cast("bigint")), F.lit(REQUEST_BUCKETS))
+def _request_bucket(request_id: Column, n_buckets: int) -> Column:
+    return F.pmod(F.hash(request_id.cast("bigint")), F.lit(n_buckets))
 
 
 def predict_requests_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve all requests. Results are bucketed and sorted by request, so that `fetch_request` reads little."""
     validated, predictions = _requests_and_predictions(Inputs(spark, data_dir))
-    bucketed = requests.serve(validated, predictions).withColumn("bucket", _request_bucket(F.col("request_id")))
+    run, n_buckets = next_run_folder(spark, out_dir, "predict"), max(MIN_REQUEST_BUCKETS, shuffle_partitions(validated))
+    files.publish(spark, f"{run}/n_buckets", str(n_buckets).encode())
+    bucket = _request_bucket(F.col("request_id"), n_buckets)
+    bucketed = requests.serve(validated, predictions).withColumn("bucket", bucket)
     laid_out = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "request_id")
-    run = next_run_folder(spark, out_dir, "predict")
     return write_tables(run, ["bucket"], predictions=laid_out, refused=requests.refusals(validated)).drop("bucket")
 
 
 def fetch_request(spark: SparkSession, run: str, request_id: int) -> DataFrame:
     """One request's predictions from a folder that `predict_requests_run` wrote."""
-    wanted = (F.col("bucket") == _request_bucket(F.lit(request_id))) & (F.col("request_id") == request_id)
+    bucket = _request_bucket(F.lit(request_id), int(files.read_bytes(spark, f"{run}/n_buckets")))
+    wanted = (F.col("bucket") == bucket) & (F.col("request_id") == request_id)
     return spark.read.parquet(f"{run}/predictions").where(wanted).drop("bucket")
 
 

@@ -5,9 +5,8 @@ Afterwards the job's folder is ready for live input: `start` the job on its `inb
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seedcast.operators import genotypes
 from seedcast.plans.inputs import Inputs
-from seedcast.storage.workspace import output_folder, stage
+from seedcast.storage.workspace import output_folder
 from seedcast.streaming.deliveries import DictionaryPublisher, RequestServer, SheetMerger, VcfTotals
 from seedcast.streaming.monitors import CheckpointRegistry, EpochMonitor, LogFollower
 
@@ -21,9 +20,7 @@ def stream_vcf_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score prediction requests as they arrive, and append each result exactly once."""
     inputs = Inputs(spark, data_dir)
-    vcf, predictor = inputs.vcf_and_predictor()
-    samples = stage(genotypes.model_inputs(vcf, predictor.side))
-    job = RequestServer(spark, output_folder(spark, out_dir), vcf.files(), samples, predictor)
+    job = RequestServer(spark, output_folder(spark, out_dir), *inputs.vcf_and_predictor())
     return job.backfill(inputs.table("predict_requests"), "requested_at")
 
 

@@ -20,8 +20,11 @@ QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 def convert_traits(
     spark: SparkSession, source: str | DataFrame, roles: TraitRoles, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn a trait table or GBK CSV file into labels. The run keeps them, the dictionaries and the unfit traits."""
-    records = as_records(spark, source, roles)
+    """Turn a trait table or GBK CSV file into labels.
+
+    The run keeps them, the dictionaries, the traits without a fitting column and the ragged records.
+    """
+    records, ragged = as_records(spark, source, roles)
     dictionary, labelled = fit_labels(records, roles)
     run = next_run_folder(spark, out_dir, "convert")
     dictionary.save(spark, f"{run}/configs")
@@ -29,6 +32,7 @@ def convert_traits(
         run,
         labels=labelled.select("record_id", "trait", "acid", "trait_role", "label"),
         traits_without_column=roles.to_frame(spark).subtract(roles.fitting(records).to_frame(spark)),
+        ragged_records=ragged,
     )
 
 

@@ -13,6 +13,7 @@ SCHEMAS = {
         "trait string, layer_no int, layer_op string, kernel int, padding int, stride int,"
         " weights array<float>, biases array<float>"
     ),
+    "onnx_models": "trait string, model_bytes binary",
     "predict_requests": "request_id bigint, file_id bigint, traits array<string>, requested_at timestamp",
     "test_outputs": (
         "run_id bigint, trait string, epoch int, batch_no bigint, slot int, acid string, truth double,"

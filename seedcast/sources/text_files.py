@@ -1,18 +1,33 @@
 """Text files as rows of numbered lines, and back."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedcast.operators.joins import Lookup
 from seedcast.session import shuffle_partitions
-from seedcast.storage.workspace import stage
+from seedcast.storage import files
+from seedcast.storage.workspace import staging_path, staging_scope
 
+COPIED_TOGETHER = 8 << 20
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def with_file_order(scan: DataFrame, name: str, **from_path: Column) -> DataFrame:
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, with files cut in the same places at every reading. They stay in the JVM, and are not stored.
+
+    Otherwise each query cuts anew, by the number of executors that are alive just then.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+
+
+def with_file_order(scan: DataFrame, name: str, /, **from_path: Column) -> DataFrame:
     """Add `path`, `modified_at` and, as `name`, each row's number in its file from 1, to a scan of files.
 
     A large file is read in splits, in no particular order. The running total of the splits' row counts turns a row's
@@ -26,8 +41,7 @@ def with_file_order(scan: DataFrame, name: str, **from_path: Column) -> DataFram
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS scan_id",
     )
-    # Splits depend on how many executors are alive, so a second scan might not cut the files in the same places.
-    rows = stage(located)
+    rows = _with_fixed_splits(located)
     splits = rows.groupBy("path", "split_start").agg(F.expr("count(*) AS n_rows"), F.expr("max(scan_id) AS last_id"))
     shift = "sum(n_rows) OVER (PARTITION BY path ORDER BY split_start) - last_id AS shift"
     shifts = Lookup.of(splits.selectExpr("path", "split_start", shift).withColumns(from_path))
@@ -50,16 +64,55 @@ def origins(rows: DataFrame, key: str) -> dict[str, DataFrame]:
     return {"paths": rows.select(key, "path").distinct()} if "path" in rows.columns else {}
 
 
+def _join_parts(parts_uri: str, target_uri: str, folder: str, parts: Sequence[str]) -> None:
+    """Copy the named files of `folder` end to end into one, which appears whole or not at all."""
+    (source, parts_root), (target, root) = FileSystem.from_uri(parts_uri), FileSystem.from_uri(target_uri)
+    draft, mark = f"{root}/{folder}/_draft-{uuid4().hex}", BYTE_ORDER_MARK.encode()
+    target.create_dir(f"{root}/{folder}")
+    with target.open_output_stream(draft) as joined:
+        for name in parts:
+            with source.open_input_stream(f"{parts_root}/{folder}/{name}") as part:
+                while chunk := part.read(COPIED_TOGETHER):
+                    # Readers drop a leading byte order mark, so a text that starts with one needs a second.
+                    joined.write(mark + chunk if not joined.tell() and chunk.startswith(mark) else chunk)
+    target.move(draft, f"{root}/{folder}/lines.txt")
+
+
+def write_sorted_parts(lines: DataFrame, keys: Sequence[str], path: str) -> None:
+    """Write each key's lines to a folder `<key>=<value>`, as files whose numbers follow `line_no`.
+
+    Tasks take ranges of lines, so a long text is sorted by many.
+    """
+    ranged = lines.select(*keys, "line_no", "line").repartitionByRange(shuffle_partitions(lines), *keys, "line_no")
+    ranged.sortWithinPartitions(*keys, "line_no").drop("line_no").write.partitionBy(*keys).text(path, lineSep="\n")
+
+
 def write_lines(lines: DataFrame, keys: Sequence[str], path: str) -> None:
-    """Write each key's lines, in `line_no` order and ending in LF, as the one file in a folder `<key>=<value>`.
+    """Write each key's lines, in `line_no` order and ending in LF, as the one file in a new folder `<key>=<value>`.
 
-    A text file has one writer, which streams it through a sort that spills to disk.
+    The one task that a file can have only copies its sorted parts end to end.
     """
-    # Readers drop a leading byte order mark, so a first line that starts with one needs a second.
-    is_first = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY line_no) = 1"
-    text = f"IF({is_first} AND startswith(line, '{BYTE_ORDER_MARK}'), concat('{BYTE_ORDER_MARK}', line), line) AS line"
-    ordered = lines.repartition(shuffle_partitions(lines), *keys).selectExpr(*keys, "line_no", text)
-    ordered.sortWithinPartitions(*keys, "line_no").drop("line_no").write.partitionBy(*keys).text(path, lineSep="\n")
+    spark = lines.sparkSession
+    if files.exists(spark, path) or not files.claim(spark, f"{path}/_claimed"):
+        raise FileExistsError(path)
+    with staging_scope(spark):
+        parts_path = staging_path(spark)
+        write_sorted_parts(lines, keys, parts_path)
+        roots = files.full_uri(spark, parts_path), files.full_uri(spark, path)
+
+        def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for text in batch.to_pylist():
+                    _join_parts(*roots, unquote(text["folder"]), text["parts"])
+                yield batch
+
+        listed = spark.read.load(parts_path, "binaryFile", recursiveFileLookup=True).selectExpr(
+            f"array_join(slice(split(_metadata.file_path, '/'), {-len(keys) - 1}, {len(keys)}), '/') AS folder",
+            "struct(bigint(split_part(_metadata.file_name, '-', 2)), _metadata.file_name AS name) AS part",
+        )
+        by_text = listed.repartition(shuffle_partitions(lines), "folder").groupBy("folder")
+        texts = by_text.agg(F.expr("sort_array(collect_list(part)).name AS parts"))
+        texts.mapInArrow(join_all, texts.schema).count()
 
 
 def _unescape(text: Column) -> Column:

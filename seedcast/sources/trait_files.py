@@ -1,6 +1,7 @@
 """Trait CSV files on disk, which are usually GBK-encoded."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,30 +9,38 @@ from pyspark.sql import functions as F
 
 from seedcast.errors import InputError
 from seedcast.functions.numbers import parse_number
-from seedcast.functions.text import decode_batch, is_blank
+from seedcast.functions.text import decode_batch, is_blank, leaves_quote_open
+from seedcast.operators.bounded import local_frame
 from seedcast.operators.traits import TraitRoles
 from seedcast.sources.text_files import with_file_order
+from seedcast.storage.workspace import stage
 
 # Spark 4 reads GBK only behind a legacy switch. Latin-1 keeps every byte, and no second byte of a GBK character
 # is a comma, quote or line end, so Spark can split the cells and leave only their decoding to Python.
 _BYTE_PRESERVING = "ISO-8859-1"
 
 
-def read_trait_csv(
-    spark: SparkSession, path: str, roles: TraitRoles, encoding: str = "gbk", multi_line: bool = False
-) -> DataFrame:
-    """One trait file as `record_id` (its row number), `acid` and those traits of `roles` that it has.
+class TraitRecords(NamedTuple):
+    """Trait records, and the `record_id`, `reason` and text of those that have too few or too many cells."""
 
-    Columns are typed by role; blank cells and unreadable numbers are null. Set `multi_line` if quoted cells hold
-    line breaks; only a file without them can be split among tasks.
+    records: DataFrame
+    ragged: DataFrame
+
+
+def read_trait_csv(spark: SparkSession, path: str, roles: TraitRoles, encoding: str = "gbk") -> TraitRecords:
+    """One trait file as `record_id` (its record number), `acid` and those traits of `roles` that it has.
+
+    Columns are typed by role; blank cells and unreadable numbers are null. Quoted cells may hold line breaks, but only
+    a file without any is split among tasks.
     """
-    options = {"encoding": _BYTE_PRESERVING, "escape": '"', "multiLine": multi_line}
+    has_line_breaks = not spark.read.text(path).where(leaves_quote_open(F.col("value"))).isEmpty()
+    options = {"encoding": _BYTE_PRESERVING, "escape": '"', "multiLine": has_line_breaks}
     untyped = spark.read.options(**options).csv(path)
     header = [(name or "").encode(_BYTE_PRESERVING).decode(encoding) for name in untyped.head() or ()]
     if "acid" not in header or len(untyped.inputFiles()) > 1:
         raise InputError(f"{path} is not a single CSV file with an acid column")
     names = [name for name in dict.fromkeys(("acid", *roles.traits)) if name in header]
-    cells = [untyped.columns[header.index(name)] for name in names]
+    cells = [*(untyped.columns[header.index(name)] for name in names), "ragged"]
 
     def decode_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,15 +53,21 @@ def read_trait_csv(
         text = F.when(~is_blank(F.col(cell)), F.col(cell))
         return (parse_number(text) if name in roles.quantity else text).alias(name)
 
-    scan = spark.read.options(**options).schema(untyped.schema).csv(path, header=True)
+    reader = spark.read.options(**options).schema(f"{untyped.schema.toDDL()}, ragged string")
+    scan = reader.csv(path, header=True, columnNameOfCorruptRecord="ragged")
     as_bytes = [F.encode(cell, _BYTE_PRESERVING).alias(cell) for cell in cells]
     raw = with_file_order(scan, "record_id").select("record_id", *as_bytes)
-    text = raw.mapInArrow(decode_cells, ", ".join(["record_id bigint", *[f"{cell} string" for cell in cells]]))
-    return text.select("record_id", *map(typed, names, cells))
+    text = stage(raw.mapInArrow(decode_cells, ", ".join(["record_id bigint", *[f"{cell} string" for cell in cells]])))
+    return TraitRecords(
+        text.where("ragged IS NULL").select("record_id", *map(typed, names, cells)),
+        text.where("ragged IS NOT NULL").selectExpr("record_id", "'wrong_cell_count' AS reason", "ragged AS record"),
+    )
 
 
-def as_records(spark: SparkSession, source: str | DataFrame, roles: TraitRoles) -> DataFrame:
-    return read_trait_csv(spark, source, roles) if isinstance(source, str) else source
+def as_records(spark: SparkSession, source: str | DataFrame, roles: TraitRoles) -> TraitRecords:
+    if isinstance(source, str):
+        return read_trait_csv(spark, source, roles)
+    return TraitRecords(source, local_frame(spark, [], "record_id bigint, reason string, record string"))
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:

@@ -24,8 +24,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
     system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

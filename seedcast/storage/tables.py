@@ -7,20 +7,24 @@ writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seedcast.operators.bounded import local_frame
 from seedcast.operators.joins import likely_matches
 from seedcast.storage import files
-from seedcast.storage.workspace import together
+from seedcast.storage.workspace import stage, together
 
 CHANGES_PER_COMPACTION = 16
+BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 1 << 16
 
 
 class AppendTable:
@@ -48,18 +52,13 @@ class AppendTable:
 
     def read_versioned(self, content: str = "rows") -> DataFrame:
         """All committed `rows` or `sources`, each with the `version` that added it."""
-        entry = self._manifest().get(content)
-        if entry is None:
-            raise FileNotFoundError(f"{self.path} has no committed {content}")
-        schema, folder = StructType.fromJson(entry["schema"]), f"{self.path}/{content}"
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*[f"{folder}/{part}" for part in entry["parts"]]).selectExpr(*schema.names)
+        return self._read(self._manifest(), content)
 
     def unseen(self, rows: DataFrame, source: str) -> DataFrame:
-        """The `rows` whose `source` column names a source that has not been committed."""
+        """The stored `rows` whose `source` column names a source that has not been committed, computed once."""
         if "sources" not in self._manifest():
             return rows
-        return rows.join(self.read_versioned("sources"), source, "left_anti")
+        return stage(rows.join(self.read_versioned("sources"), source, "left_anti"))
 
     def append(self, rows: DataFrame, sources: DataFrame | None = None) -> None:
         self._commit(self._manifest(), rows, sources)
@@ -77,52 +76,76 @@ class AppendTable:
         version = self.version
         return json.loads(files.read_bytes(self.spark, self._manifest_path(version))) if version else {"version": 0}
 
-    def _commit(self, manifest: dict, rows: DataFrame, sources: DataFrame | None) -> None:
-        version, part = manifest["version"] + 1, f"part=p{uuid4().hex}"
-        manifest, writes = {**manifest, "version": version}, []
-        for content, frame, partition_by in (("rows", rows, self.partition_by), ("sources", sources, [])):
-            if frame is not None:
-                frame = frame.withColumn("version", F.lit(version))
-                earlier = manifest.get(content, {}).get("parts", [])
-                manifest[content] = {"schema": frame.schema.jsonValue(), "parts": [*earlier, part]}
-                folder = f"{self.path}/{content}/{part}"
-                writes.append(partial(frame.write.parquet, folder, partitionBy=partition_by or None))
-        together(self.spark, *writes)
+    def _read(self, manifest: dict, content: str = "rows") -> DataFrame:
+        if content not in manifest:
+            raise FileNotFoundError(f"{self.path} has no committed {content}")
+        schema, folder = StructType.fromJson(manifest[content]["schema"]), f"{self.path}/{content}"
+        if not manifest[content]["parts"]:
+            return local_frame(self.spark, [], schema.toNullable().toDDL())
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*[f"{folder}/{part}" for part in manifest[content]["parts"]]).selectExpr(*schema.names)
+
+    def _write(self, manifest: dict, content: str, frame: DataFrame) -> dict:
+        """Write `frame` to a new folder, and return the manifest's entry for `content` with that folder added."""
+        part, partition_by = f"part=p{uuid4().hex}", self.partition_by if content == "rows" else []
+        frame.write.parquet(f"{self.path}/{content}/{part}", partitionBy=partition_by or None)
+        return {"schema": frame.schema.jsonValue(), "parts": [*manifest.get(content, {}).get("parts", []), part]}
+
+    def _commit(self, manifest: dict, rows: DataFrame | None, sources: DataFrame | None) -> None:
+        version = manifest["version"] + 1
+        writes = {
+            content: partial(self._write, manifest, content, frame.withColumn("version", F.lit(version)))
+            for content, frame in (("rows", rows), ("sources", sources))
+            if frame is not None
+        }
+        manifest = {**manifest, **dict(zip(writes, together(self.spark, *writes.values()))), "version": version}
         files.publish(self.spark, self._manifest_path(version), json.dumps(manifest).encode())
 
 
+def _bucket_of(part: str) -> int:
+    return int(part.rpartition("=")[2])
+
+
+def _with_buckets(manifest: dict, buckets: Collection[int]) -> dict:
+    parts = {part: size for part, size in manifest["rows"]["parts"].items() if _bucket_of(part) in buckets}
+    return {**manifest, "rows": {**manifest["rows"], "parts": parts}}
+
+
 class KeyedTable(AppendTable):
     """A table with one row, or a bounded handful, per key.
 
-    A change writes only the keys that it touches, and readers take each key's newest version. Every few changes the
-    table is rewritten as one folder, which keeps reads short.
+    Rows lie in buckets by a hash of their keys, or of those in `bucket_by`. A change writes only the keys that it
+    touches, and readers take each key's newest version. A bucket that has taken many changes is rewritten alone. The
+    whole table is rewritten only to give it more buckets, once it has doubled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path, partition_by)
-        self.keys = list(keys)
+        self.keys, self.bucket_by = list(keys), list(bucket_by or keys)
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
-        With `touched`, which holds some of the key columns, only those keys and perhaps a few others are read. They are
-        picked during the scan, so the rest of the table is never shuffled.
+        With `touched`, which holds the `bucket_by` columns, only their buckets are opened. Those keys, and perhaps a
+        few others, are picked during the scan, so the rest of a bucket is never shuffled.
         """
-        rows = self.read_versioned()
-        if touched is not None:
-            rows = likely_matches(rows, touched, touched.columns)
-        if len(self._manifest()["rows"]["parts"]) > 1:
-            newest = F.max("version").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("newest", newest).where("version = newest")
-        return rows.drop("version", "newest")
+        manifest = self._manifest()
+        if touched is not None and manifest.get("n_buckets", 1) > 1:
+            buckets = touched.select(self._bucket(manifest)).distinct().collect()
+            manifest = _with_buckets(manifest, {row.bucket for row in buckets})
+        return self._current(manifest, touched)
 
     def replace(self, rows: DataFrame, sources: DataFrame | None = None) -> None:
         """Insert `rows`, in place of any stored rows with the same keys."""
         self.append(rows, sources)
-        manifest = self._manifest()
-        if len(manifest["rows"]["parts"]) > CHANGES_PER_COMPACTION:
-            all_sources = self.read_versioned("sources") if "sources" in manifest else None
-            self._commit({"version": manifest["version"]}, self.read(), all_sources)
+        self._compact(self._manifest())
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], sources: DataFrame | None = None
@@ -131,3 +154,45 @@ class KeyedTable(AppendTable):
         if self.version:
             rows = self.read(rows.select(*self.keys)).unionByName(rows)
         self.replace(combine(rows), sources)
+
+    def _bucket(self, manifest: dict) -> Column:
+        """Keys are hashed as text, so that an int and a bigint of the same value meet."""
+        texts = [F.col(name).cast("string") for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*texts), F.lit(manifest["n_buckets"])).alias("bucket")
+
+    def _current(self, manifest: dict, touched: DataFrame | None = None) -> DataFrame:
+        rows = self._read(manifest)
+        if touched is not None:
+            rows = likely_matches(rows, touched, touched.columns)
+        if len(set(map(_bucket_of, manifest["rows"]["parts"]))) < len(manifest["rows"]["parts"]):
+            newest = F.max("version").over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("newest", newest).where("version = newest")
+        return rows.drop("version", "newest")
+
+    def _write(self, manifest: dict, content: str, frame: DataFrame) -> dict:
+        """The parts of the rows are one folder per change and bucket, each listed with its size."""
+        if content != "rows":
+            return super()._write(manifest, content, frame)
+        part = f"part=p{uuid4().hex}"
+        folder, parts = f"{self.path}/rows/{part}", dict(manifest.get("rows", {}).get("parts", {}))
+        if manifest.get("n_buckets", 1) == 1:
+            frame.write.parquet(f"{folder}/bucket=0", partitionBy=self.partition_by or None)
+        else:
+            bucketed = frame.select("*", self._bucket(manifest)).hint("rebalance", "bucket")
+            bucketed.write.parquet(folder, partitionBy=["bucket", *self.partition_by])
+        for name in files.names(self.spark, folder):
+            if name.startswith("bucket="):
+                parts[f"{part}/{name}"] = files.size(self.spark, f"{folder}/{name}")
+        return {"schema": frame.schema.jsonValue(), "parts": parts}
+
+    def _compact(self, manifest: dict) -> None:
+        n_changes = Counter(map(_bucket_of, manifest["rows"]["parts"]))
+        n_needed = min(sum(manifest["rows"]["parts"].values()) // BUCKET_BYTES, MAX_BUCKETS)
+        crowded = {bucket for bucket, n in n_changes.items() if n > CHANGES_PER_COMPACTION}
+        if n_needed >= 2 * manifest.get("n_buckets", 1):
+            crowded, manifest = set(n_changes), {**manifest, "n_buckets": n_needed}
+        rows = self._current(_with_buckets(manifest, crowded)) if crowded else None
+        has_many_sources = len(manifest.get("sources", {}).get("parts", ())) > CHANGES_PER_COMPACTION
+        if crowded or has_many_sources:
+            sources = self._read(manifest, "sources") if has_many_sources else None
+            self._commit(_with_buckets(manifest, n_changes.keys() - crowded), rows, sources)

@@ -8,9 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seedcast.functions.calls import code_counts, sample_fields
 from seedcast.operators import requests, traits, vcf
-from seedcast.operators.dictionary import TraitDictionary
 from seedcast.operators.genotype_checks import CODE_COUNTS
-from seedcast.operators.joins import Lookup
 from seedcast.operators.scoring import Predictor
 from seedcast.operators.sheets import Sheets
 from seedcast.operators.stores import TraitValueStore
@@ -41,7 +39,7 @@ class VcfTotals(StreamJob):
         return self.totals.read().where("n_samples > 0")
 
     def _update(self, changed: DataFrame, batch_id: int) -> None:
-        tallies = KeyedTable(self.spark, f"{self.folder}/line_tallies", vcf.TALLY_KEYS)
+        tallies = KeyedTable(self.spark, f"{self.folder}/line_tallies", vcf.TALLY_KEYS, bucket_by=["file_id"])
         tallies.replace(changed)
         files = vcf.judge_tallies(tallies.read(changed.select("file_id"))).groupBy("file_id", "n_samples")
         sums = ["sum(IF(is_variant, n_lines, 0)) AS n_variants", "sum(IF(is_rejected, n_lines, 0)) AS n_rejected"]
@@ -51,10 +49,9 @@ class VcfTotals(StreamJob):
 
 @dataclass
 class RequestServer(StreamJob):
-    """Scores each request once. `model_inputs` is a stored `genotypes.model_inputs` of the `files` on offer."""
+    """Scores each request once. Of the `offered` files, a batch reads only those that its requests name."""
 
-    files: Lookup
-    model_inputs: DataFrame
+    offered: vcf.VcfFiles
     predictor: Predictor
 
     @property
@@ -72,10 +69,10 @@ class RequestServer(StreamJob):
         return self.predictions.read()
 
     def _serve(self, new_requests: DataFrame, batch_id: int) -> None:
-        validated = stage(requests.validate(new_requests, self.files, self.predictor))
+        validated = stage(requests.validate(new_requests, self.offered.files(), self.predictor))
 
         def append_predictions() -> None:
-            samples = requests.wanted_traits(validated).join_to(self.model_inputs, ["file_id"])
+            samples = requests.requested_inputs(self.offered, requests.wanted_traits(validated), self.predictor.side)
             served = requests.serve(validated, requests.predict_requested(samples, self.predictor))
             self.predictions.append_batch(served, batch_id)
 
@@ -118,5 +115,11 @@ class DictionaryPublisher(StreamJob):
         return self.published.read()
 
     def _publish(self, tallies: DataFrame, batch_id: int) -> None:
-        counts = tallies.groupBy("trait", "trait_role").agg(F.expr("sum(n_observed) AS n_observed"))
-        self.published.replace(counts.join(TraitDictionary.from_tallies(tallies).to_frame(self.spark), "trait"))
+        in_order = "sort_array(collect_list(struct(first_record_id, level_name))).level_name"
+        entries = tallies.groupBy("trait", "trait_role").agg(
+            F.expr("sum(n_observed) AS n_observed"),
+            F.expr(f"IF(trait_role = '{traits.QUALITY}', {in_order}, NULL) AS level_names"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
+        )
+        self.published.replace(entries)

@@ -12,10 +12,9 @@ from pyspark.sql.types import StructType
 
 from seedcast.storage import files
 from seedcast.storage.tables import KeyedTable
-from seedcast.storage.workspace import staging_path, staging_scope
+from seedcast.storage.workspace import stage, staging_path, staging_scope
 
 BACKFILL_SPANS = 3
-SPAN_PREFIX = "until_"
 
 
 def upsert_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
@@ -76,25 +75,23 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
-    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
+    def deliver(self, rows: DataFrame) -> None:
         """Put `rows` into the inbox, all at once, and catch up."""
-        draft = f"{self.folder}/landing/{uuid4().hex}"
-        rows.write.parquet(draft)
-        files.move_into_place(self.spark, draft, f"{self.folder}/inbox/{name or uuid4().hex}")
+        name = uuid4().hex
+        rows.write.parquet(f"{self.folder}/landing/{name}")
+        files.move_into_place(self.spark, f"{self.folder}/landing/{name}", f"{self.folder}/inbox/{name}")
         self.catch_up(rows.schema)
 
     def backfill(self, rows: DataFrame, time: str, n_spans: int = BACKFILL_SPANS) -> DataFrame:
         """Deliver a table in equal spans of its arrival `time`. The job stops after each and restarts for the next.
 
-        A later backfill of the same folder goes on from the last span delivered.
+        A later backfill of the same folder delivers the rows that the inbox does not hold yet, whatever their time.
         """
+        if files.names(self.spark, f"{self.folder}/inbox"):
+            rows = stage(rows.exceptAll(self.spark.read.schema(rows.schema).parquet(f"{self.folder}/inbox/*")))
         first, last = rows.agg(*[F.expr(f"coalesce(unix_micros({end}({time})), 0)") for end in ("min", "max")]).first()
-        delivered = [name for name in files.names(self.spark, f"{self.folder}/inbox") if name.startswith(SPAN_PREFIX)]
-        if delivered:
-            self.catch_up(rows.schema)
-            first = max(int(name.removeprefix(SPAN_PREFIX)) for name in delivered)
-        cuts = sorted({first + max(last + 1 - first, 0) * span // n_spans for span in range(n_spans + 1)})
+        cuts = sorted({first + (last + 1 - first) * span // n_spans for span in range(n_spans + 1)})
         for start, end in pairwise(cuts):
-            span = rows.where(f"{time} >= timestamp_micros({start}) AND {time} < timestamp_micros({end})")
-            self.deliver(span, f"{SPAN_PREFIX}{end}")
+            in_span = F.expr(f"{time} >= timestamp_micros({start}) AND {time} < timestamp_micros({end})")
+            self.deliver(rows.where(in_span | F.col(time).isNull() if start == first else in_span))
         return self.read()

@@ -10,9 +10,8 @@ from seedcast.functions.losses import argmax
 from seedcast.functions.numbers import pearson
 from seedcast.operators import histories, logs, metrics
 from seedcast.operators.dictionary import TraitDictionary
-from seedcast.operators.joins import likely_matches
 from seedcast.operators.traits import TraitRoles
-from seedcast.storage.tables import AppendTable, KeyedTable
+from seedcast.storage.tables import KeyedTable
 from seedcast.storage.workspace import stage, together
 from seedcast.streaming.job import StreamJob, upsert_into
 
@@ -71,8 +70,8 @@ class CheckpointRegistry(StreamJob):
 class LogFollower(StreamJob):
     """Each trait's epoch count, latest loss and best score in logs that are still growing.
 
-    A late line renumbers the epochs after it and moves the edges of the body, so parsed lines are kept, and every
-    log that a batch touches is judged again as a whole.
+    A late line renumbers the epochs after it and moves the edges of the body, so parsed lines and each log's outermost
+    line numbers are kept, and every log that a batch touches is judged again as a whole.
     """
 
     roles: TraitRoles
@@ -88,13 +87,17 @@ class LogFollower(StreamJob):
         return self.curves.read()
 
     def _update(self, new_lines: DataFrame, batch_id: int) -> None:
-        numbers = AppendTable(self.spark, f"{self.folder}/line_numbers")
-        parsed = AppendTable(self.spark, f"{self.folder}/parsed_lines")
+        numbers = KeyedTable(self.spark, f"{self.folder}/outermost_lines", logs.LOG)
+        parsed = KeyedTable(self.spark, f"{self.folder}/parsed_lines", [*logs.LOG, "line_no"], bucket_by=logs.LOG)
+
+        def outermost(lines: DataFrame) -> DataFrame:
+            return logs.outermost_lines(lines).select(*logs.LOG, "line_no")
+
         together(
             self.spark,
-            lambda: numbers.append_batch(new_lines.select(*logs.LOG, "line_no"), batch_id),
-            lambda: parsed.append_batch(logs.parse_lines(new_lines, self.roles.traits), batch_id),
+            lambda: numbers.merge(new_lines.select(*logs.LOG, "line_no"), outermost),
+            lambda: parsed.replace(logs.parse_lines(new_lines, self.roles.traits)),
         )
-        own_numbers, own_parsed = (likely_matches(table.read(), new_lines, logs.LOG) for table in (numbers, parsed))
+        own_numbers, own_parsed = (table.read(new_lines.select(*logs.LOG)) for table in (numbers, parsed))
         # More lines only ever widen a body, so no curve has to be taken back.
         self.curves.replace(logs.progress(stage(logs.inside_bodies(own_parsed, logs.body_edges(own_numbers)))))

@@ -7,17 +7,20 @@ from itertools import pairwise
 
 import numpy as np
 
+from seedcast.errors import LimitError
 from seedcast.functions.tensors import CHANNELS, channel_values
 from seedcast.models.linear import LinearModel, on_grid, smallest_side
-from seedcast.training.blocks import Block, Task, TrainingData, check_model_size
+from seedcast.training.blocks import Block, Blocks, Task, check_model_size
 from seedcast.training.optimizer import WEIGHT_DECAY, Adam, losses_and_slopes
 
 # Rows are expanded a few at a time, so that they stay in the processor's cache between the two products of a step.
 CODES_PER_PRODUCT, MIN_ROWS_PER_PRODUCT = 1 << 17, 32
 
-# A cross-product matrix up to this size is summed and solved directly; wider panels are solved by iteration.
-MAX_GRAM_BYTES = 32 << 20
+# The ridge solver's preconditioner has about this many values for each task that is being solved.
+SKETCH_VALUES = 1 << 23
 RIDGE_TOLERANCE = 0.00001
+MAX_RIDGE_PASSES = 2000
+CENTRED_TOGETHER = 1 << 21
 
 
 def _output_columns(tasks: Sequence[Task]) -> list[slice]:
@@ -43,7 +46,7 @@ def _losses_and_gradient(tasks: Sequence[Task], weights: np.ndarray, block: Bloc
 
 
 def descend(
-    data: TrainingData, epochs: int, weight_decay: float = WEIGHT_DECAY
+    data: Blocks, epochs: int, weight_decay: float = WEIGHT_DECAY
 ) -> tuple[dict[str, LinearModel], list[tuple]]:
     """One Adam step on all rows per epoch, from zero weights on the markers' channels.
 
@@ -82,62 +85,86 @@ class Ridge:
         return LinearModel.from_code_effects(by_code, self.intercepts[columns])
 
 
-def _ridge_sums(task: Task, with_gram: bool, block: Block) -> list:
+def _ridge_sums(task: Task, block: Block) -> list:
     codes, labels = block.rows(task)
-    inputs = codes.astype(np.float64)
-    return [inputs.sum(axis=0), labels.sum(), labels @ inputs, labels @ labels, inputs.T @ inputs if with_gram else 0.0]
+    return [codes.sum(axis=0, dtype=float), labels.sum(), np.einsum("r,rm->m", labels, codes), labels @ labels]
 
 
 def _covariance_times(task: Task, directions: np.ndarray, means: np.ndarray, block: Block) -> np.ndarray:
-    centred = block.rows(task)[0] - means
-    return centred.T @ (centred @ directions) / task.n_train
+    codes, product = block.rows(task)[0], np.zeros(directions.shape)
+    for rows in np.array_split(codes, codes.size // CENTRED_TOGETHER + 1):
+        centred = rows - means
+        product += centred.T @ (centred @ directions)
+    return product / task.n_train
 
 
-def _conjugate_gradients(data: TrainingData, moments: Sequence[np.ndarray], decays: np.ndarray) -> np.ndarray:
-    """Solve all tasks and decays together, one pass per step, until each objective is provably near its minimum."""
-    means, covariances, label_variances = moments
-    targets = np.repeat(covariances[:, :, None], len(decays), axis=2)
-    effects, residuals, directions = np.zeros_like(targets), targets, targets
+class _Preconditioner:
+    """Undoes the leading directions of a covariance matrix, as its `product` with random `probes` shows them.
+
+    This is the Nyström preconditioner of Frangella, Tropp and Udell (2023). It is exact while the probes outnumber the
+    markers or the rows, and weakens gradually beyond.
+    """
+
+    def __init__(self, probes: np.ndarray, product: np.ndarray):
+        values, vectors = np.linalg.eigh(probes.T @ product)
+        kept = values > 1e-12 * values.max(initial=1)
+        factor = product @ (vectors[:, kept] / np.sqrt(values[kept]))
+        self.spectrum, rotation = np.linalg.eigh(factor.T @ factor)
+        self.basis = factor @ (rotation / np.sqrt(self.spectrum))
+        self.rest = self.spectrum[0] if len(kept) and kept.all() else 0.0
+
+    def solve(self, residuals: np.ndarray, decays: np.ndarray) -> np.ndarray:
+        along = self.basis.T @ residuals
+        across = residuals - self.basis @ along
+        return self.basis @ (along / (self.spectrum[:, None] + decays)) + across / (self.rest + decays)
+
+
+def _fit_together(data: Blocks, tasks: Sequence[Task], probes: np.ndarray, decays: np.ndarray) -> dict[str, Ridge]:
+    """Conjugate gradients for all `tasks` and decays, a pass per step, until each fit is provably near its best."""
+    sums = data.total_per_task([partial(_ridge_sums, task) for task in tasks], [2 * data.n_markers] * len(tasks))
+    averages = ([total / task.n_train for total in own] for task, own in zip(tasks, sums))
+    means, label_means, products, label_squares = map(np.array, zip(*averages))
+
+    def covariances_times(matrices: Sequence[np.ndarray]) -> list[np.ndarray]:
+        measures = [partial(_covariance_times, *own) for own in zip(tasks, matrices, means)]
+        return data.total_per_task(measures, [matrix.size for matrix in matrices])
 
     def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (left * right).sum(axis=1, keepdims=True)
 
-    while True:
-        objectives = (label_variances[:, None, None] - dot(effects, targets + residuals)) / 2
-        size = dot(residuals, residuals)
-        is_open = size / (2 * decays) > RIDGE_TOLERANCE * (objectives + RIDGE_TOLERANCE)
-        if not is_open.any():
-            return effects
-        products = [partial(_covariance_times, *own) for own in zip(data.tasks, directions, means)]
-        curved = np.array(data.total_per_task(products, [own.size for own in directions])) + decays * directions
-        step = np.divide(size, dot(directions, curved), out=np.zeros_like(size), where=is_open)
+    def ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+        return np.divide(top, bottom, out=np.zeros_like(top), where=bottom > 0)
+
+    preconditioners = [_Preconditioner(probes, product) for product in covariances_times([probes] * len(tasks))]
+    targets = np.repeat((products - means * label_means[:, None])[:, :, None], len(decays), axis=2)
+    effects, directions, residuals = np.zeros_like(targets), np.zeros_like(targets), targets
+    size = dot(directions, directions)
+    for _ in range(MAX_RIDGE_PASSES):
+        guesses = np.array([own.solve(residual, decays) for own, residual in zip(preconditioners, residuals)])
+        size, size_before = dot(residuals, guesses), size
+        directions = guesses + ratio(size, size_before) * directions
+        curved = np.array(covariances_times(directions)) + decays * directions
+        step = ratio(size, dot(directions, curved))
         effects, residuals = effects + step * directions, residuals - step * curved
-        carried = np.divide(dot(residuals, residuals), size, out=np.zeros_like(size), where=is_open)
-        directions = residuals + carried * directions
+        objectives = ((label_squares - label_means**2)[:, None, None] - dot(effects, targets + residuals)) / 2
+        if (dot(residuals, residuals) / (2 * decays) <= RIDGE_TOLERANCE * (objectives + RIDGE_TOLERANCE)).all():
+            return {
+                task.name: Ridge(own, on_grid(label_mean - (mean + 1) @ own))
+                for task, own, mean, label_mean in zip(tasks, on_grid(effects), means, label_means)
+            }
+    raise LimitError(f"the ridge fit has not converged in {MAX_RIDGE_PASSES:,} passes; try a larger weight decay")
 
 
-def fit_ridge(data: TrainingData, weight_decays: Sequence[float]) -> dict[str, Ridge]:
+def fit_ridge(data: Blocks, weight_decays: Sequence[float]) -> dict[str, Ridge]:
     """Minimise half the mean squared error plus the decay times half the squared effects, for every decay."""
     if min(weight_decays) <= 0:
         raise ValueError("weight decays must be positive")
-    if not data.tasks:
-        return {}
-    decays, n_tasks = np.array(weight_decays), len(data.tasks)
-    is_narrow = 8 * data.n_markers**2 <= MAX_GRAM_BYTES
-    sizes = [data.n_markers * (data.n_markers if is_narrow else 2)] * n_tasks
-    sums = data.total_per_task([partial(_ridge_sums, task, is_narrow) for task in data.tasks], sizes)
-    averages = ([total / task.n_train for total in own] for task, own in zip(data.tasks, sums))
-    means, label_means, products, label_squares, grams = map(np.array, zip(*averages))
-    covariances = products - means * label_means[:, None]
-    if is_narrow:
-        spectra, bases = np.linalg.eigh(grams - means[:, :, None] * means[:, None, :])
-        effects = bases @ (bases.mT @ covariances[:, :, None] / (spectra[:, :, None].clip(0) + decays))
-    else:
-        effects = _conjugate_gradients(data, (means, covariances, label_squares - label_means**2), decays)
-    return {
-        task.name: Ridge(own, on_grid(label_mean - (mean + 1) @ own))
-        for task, own, mean, label_mean in zip(data.tasks, on_grid(effects), means, label_means)
-    }
+    n_probes = min(data.n_markers, SKETCH_VALUES // (data.n_markers + 1) + 1)
+    probes = np.linalg.qr(np.random.default_rng(0).standard_normal((data.n_markers, n_probes))).Q
+    fits, n_together = {}, SKETCH_VALUES // (probes.size + 1) + 1
+    for first in range(0, len(data.tasks), n_together):
+        fits |= _fit_together(data, data.tasks[first : first + n_together], probes, np.array(weight_decays))
+    return fits
 
 
 def _squared_errors(task: Task, fit: Ridge, block: Block) -> np.ndarray:
@@ -146,7 +173,7 @@ def _squared_errors(task: Task, fit: Ridge, block: Block) -> np.ndarray:
 
 
 def ridge_objectives(
-    data: TrainingData, fits: dict[str, Ridge], weight_decays: Sequence[float]
+    data: Blocks, fits: dict[str, Ridge], weight_decays: Sequence[float]
 ) -> dict[str, np.ndarray]:
     """The objective of each fit, measured on the rows."""
     measures = [partial(_squared_errors, task, fits[task.name]) for task in data.tasks]

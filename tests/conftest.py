@@ -5,7 +5,7 @@ from contextlib import contextmanager, nullcontext
 import pytest
 from odd_tables import write_odd_tables
 
-from seedcast.operators import joins, ordering, sheets, tallies, tiles, vcf
+from seedcast.operators import genotypes, joins, ordering, sheets, tallies, tiles, vcf
 from seedcast.session import build_session
 from seedcast.storage import tables
 
@@ -27,14 +27,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +60,7 @@ def shrunk_limits(spark):
     """Shrink every size limit, so that a few rows take the paths meant for very large inputs."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(vcf, "BLOCK_LINES", 4)
+        patch.setattr(genotypes, "CALLS_WORTH_PRUNING", 0)
         patch.setattr(tiles, "STRIPE_SAMPLES", 2)
         patch.setattr(joins, "BROADCAST_BYTES", 0)
         patch.setattr(joins, "ROWS_PER_SALT", 3)
@@ -58,6 +70,8 @@ def shrunk_limits(spark):
         patch.setattr(sheets, "RECORDS_TOGETHER", 2)
         patch.setattr(tallies, "HELD_TOTALS", 10)
         patch.setattr(tables, "CHANGES_PER_COMPACTION", 2)
+        patch.setattr(tables, "BUCKET_BYTES", 1)
+        patch.setattr(tables, "MAX_BUCKETS", 3)
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
         yield
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

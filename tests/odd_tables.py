@@ -30,6 +30,7 @@ COLUMNS = {
     "net_layers": dict(
         trait=TEXT, layer_no=INT, layer_op=TEXT, kernel=INT, padding=INT, stride=INT, weights=FLOATS, biases=FLOATS
     ),
+    "onnx_models": dict(trait=TEXT, model_bytes=pa.binary()),
     "predict_requests": dict(request_id=LONG, file_id=LONG, traits=TEXTS, requested_at=TIME),
     "test_outputs": dict(
         run_id=LONG, trait=TEXT, epoch=INT, batch_no=LONG, slot=INT, acid=TEXT, truth=DOUBLE, outputs=FLOATS

@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
-from odd_tables import header, variant
-from support import full_image
+from odd_tables import header, variant, write_tables
+from support import full_image, onnx_product
 
 from seedcast.cli import main
+from seedcast.errors import InputError
 
 CALLS = np.array(["1/1", "0/1", "0/0"])
 
@@ -14,34 +15,6 @@ def write_vcf(path, codes, order):
     return str(path)
 
 
-def protobuf(*fields):
-    """A message of (field number, integer or bytes) pairs."""
-
-    def varint(number):
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
-
-    def field(tag, value):
-        if isinstance(value, int):
-            return varint(tag << 3) + varint(value)
-        return varint(tag << 3 | 2) + varint(len(value)) + value
-
-    return b"".join(field(*pair) for pair in fields)
-
-
-def onnx_product(weights):
-    """An ONNX graph that flattens its input and multiplies it by `weights`."""
-    floats = protobuf((1, protobuf((1, 1))))
-    graph = protobuf(
-        (1, protobuf((1, b"input"), (2, b"flat"), (4, b"Flatten"))),
-        (1, protobuf((1, b"flat"), (1, b"w"), (2, b"output"), (4, b"MatMul"))),
-        (2, b"product"),
-        (5, protobuf(*((1, size) for size in weights.shape), (2, 1), (8, b"w"), (9, np.float32(weights).tobytes()))),
-        (11, protobuf((1, b"input"), (2, floats))),
-        (12, protobuf((1, b"output"), (2, floats))),
-    )
-    return protobuf((1, 8), (7, graph), (8, protobuf((2, 13))))
-
-
 def test_train_on_files_then_predict_a_reordered_file(spark, tmp_path):
     known, new = np.split(np.random.default_rng(0).integers(0, 3, (330, 12)), [300])
     records = [f"s{number},{40 + 5 * own[2]},{'褐白'[int(own[7] == 0)]}" for number, own in enumerate(known)]
@@ -67,6 +40,30 @@ def test_train_on_files_then_predict_a_reordered_file(spark, tmp_path):
     assert [row.starch for row in rows] == pytest.approx(40 + 5 * new[:, 2], abs=0.5)
 
 
+@pytest.mark.parametrize("markers", ["--panel", "--by-position"])
+def test_a_run_predicts_with_the_call_coding_that_it_was_trained_on(spark, tmp_path, markers):
+    is_carrier = np.arange(200) % 2
+    names = [f"s{number}" for number in range(200)]
+    for name, carrier_call in (("known", "0/1"), ("new", "1|0")):
+        gene = variant("c", 1, *np.where(is_carrier, carrier_call, "0/0"))
+        (tmp_path / f"{name}.vcf").write_text("\n".join([header(*names), gene, variant("c", 2, *["1/1"] * 200)]))
+    records = [f'{name},"a note\nof two lines",{"ab"[own]}' for name, own in zip(names, is_carrier)]
+    (tmp_path / "traits.csv").write_text("\n".join(["acid,notes,husk", *records, "s1,too,many,cells"]))
+    (tmp_path / "roles.yaml").write_text("p: [husk]")
+    panel = write_tables(tmp_path / "tables", marker_panel=[("c_1", 5, "A", "G")]) + "/marker_panel.parquet"
+    inputs = ["--vcf", f"{tmp_path}/known.vcf", "--records", f"{tmp_path}/traits.csv", "--out", str(tmp_path)]
+    options = ["--roles", f"{tmp_path}/roles.yaml", "--unphased", markers, *[panel] * (markers == "--panel")]
+    main(["train", *inputs, *options])
+    main(["predict", "--vcf", f"{tmp_path}/new.vcf", "--run", f"{tmp_path}/train/train1", "--out", str(tmp_path)])
+    rows = spark.read.parquet(f"{tmp_path}/predict/predict1/predictions").orderBy("sample_ord").collect()
+    assert [row["husk" if markers == "--panel" else "level_name"] for row in rows] == ["ab"[own] for own in is_carrier]
+    assert spark.read.parquet(f"{tmp_path}/train/train1/splits").count() == 200
+    assert [row.record_id for row in spark.read.parquet(f"{tmp_path}/train/train1/ragged_records").collect()] == [201]
+    (tmp_path / "traits.csv").write_text("acid,husk\nnever typed,a")
+    with pytest.raises(InputError, match="no genotype"):
+        main(["train", *inputs, *options, "--strict"])
+
+
 def test_predict_with_onnx_models(spark, tmp_path):
     draw = np.random.default_rng(0)
     codes, weights = draw.integers(0, 3, (9, 7)), draw.integers(-99, 99, (75, 4))

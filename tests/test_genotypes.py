@@ -9,6 +9,7 @@ from support import full_image, rows_of, run_sql
 
 from seedcast.errors import InputError
 from seedcast.functions.calls import cut_stripes, recode
+from seedcast.operators import tiles
 from seedcast.operators.genotypes import genotype_matrix, model_inputs
 from seedcast.operators.panel import Panel
 from seedcast.operators.vcf import VcfFiles
@@ -93,10 +94,21 @@ def test_strict_mode_fails_on_dirty_files_only(spark, odd_dir, tmp_path, job):
     job(spark, write_tables(tmp_path, vcf_lines=lines), strict=True)
 
 
-def test_panel_from_the_newest_file(spark):
-    newest = [header("s"), *(variant("c", pos, "1/1") for pos in (5, 2, 5, 9, 1))]
-    vcf = indexed(spark, {1: [header("s"), variant("c", 7, "1/1")], 2: newest, 3: [header("s")]})
-    assert Panel.from_vcf(vcf, side=2).snp_ids == ["c_5", "c_2", "c_9"]
+def test_a_panel_from_files_has_the_markers_of_them_all(spark):
+    longest = [header("s"), *(variant("c", pos, "1/1") for pos in (5, 2, 5, "", 9, 1))]
+    newest = [header("s"), variant("c", 7, "1/1"), variant("c", 2, "1/1")]
+    vcf = indexed(spark, {1: longest, 2: newest, 3: [header("s")]})
+    assert Panel.from_vcf(vcf).snp_ids == ["c_5", "c_2", "c_9", "c_1", "c_7"]
+
+
+def test_a_panel_may_be_wider_than_any_image(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tiles, "PANEL_TILE_CALLS", 200_000)
+    lines = [header("a", "b", "c"), variant("c", 0, "1/1", "0/1", "0/0"), variant("c", 149_999, "0/1", "0/0", "1/1")]
+    panel = [(f"c_{pos}", pos, "A", "G") for pos in range(150_000)]
+    rows = [(1, number, line, day(0)) for number, line in enumerate(lines)]
+    cohort = genotypes.cohort_genotypes(spark, write_tables(tmp_path, vcf_lines=rows, marker_panel=panel))
+    expected = {name: ends[0] + "3" * 149_998 + ends[1] for name, ends in zip("abc", ("12", "23", "31"))}
+    assert dict(cohort.select("sample_id", "codes").collect()) == expected
 
 
 def test_marker_census_is_close(spark, medium_dir):

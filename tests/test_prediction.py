@@ -1,14 +1,17 @@
 import csv
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
-from support import assert_same_rows, code_matrix, full_image, rows_of, run_layers, run_sql
+from support import assert_same_rows, code_matrix, full_image, onnx_product, rows_of, run_layers, run_sql
 
+from seedcast.errors import LimitError
 from seedcast.models.base import FunctionModel
 from seedcast.models.linear import linear_model_table, load_linear_models
 from seedcast.models.network import Layer, Network, load_networks
+from seedcast.models.onnx import load_onnx_models
 from seedcast.operators import markers
 from seedcast.operators.bounded import local_frame
 from seedcast.operators.dictionary import TraitDictionary
@@ -138,3 +141,42 @@ def test_network_importance_names_a_twentieth_of_the_panel(spark, small_dir):
     for _, rows in named.sort_values("marker_rank").groupby("trait"):
         assert list(rows.marker_rank) == list(range(1, 25))
         assert rows.importance.round(9).is_monotonic_decreasing and rows.importance.min() > 0
+
+
+def test_runnable_onnx_models_are_scored_and_the_others_reported(spark, odd_dir, tmp_path, monkeypatch):
+    weights = np.random.default_rng(0).integers(-9, 9, (3 * 206 * 206, 4))
+    good = onnx_product(weights[:, :1])
+    # The last three are damaged on purpose.
+    graphs = {"starch": good, "petal": onnx_product(weights[:, 1:]), "stray": good}
+    graphs |= {"empty": b"", "cut": good[:999], "small": onnx_product(weights[:75])}
+    models = local_frame(spark, graphs.items(), SCHEMAS["onnx_models"])
+    lines = Inputs(spark, odd_dir).table("vcf_lines")
+    dictionary = TraitDictionary({"petal": ["a", "b", "c"]}, {"starch": (10.0, 12.0), "cut": (0, 1), "d1": (0, 1)})
+    predicted = prediction.predict_with_onnx(spark, lines, models, dictionary, out_dir=str(tmp_path))
+
+    expected = Counter()
+    for sample in run_sql(genotypes_sql.VCF_GENOTYPE_MATRIX, odd_dir).to_pylist():
+        outputs, key = full_image(sample["codes"]).ravel() @ weights, (sample["file_id"], sample["sample_ord"])
+        expected.update([(*key, None, outputs[0] * 2 + 10), (*key, "abc"[outputs[1:].argmax()], None)])
+    assert rows_of(predicted, "file_id", "sample_ord", "level_name", "amount") == expected
+    refused = spark.read.parquet(f"{tmp_path}/predict/predict1/refused_traits").collect()
+    reasons = {"stray": "unknown_trait", "d1": "no_model", **dict.fromkeys(("empty", "cut", "small"), "not_runnable")}
+    assert {row.trait: row.reason.partition(":")[0] for row in refused} == reasons
+    wide = spark.read.csv(f"{tmp_path}/predict/predict1/result.csv", header=True, multiLine=True)
+    assert wide.columns[3:] == ["petal", "starch"] and 2 * wide.count() == expected.total()
+
+    monkeypatch.setattr("seedcast.models.base.MAX_MODEL_BYTES", 4 * len(good))
+    with pytest.raises(LimitError, match="together"):
+        load_onnx_models(spark, models)
+
+
+def test_a_network_scores_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr("seedcast.models.network.WINDOW_BYTES", 1 << 20)
+    draw, side = np.random.default_rng(0), 32
+    layers = [Layer("conv", draw.normal(size=16 * n_inputs * 9), np.zeros(16), 3, 1, 1) for n_inputs in (3, *[16] * 8)]
+    network = Network([*layers, Layer("linear", draw.normal(size=16 * side * side), np.zeros(1))], side)
+    tracemalloc.start()
+    outputs = network.outputs(draw.integers(0, 3, (64, side * side)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert outputs.shape == (64, 1) and peak < 8 << 20

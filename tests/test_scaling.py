@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from odd_tables import day, header, variant
 from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from support import assert_same_rows, rows_of, run_sql
 
 from seedcast.errors import LimitError
 from seedcast.operators import genotype_checks, genotypes, joins
-from seedcast.operators.bounded import collect_bounded
+from seedcast.operators.bounded import collect_bounded, local_frame
 from seedcast.operators.joins import Lookup, likely_matches, salted_join
 from seedcast.operators.ordering import with_running
 from seedcast.operators.vcf import VcfFiles
-from seedcast.plans import evaluation, genotypes_sql, prediction, traits
+from seedcast.plans import datasets, evaluation, genotypes_sql, prediction, traits
 from seedcast.plans.inputs import Inputs
+from seedcast.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -59,6 +61,23 @@ def test_variants_are_recoded_once_and_never_shuffled_as_text(
     assert shuffles and not any(columns & {"line", "calls"} for columns in shuffles)
 
 
+def test_blocks_beyond_the_image_are_dropped_before_recoding_without_a_broadcast_index(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr("seedcast.operators.vcf.BLOCK_LINES", 10)
+    texts = [header("s"), *(variant("c", pos, "1/1") for pos in range(999))]
+    rows = [(1, number, line, day(0)) for number, line in enumerate(texts)]
+    seen = []
+    VcfFiles.index(local_frame(spark, rows, SCHEMAS["vcf_lines"])).summarise_variants(
+        lambda lines: seen.append(lines) or lines, ["calls"], first=16
+    )
+    assert seen[0].count() == 20
+
+
+def test_batching_recodes_no_call(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr(VcfFiles, "summarise_variants")
+    assert datasets.epoch_batches(spark, odd_dir).count()
+
+
 def test_prediction_shuffles_genotypes_once_and_scores_them_once(spark, small_dir, plan_of):
     plan = plan_of(prediction.top_candidates(spark, small_dir))
     assert sum(bool(columns & {"marks", "codes"}) for columns in shuffled_columns(plan)) == 1

@@ -10,7 +10,7 @@ from seedcast.operators.logs import QUANTITY_FOLDER
 from seedcast.operators.traits import TraitRoles
 from seedcast.plans import genotypes, logs, traits
 from seedcast.plans.inputs import Inputs
-from seedcast.sources.text_files import read_lines
+from seedcast.sources.text_files import path_key, read_lines, write_lines, write_sorted_parts
 from seedcast.sources.trait_files import read_trait_csv
 
 
@@ -43,6 +43,22 @@ def test_line_numbers_survive_a_change_in_how_files_are_split(spark, tmp_path, t
     assert rows_of(read, "line_no", "line") == Counter((number, str(number)) for number in range(1, 1001))
 
 
+def test_a_long_text_is_sorted_by_many_tasks_and_ends_as_one_file(spark, tmp_path):
+    lines = spark.range(5000).selectExpr("'a/b %' AS name", "-id AS line_no", "concat('\ufeff', id) AS line")
+    write_sorted_parts(lines, ["name"], f"{tmp_path}/parts")
+    assert len(list(tmp_path.glob("parts/*/*.txt"))) == 8
+    write_lines(lines, ["name"], f"{tmp_path}/whole")
+    assert len(list(tmp_path.glob("whole/*/*"))) == 1
+    read = read_lines(spark, f"{tmp_path}/whole", name=path_key("name"))
+    assert rows_of(read.selectExpr("name", "line_no - 5000", "line")) == rows_of(lines)
+
+
+def test_reading_text_stores_no_copy_of_it(spark, tmp_path):
+    (tmp_path / "lines").write_text("first\nsecond")
+    stored = [path for path in read_lines(spark, str(tmp_path)).inputFiles() if path.endswith(".parquet")]
+    assert spark.read.parquet(*stored).columns == ["path", "split_start", "shift"]
+
+
 def test_compressed_and_crlf_vcf_files(spark, tmp_path):
     lines = ["##fileformat=VCFv4.3", header("a", "b"), variant("c", 1, "1/1", "0/1"), variant("c", 2, "0/0", "1|1")]
     (tmp_path / "plain +1.vcf").write_bytes("\r\n".join(lines).encode())
@@ -59,7 +75,7 @@ def test_trait_csv_is_typed_by_role_and_numbered_in_file_order(spark, tmp_path,
     records = [f"{number:04d},{levels[number % 4]},other,{number if number % 5 else '4d'}" for number in range(200)]
     path = tmp_path / "traits.csv"
     path.write_bytes("\r\n".join(["acid,花.色,unused,starch", *records]).encode("gbk"))
-    read = read_trait_csv(spark, str(path), TraitRoles(("starch", "absent"), ("花.色",)))
+    read = read_trait_csv(spark, str(path), TraitRoles(("starch", "absent"), ("花.色",))).records
     assert read.dtypes == [("record_id", "bigint"), ("acid", "string"), ("starch", "double"), ("花.色", "string")]
     names = ["乗", '褐, "色"', None, " x "]
     assert set(rows_of(read)) == {(n + 1, f"{n:04d}", float(n) if n % 5 else None, names[n % 4]) for n in range(200)}
@@ -67,10 +83,20 @@ def test_trait_csv_is_typed_by_role_and_numbered_in_file_order(spark, tmp_path,
     assert rows_of(labels.where("record_id < 6"), "record_id", "label").keys() == {(1, 0), (2, 1), (4, 2), (5, 0)}
 
 
-def test_trait_csv_with_line_breaks_in_cells(spark, tmp_path):
+@pytest.mark.parametrize("note", ['"line one\nline two, more, x"', '"one line, ""quoted"""', 'a 5" pod'])
+def test_trait_csv_keeps_quoted_line_breaks_and_quarantines_ragged_records(spark, tmp_path, note):
+    lines = ["acid,notes,petal,starch", f"a,{note},红,1", "b,,white,2,surplus", "c,short", "", "d,,white,3", "e,,,"]
+    (tmp_path / "traits.csv").write_bytes("\n".join(lines).encode("gbk"))
+    labels = traits.convert_traits(spark, f"{tmp_path}/traits.csv", TraitRoles(("starch",), ("petal",)), str(tmp_path))
+    assert rows_of(labels, "record_id", "acid", "label") == {(1, "a", 0): 2, (4, "d", 1): 2}
+    ragged = spark.read.parquet(f"{tmp_path}/convert/convert1/ragged_records").collect()
+    assert {row.record_id: row.record.strip() for row in ragged} == {2: lines[2], 3: lines[3]}
+
+
+def test_a_level_may_hold_a_line_break(spark, tmp_path):
     path = tmp_path / "traits.csv"
     path.write_bytes('acid,petal\na,"褐\n色"\nb,x\n'.encode("gbk"))
-    read = read_trait_csv(spark, str(path), TraitRoles((), ("petal",)), multi_line=True)
+    read = read_trait_csv(spark, str(path), TraitRoles((), ("petal",))).records
     assert set(rows_of(read)) == {(1, "a", "褐\n色"), (2, "b", "x")}
 
 

@@ -11,7 +11,7 @@ from support import assert_same_rows, rows_of, run_sql
 from seedcast.operators.stores import GenotypeStore
 from seedcast.plans import evaluation, genotypes, genotypes_sql, prediction, streams, traits
 from seedcast.plans.inputs import Inputs
-from seedcast.storage import files
+from seedcast.storage import files, tables
 from seedcast.storage.tables import AppendTable, KeyedTable
 from seedcast.storage.workspace import shared_folder, stage, staging_scope, together
 
@@ -20,7 +20,8 @@ def pairs(spark, keys, value):
     return spark.range(*keys).selectExpr("id AS key", f"bigint({value}) AS value")
 
 
-def test_replacing_keys_across_compactions(spark, tmp_path, tight_limits):
+def test_replacing_keys_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 2)
     table = KeyedTable(spark, str(tmp_path), ["key"])
     for step in range(5):
         table.replace(pairs(spark, (step, step + 2), step), sources=spark.range(step, step + 1))
@@ -29,6 +30,26 @@ def test_replacing_keys_across_compactions(spark, tmp_path, tight_limits):
     assert rows_of(table.unseen(spark.range(7), "id")) == {(5,): 1, (6,): 1}
 
 
+def test_merging_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch):
+    def buckets(paths):
+        return {Path(path).parent.name for path in paths}
+
+    def add_up(rows):
+        return rows.groupBy("key").sum("value").toDF("key", "value")
+
+    monkeypatch.setattr(tables, "CHANGES_PER_COMPACTION", 2)
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 40_000)
+    table, one_key = KeyedTable(spark, str(tmp_path), ["key"]), pairs(spark, (7, 8), 1)
+    table.replace(pairs(spark, (0, 50_000), "id"))
+    before = set(table.read().inputFiles())
+    own = buckets(table.read(one_key.select("key")).inputFiles())
+    assert len(own) == 1 and len(buckets(before)) >= 8
+    for _ in range(2):
+        table.merge(one_key, add_up)
+    assert buckets(before ^ set(table.read().inputFiles())) == own and table.read_versioned().count() == 50_000
+    assert rows_of(table.read().where("key != value")) == {(7, 9): 1}
+
+
 def test_interrupted_change_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, (0, 50), 1))

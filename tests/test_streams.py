@@ -1,15 +1,18 @@
 """Streaming jobs end the same whatever the order of arrival, repeats across batches, or failures."""
 
+import shutil
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from support import assert_same_rows, rows_of, run_sql
 
-from seedcast.operators.genotypes import model_inputs
 from seedcast.plans import streams, streams_sql
 from seedcast.plans.inputs import Inputs
 from seedcast.storage import files
-from seedcast.storage.workspace import stage
+from seedcast.storage.workspace import together
 from seedcast.streaming.deliveries import DictionaryPublisher, RequestServer, SheetMerger, VcfTotals
 from seedcast.streaming.monitors import CheckpointRegistry, EpochMonitor, LogFollower
 
@@ -55,8 +58,7 @@ def test_a_late_line_can_give_or_take_a_valid_header(spark, inputs, tmp_path):
 
 
 def test_requests_are_served_once(spark, inputs, tmp_path, deliver_badly):
-    vcf, predictor = inputs.vcf_and_predictor()
-    job = RequestServer(spark, str(tmp_path), vcf.files(), stage(model_inputs(vcf)), predictor)
+    job = RequestServer(spark, str(tmp_path), *inputs.vcf_and_predictor())
     served = deliver_badly(job, inputs.table("predict_requests"), repeats=True)
     assert_same_rows(served, run_sql(streams_sql.STREAM_PREDICT_REQUESTS, inputs.data_dir))
     reasons = dict(job.refused.read().groupBy("reason").count().collect())
@@ -92,3 +94,26 @@ def test_checkpoint_registry(spark, inputs, tmp_path, deliver_badly):
 def test_log_progress(spark, inputs, tmp_path, deliver_badly):
     progress = deliver_badly(LogFollower(spark, str(tmp_path), inputs.roles()), inputs.table("log_lines"), repeats=True)
     assert_same_rows(progress, run_sql(streams_sql.STREAM_LOG_PROGRESS, inputs.data_dir))
+
+
+def test_a_second_backfill_adds_rows_with_earlier_and_equal_times(spark, odd_dir, tmp_path):
+    streamed = {
+        streams.stream_vcf_ingest: ("vcf_lines", "received_at"),
+        streams.stream_predict_requests: ("predict_requests", "requested_at"),
+        streams.stream_sheet_upsert: ("trait_sheets", "received_at"),
+        streams.stream_trait_dictionaries: ("phenotypes", "recorded_at"),
+        streams.stream_epoch_metrics: ("test_outputs", "logged_at"),
+        streams.stream_best_checkpoint: ("epoch_history", "logged_at"),
+        streams.stream_log_progress: ("log_lines", "logged_at"),
+    }
+
+    def backfill_twice(job, table, time):
+        partial_dir, out_dir = shutil.copytree(odd_dir, tmp_path / table), str(tmp_path / job.__name__)
+        latest_first = pq.read_table(f"{odd_dir}/{table}.parquet").sort_by([(time, "descending")])
+        pq.write_table(latest_first[::2], partial_dir / f"{table}.parquet")
+        before = job(spark, str(partial_dir), out_dir).toArrow()
+        after, sql = job(spark, odd_dir, out_dir).toArrow(), getattr(streams_sql, job.__name__.upper(), None)
+        assert_same_rows(after, run_sql(sql, odd_dir) if sql else job(spark, odd_dir).toArrow())
+        assert sorted(map(str, before.to_pylist())) != sorted(map(str, after.to_pylist()))
+
+    together(spark, *[partial(backfill_twice, job, *source) for job, source in streamed.items()])

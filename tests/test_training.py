@@ -1,21 +1,23 @@
 import math
+import shutil
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from odd_tables import day, header, variant, write_tables
-from support import assert_same_rows, code_matrix, full_image, run_layers, run_sql
+from support import assert_same_rows, code_matrix, full_image, rows_of, run_layers, run_sql
 
 from seedcast.errors import InputError
 from seedcast.models.linear import load_linear_models
 from seedcast.models.network import wire
-from seedcast.operators import metrics
+from seedcast.operators import histories, metrics
 from seedcast.plans import genotypes_sql, training, traits_sql
 from seedcast.plans.datasets_sql import DATASET_ROWS
 from seedcast.plans.inputs import Inputs
 from seedcast.training import baselines, blocks, epochs
 from seedcast.training.blocks import Task
-from seedcast.training.layout import compact_layout, parse_layout
+from seedcast.training.layout import bundled_layout, parse_layout
 from seedcast.training.network_model import NetworkLearner
 from seedcast.training.runs import TrainingRun
 
@@ -71,9 +73,9 @@ def ridge_minimum(codes, labels, decay):
 
 @pytest.fixture(scope="module")
 def one_gene_dir(tmp_path_factory):
-    """Traits that a single one of 60 markers decides."""
+    """Traits that a single one of 64 markers decides."""
     draw, n_samples = np.random.default_rng(3), 2000
-    codes = draw.choice(3, (60, n_samples), p=[0.4, 0.2, 0.4])
+    codes = draw.choice(3, (64, n_samples), p=[0.4, 0.2, 0.4])
     lines = [header(*(f"a{number}" for number in range(n_samples)))]
     lines += [variant("c", pos, *np.array(["1/1", "0/1", "0/0"])[own]) for pos, own in enumerate(codes)]
     records = [
@@ -83,7 +85,7 @@ def one_gene_dir(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("one_gene"),
         vcf_lines=[(1, number, line, day(0)) for number, line in enumerate(lines)],
-        marker_panel=[(f"c_{pos}", pos, "A", "G") for pos in range(60)],
+        marker_panel=[(f"c_{pos}", pos, "A", "G") for pos in range(64)],
         phenotypes=records,
         trait_roles=[("starch", "n"), ("petal", "p")],
     )
@@ -108,11 +110,12 @@ def test_models_do_as_well_as_the_best_marker_on_held_out_rows(spark, request, t
 
 def test_trained_models_point_at_the_gene(spark, one_gene_dir):
     top = training.trained_marker_importance(spark, one_gene_dir).toArrow().to_pandas().sort_values("marker_rank")
-    assert top.groupby("trait").snp_id.agg(["first", "size"]).values.tolist() == [["c_17", 3]] * 2
+    assert top.groupby("trait").snp_id.agg(["first", "size"]).values.tolist() == [["c_17", 4]] * 2
 
 
 def test_recorded_figures_are_those_of_the_saved_models(spark, small_dir):
-    run = TrainingRun.create(*Inputs(spark, small_dir).for_training()).train()
+    # With one batch, the mean over batches that a run records is the mean over rows.
+    run = TrainingRun.create(*Inputs(spark, small_dir).for_training(), epochs.Settings(batch_size=500)).train()
     tested = run.fitted().where("split = 'test'").withColumnRenamed("label", "truth")
     regression = metrics.regression_scores(tested.where("trait_role = 'n'"), ["trait"])
     regression = regression.withColumnRenamed("loss", "test_loss")
@@ -126,6 +129,61 @@ def test_recorded_figures_are_those_of_the_saved_models(spark, small_dir):
     assert all(sum(row.confusion) == row.n_test for row in run.evaluation.read().where("trait_role = 'p'").collect())
 
 
+def test_the_train_folder_holds_each_trait_s_evaluation(spark, small_dir, tmp_path):
+    report = training.train_evaluation_run(spark, small_dir, str(tmp_path)).collect()
+    run = TrainingRun(spark, f"{tmp_path}/train/train1")
+    levels = run_sql(traits_sql.TRAIT_LEVELS, small_dir).to_pandas()
+    recorded = histories.clean_history(run.epoch_history.read(), Inputs(spark, small_dir).roles())
+    best = histories.reported_epochs(recorded)
+    assert set(rows_of(best, "run_id", "trait", "best_epoch")) == {(1, row.trait, row.best_epoch) for row in report}
+    assert rows_of(run.curves.read()) == rows_of(histories.curves(recorded)) and len(report) == 10
+    cells = run.confusion.read().toArrow().to_pandas().sort_values(["truth_idx", "pred_idx"])
+    for row in report:
+        assert len(row.train_loss) == len(row.test_loss) == 5 and min(row.train_loss + row.test_loss) >= 0
+        if row.trait_role == "n":
+            assert len(row.mse) == 5 and {row.acc, row.level_names, row.support, row.confusion, row.percents} == {None}
+            continue
+        assert row.level_names == levels[levels.trait == row.trait].sort_values("level_idx").level_name.tolist()
+        counts = np.reshape(row.confusion, (len(row.level_names), -1))
+        assert counts.sum(axis=1).tolist() == row.support and row.r is None
+        assert row.acc[row.best_epoch - 1] == counts.trace() / row.n_test
+        percents = [math.floor(n / sum(own) * 100 + 0.5) if sum(own) else None for own in counts for n in own]
+        assert row.percents == percents
+        own = cells[cells.trait == row.trait]
+        assert own.n_rows.tolist() == row.confusion and own.true_level.unique().tolist() == row.level_names
+    assert spark.read.parquet(f"{run.folder}/quarantine").count() == Inputs(spark, small_dir).vcf().n_rejected
+
+
+@pytest.mark.parametrize("folder", ["one_gene_dir", "odd_dir"])
+def test_cross_validation_holds_out_whole_accessions_in_even_folds(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    predicted = with_codes(training.cross_validate_traits(spark, data_dir, str(tmp_path), n_folds=3), data_dir, "np")
+    scores = spark.read.parquet(f"{tmp_path}/validate/validate1/quantity_scores").where("fold IS NULL")
+    overall = dict(scores.select("trait", "mse").collect())
+    for trait, rows in predicted.groupby("trait"):
+        sizes = rows.groupby("fold").acid.nunique().reindex([1, 2, 3], fill_value=0)
+        assert sizes.max() - sizes.min() <= 1 and set(rows.n_accessions) == {sizes.sum()} == {rows.acid.nunique()}
+        assert rows.predicted.isna().eq(sizes.sum() == 1).all()
+        if trait in overall:
+            assert overall[trait] == pytest.approx(((rows.predicted - rows.label) ** 2).mean())
+        if sizes.sum() >= 1000:
+            second_fold_out = rows.assign(split=np.where(rows.fold == 2, "test", "train"))
+            model, marker = scores_of_model_and_best_marker(second_fold_out)
+            assert model > marker - 0.02
+
+
+def test_a_label_has_no_say_in_its_own_cross_validated_prediction(spark, one_gene_dir, tmp_path):
+    def predictions(data_dir):
+        rows = training.cross_validate_traits(spark, data_dir, n_folds=2, settings=epochs.Settings(epochs=1))
+        return rows.where("trait = 'starch'").orderBy("record_id").toArrow().to_pandas()
+
+    records = pq.read_table(f"{one_gene_dir}/phenotypes.parquet").sort_by("record_id")
+    changed = records.set_column(2, "starch", [[1.0, *records["starch"][1:].to_pylist()]])
+    pq.write_table(changed, shutil.copytree(one_gene_dir, tmp_path / "changed") / "phenotypes.parquet")
+    before, after = predictions(one_gene_dir), predictions(f"{tmp_path}/changed")
+    assert (before.predicted == after.predicted).equals(before.fold == before.fold[0])
+
+
 def test_a_stopped_run_continues_where_it_was(spark, small_dir, tmp_path, monkeypatch):
     uninterrupted = TrainingRun.create(*Inputs(spark, small_dir).for_training()).train()
     started, run_epoch = [], epochs.run_epoch
@@ -140,8 +198,8 @@ def test_a_stopped_run_continues_where_it_was(spark, small_dir, tmp_path, monkey
 
 
 def test_lost_blocks_and_separate_passes_change_nothing(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_RECORDS", 16)
-    sources, total = Inputs(spark, small_dir).for_training("n"), blocks.TrainingData.total
+    monkeypatch.setattr(blocks, "LANE_RECORDS", 16)
+    sources, total = Inputs(spark, small_dir).for_training("n"), blocks.TrainingData.run_pass
     expected = TrainingRun.create(*sources, epochs.Settings(epochs=2)).train().history.read().toArrow()
 
     def total_after_losing_the_cache(data, *arguments):
@@ -149,7 +207,7 @@ def test_lost_blocks_and_separate_passes_change_nothing(spark, small_dir, monkey
         return total(data, *arguments)
 
     monkeypatch.setattr(blocks, "FAN_IN_VALUES", 1)
-    monkeypatch.setattr(blocks.TrainingData, "total", total_after_losing_the_cache)
+    monkeypatch.setattr(blocks.TrainingData, "run_pass", total_after_losing_the_cache)
     assert_same_rows(TrainingRun.create(*sources, epochs.Settings(epochs=2)).train().history.read().toArrow(), expected)
 
 
@@ -190,9 +248,10 @@ def test_larger_training_sets_score_better(spark, medium_dir, tmp_path):
     ("job", "role"), [(training.linear_descent_quantity, "n"), (training.linear_descent_quality, "p")]
 )
 @pytest.mark.parametrize(("folder", "n_epochs"), [("small_dir", 100), ("odd_dir", 5), ("one_gene_dir", 5)])
-def test_descent_equals_adam_on_one_machine(spark, request, job, role, folder, n_epochs):
+def test_descent_equals_adam_on_one_machine(spark, request, tmp_path, job, role, folder, n_epochs):
     data_dir = request.getfixturevalue(folder)
-    curves = job(spark, data_dir, n_epochs=n_epochs).toArrow().to_pandas().sort_values("epoch")
+    curves = job(spark, data_dir, str(tmp_path), n_epochs=n_epochs).toArrow().to_pandas().sort_values("epoch")
+    saved = load_linear_models(spark.read.parquet(f"{tmp_path}/train/train1/models"))
     dataset = dataset_rows(data_dir, role)
     n_levels = run_sql(traits_sql.TRAIT_LEVELS, data_dir).to_pandas().groupby("trait").size()
     assert set(curves.trait) == set(dataset.trait)
@@ -214,15 +273,16 @@ def test_descent_equals_adam_on_one_machine(spark, request, job, role, folder, n
             mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
             weights = weights - 0.001 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         np.testing.assert_allclose(curves[curves.trait == trait].train_loss, losses[1:], rtol=1e-7, atol=1e-12)
+        np.testing.assert_allclose(saved[trait].outputs(np.uint8(codes - 1)), outputs, atol=1e-6)
         assert set(curves[curves.trait == trait].n_rows) == {len(rows)}
 
 
 @pytest.mark.parametrize(
-    ("folder", "gram_bytes"), [("medium_dir", 1 << 30), ("odd_dir", 1 << 30), ("odd_dir", 0), ("one_gene_dir", 0)]
+    ("folder", "sketch_values"), [("medium_dir", 1 << 23), ("odd_dir", 1 << 23), ("odd_dir", 0), ("one_gene_dir", 600)]
 )
-def test_ridge_reaches_the_minimum(spark, request, monkeypatch, tmp_path, folder, gram_bytes):
+def test_ridge_reaches_the_minimum(spark, request, monkeypatch, tmp_path, folder, sketch_values):
     data_dir = request.getfixturevalue(folder)
-    monkeypatch.setattr(baselines, "MAX_GRAM_BYTES", gram_bytes)
+    monkeypatch.setattr(baselines, "SKETCH_VALUES", sketch_values)
     fits = training.ridge_marker_effects(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
     fits = fits.set_index(["trait", "snp_id"])
     snp_ids = Inputs(spark, data_dir).panel().snp_ids
@@ -295,6 +355,16 @@ def test_convolutional_networks_learn(spark, medium_dir, tmp_path):
     assert tested.corr("predicted", "label") == pytest.approx(recorded, abs=1e-5) and recorded > 0.5
 
 
+def test_a_deep_layout_file_learns_both_roles_on_a_panel_that_fills_its_image(spark, one_gene_dir, tmp_path):
+    chain = [f"  CNN_Block.{at}: ({4 if at else 3}, 4, 3, 1, 1, 0)\n  ReLU_.{at}: ()" for at in range(12)]
+    (tmp_path / "deep.yaml").write_text("\n".join(["model:", *chain, "  Linear_.1: (256, num_classes, 0)"]))
+    history = training.train_conv_network(
+        spark, one_gene_dir, layout_path=f"{tmp_path}/deep.yaml", settings=epochs.Settings(side=8)
+    )
+    best = {row.trait: row for row in history.where("kept").collect()}
+    assert best["starch"].r > 0.9 and best["petal"].acc > 0.97
+
+
 @pytest.mark.parametrize(
     ("old", "new"),
     [
@@ -307,4 +377,4 @@ def test_convolutional_networks_learn(spark, medium_dir, tmp_path):
 )
 def test_unusable_layouts_are_refused(old, new):
     with pytest.raises(InputError):
-        parse_layout(compact_layout().replace(old, new), 2, 206)
+        parse_layout(bundled_layout("compact").replace(old, new), 2, 206)

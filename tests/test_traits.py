@@ -15,7 +15,7 @@ from seedcast.errors import InputError
 from seedcast.functions.text import csv_cells, csv_records
 from seedcast.operators.bounded import local_frame
 from seedcast.operators.dictionary import TraitDictionary
-from seedcast.plans import streams, traits, traits_sql
+from seedcast.plans import datasets, streams, traits, traits_sql
 
 BLANK = {"", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "null", "NULL", "None"}
 
@@ -172,3 +172,16 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 def test_strict_mode_fails_on_accessions_without_genotype(spark, odd_dir):
     with pytest.raises(InputError, match="no genotype"):
         traits.unmatched_samples(spark, odd_dir, strict=True)
+
+
+def test_levels_too_many_to_collect_are_labelled_saved_and_split_alike(spark, odd_dir, tmp_path, monkeypatch):
+    def labels_and_batches():
+        labels = traits.trait_conversion_run(spark, odd_dir, str(tmp_path))
+        return rows_of(labels), rows_of(datasets.epoch_batches(spark, odd_dir, epochs=1))
+
+    collected = labels_and_batches()
+    with monkeypatch.context() as patch:
+        patch.setattr("seedcast.operators.dictionary.MAX_ENTRIES", 6)
+        assert labels_and_batches() == collected
+    first, second = (TraitDictionary.load(spark, f"{tmp_path}/convert/convert{run}/configs") for run in (1, 2))
+    assert first == second and sum(map(len, first.levels.values())) > 6
