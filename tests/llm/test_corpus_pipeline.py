@@ -10,7 +10,8 @@ ITEM = prose("item", 30, "de")
 
 def write_tables(spark, folder, rows):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    local_frame(spark, [(1, ITEM), (2, None)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = local_frame(spark, [(1, ITEM), (2, None)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -41,7 +41,8 @@ def unnamed_page(at):
         ("<p>a<b>b</b> &amp;lt; &#233;&nbsp;\n c<br>d<p>1 < 2", "ab &lt; é c\nd\n1 < 2"),
         ("<title>t</title><SCRIPT>'</p>'</SCRIPT><!-- <p>x --><p title='a>b'>kept<style>p{", "kept"),
         ("<nav>m</nav><header>h</header><article><header><h1>T</h1></header>b<aside>s</aside></article>f", "T\nb"),
-        ("<main><p>a<div class=adSlot>buy</div><form>f</form><p>b<button>c</button><span hidden>d</span></main>", "a\nb"),
+        ("<main><p>a<div class=adSlot>buy</div><form>f</form><p>b</main>", "a\nb"),
+        ("<p>a<button>b</button><span hidden>c</span>d", "ad"),
         ("<div class='page has-sidebar'><p>a</div><div id=comments><article>a long reply</article></div>", "a"),
         ("<form><div class=menu>m</div><ul><li>one<li>two</ul><p>three</form>", "one\ntwo\nthree"),
         ("<article><section>a</section><section><table><tr><td>b<td>c</table></section></article>", "a\nb\nc"),
@@ -73,19 +74,21 @@ def test_the_template_finds_an_article_that_no_name_gives_away(spark, request, l
 def test_the_class_of_a_repeated_record_nests_in_that_of_the_page(spark):
     pages = pages_of(spark, [(at, f"http://farm.example/{at}", unnamed_page(at)) for at in range(15)])
     page, *inner = Template.from_json(html_extraction.deduce_templates(pages).first().template).classes
-    assert page.outer == [] and sorted((len(members.tokens), members.outer) for members in inner) == [(1, [0]), (3, [0])]
+    assert page.outer == []
+    assert sorted((len(members.tokens), members.outer) for members in inner) == [(1, [0]), (3, [0])]
 
 
 def test_copies_and_much_quoted_lines_are_not_taken_for_template(spark):
     texts = [[prose("same"), f"seen {at} times"] for at in range(6)]
     texts += [[prose(at), *["A much quoted line."] * (at % 4 > 0)] for at in range(6, 18)]
-    rows = [(at, f"http://{'ab'[at > 5]}.example/", f"<div><p>{'<p>'.join(text)}</div>") for at, text in enumerate(texts)]
+    rows = [(at, f"//{'ab'[at > 5]}.example/", f"<div><p>{'<p>'.join(text)}</div>") for at, text in enumerate(texts)]
     extracted = by_id(html_extraction.extract(pages_of(spark, rows)), "page_id")
     assert [extracted[at].text.split("\n") for at in range(18)] == texts
 
 
 def test_odd_rows_pass_through_and_an_empty_table_stays_empty(spark):
-    rows = [(1, None, None), (1, None, None), (2, "", ""), (3, "no url", f"<p>{LONG_TEXT}"), (None, "//x", "\U0001f331")]
+    rows = [(1, None, None), (1, None, None), (2, "", ""), (3, "no url", f"<p>{LONG_TEXT}")]
+    rows.append((None, "//x", "\U0001f331"))
     assert sorted(map(tuple, html_extraction.extract(pages_of(spark, rows)).collect()), key=str) == [
         (1, None, "", 0),
         (1, None, "", 0),

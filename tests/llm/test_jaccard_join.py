@@ -18,7 +18,7 @@ SETS = st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_si
 
 def brute_force(texts, n_words, threshold):
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(text[at : at + n_words]) for at in range(max(len(text) - n_words + 1, bool(text)))} for text in split]
+    sets = [{tuple(own[at : at + n_words]) for at in range(max(len(own) - n_words + 1, bool(own)))} for own in split]
     components, n_links = list(range(len(texts))), [0] * len(texts)
     for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
         if (shared := len(ours & theirs)) and shared >= threshold * (len(ours) + len(theirs) - shared):

@@ -43,7 +43,8 @@ def test_more_iterations_fit_the_training_text_better(labelled, model):
 
 
 def test_unseen_texts_are_identified_by_all_their_words(spark, model):
-    texts = [prose("new", 8, lang) for lang in SYLLABLES] + [prose(1, 9, "fr").upper(), prose(2, 3000, "de") + LONG_TEXT]
+    texts = [prose("new", 8, lang) for lang in SYLLABLES]
+    texts += [prose(1, 9, "fr").upper(), prose(2, 3000, "de") + LONG_TEXT]
     rows = by_id(language.identify(documents(spark, texts), model))
     assert model.languages == ["de", "en", "fr"]
     assert [rows[at].lang_pred for at in range(5)] == ["en", "de", "fr", "fr", "en"]

@@ -36,7 +36,8 @@ def test_a_step_follows_the_gradient_of_the_likelihood():
     contexts, outcomes = rng.integers(1 << 32, size=(4, 9), dtype=np.uint32), rng.integers(N_OUTCOMES, size=9)
 
     def likelihood(nudge):
-        return math.log(10) * Predictor(masses, weights + nudge).log10_probabilities(contexts, outcomes).sum(dtype=float)
+        nudged = Predictor(masses, weights + nudge)
+        return math.log(10) * nudged.log10_probabilities(contexts, outcomes).sum(dtype=float)
 
     nudges = 0.01 * np.eye(weights.size, dtype=np.float32).reshape(-1, *weights.shape)
     learner = Predictor(masses, weights.copy())

@@ -28,7 +28,8 @@ def test_the_suffix_array_finds_what_a_plain_search_finds(text, patterns, data):
     patterns += [text[data.draw(st.integers(0, 40)) :][:length] for length in (8, 9, 12, 13, 30)]
     ended = np.frombuffer(text.encode() + b"\xff", np.uint8)
     found = find_patterns(ended, np.arange(len(text)), *byte_view(pa.array(patterns)))
-    expected = [(at, n) for at in range(len(text)) for n, part in enumerate(patterns) if part and text.startswith(part, at)]
+    sought = [(number, pattern) for number, pattern in enumerate(patterns) if pattern]
+    expected = [(at, number) for at in range(len(text)) for number, pattern in sought if text.startswith(pattern, at)]
     assert sorted(zip(*found)) == expected
 
 

@@ -1,5 +1,3 @@
-import os
-
 import numpy as np
 import pytest
 from corpora import LONG_TEXT, ODD_TEXTS, by_id, documents, ids_of, prose
@@ -57,8 +55,7 @@ def test_without_anything_to_tell_classes_apart_all_texts_score_alike(spark, lab
     assert [row.predicted for row in rows] == [predicted] * 3
 
 
-def test_the_job_finds_most_held_out_toxic_documents(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    scored = jobs.score_toxicity(spark, data_dir).join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
+def test_the_job_finds_most_held_out_toxic_documents(spark, large_dir):
+    scored = jobs.score_toxicity(spark, large_dir).join(jobs.read_table(spark, large_dir, "labels"), "doc_id")
     truth, predicted = np.array(scored.where("held_out").select("toxic", "predicted").collect()).T
     assert predicted[truth == 1].mean() >= 0.85 and predicted[truth == 0].mean() <= 0.01
