@@ -13,6 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ SAVED_BYTES = (1, 2, 3, 4, 5, 6)
 N_FEATURES = 2 * len(SAVED_BYTES) + 2
 TOXIC_WORDS, ORDINARY_WORDS, CANDIDATE_WORDS = 2_000, 12_000, 200_000
 MAX_WORD_BYTES = 40
-# The log likelihood ratio that a word's lean towards toxic documents must reach.
-MIN_EVIDENCE = 8.0
+STEM_LENGTHS = (4, 5, 6, 7)
+MIN_EVIDENCE, MIN_ODDS_RATIO = 8.0, 8.0
 CALIBRATION_FOLDS = 4
 RIDGE = 0.03
 # zstandard stores a very short input as it is. Margins that compress to almost nothing make it look for matches.
@@ -60,6 +61,20 @@ def _tallies(savings: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.column_stack(columns)
 
 
+def _evidence(in_ordinary: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """The log likelihood ratio of each string's lean towards toxic documents; 0 unless the lean is sure and strong."""
+    usual = (in_toxic.sum() + 1) / (in_toxic.sum() + in_ordinary.sum() + 2)
+    share = np.clip(in_toxic / np.maximum(in_toxic + in_ordinary, 1), 1e-9, 1 - 1e-9)
+    evidence = in_toxic * np.log(share / usual) + in_ordinary * np.log((1 - share) / (1 - usual))
+    return evidence * (evidence >= MIN_EVIDENCE) * (share * (1 - usual) >= MIN_ODDS_RATIO * usual * (1 - share))
+
+
+def _content(strings: np.ndarray, merit: np.ndarray, size: int) -> bytes:
+    """The `size` strings of most merit. The best come last, where references to them are shortest."""
+    best = np.argsort(merit, kind="stable")[-size:]
+    return f" {' '.join(strings[best[merit[best] > 0]])} ".encode()
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     """The contents of the two dictionaries."""
@@ -69,19 +84,20 @@ class Dictionaries:
 
     @classmethod
     def train(cls, words: np.ndarray, in_ordinary: np.ndarray, in_toxic: np.ndarray) -> "Dictionaries":
-        """Choose from `words` by the numbers of ordinary and toxic documents that hold each."""
-        usual = (in_toxic.sum() + 1) / (in_toxic.sum() + in_ordinary.sum() + 2)
-        share = np.clip(in_toxic / np.maximum(in_toxic + in_ordinary, 1), 1e-9, 1 - 1e-9)
-        evidence = in_toxic * np.log(share / usual) + in_ordinary * np.log((1 - share) / (1 - usual))
-        # Odds eight times the usual ones keep out frequent words that lean only a little.
-        is_toxic = (evidence >= MIN_EVIDENCE) & (share * (1 - usual) >= 8 * usual * (1 - share))
-
-        def content(merit: np.ndarray, size: int) -> bytes:
-            """The best words come last, where references to them are shortest."""
-            best = np.argsort(merit, kind="stable")[-size:]
-            return f" {' '.join(words[best[merit[best] > 0]])} ".encode()
-
-        return cls(content(evidence * is_toxic, TOXIC_WORDS), content(in_ordinary * ~is_toxic, ORDINARY_WORDS))
+        """Choose from `words` by the numbers of ordinary and toxic documents that hold each.
+
+        Stems pool the evidence of all words that start with them, so a family of rare words is learned as well.
+        """
+        listed, lengths = pa.array(words, pa.string()), np.array([len(word) for word in words])
+        cut = [pc.utf8_slice_codeunits(listed.filter(lengths > length), 0, length) for length in STEM_LENGTHS]
+        owners = np.concatenate([np.flatnonzero(lengths > length) for length in STEM_LENGTHS])
+        encoded = pa.concat_arrays(cut).dictionary_encode()
+        stems, stem_of = encoded.dictionary.to_numpy(False), encoded.indices.to_numpy()
+        by_stem = _evidence(*(np.bincount(stem_of, counts[owners]) for counts in (in_ordinary, in_toxic)))
+        by_word, usual = _evidence(in_ordinary, in_toxic), in_ordinary.copy()
+        usual[by_word > 0] = usual[owners[by_stem[stem_of] > 0]] = 0
+        toxic = _content(stems, by_stem, TOXIC_WORDS) + _content(words, by_word, TOXIC_WORDS)
+        return cls(toxic, _content(words, usual, ORDINARY_WORDS))
 
     def measurer(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from texts to their tallies."""

@@ -25,7 +25,8 @@ def model(spark):
 
 
 def test_each_dictionary_holds_the_words_of_its_own_class(model):
-    assert sorted(model.dictionaries.toxic.decode().split()) == sorted(INSULTS)
+    stems = {insult[:length] for insult in INSULTS for length in (*toxicity.STEM_LENGTHS, None)}
+    assert set(model.dictionaries.toxic.decode().split()) == stems
     assert " th " in model.dictionaries.ordinary.decode()
     assert not any(insult.encode() in model.dictionaries.ordinary for insult in INSULTS)
 
