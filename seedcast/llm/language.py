@@ -25,6 +25,8 @@ from seedcast.storage.workspace import stage
 UNDETERMINED = "und"
 LATTICE_BYTES = 1 << 19
 SMOOTHING = 0.1
+# A longer run is a ruler or encoded data, which says nothing about a language. It is scored but not learned from.
+MAX_TAUGHT_BYTES = 1024
 _IMPOSSIBLE = -1e30
 _LETTER = r"\p{L}"
 
@@ -83,7 +85,8 @@ def _count_runs(sample: DataFrame, pieces: Pieces) -> DataFrame:
         return to_lists(runs.cast(pa.binary()), counts)
 
     runs = F.explode(from_texts(lambda: cut, "array<binary>", F.col("text"))).alias("run")
-    return sample.select("language", runs).groupBy("language", "run").count()
+    words = sample.select("language", runs).where(F.length("run") <= MAX_TAUGHT_BYTES)
+    return words.groupBy("language", "run").count()
 
 
 def _expected_counts(run_counts: DataFrame, pieces: Pieces, log_probs: np.ndarray) -> np.ndarray:

@@ -112,6 +112,14 @@ class Layout:
 
         return max((element for element, place in self.places.items() if place.slot is element), key=merit)
 
+    def opening(self, slot: Element, before: list[Block]) -> list[Block]:
+        """The last headline `before` a slot, with the lead that follows it if one container wraps them all."""
+        at = next((at for at in reversed(range(len(before))) if before[at].parent.tag == "h1"), None)
+        if at is None:
+            return []
+        wrapper = self.places[before[at].parent].slot
+        return before[at:] if wrapper is slot.parent and wrapper.parent else before[at : at + 1]
+
     def tokens(self) -> Iterator[tuple[int, int, int, int, bool, int, float]]:
         """Each distinct token: itself, its count, first position, parent, whether it is text, its slot and share."""
         first = {node.token: node for node in (*reversed(self.page.elements), *reversed(self.page.blocks))}
@@ -203,8 +211,7 @@ class Template:
         varying = [block for block in layout.blocks if block.token not in own_texts]
         blocks = [block for block in varying if slot.holds(block)]
         if blocks and not any(block.parent.tag == "h1" for block in blocks):
-            headlines = [block for block in varying if block.parent.tag == "h1" and block.position < slot.position]
-            blocks = headlines[-1:] + blocks
+            blocks = layout.opening(slot, [block for block in varying if block.position < slot.position]) + blocks
         return "\n".join(block.text for block in blocks)
 
 

@@ -46,6 +46,7 @@ def unnamed_page(at):
         ("<div class='page has-sidebar'><p>a</div><div id=comments><article>a long reply</article></div>", "a"),
         ("<form><div class=menu>m</div><ul><li>one<li>two</ul><p>three</form>", "one\ntwo\nthree"),
         ("<article><section>a</section><section><table><tr><td>b<td>c</table></section></article>", "a\nb\nc"),
+        ("<div id=c><h1>T</h1><div id=a>lead</div><div id=b>longer body</div></div>x", "T\nlead\nlonger body"),
         ("<footer>only furniture</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
     ],
