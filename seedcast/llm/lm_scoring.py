@@ -27,7 +27,7 @@ SHIPPED_WORDS = 1 << 19
 SHIPPED_WORD_BYTES = 32
 WEIGHT_SLICES = 256
 # Counted as earlier uses of every row, so that the first steps are not the largest by far.
-_PRIOR_USES = 16.0
+_PRIOR_USES = np.float32(16)
 
 
 @dataclass(frozen=True)
@@ -161,8 +161,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
     `score` is the model's log10 probability of the whole text, in which the words of an outcome share its probability
-    by their smoothed counts. `base_score` is that of the add-half unigram model, and `n_known` counts the tokens seen in
-    training. A null or empty text is the end token alone. Null and repeated ids pass through.
+    by their smoothed counts. `base_score` is that of the add-half unigram model, and `n_known` counts the tokens seen
+    in training. A null or empty text is the end token alone. Null and repeated ids pass through.
     """
     score_block = _block_scorer(model)
     schema = "n_tokens bigint, log_counts double, log_scale double, rare_words array<string>"

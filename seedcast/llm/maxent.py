@@ -71,7 +71,9 @@ def contexts_of(tokens: Tokens, outcomes: np.ndarray) -> np.ndarray:
     one_back = previous(outcomes)
     two_back = previous(one_back)
     features = np.stack([one_back, one_back * (N_OUTCOMES + 1) + two_back, two_back, previous(endings)])
-    return (features * len(features) + np.arange(len(features), dtype=np.uint32)[:, None]) * _HASH_FACTOR
+    features *= len(features)
+    features += np.arange(len(features), dtype=np.uint32)[:, None]
+    return np.multiply(features, _HASH_FACTOR, out=features)
 
 
 class Predictor:
@@ -85,13 +87,14 @@ class Predictor:
 
     def _forward(self, contexts: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The weight rows of each feature, the branch probabilities of each softmax, and where the true ones are."""
-        nodes, n_rows = _NODES.take(outcomes, axis=1), len(self.weights)
-        rows = ((contexts[:, None] >> (33 - n_rows.bit_length())) + nodes & n_rows - 1).reshape(len(contexts), -1)
+        outcomes, n_rows = outcomes.astype(np.intp), len(self.weights)
+        nodes, first_rows = _NODES.take(outcomes, axis=1), (contexts >> (33 - n_rows.bit_length())).astype(np.intp)
+        rows = ((first_rows[:, None] + nodes) & (n_rows - 1)).reshape(len(contexts), -1)
         logits = self._biases.take(nodes.ravel(), axis=0)
         for feature_rows in rows:
             logits += self.weights.take(feature_rows, axis=0)
         chances = np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
-        chances /= np.einsum("ij->i", chances)[:, None]
+        chances *= np.reciprocal(np.einsum("ij->i", chances))[:, None]
         return rows, chances, np.arange(0, chances.size, FAN_OUT) + _BRANCHES.take(outcomes, axis=1).ravel()
 
     def log10_probabilities(self, contexts: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
@@ -106,14 +109,15 @@ class Predictor:
 
         A batch takes tokens from all over the block, since those of one text would all pull the same way.
         """
-        # As complex numbers, two weights are updated at a time.
-        pairs, in_row = self.weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+        # As complex numbers, two columns of weights are updated at a time.
+        column_pairs = list(self.weights.view(np.complex64).T)
         n_batches = -(-len(outcomes) // BATCH_TOKENS)
         for batch in (slice(first, None, n_batches) for first in range(n_batches)):
             rows, gradient, true = self._forward(contexts[:, batch], outcomes[batch])
             gradient.ravel()[true] -= 1
-            for feature_rows in rows:
-                np.add.at(uses, feature_rows, 1.0)
-                steps = gradient * (-learning_rate / np.sqrt(uses[feature_rows])).astype(np.float32)[:, None]
-                places = (feature_rows * len(in_row))[:, None] + in_row
-                np.add.at(pairs, places.ravel(), steps.view(np.complex64).ravel())
+            np.add.at(uses, rows.ravel(), uses.dtype.type(1))
+            rates = (-learning_rate / np.sqrt(uses.take(rows))).astype(np.float32, copy=False)
+            for feature_rows, feature_rates in zip(rows, rates):
+                steps = gradient * feature_rates[:, None]
+                for weights, own_steps in zip(column_pairs, steps.view(np.complex64).T):
+                    np.add.at(weights, feature_rows, own_steps)
