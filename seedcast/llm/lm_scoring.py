@@ -1,6 +1,6 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring texts with it; see `maxent`.
 
-Training is one epoch in a few rounds. In each, every task takes gradient steps on its share of that round's documents,
+Training is one epoch in a few phases. In each, every task takes gradient steps on its share of that phase's documents,
 and the changes are averaged slice by slice through a shuffle (McDonald and others, 2010). Word counts are exact and
 stay in a table: the most frequent travel with the tasks, and the rest are joined.
 """
@@ -32,10 +32,10 @@ _PRIOR_USES = np.float32(16)
 
 @dataclass(frozen=True)
 class Settings:
-    """The weight table has 2^`table_bits` rows. Every document is learned from in one of the `rounds`."""
+    """The weight table has 2^`table_bits` rows. Every document is learned from in one of the `phases`."""
 
     table_bits: int = 17
-    rounds: int = 2
+    phases: int = 2
     learning_rate: float = 0.5
 
 
@@ -92,7 +92,7 @@ def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"slice": [number], "change": [(total / n_tokens[number]).astype(np.float32).tobytes()]})
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, shortlist: pa.Array, masses: np.ndarray, weights: np.ndarray, learning_rate: float
 ) -> np.ndarray:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +128,9 @@ def train(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     masses = _outcome_masses(counts, shortlist)
 
     weights = np.zeros((1 << settings.table_bits, FAN_OUT), np.float32)
-    for number in range(settings.rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), settings.rounds) == number)
-        weights = _train_round(share, shortlist, masses, weights, settings.learning_rate)
+    for number in range(settings.phases):
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), settings.phases) == number)
+        weights = _train_phase(share, shortlist, masses, weights, settings.learning_rate)
     return LanguageModel(counts, totals["n_tokens"], totals["n_words"], frequent, shortlist, masses, weights)
 
 
