@@ -37,6 +37,8 @@ _HIDDEN = re.compile(
     r"""\shidden(?=$|[=/]|\s+[\w-]+=)|aria-hidden\s*=\s*["']?true|display\s*:\s*none|visibility\s*:\s*hidden""",
     re.IGNORECASE,
 )
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _DIGITS = str.maketrans("", "", "0123456789")
 
 
@@ -91,7 +93,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if raw and not self._muting:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._n_linked += len(self._parts[-1]) if self._in_link else 0
 
     def end_block(self) -> None:
@@ -127,8 +129,10 @@ class _Reader:
         elif tag in _BREAKS:
             self.end_block()
         elif self._muting:
-            if tag == self._muting[0]:
-                self._muting = self._muting[1:] if is_end else [*self._muting, tag]
+            if tag == self._muting[0] and is_end:
+                self._muting.pop()
+            elif tag == self._muting[0]:
+                self._muting.append(tag)
         elif not is_end and tag not in _VOID and (tag in _CONTROLS or _HIDDEN.search(attributes)):
             self._muting = [] if attributes.endswith("/") else [tag]
         elif tag == "a":

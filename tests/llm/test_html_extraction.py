@@ -48,6 +48,7 @@ def unnamed_page(at):
         ("<article><section>a</section><section><table><tr><td>b<td>c</table></section></article>", "a\nb\nc"),
         ("<div id=c><h1>T</h1><div id=a>lead</div><div id=b>longer body</div></div>x", "T\nlead\nlonger body"),
         ("<footer>only furniture</footer>", ""),
+        (f"&#{'1' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=lambda value: value[:24],
