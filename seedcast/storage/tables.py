@@ -192,7 +192,9 @@ class KeyedTable(AppendTable):
         if n_needed >= 2 * manifest.get("n_buckets", 1):
             crowded, manifest = set(n_changes), {**manifest, "n_buckets": n_needed}
         rows = self._current(_with_buckets(manifest, crowded)) if crowded else None
-        has_many_sources = len(manifest.get("sources", {}).get("parts", ())) > CHANGES_PER_COMPACTION
-        if crowded or has_many_sources:
-            sources = self._read(manifest, "sources") if has_many_sources else None
-            self._commit(_with_buckets(manifest, n_changes.keys() - crowded), rows, sources)
+        untouched, sources = _with_buckets(manifest, n_changes.keys() - crowded), None
+        if len(manifest.get("sources", {}).get("parts", ())) > CHANGES_PER_COMPACTION:
+            sources = self._read(manifest, "sources")
+            del untouched["sources"]
+        if rows is not None or sources is not None:
+            self._commit(untouched, rows, sources)

@@ -26,7 +26,7 @@ def test_replacing_keys_across_compactions(spark, tmp_path, monkeypatch):
     for step in range(5):
         table.replace(pairs(spark, (step, step + 2), step), sources=spark.range(step, step + 1))
         assert dict(table.read().collect()) == {key: min(key, step) for key in range(step + 2)}
-    assert table.read_versioned().count() == 6
+    assert table.read_versioned().count() == 6 and table.read_versioned("sources").count() == 5
     assert rows_of(table.unseen(spark.range(7), "id")) == {(5,): 1, (6,): 1}
 
 
