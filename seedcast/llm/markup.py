@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import zip_longest
 
 from xxhash import xxh3_64_intdigest
 
@@ -54,9 +55,9 @@ class Element:
     names: list[str]
     is_hidden: bool
     parent: "Element | None"
-    token: int
     position: int
     end: float = float("inf")
+    token: int = 0
 
     def holds(self, node: "Element | Block") -> bool:
         return self.position <= node.position < self.end
@@ -69,15 +70,15 @@ class Block:
     text: str
     n_unlinked: int
     parent: Element
-    token: int
     position: int
+    token: int = 0
 
 
 @dataclass
 class Page:
     """Elements and blocks in page order. The first element stands for the page itself."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element("div", [], False, None, 0, 0)])
+    elements: list[Element] = field(default_factory=lambda: [Element("div", [], False, None, 0)])
     blocks: list[Block] = field(default_factory=list)
 
     @property
@@ -98,8 +99,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            token, n_unlinked = _token(f"#{text}", self._current.token), max(len(text) - self._n_linked, 0)
-            self.page.blocks.append(Block(text, n_unlinked, self._current, token, self.page.n_nodes))
+            n_unlinked = max(len(text) - self._n_linked, 0)
+            self.page.blocks.append(Block(text, n_unlinked, self._current, self.page.n_nodes))
         self._parts, self._n_linked = [], 0
 
     def _close(self) -> str:
@@ -112,9 +113,7 @@ class _Reader:
         while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
             self._close()
         names = [name for _, *value in sorted(_NAMING.findall(attributes)) for name in "".join(value).split()]
-        # Numbers in a name, and all names but the first, tend to differ from page to page.
-        token = _token(f"<{tag} {''.join(names[:1]).translate(_DIGITS)}", self._current.token)
-        self._current = Element(tag, names, bool(_HIDDEN.search(attributes)), self._current, token, self.page.n_nodes)
+        self._current = Element(tag, names, bool(_HIDDEN.search(attributes)), self._current, self.page.n_nodes)
         self.page.elements.append(self._current)
         self._n_open[tag] += 1
 
@@ -139,6 +138,20 @@ class _Reader:
             self._in_link = not is_end
 
 
+def _name_tokens(page: Page) -> None:
+    """Numbers in a name, and all names but the first, tend to differ from page to page and are left out.
+
+    Layout boxes without any name are told apart by the element that they start with.
+    """
+    for element, following in zip_longest(page.elements[1:], page.elements[2:]):
+        role = "".join(element.names[:1]).translate(_DIGITS)
+        if not role and element.tag in ("div", "td") and following and following.position == element.position + 1:
+            role = f">{following.tag}"
+        element.token = _token(f"<{element.tag} {role}", element.parent.token)
+    for block in page.blocks:
+        block.token = _token(f"#{block.text}", block.parent.token)
+
+
 def read_page(html: str) -> Page:
     """Character references are decoded, and white space within a block becomes one space."""
     reader, read_to = _Reader(), 0
@@ -149,4 +162,5 @@ def read_page(html: str) -> Page:
             reader.tag(markup["tag"].lower(), bool(markup["end"]), markup["attributes"])
     reader.text(html[read_to:])
     reader.end_block()
+    _name_tokens(reader.page)
     return reader.page

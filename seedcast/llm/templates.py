@@ -10,6 +10,7 @@ Adverts and comments vary like the article does, so slots are also judged by wha
 
 import json
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
@@ -35,14 +36,17 @@ RECORD_WEIGHT, HEADLINE_WEIGHT = 0.2, 3.0
 MIN_VARYING = 0.05
 
 
+def _name_words(element: Element) -> set[str]:
+    names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in (element.tag, *element.names))
+    return {word for words in names for word in words if words[0] not in _MODIFIERS}
+
+
 def _furniture_words(element: Element, in_article: bool) -> set[str]:
-    found = set()
-    for name in (element.tag, *element.names):
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in _MODIFIERS:
-            is_own = in_article or words[0] in _ARTICLE_WORDS
-            found |= _FURNITURE_WORDS.intersection(words) - ({"header"} if is_own else set())
-    return found
+    """An article's own header is part of it."""
+    words = _name_words(element)
+    if "header" in words and (in_article or _ARTICLE_WORDS & (words | _name_words(element.parent))):
+        words.remove("header")
+    return words & _FURNITURE_WORDS
 
 
 class _Place(NamedTuple):
@@ -61,10 +65,10 @@ class Layout:
         self.counts = Counter(node.token for node in (*page.elements, *page.blocks))
         self._headlines = [element for element in page.elements if element.tag == "h1"]
         self._main = next((element for element in page.elements if element.tag == "main"), None)
-        self._prose_before = [0] * (page.n_nodes + 1)
-        for block in page.blocks:
-            self._prose_before[block.position + 1] = block.n_unlinked
-        self._prose_before = list(accumulate(self._prose_before))
+        self._positions = [block.position for block in page.blocks]
+        # A block that is mostly links is no prose, whatever stands between them.
+        prose_sizes = (block.n_unlinked * (2 * block.n_unlinked > len(block.text)) for block in page.blocks)
+        self._prose_before = list(accumulate(prose_sizes, initial=0))
 
         self.places = {page.elements[0]: _Place(page.elements[0], 1.0, False)}
         for element in page.elements[1:]:
@@ -90,14 +94,20 @@ class Layout:
         return _Place(element, 1.0, outer.in_article or element.tag in ("article", "main"))
 
     def _is_furniture(self, element: Element, in_article: bool) -> bool:
-        """A name does not count against a wrapper of the whole page, or of the headline and most of the prose."""
+        """Whether an element is named as furniture, or is a box of nothing but links.
+
+        A name does not count against a wrapper of the whole page, or of the headline and most of the prose.
+        """
         if self._main and element.holds(self._main):
             return False
         if element.is_hidden or element.tag in _FURNITURE_TAGS:
             return True
-        if not (element.names or element.tag in _FURNITURE_WORDS) or not _furniture_words(element, in_article):
+        if not element.names and element.tag not in CONTAINERS:
             return False
-        held = self._prose_before[min(element.end, self.page.n_nodes)] - self._prose_before[element.position]
+        first, last = (bisect_left(self._positions, position) for position in (element.position, element.end))
+        held = self._prose_before[last] - self._prose_before[first]
+        if not _furniture_words(element, in_article):
+            return element.tag == "div" and last - first > 1 and not held and self.page.blocks[first].parent.tag != "h1"
         if 2 * held <= self._prose_before[-1]:
             return True
         wraps_page = element.tag == "form" and element.position == 1 and element.end >= self.page.n_nodes

@@ -47,6 +47,9 @@ def unnamed_page(at):
         ("<form><div class=menu>m</div><ul><li>one<li>two</ul><p>three</form>", "one\ntwo\nthree"),
         ("<article><section>a</section><section><table><tr><td>b<td>c</table></section></article>", "a\nb\nc"),
         ("<div id=c><h1>T</h1><div id=a>lead</div><div id=b>longer body</div></div>x", "T\nlead\nlonger body"),
+        ("<table><tr><td><ul><li>left</ul><td><h1>T</h1><p>the story<td>right</table>", "T\nthe story"),
+        ("<article><p>see <a>this</a> too<div><p><a>One</a><p><a>Two</a></div></article>", "see this too"),
+        ("<header><h1>Site</h1></header><div class=post><header><h1>T</h1></header><p>story</div>", "T\nstory"),
         ("<footer>only furniture</footer>", ""),
         (f"&#{'1' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
         ("<div>" * 5000 + "deep", "deep"),
