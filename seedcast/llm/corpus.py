@@ -10,7 +10,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedcast.llm.arrays import slices
@@ -19,9 +19,10 @@ from seedcast.operators.joins import Lookup
 from seedcast.operators.ordering import top_per_group
 from seedcast.storage import files
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES, BATCH_BYTES = 4 << 20, 7 << 20
 FOLDS = 5
 MAX_LABELS = 500
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -34,6 +35,21 @@ def blocks(texts: pa.Array, limit: int | None = None) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + 1, limit or BLOCK_BYTES)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, send Python two blocks at a time.
+
+    Spark's default suits short rows. With documents, the copies of one batch take hundreds of MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise sit on the most memory that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def from_texts(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: str, texts: Column) -> Column:
     """A column of type `result`. Each task calls `prepare` once, and applies what it returns to every block."""
 
@@ -41,7 +57,11 @@ def from_texts(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: st
         convert = prepare()
         for batch in batches:
             yield pa.concat_arrays([convert(batch[block]) for block in blocks(batch)])
+            _release_memory()
+        del convert
+        _release_memory()
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result)(texts)
 
 
