@@ -81,7 +81,8 @@ def _leads(sketches: DataFrame, threshold: Fraction) -> DataFrame:
         "doc_id", "n_shingles", "n_needed", "item", "place < n_leading AS is_leading"
     )
     shared = stage(items.groupBy("item").count().where("count > 1").select("item"))
-    matched = salted_join(likely_matches(items, shared, ["item"]), shared, ["item"], "left_semi")
+    # Spark would move a semi join ahead of the bitmap, and shuffle all items once more.
+    matched = salted_join(likely_matches(items, shared, ["item"]), shared, ["item"])
     sets = matched.groupBy("doc_id", "n_shingles", "n_needed").agg(
         F.expr("count(*) AS n_shared"), F.expr("collect_list(item) FILTER (WHERE is_leading) AS items")
     )
