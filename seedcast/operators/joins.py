@@ -14,7 +14,7 @@ from seedcast.storage.workspace import stage_measured
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 1 << 17
 SALTED_KEYS = 10_000
-FILTER_WORDS = 1 << 21
+FILTER_WORDS = 1 << 19
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
@@ -86,11 +86,12 @@ def salted_join(
 def likely_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose keys are in `other`, and few others, so that a join that follows has little to shuffle.
 
-    The keys of `other` are hashed into a bitmap, which is broadcast and never has more than `FILTER_WORDS` rows.
-    Keys must have the same types on both sides. All rows of one key pass, or none.
+    Each key of `other` sets three bits in one word of a bitmap, which is broadcast and never has more than
+    `FILTER_WORDS` rows. Keys must have the same types on both sides. All rows of one key pass, or none.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    word_no, bit = f"pmod(shiftright({key_hash}, 6), {FILTER_WORDS}) AS word_no", f"shiftleft(1L, int({key_hash} & 63))"
-    bitmap = other.groupBy(F.expr(word_no)).agg(F.expr(f"bit_or({bit}) AS word"))
+    word_no = f"pmod(shiftright({key_hash}, 18), {FILTER_WORDS}) AS word_no"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12))
+    bitmap = other.groupBy(F.expr(word_no)).agg(F.expr(f"bit_or({bits}) AS word"))
     probed = rows.selectExpr("*", word_no).join(F.broadcast(bitmap), "word_no")
-    return probed.where(f"word & {bit} != 0").drop("word_no", "word")
+    return probed.where(f"~word & ({bits}) = 0").drop("word_no", "word")
