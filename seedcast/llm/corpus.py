@@ -65,6 +65,24 @@ def from_texts(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: st
     return F.arrow_udf(apply, result)(texts)
 
 
+def map_blocks(
+    docs: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Like `mapInArrow`, but each task's rows reach `convert` in blocks of bounded `text`."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch[block] for block in blocks(batch["text"]))
+            _release_memory()
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(cut(batches))
+        _release_memory()
+
+    _limit_batches(docs.sparkSession)
+    return docs.mapInArrow(apply, schema)
+
+
 def in_fold(fold: int) -> Column:
     """Whether the CRC-32 of a document's id, written as text, leaves this remainder. False without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seedcast.functions.arrow import to_lists
 from seedcast.llm.arrays import row_sums
-from seedcast.llm.corpus import blocks, from_texts, most_frequent, whole_text
+from seedcast.llm.corpus import from_texts, map_blocks, most_frequent, whole_text
 from seedcast.llm.maxent import FAN_OUT, N_OUTCOMES, SHORTLIST_WORDS, Predictor, Tokens, contexts_of, outcomes_of
 from seedcast.llm.words import positions_in
 from seedcast.operators.joins import salted_join
@@ -52,16 +52,12 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-    return (Tokens.of(batch["text"][block]) for batch in batches for block in blocks(batch["text"]))
-
-
 def _count_words(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _token_blocks(batches):
+    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in (Tokens.of(block["text"]) for block in blocks):
             yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.which)})
 
-    counted = texts.select("text").mapInArrow(count, "word string, count bigint")
+    counted = map_blocks(texts.select("text"), count, "word string, count bigint")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -95,9 +91,9 @@ def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _train_phase(
     texts: DataFrame, shortlist: pa.Array, masses: np.ndarray, weights: np.ndarray, learning_rate: float
 ) -> np.ndarray:
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor, uses, n_tokens = Predictor(masses, weights.copy()), np.full(len(weights), _PRIOR_USES), 0
-        for tokens in _token_blocks(batches):
+        for tokens in (Tokens.of(block["text"]) for block in blocks):
             outcomes = outcomes_of(tokens.distinct, shortlist)[tokens.which]
             predictor.learn(contexts_of(tokens, outcomes), outcomes, uses, learning_rate)
             n_tokens += len(outcomes)
@@ -106,7 +102,7 @@ def _train_phase(
             columns = [np.arange(WEIGHT_SLICES), np.full(WEIGHT_SLICES, n_tokens), [row.tobytes() for row in changes]]
             yield pa.record_batch(columns, ["slice", "n_tokens", "change"])
 
-    changes = texts.select("text").mapInArrow(learn, "slice bigint, n_tokens bigint, change binary")
+    changes = map_blocks(texts.select("text"), learn, "slice bigint, n_tokens bigint, change binary")
     means = changes.repartition("slice").mapInArrow(_average_changes, "slice bigint, change binary")
     updated = weights.copy()
     for number, change in means.collect():

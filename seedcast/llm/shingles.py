@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seedcast.functions.arrow import byte_view
 from seedcast.llm.arrays import GOLDEN, HashIndex, leading_bytes, mix, octets, offsets_of, ranges, row_sums
-from seedcast.llm.corpus import blocks, most_frequent
+from seedcast.llm.corpus import map_blocks, most_frequent
 from seedcast.llm.words import is_visible, word_spans
 from seedcast.storage.workspace import stage
 
@@ -93,15 +93,15 @@ def fit_shingler(texts: DataFrame, n_words: int) -> Shingler:
         shingles, surplus = np.unique(later[later == values[: len(later)]], return_counts=True)
         return pa.record_batch({"shingle": shingles, "count": surplus + MIN_LOCAL_COUNT - 1})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for block in (batch["text"][block] for batch in batches for block in blocks(batch["text"])):
-            held.append(Shingler(n_words).sets(block)[0])
+        for block in blocks:
+            held.append(Shingler(n_words).sets(block["text"])[0])
             if sum(map(len, held)) >= COUNTED_TOGETHER:
                 yield recurring(held)
         yield recurring(held)
 
-    counts = texts.select("text").mapInArrow(count, "shingle bigint, count bigint")
+    counts = map_blocks(texts.select("text"), count, "shingle bigint, count bigint")
     common = most_frequent(stage(counts.groupBy("shingle").agg(F.sum("count").alias("count"))), COMMON_SHINGLES)
     commonness = np.minimum(1 + np.log2(common["count"].to_numpy()) // 2, 15).astype(np.int64)
     return Shingler(n_words, HashIndex(common["shingle"].to_numpy()), commonness)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from seedcast.errors import InputError, LimitError
 from seedcast.functions.arrow import run_starts
 from seedcast.llm.arrays import binary_array, mix, offsets_of, slices
-from seedcast.llm.corpus import blocks, one_row_per_id, stored_bytes, whole_text
+from seedcast.llm.corpus import map_blocks, one_row_per_id, stored_bytes, whole_text
 from seedcast.llm.perfect_hash import PerfectHash
 from seedcast.llm.token_ids import TextEncoder
 from seedcast.llm.vocabularies import WORD_TOKENIZER, read_vocabulary
@@ -175,22 +175,22 @@ def write(docs: DataFrame, end_id: int, out_dir: str | None = None, tokenizer_pa
         raise FileExistsError(f"{out_dir}/manifest")
     folder = files.full_uri(spark, out_dir)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def encode(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         encoder = None
-        for block in (batch[block] for batch in batches for block in blocks(batch["text"])):
+        for block in blocks:
             encoder = encoder or TextEncoder(tokenizer_file)
             lists = encoder.encode(block["text"])
             ids = lists.flatten().to_numpy().astype("<u2" if max(encoder.n_ids - 1, end_id) < 1 << 16 else "<u4")
             lengths = lists.value_lengths().to_numpy()
             yield block["doc_id"].to_numpy(), lengths + 1, np.insert(ids, lengths.cumsum(), end_id)
 
-    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = encode(batches)
+    def write_shards(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = encode(blocks)
         for first in encoded:
             yield pa.RecordBatch.from_pylist([_write_shard(folder, chain([first], encoded))])
 
     texts = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text")).select("doc_id", whole_text())
     ordered = texts.repartitionByRange(_task_count(texts), "doc_id").sortWithinPartitions("doc_id")
-    shards = stage(ordered.mapInArrow(write_shards, _SHARD_SCHEMA))
+    shards = stage(map_blocks(ordered, write_shards, _SHARD_SCHEMA))
     start = F.sum("n_tokens").over(Window.orderBy("first_id")) - F.col("n_tokens")
     return TokenShards(folder, write_table(shards.withColumn("start", start), f"{out_dir}/manifest"))
