@@ -1,25 +1,29 @@
 """Token ids of blocks of texts, from a file of the tokenizers library."""
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from seedcast.functions.arrow import to_lists
 from seedcast.llm.arrays import regroup
 from seedcast.llm.words import Memo, split_words
 
-JOINED_BYTES = 1 << 12
-_DIVIDER = "~"
-_PROBE = " Two  words,\tit's\x0bMAÏS\x0c\r\n(1234) ~ 大豆 ́e. "
+# A plain word is Latin-1 letters, which no Unicode normalisation changes, and then perhaps some of these marks.
+_LETTER, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", "!,.:;?"
+_LETTERS = re.findall(_LETTER, bytes(range(256)).decode("latin-1"))
+_PROBE = f" Two  words,\tit's\x0bMAÏS\x0c\r\n(1234) ~ 大豆 ́e. {''.join(_LETTERS)}{_MARKS} camelCase... "
 
 
 class TextEncoder:
     """Encodes texts without special tokens, truncation or padding.
 
-    If the tokenizer drops white space and treats every word alike wherever it stands, it is asked about each distinct
-    word once, which is several times faster than encoding whole texts and gives the same ids.
+    A tokenizer that lower-cases, drops white space and splits letters from punctuation gives a word the same ids
+    wherever it stands. It is asked about each distinct word only once, and the letters of plain words go straight to
+    its model. That is over ten times faster than encoding whole texts, as any other tokenizer does.
     """
 
     def __init__(self, tokenizer_file: bytes):
@@ -29,34 +33,38 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = self._tokenizer.get_vocab_size()
-        self._id_type = np.uint16 if self.n_ids <= 1 << 16 else np.uint32
-        self._divider = self._encode_each([_DIVIDER]).values.to_pylist()
-        self._memo = Memo(self._encode_words, JOINED_BYTES) if self._works_by_word() else None
+        self._list_type = pa.list_(pa.uint16() if self.n_ids <= 1 << 16 else pa.uint32())
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._byte_spelling = {ord(letter): as_bytes(letter)[0][0] for letter in _LETTERS}
+        self._letters, self._others = Memo(self._encode_letters), Memo(self._encode_each, 1 << 12)
+        self._goes_by_word = self._can_go_by_word()
 
-    def _works_by_word(self) -> bool:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._encode_by_word(texts) if self._goes_by_word else self._encode_each(texts)
+
+    def _can_go_by_word(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        return (
-            len(self._divider) == 1
-            and all(token.split() == [token] for token in added)
-            and self._encode_each([_PROBE]).values == self._encode_each(_PROBE.split()).values
-        )
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.from_numpy_dtype(self._id_type)))
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """One call for many words, with a divider after each, unless a word itself yields the divider's id."""
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        ids = self._encode_each([f" {_DIVIDER} ".join([*listed, ""])]).values.to_numpy()
-        dividers = np.flatnonzero(ids == self._divider[0])
-        if len(dividers) != len(listed):
-            return self._encode_each(listed)
-        return to_lists(np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1)
+        if any(re.search(rf"\s|^({_LETTER}|[{_MARKS}])*$", token) for token in added):
+            return False
+        return self._encode_by_word(pa.array([_PROBE])) == self._encode_each(pa.array([_PROBE]))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._memo is None:
-            return pa.concat_arrays([self._encode_each([text]) for text in texts.to_pylist()])
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encode = self._tokenizer.encode_batch_fast
+        return pa.array((encode([text], add_special_tokens=False)[0].ids for text in texts.tolist()), self._list_type)
+
+    def _encode_letters(self, words: pa.Array) -> pa.ListArray:
+        tokenize, spelling = self._tokenizer.model.tokenize, self._byte_spelling
+        spelled = (word if word.isascii() else word.translate(spelling) for word in words.to_numpy(False))
+        return pa.array([[token.id for token in tokenize(word)] for word in spelled], self._list_type)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words, counts = split_words(texts)
-        known, which = self._memo.lookup(words)
-        return regroup(known.take(which), counts)
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary
+        is_plain = pc.match_substring_regex(distinct, f"^{_LETTER}+[{_MARKS}]*$")
+        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _MARKS)), "")
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(distinct, "".join(_LETTERS)), distinct)
+        (heads, head_at), (tails, tail_at) = self._letters.lookup(letters), self._others.lookup(rest)
+        halves = pa.concat_arrays([heads.take(head_at), tails.take(tail_at)])
+        paired = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+        return regroup(regroup(paired, np.full(len(distinct), 2)).take(encoded.indices), counts)

@@ -3,17 +3,20 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import ODD_TEXTS, documents, prose
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from seedcast.errors import InputError
 from seedcast.llm import corpus, jobs, token_shards
 from seedcast.llm.perfect_hash import PerfectHash
+from seedcast.llm.token_ids import TextEncoder
 from seedcast.llm.token_shards import Shard, TokenShards
-from seedcast.llm.vocabularies import WORD_TOKENIZER
+from seedcast.llm.vocabularies import WORD_TOKENIZER, read_vocabulary
 
 
 def tokenizer_path(name=WORD_TOKENIZER):
@@ -26,6 +29,16 @@ def expected_documents(texts, end_id, name=WORD_TOKENIZER):
     return list(zip(keys, accumulate(map(len, ids), initial=0), map(len, ids), ids))
 
 
+@pytest.fixture(scope="module")
+def library():
+    return Tokenizer.from_file(tokenizer_path())
+
+
+@pytest.fixture(scope="module")
+def encoder():
+    return TextEncoder(read_vocabulary(None, WORD_TOKENIZER))
+
+
 def unpacked(result):
     return sorted((*tuple(row)[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in result.collect())
 
@@ -58,6 +71,27 @@ def test_the_files_hold_the_ids_of_the_library_in_order(spark, tmp_path, monkeyp
     assert unpacked(shards.fetch(documents(spark, [(key, "") for key in wanted]))) == [expected[0], *expected[::7]]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(st.characters(codec="utf-8")) | st.text("aAsSéÉßÿµ×'.,!?1 \n\u0301\xa0"), min_size=1))
+def test_going_word_by_word_gives_the_ids_of_whole_texts(encoder, library, texts):
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_files_left_by_failed_attempts_are_never_read(spark, tmp_path, monkeypatch):
+    write_shard, texts = token_shards._write_shard, dict(enumerate(map(prose, range(9))))
+
+    def fail_after_writing(*arguments):
+        row = write_shard(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return row
+
+    monkeypatch.setattr(token_shards, "_write_shard", fail_after_writing)
+    shards = token_shards.write(documents(spark, texts.items()), 2, str(tmp_path))
+    assert len(list(tmp_path.glob("shards/*.ids"))) == 2 * shards.manifest.count()
+    assert unpacked(shards.scan()) == expected_documents(texts, 2)
+
+
 def test_shards_are_never_replaced_and_a_cut_payload_is_noticed(spark, tmp_path):
     shards = token_shards.write(documents(spark, [prose(1)]), 2, str(tmp_path))
     with pytest.raises(FileExistsError):
