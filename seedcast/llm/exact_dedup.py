@@ -77,12 +77,14 @@ def _variants(contents: DataFrame, chunker: Chunker) -> DataFrame | None:
     """Per document, the places where a name stands for other bytes than its first; None if no name does."""
     named = from_texts(lambda: chunker.named_chunks, "array<struct<name: bigint, chunk: binary>>", F.col("content"))
     chunks = contents.select("doc_id", F.posexplode(named)).select("doc_id", "pos", "col.*")
-    variant = F.row_number().over(Window.partitionBy("name").orderBy("chunk")) - 1
-    identifiers = chunks.select("name", "chunk").distinct().withColumn("variant", variant)
-    collisions, totals = stage_measured(identifiers.where("variant > 0"), n_rows="1")
-    if not totals["n_rows"]:
+    distinct = chunks.select("name", "chunk").distinct()
+    ambiguous, totals = stage_measured(distinct.groupBy("name").count().where("count > 1"), n_names="1")
+    if not totals["n_names"]:
         return None
-    places = likely_matches(chunks, collisions, ["name"]).join(collisions, ["name", "chunk"])
+    doubtful = stage(likely_matches(chunks, ambiguous, ["name"]))
+    variant = F.row_number().over(Window.partitionBy("name").orderBy("chunk"))
+    identifiers = doubtful.select("name", "chunk").distinct().withColumn("variant", variant)
+    places = salted_join(doubtful, identifiers.where("variant > 1"), ["name", "chunk"])
     return places.groupBy("doc_id").agg(F.expr("string(array_sort(collect_list(struct(pos, variant)))) AS variants"))
 
 
