@@ -94,9 +94,13 @@ def stored_bytes(rows: DataFrame, max_files: int) -> int | None:
     return sum(files.size(rows.sparkSession, unquote(uri)) for uri in uris) if 0 < len(uris) <= max_files else None
 
 
+def _join_keys(docs: DataFrame, key: Column, keys: Lookup, how: str) -> DataFrame:
+    wanted = F.broadcast(keys.table) if keys.fits_broadcast else keys.table
+    return docs.join(wanted, key == wanted[0], how)
+
+
 def _join_ids(docs: DataFrame, ids: Lookup, how: str) -> DataFrame:
-    wanted = F.broadcast(ids.table) if ids.fits_broadcast else ids.table
-    return docs.join(wanted, docs["doc_id"] == wanted["doc_id"], how)
+    return _join_keys(docs, docs["doc_id"], ids, how)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -104,6 +108,16 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return _join_ids(docs, Lookup.of(dropped.select("doc_id")), "left_anti")
 
 
+def row_digest() -> Column:
+    """The SHA-256 of a row's id and text, which tells rows apart also where ids are null or repeat."""
+    return F.unhex(F.sha2(F.concat(whole_text("doc_id"), F.lit(":"), whole_text()), 256))
+
+
+def without_digests(docs: DataFrame, digests: DataFrame) -> DataFrame:
+    """Like `without`, for a table whose one column holds values of `row_digest`."""
+    return _join_keys(docs, row_digest(), Lookup.of(digests.toDF("digest").distinct()), "left_anti")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make `doc_id` a key, for operators that refer to documents by it.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedcast.llm.arrays import HashIndex, offsets_of
-from seedcast.llm.corpus import from_texts, whole_text
+from seedcast.llm.corpus import from_texts, row_digest, whole_text, without_digests
 from seedcast.llm.edit_search import FOREIGN, WindowIndex, closest_stretch, pair_hashes
 from seedcast.llm.words import plain_words
 from seedcast.storage.workspace import stage
@@ -144,8 +144,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing."""
+    """The rows in which `find_leaks` finds nothing. Between passes only digests of the leaking rows are stored."""
+    leaking = []
     for matches, is_last in _searches(benchmark, settings):
-        docs = docs.where(F.size(matches) == 0)
-        docs = docs if is_last else stage(docs)
-    return docs
+        if not is_last:
+            leaking.append(stage(docs.where(F.size(matches) > 0).select(row_digest().alias("digest"))))
+    clean = docs.where(F.size(matches) == 0)
+    return without_digests(clean, reduce(DataFrame.union, leaking)) if leaking else clean

@@ -69,6 +69,18 @@ def test_items_are_found_anywhere_and_in_any_spelling(spark, monkeypatch, indexe
     assert ids_of(kept) == [doc_id for doc_id, _ in clean] and kept.columns == docs.columns
 
 
+def test_several_passes_store_no_text_and_spare_clean_rows_with_a_leaking_id(spark, monkeypatch, tight_limits):
+    stored, stage = [], decontamination.stage
+    monkeypatch.setattr(decontamination, "stage", lambda rows: stored.append(rows.columns) or stage(rows))
+    monkeypatch.setattr(decontamination, "INDEXED_BYTES", 400)
+    items = [(at, prose(at, 20)) for at in range(8)]
+    clean = [(7, prose("first")), (None, prose("second")), (None, None)]
+    docs = documents(spark, clean + [(doc_id, text) for _, text in items for doc_id in (7, None)])
+    kept = drop_leaks(docs, benchmark_of(spark, items)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(clean, key=str)
+    assert stored == [["digest"], ["digest"]]
+
+
 def test_empty_tables_leak_nothing(spark):
     assert find_leaks(documents(spark, []), benchmark_of(spark, [(1, prose(1))])).collect() == []
     assert ids_of(drop_leaks(documents(spark, [prose(1), None]), benchmark_of(spark, []))) == [0, 1]
