@@ -1,9 +1,9 @@
 """From raw documents to token ids: identify languages, drop copies, near copies and benchmark leaks, and encode.
 
 Every stage is a function of a session, the documents that the stage before kept, and the folder of input tables. All
-but the last return the columns they were given. Odd rows fare as follows. Texts that are null or have no letter go in
-the first stage. Rows without an id go in the second, where rows that share an id also become one. An empty table stays
-empty, and further columns pass through whatever their names.
+but the last return the columns they were given. Odd rows fare as follows. Texts that are null, have no letter or are
+in no learned language go in the first stage. Rows without an id go in the second, where rows that share an id also
+become one. An empty table stays empty, and further columns pass through whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from seedcast.storage.workspace import stage
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and keep the texts that are clearly in one of them."""
-    return language.keep_identified(docs, language.train(docs))
+    return language.keep_identified(docs, language.train(docs), min_familiarity=0.2)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ SMOOTHING = 0.1
 MAX_TAUGHT_BYTES = 1024
 _IMPOSSIBLE = -1e30
 _LETTER = r"\p{L}"
+_GUESS = "struct<lang_pred: string, score: double, familiarity: double>"
 
 
 def path_sums(lattice: Lattice, weights: np.ndarray, backward: bool = False) -> np.ndarray:
@@ -78,6 +79,26 @@ class LanguageModel:
 
         return log_likelihoods
 
+    def guesser(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A function from texts to the number of the likeliest language, its posterior and its familiarity.
+
+        Familiarity places a text's log likelihood per piece between that of a piece the language never saw (0) and that
+        of its usual pieces (1). A uniform model runs alongside, and its likelihood tells the number of pieces.
+        """
+        uniform = np.full(len(self.pieces), -np.log(len(self.pieces)), self.log_probs.dtype)
+        extended = LanguageModel(self.pieces, [*self.languages, "uniform"], np.column_stack([self.log_probs, uniform]))
+        log_likelihoods, unseen = extended.scorer(), self.log_probs.min(axis=0)
+        usual = np.average(self.log_probs, axis=0, weights=np.expm1(self.log_probs - unseen))
+
+        def guess(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            *likelihoods, by_chance = log_likelihoods(texts).T
+            best, greatest = np.argmax(likelihoods, axis=0), np.max(likelihoods, axis=0)
+            per_piece = greatest / np.maximum(by_chance / uniform[0], 1)
+            familiarity = np.clip((per_piece - unseen[best]) / (usual - unseen)[best], 0, 1)
+            return best, 1 / np.exp(likelihoods - greatest).sum(axis=0), familiarity
+
+        return guess
+
 
 def _count_runs(sample: DataFrame, pieces: Pieces) -> DataFrame:
     def cut(texts: pa.Array) -> pa.Array:
@@ -134,21 +155,20 @@ def train(
 
 def _guess(model: LanguageModel) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_GUESS)
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        log_likelihoods = model.scorer()
+        guess = model.guesser()
 
-        def guess(texts: pa.Array) -> pa.Array:
-            likelihoods, has_letter = log_likelihoods(texts), pc.match_substring_regex(texts, _LETTER)
-            best = pa.array(model.languages).take(likelihoods.argmax(axis=1))
-            posterior = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
-            fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
-            return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+        def describe(texts: pa.Array) -> pa.Array:
+            (best, *figures), has_letter = guess(texts), pc.match_substring_regex(texts, _LETTER)
+            fields = [pc.if_else(has_letter, pa.array(model.languages).take(best), UNDETERMINED)]
+            fields += [pc.if_else(has_letter, figure, 0.0) for figure in figures]
+            return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "familiarity"])
 
-        return guess
+        return describe
 
-    return from_texts(prepare, "lang_pred string, score double", whole_text())
+    return from_texts(prepare, _GUESS, whole_text())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -158,9 +178,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null or has no letter gets `und` and 0, as does every text if the model knows no language. Null and repeated ids
     pass through.
     """
-    return docs.select("doc_id", _guess(model).alias("guess")).select("doc_id", "guess.*")
+    return docs.select("doc_id", _guess(model).alias("guess")).select("doc_id", "guess.lang_pred", "guess.score")
+
 
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiarity: float = 0.0
+) -> DataFrame:
+    """The rows that reach both thresholds. A model without languages rejects only texts that have no letter.
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose score reaches `min_score`. A model without languages rejects only texts that have no letter."""
-    return docs.where(_guess(model)["score"] >= min_score if model.languages else whole_text().rlike(_LETTER))
+    A score only compares the learned languages with each other, so it may be high for a text that is in none of them.
+    Familiarity is near 0 for such a text, be it in another script or encoded data; see `LanguageModel.guesser`.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(_LETTER))
+    guess = _guess(model)
+    return docs.where((guess["score"] >= min_score) & (guess["familiarity"] >= min_familiarity))

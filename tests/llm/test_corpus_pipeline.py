@@ -28,6 +28,7 @@ def test_every_stage_drops_its_own_kind_of_document(spark, tmp_path):
         (8, "12 + 34", "de"),
         (9, LONG_TEXT, None),
         (None, prose(10), "en"),
+        (11, "Это обычный текст о погоде. " * 9, None),
     ]
     folder = write_tables(spark, tmp_path, rows)
     docs = given = spark.read.parquet(f"{folder}/documents.parquet")

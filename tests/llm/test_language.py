@@ -58,6 +58,15 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     assert ids_of(kept) == [3, 5, 6, 7, 8, 9, 10] and kept.columns == docs.columns
 
 
+def test_texts_in_no_learned_language_can_be_rejected(spark, model):
+    # The last of these is made-up encoded data.
+    foreign = ["大豆的产量很高，玉米也是。" * 9, "Это обычный текст о погоде. " * 9, "Zk9QX3V2Yk1xWjdKR1hwUTRWa0g=" * 9]
+    familiar = [*(prose("new", 8, lang) for lang in SYLLABLES), f"{prose('new', 200)} {foreign[1]}", LONG_TEXT]
+    docs = documents(spark, [*familiar, *foreign, None, ""])
+    assert ids_of(language.keep_identified(docs, model)) == list(range(8))
+    assert ids_of(language.keep_identified(docs, model, min_familiarity=0.2)) == list(range(5))
+
+
 def test_a_tie_goes_to_the_first_language_and_ids_pass_through(spark, model):
     tied = language.LanguageModel(model.pieces, ["aa", "bb"], model.log_probs.take([0, 0], axis=1))
     rows = language.identify(documents(spark, [(1, "word"), (1, "word"), (None, "word")]), tied).collect()
