@@ -10,17 +10,21 @@
 5. Tasks report link counts and a spanning forest, never pairs. The forests are merged into components.
 
 No step can lose a link. Shingles are compared by their 53-bit hash and their length.
+
+The links of a group of near copies grow with the square of its size, but few are needed to connect it. Where only
+components are wanted, a crowded hub is first joined within random blocks. Its largest component is then known, and
+only the sets outside of it still have to meet all others.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
 from itertools import pairwise
-from math import log
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedcast.errors import InputError
@@ -37,6 +41,9 @@ from seedcast.storage.workspace import stage
 # A block's load is its shingles, which bound a task's memory, and a surcharge per set, which bounds its pairs.
 BLOCK_LOAD = 1 << 20
 SET_SURCHARGE = 256
+# A hub with more blocks than this is crowded.
+FEW_BLOCKS = 4
+_VISIT = ["hub", "doc_id", "anchors"]
 _CELL = ["hub", "low_block", "high_block"]
 
 
@@ -104,14 +111,49 @@ def _visits(leads: DataFrame) -> DataFrame:
     return routed.groupBy("hub", "doc_id", "n_shingles").agg(F.collect_list("item").alias("anchors"))
 
 
-def _cells(visits: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every visit with its set, once for each block of its hub."""
-    n_blocks = F.ceil(F.sum(F.col("n_shingles") + SET_SURCHARGE) / BLOCK_LOAD).alias("n_blocks")
-    large_hubs = stage(visits.groupBy("hub").agg(n_blocks).where("n_blocks > 1"))
-    blocked = salted_join(visits, large_hubs, ["hub"], "left").fillna({"n_blocks": 1})
+def _load() -> Column:
+    return F.sum(F.col("n_shingles") + SET_SURCHARGE)
+
+
+def _seats(visits: DataFrame, large_hubs: DataFrame, few_blocks: float = inf) -> DataFrame:
+    """Every visit with its `block`, and the blocks from `first_met` to `last_met` that it is joined with.
+
+    In a hub of `few_blocks` at most, those are all. A larger hub is dealt into blocks twice, and each meets only
+    itself. A block of one deal shares sets with many of the other, so the two connect a large group by short paths.
+    """
+    sized = salted_join(visits, large_hubs, ["hub"], "left").fillna({"n_blocks": 1})
+    return (
+        sized.withColumn("is_crowded", F.col("n_blocks") > few_blocks)
+        .selectExpr("*", "explode(sequence(0L, bigint(is_crowded))) AS deal")
+        .selectExpr("*", "deal * n_blocks + pmod(xxhash64(doc_id, deal), n_blocks) AS block")
+        .selectExpr("*", "if(is_crowded, block, 0) AS first_met", "if(is_crowded, block, n_blocks - 1) AS last_met")
+        .select(*_VISIT, "block", "first_met", "last_met")
+    )
+
+
+def _remaining_seats(visits: DataFrame, roots: DataFrame) -> DataFrame:
+    """Seats at which any two sets of a hub meet, unless both are in its largest component by `roots`."""
+    known = visits.join(roots.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
+    known = stage(known.withColumn("root", F.coalesce("root", "doc_id")))
+    components = known.groupBy("hub", "root").agg(_load().alias("load"))
+    hubs = components.groupBy("hub").agg(
+        F.max(F.struct("load", "root"))["root"].alias("largest"),
+        F.ceil(F.max("load") / BLOCK_LOAD).alias("n_inside"),
+        F.ceil((F.sum("load") - F.max("load")) / BLOCK_LOAD).alias("n_outside"),
+    )
+    return salted_join(known, hubs.where("n_outside > 0"), ["hub"]).selectExpr(
+        *_VISIT,
+        "if(root = largest, n_outside + pmod(xxhash64(doc_id), n_inside), pmod(xxhash64(doc_id), n_outside)) AS block",
+        "0L AS first_met",
+        "n_outside + if(root = largest, 0, n_inside) - 1 AS last_met",
+    )
+
+
+def _cells(seats: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every seat with its set, once for each block that it meets."""
     return (
-        blocked.join(sets.hint("merge"), "doc_id")
-        .selectExpr("*", "pmod(xxhash64(doc_id), n_blocks) AS block", "explode(sequence(0L, n_blocks - 1)) AS other")
+        seats.join(sets.hint("merge"), "doc_id")
+        .selectExpr("*", "explode(sequence(first_met, last_met)) AS other")
         .selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
         .select(*_CELL, "block", "doc_id", "n_copies", "anchors", "shingles")
     )
@@ -142,35 +184,58 @@ def _cell_joiner(threshold: Fraction) -> Callable[[pa.Table], pa.Table]:
     return join_cell
 
 
-def _link(docs: DataFrame, n_words: int, min_similarity: float) -> DataFrame:
-    if n_words < 1 or not 0 < min_similarity <= 1:
-        raise InputError("shingles need at least one word, and the similarity must be above 0 and at most 1")
-    threshold, texts = Fraction(min_similarity).limit_denominator(1_000_000), docs.select("doc_id", whole_text())
-    shingler = fit_shingler(texts, n_words)
-    sketches = stage(_sketches(texts, shingler, threshold))
-    classes = stage(_classes(sketches))
-    representatives = without(sketches, classes.where("doc_id != representative"))
-    visits = stage(_visits(stage(_leads(representatives, threshold))))
-
-    def packed_sets(block: pa.Array) -> pa.Array:
-        shingles, sizes = shingler.sets(block)
-        return binary_array(shingles.view(np.uint8), 8 * offsets_of(sizes)).cast(pa.binary())
-
-    packed = from_texts(lambda: packed_sets, "binary", F.col("text")).alias("shingles")
-    sets = likely_matches(texts, visits, ["doc_id"]).select("doc_id", packed)
-    cells = _cells(visits, sets.join(classes.select("doc_id", "n_copies").hint("merge"), "doc_id"))
-    by_cell = cells.repartition(shuffle_partitions(cells), *_CELL).groupBy(*_CELL)
-    forests = stage(by_cell.applyInArrow(_cell_joiner(threshold), "node bigint, parent bigint, n_links bigint"))
-
-    roots = connected_components(forests.where("parent < node"))
-    linked = forests.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
-    joined = salted_join(classes, linked.withColumnRenamed("node", "representative"), ["representative"], "left")
-    return joined.selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(root, representative) AS component_id",
-        "coalesce(n_links, 0) + n_copies - 1 AS n_links",
-    )
+class _Join:
+    """A corpus with one row per id, routed to its hubs."""
+
+    def __init__(self, docs: DataFrame, n_words: int, min_similarity: float):
+        if n_words < 1 or not 0 < min_similarity <= 1:
+            raise InputError("shingles need at least one word, and the similarity must be above 0 and at most 1")
+        self._threshold = Fraction(min_similarity).limit_denominator(1_000_000)
+        self._texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+        self._shingler = fit_shingler(self._texts, n_words)
+        sketches = stage(_sketches(self._texts, self._shingler, self._threshold))
+        self._classes = stage(_classes(sketches))
+        representatives = without(sketches, self._classes.where("doc_id != representative"))
+        self._visits = stage(_visits(stage(_leads(representatives, self._threshold))))
+        hubs = self._visits.groupBy("hub").agg(F.ceil(_load() / BLOCK_LOAD).alias("n_blocks"))
+        self._large_hubs = stage(hubs.where("n_blocks > 1"))
+
+    def links(self) -> DataFrame:
+        forests = self._forests(_seats(self._visits, self._large_hubs), self._visits)
+        roots = connected_components(forests.where("parent < node"))
+        linked = forests.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
+        return self._per_document(linked, "coalesce(n_links, 0) + n_copies - 1 AS n_links")
+
+    def components(self) -> DataFrame:
+        forests = self._forests(_seats(self._visits, self._large_hubs, FEW_BLOCKS), self._visits)
+        roots = connected_components(forests.where("parent < node"))
+        crowded = self._large_hubs.where(F.col("n_blocks") > FEW_BLOCKS).select("hub")
+        if not crowded.isEmpty():
+            visits = salted_join(likely_matches(self._visits, crowded, ["hub"]), crowded, ["hub"])
+            if not (seats := stage(_remaining_seats(visits, roots))).isEmpty():
+                edges = self._forests(seats, seats).where("parent < node").select("node", "parent")
+                roots = connected_components(edges.union(roots.select("node", "root")))
+        return self._per_document(roots)
+
+    def _forests(self, seats: DataFrame, seated: DataFrame) -> DataFrame:
+        """Join all cells. Sets are made only for the documents that the stored table `seated` names."""
+        shingler = self._shingler
+
+        def packed_sets(block: pa.Array) -> pa.Array:
+            shingles, sizes = shingler.sets(block)
+            return binary_array(shingles.view(np.uint8), 8 * offsets_of(sizes)).cast(pa.binary())
+
+        packed = from_texts(lambda: packed_sets, "binary", F.col("text")).alias("shingles")
+        sets = likely_matches(self._texts, seated, ["doc_id"]).select("doc_id", packed)
+        cells = _cells(seats, sets.join(self._classes.select("doc_id", "n_copies").hint("merge"), "doc_id"))
+        by_cell = cells.repartition(shuffle_partitions(cells), *_CELL).groupBy(*_CELL)
+        return stage(by_cell.applyInArrow(_cell_joiner(self._threshold), "node bigint, parent bigint, n_links bigint"))
+
+    def _per_document(self, nodes: DataFrame, *more: str) -> DataFrame:
+        """Hand what is known of each representative in `nodes` to all documents of its class."""
+        known = nodes.withColumnRenamed("node", "representative")
+        joined = salted_join(self._classes, known, ["representative"], "left")
+        return joined.selectExpr("doc_id", "n_shingles", "coalesce(root, representative) AS component_id", *more)
 
 
 def link_similar(docs: DataFrame, n_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
@@ -181,11 +246,15 @@ def link_similar(docs: DataFrame, n_words: int = 5, min_similarity: float = 0.8)
     link if their Jaccard similarity is `min_similarity` or more. `component_id` is the smallest id that links reach.
     Rows without an id are left out, and rows that share one count once, with their greatest text.
     """
-    return _link(one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text")), n_words, min_similarity)
+    return _Join(one_row_per_id(docs.select("doc_id", "text")), n_words, min_similarity).links()
+
+
+def group_similar(docs: DataFrame, n_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
+    """The rows of `link_similar` without `n_links`, which spares comparing all pairs of many near copies."""
+    return _Join(one_row_per_id(docs.select("doc_id", "text")), n_words, min_similarity).components()
 
 
 def drop_similar(docs: DataFrame, n_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
-    """The document with the smallest id of each component of `link_similar`."""
+    """The document with the smallest id of each component of `group_similar`."""
     docs = one_row_per_id(docs)
-    linked = _link(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), n_words, min_similarity)
-    return without(docs, linked.where("doc_id != component_id"))
+    return without(docs, _Join(docs, n_words, min_similarity).components().where("doc_id != component_id"))

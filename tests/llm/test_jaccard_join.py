@@ -70,6 +70,24 @@ def test_hubs_that_are_cut_into_blocks_lose_no_link(spark, tight_limits, monkeyp
     )
 
 
+def test_crowded_hubs_give_the_components_of_brute_force(spark, monkeypatch):
+    # With about one set to a block, the first join finds few links and the second has to find the rest.
+    monkeypatch.setattr(jaccard_join, "BLOCK_LOAD", 400)
+    texts = [text for text in families() if len(text or "") < 10_000]
+    grouped = jaccard_join.group_similar(documents(spark, texts))
+    assert sorted(map(tuple, grouped.collect())) == [row[:3] for row in brute_force(texts, 5, Fraction(4, 5))]
+
+
+def test_a_large_group_of_near_copies_is_connected_without_comparing_all_blocks(spark, monkeypatch):
+    made, make_cells = [], jaccard_join._cells
+    monkeypatch.setattr(jaccard_join, "_cells", lambda *tables: made.append(make_cells(*tables)) or made[-1])
+    monkeypatch.setattr(jaccard_join, "BLOCK_LOAD", 7000)
+    docs = documents(spark, [f"{prose('letter', 100)} n{at}" for at in range(600)])
+    assert ids_of(jaccard_join.drop_similar(docs)) == [0]
+    (cells,) = made
+    assert cells.groupBy("hub", "doc_id").count().groupBy().max("count").first()[0] == 2
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_its_first_document_stays(spark):
     rows = [(5, "a b c d e"), (3, "a b c d"), (3, ""), (7, "a b c x"), (7, "a b c x"), (None, "q"), (8, None), (9, "")]
     docs = documents(spark, rows)
