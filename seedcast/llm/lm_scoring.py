@@ -2,7 +2,7 @@
 
 Training is one epoch in a few phases. In each, every task takes gradient steps on its share of that phase's documents,
 and the changes are averaged slice by slice through a shuffle (McDonald and others, 2010). Word counts are exact and
-stay in a table: the most frequent travel with the tasks, and the rest are joined.
+stay in a table: the most frequent words travel with the tasks, and `word_level` learns and scores all the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,15 +11,21 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedcast.functions.arrow import to_lists
 from seedcast.llm.arrays import row_sums
 from seedcast.llm.corpus import from_texts, map_blocks, most_frequent, whole_text
-from seedcast.llm.maxent import FAN_OUT, N_OUTCOMES, SHORTLIST_WORDS, Predictor, Tokens, contexts_of, outcomes_of
-from seedcast.llm.words import positions_in
-from seedcast.operators.joins import salted_join
+from seedcast.llm.maxent import (
+    FAN_OUT,
+    N_OUTCOMES,
+    SHORTLIST_WORDS,
+    Predictor,
+    Tokens,
+    outcome_contexts_of,
+    outcomes_of,
+)
+from seedcast.llm.word_level import TOKENS_PER_SHARD, WordLevel, text_keys
 from seedcast.storage.workspace import stage, stage_measured
 
 SMOOTHING = 0.5
@@ -41,15 +47,16 @@ class Settings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has every training `word` and its `count`; `frequent` holds the greatest of them."""
+    """`counts` has every training `word` and its `count`. `weights` pick an outcome, `word_weights` a word in it."""
 
     counts: DataFrame
     n_tokens: int
     n_words: int
-    frequent: pa.Table
     shortlist: pa.Array
     masses: np.ndarray
     weights: np.ndarray
+    word_level: WordLevel
+    word_weights: DataFrame
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def _train_phase(
         predictor, uses, n_tokens = Predictor(masses, weights.copy()), np.full(len(weights), _PRIOR_USES), 0
         for tokens in (Tokens.of(block["text"]) for block in blocks):
             outcomes = outcomes_of(tokens.distinct, shortlist)[tokens.which]
-            predictor.learn(contexts_of(tokens, outcomes), outcomes, uses, learning_rate)
+            predictor.learn(outcome_contexts_of(tokens, outcomes), outcomes, uses, learning_rate)
             n_tokens += len(outcomes)
         if n_tokens:
             changes = (predictor.weights - weights).astype(np.float16).reshape(WEIGHT_SLICES, -1)
@@ -127,26 +134,28 @@ def train(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     for number in range(settings.phases):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), settings.phases) == number)
         weights = _train_phase(share, shortlist, masses, weights, settings.learning_rate)
-    return LanguageModel(counts, totals["n_tokens"], totals["n_words"], frequent, shortlist, masses, weights)
+
+    n_shards = min(int(masses[::2].sum()) // TOKENS_PER_SHARD, len(shortlist)) + 1
+    level = WordLevel(shortlist, n_shards, settings.table_bits, SMOOTHING)
+    word_weights = stage(level.train(texts, counts, _PRIOR_USES, settings.learning_rate))
+    return LanguageModel(counts, totals["n_tokens"], totals["n_words"], shortlist, masses, weights, level, word_weights)
 
 
 def _block_scorer(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
-    """Scores a block as far as the frequent words allow, and lists the other words of each text."""
-    frequent, shortlist, predictor = model.frequent, model.shortlist, Predictor(model.masses, model.weights)
-    log_masses = np.log10(np.maximum(model.masses, SMOOTHING))
+    """Scores the outcomes of a block, and counts the tokens of each text that fall into gaps."""
+    shortlist, predictor = model.shortlist, Predictor(model.masses, model.weights)
+    log_counts = np.log10(np.maximum(model.masses, SMOOTHING))
+    log_counts[::2] = 0
 
     def score_block(texts: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
         outcomes = outcomes_of(tokens.distinct, shortlist)[tokens.which]
-        log_chances = predictor.log10_probabilities(contexts_of(tokens, outcomes), outcomes)
-        counts = np.append(frequent["count"], 0)[positions_in(frequent["word"].combine_chunks(), tokens.distinct)]
-        is_rare = (counts == 0)[tokens.which]
-        rare_words = tokens.distinct.take(tokens.which[is_rare])
+        log_chances = predictor.log10_probabilities(outcome_contexts_of(tokens, outcomes), outcomes)
         fields = {
             "n_tokens": tokens.counts,
-            "log_counts": row_sums(np.log10(counts + SMOOTHING)[tokens.which], tokens.counts),
-            "log_scale": row_sums(log_chances - log_masses[outcomes], tokens.counts),
-            "rare_words": to_lists(rare_words, row_sums(is_rare, tokens.counts, np.int64)),
+            "n_rare": row_sums(outcomes % 2 == 0, tokens.counts, np.int64),
+            "log_counts": row_sums(log_counts[outcomes], tokens.counts),
+            "outcome_score": row_sums(log_chances, tokens.counts),
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
@@ -156,27 +165,26 @@ def _block_scorer(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
-    `score` is the model's log10 probability of the whole text, in which the words of an outcome share its probability
-    by their smoothed counts. `base_score` is that of the add-half unigram model, and `n_known` counts the tokens seen
-    in training. A null or empty text is the end token alone. Null and repeated ids pass through.
+    `score` is the model's log10 probability of the whole text, with every word predicted from the two before it.
+    `base_score` is that of the add-half unigram model, and `n_known` counts the tokens seen in training. A null or
+    empty text is the end token alone. Null and repeated ids pass through.
     """
-    score_block = _block_scorer(model)
-    schema = "n_tokens bigint, log_counts double, log_scale double, rare_words array<string>"
-    scored = docs.select("doc_id", from_texts(lambda: score_block, schema, whole_text()).alias("scored"))
-    rows = stage(scored.select("doc_id", "scored.*", F.monotonically_increasing_id().alias("row_no")))
-
-    # So far every rare word was scored as unseen. Those that have a count gain the difference.
-    rare = salted_join(rows.select("row_no", F.explode("rare_words").alias("word")), model.counts, ["word"])
-    gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
-    gains = rare.groupBy("row_no").agg(gain, F.count("*").alias("n_found"))
-    log_counts = F.col("log_counts") + F.zeroifnull("gain")
+    texts, score_block = docs.select("doc_id", whole_text()), _block_scorer(model)
+    schema = "n_tokens bigint, n_rare bigint, log_counts double, outcome_score double"
+    scored = texts.withColumns({**text_keys(), "scored": from_texts(lambda: score_block, schema, F.col("text"))})
+    rows = scored.select("doc_id", *text_keys(), "scored.*")
+    rare = model.word_level.score(texts, model.counts, model.word_weights)
+
+    def own(total: str) -> Column:
+        """Rows with the same id and text were summed together, and each takes its part."""
+        return F.zeroifnull(F.col(total) / F.try_divide("n_sent", "n_rare"))
+
     unigram_scale = log10(model.n_tokens + SMOOTHING * (model.n_words + 1))
-    totals = rows.withColumn("n_frequent", F.col("n_tokens") - F.size("rare_words")).drop("rare_words")
-    return totals.join(gains.hint("merge"), "row_no", "left").select(
+    return rows.join(rare.hint("merge"), list(text_keys()), "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + F.zeroifnull("n_found")).alias("n_known"),
+        (F.col("n_tokens") - F.col("n_rare") + own("n_found").cast("bigint")).alias("n_known"),
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * unigram_scale).alias("base_score"),
-        (log_counts + F.col("log_scale")).alias("score"),
+        (F.col("log_counts") + own("word_counts") - F.col("n_tokens") * unigram_scale).alias("base_score"),
+        (F.col("outcome_score") + own("word_score")).alias("score"),
     )

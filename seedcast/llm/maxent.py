@@ -1,9 +1,10 @@
 """A hashed maximum-entropy language model with a class-factored softmax, evaluated on numpy batches.
 
-The model predicts an *outcome*: a frequent word, or the gap between two of them in alphabetical order, which stands
-for all the rarer words spelled like that. Outcomes are the leaves of a tree of classes and subclasses, and an outcome's
-probability is the product of one small softmax per level. Each context feature adds a row of a hashed weight table to
-the logits of a softmax, on top of the unigram odds; with all weights zero the model is the unigram model.
+The model first predicts an *outcome*: a frequent word, or the gap between two of them in alphabetical order, which is
+the class of all the rarer words spelled like that. Outcomes are the leaves of a tree of classes and subclasses, and
+below each gap the tree goes on until every training word has a leaf of its own. A word's probability is the product of
+one small softmax per level. Each context feature adds a row of a hashed weight table to the logits of a softmax, on top
+of the unigram odds; with all weights zero the model is the unigram model.
 """
 
 from dataclasses import dataclass
@@ -13,15 +14,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from seedcast.functions.arrow import byte_view
-from seedcast.llm.arrays import leading_bytes, octets, offsets_of
+from seedcast.llm.arrays import leading_bytes, octets, offsets_of, ranges
+from seedcast.llm.shingles import word_hashes
 from seedcast.llm.words import split_words
 
 FAN_OUT, LEVELS = 16, 3
 N_OUTCOMES = FAN_OUT**LEVELS
 SHORTLIST_WORDS = N_OUTCOMES // 2 - 1
 BATCH_TOKENS = 1024
+# Below a gap, so many branches of a softmax are words, and as many lead to softmaxes of rarer words.
+NODE_WORDS = FAN_OUT // 2
 # The token that ends a text. No word is empty.
 END = ""
+# What precedes a token: the hashes of two words, and the last byte of the nearer one.
+HISTORY = np.dtype([("one_back", "<u4"), ("two_back", "<u4"), ("ending", "u1")])
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _LEVEL = np.arange(LEVELS)[:, None]
 # For every level and outcome, the number of the softmax on its path and the branch taken there.
@@ -44,6 +50,12 @@ class Tokens:
         which = np.insert(encoded.indices.to_numpy(), counts.cumsum(), len(encoded.dictionary))
         return cls(pa.concat_arrays([encoded.dictionary.cast(pa.string()), pa.array([END])]), which, counts + 1)
 
+    def previous(self, values: np.ndarray) -> np.ndarray:
+        """For every token, the value of the one before it; zero for the first of a text."""
+        shifted = np.roll(values, 1)
+        shifted[offsets_of(self.counts)[:-1]] = 0
+        return shifted
+
 
 def _sort_keys(words: pa.Array) -> np.ndarray:
     data, offsets = byte_view(words)
@@ -57,25 +69,32 @@ def outcomes_of(words: pa.Array, shortlist: pa.Array) -> np.ndarray:
     return np.where(own >= 0, 2 * own + 1, 2 * gap).astype(np.uint32)
 
 
-def contexts_of(tokens: Tokens, outcomes: np.ndarray) -> np.ndarray:
-    """A row of hashes per feature: bigram, trigram, the skip bigram over one word, and the last byte before a token."""
+def histories_of(tokens: Tokens) -> np.ndarray:
+    """The `HISTORY` of every token. Before a text's start it is zero."""
     data, offsets = byte_view(tokens.distinct)
-    endings = np.append(np.uint32(0), data)[offsets[1:]][tokens.which]
-    firsts = offsets_of(tokens.counts)[:-1]
-
-    def previous(values: np.ndarray) -> np.ndarray:
-        shifted = np.roll(values, 1)
-        shifted[firsts] = N_OUTCOMES
-        return shifted
-
-    one_back = previous(outcomes)
-    two_back = previous(one_back)
-    features = np.stack([one_back, one_back * (N_OUTCOMES + 1) + two_back, two_back, previous(endings)])
+    hashes = word_hashes(data, offsets[:-1], np.diff(offsets)).astype(np.uint32)
+    endings = np.append(np.uint8(0), data)[offsets[1:]]
+    histories = np.empty(len(tokens.which), HISTORY)
+    histories["one_back"] = tokens.previous(hashes[tokens.which])
+    histories["two_back"] = tokens.previous(histories["one_back"])
+    histories["ending"] = tokens.previous(endings[tokens.which])
+    return histories
+
+
+def contexts_of(histories: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    """A row of hashes per feature: bigram, trigram, the skip bigram over one word, the last byte, and any `more`."""
+    one_back, two_back = histories["one_back"], histories["two_back"]
+    features = np.stack([one_back, one_back * _HASH_FACTOR + two_back, two_back, histories["ending"], *more])
     features *= len(features)
     features += np.arange(len(features), dtype=np.uint32)[:, None]
     return np.multiply(features, _HASH_FACTOR, out=features)
 
 
+def outcome_contexts_of(tokens: Tokens, outcomes: np.ndarray) -> np.ndarray:
+    """An outcome is also predicted from the one before it, which tells something even after an unseen word."""
+    return contexts_of(histories_of(tokens), tokens.previous(outcomes + 1))
+
+
 class Predictor:
     """The softmaxes for given unigram `masses` of the outcomes, and a table of `weights` with 2^k rows."""
 
@@ -85,23 +104,27 @@ class Predictor:
         self._biases = np.log(odds / odds.sum(axis=1, keepdims=True)).astype(np.float32)
         self.weights = weights
 
+    def _paths(self, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every level and outcome, its softmax and the branch taken there."""
+        return _NODES.take(outcomes, axis=1), _BRANCHES.take(outcomes, axis=1)
+
     def _forward(self, contexts: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The weight rows of each feature, the branch probabilities of each softmax, and where the true ones are."""
-        outcomes, n_rows = outcomes.astype(np.intp), len(self.weights)
-        nodes, first_rows = _NODES.take(outcomes, axis=1), (contexts >> (33 - n_rows.bit_length())).astype(np.intp)
+        (nodes, branches), n_rows = self._paths(outcomes.astype(np.intp)), len(self.weights)
+        first_rows = (contexts >> (33 - n_rows.bit_length())).astype(np.intp)
         rows = ((first_rows[:, None] + nodes) & (n_rows - 1)).reshape(len(contexts), -1)
         logits = self._biases.take(nodes.ravel(), axis=0)
         for feature_rows in rows:
             logits += self.weights.take(feature_rows, axis=0)
         chances = np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
         chances *= np.reciprocal(np.einsum("ij->i", chances))[:, None]
-        return rows, chances, np.arange(0, chances.size, FAN_OUT) + _BRANCHES.take(outcomes, axis=1).ravel()
+        return rows, chances, np.arange(0, chances.size, FAN_OUT) + branches.ravel()
 
     def log10_probabilities(self, contexts: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         logs = np.empty(len(outcomes), np.float32)
         for batch in (slice(at, at + BATCH_TOKENS) for at in range(0, len(outcomes), BATCH_TOKENS)):
             _, chances, true = self._forward(contexts[:, batch], outcomes[batch])
-            logs[batch] = np.log10(chances.take(true)).reshape(LEVELS, -1).sum(axis=0)
+            logs[batch] = np.log10(chances.take(true)).reshape(-1, len(logs[batch])).sum(axis=0)
         return logs
 
     def learn(self, contexts: np.ndarray, outcomes: np.ndarray, uses: np.ndarray, learning_rate: float) -> None:
@@ -121,3 +144,68 @@ class Predictor:
                 steps = gradient * feature_rates[:, None]
                 for weights, own_steps in zip(column_pairs, steps.view(np.complex64).T):
                     np.add.at(weights, feature_rows, own_steps)
+
+
+class _StepPredictor(Predictor):
+    """Predicts single steps through a tree. Step s is branch s % `FAN_OUT` of softmax s // `FAN_OUT`."""
+
+    def __init__(self, masses: np.ndarray, weights: np.ndarray):
+        odds = masses.reshape(-1, FAN_OUT) + 1e-12
+        self._biases = np.log(odds / odds.sum(axis=1, keepdims=True)).astype(np.float32)
+        self.weights = weights
+
+    def _paths(self, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(outcomes[None], FAN_OUT)
+
+
+class WordPredictor:
+    """Predicts the word within a gap. `vocabulary` has every `word` of some gaps, and its `count`.
+
+    A gap's words fill a tree from the top, the most frequent first, so that it is as deep as they need. The leaf after
+    them stands for unseen words.
+    """
+
+    def __init__(self, vocabulary: pa.Table, shortlist: pa.Array, smoothing: float, weights: np.ndarray):
+        gaps = outcomes_of(vocabulary["word"].combine_chunks(), shortlist) // 2
+        order = [("gap", "ascending"), ("count", "descending"), ("word", "ascending")]
+        ranked = vocabulary.append_column("gap", pa.array(gaps)).sort_by(order)
+        self._words, self._shortlist = ranked["word"].combine_chunks(), shortlist
+
+        sizes = np.bincount(gaps, minlength=len(shortlist) + 1)
+        n_nodes = sizes // NODE_WORDS + 1
+        roots = offsets_of(n_nodes)[:-1]
+        nodes, branches = np.divmod(np.append(ranges(0, sizes), sizes), NODE_WORDS)
+        self._last_steps = (np.append(np.repeat(roots, sizes), roots) + nodes) * FAN_OUT + branches
+        parents, branches = np.divmod(ranges(-1, n_nodes), NODE_WORDS)
+        self._steps_into = (np.repeat(roots, n_nodes) + parents) * FAN_OUT + NODE_WORDS + branches
+        self._steps_into[roots] = -1
+
+        self.counts = np.append(ranked["count"].to_numpy(), np.zeros_like(sizes))
+        leaves, steps = self._steps(np.arange(len(self.counts)))
+        masses = np.bincount(steps, self.counts[leaves] + smoothing, n_nodes.sum() * FAN_OUT)
+        self._predictor, self.weights = _StepPredictor(masses, weights), weights
+
+    def leaves_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's leaf, which is also its position in `counts`."""
+        leaves = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().astype(np.intp)
+        unseen = np.flatnonzero(leaves < 0)
+        leaves[unseen] = len(self._words) + outcomes_of(words.take(unseen), self._shortlist) // 2
+        return leaves
+
+    def _steps(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a position in `leaves` and a step on the way to that leaf."""
+        owners, steps = [np.arange(len(leaves))], [self._last_steps[leaves]]
+        while len(steps[-1]):
+            above = self._steps_into[steps[-1] // FAN_OUT]
+            inner = np.flatnonzero(above >= 0)
+            owners.append(owners[-1][inner])
+            steps.append(above[inner])
+        return np.concatenate(owners), np.concatenate(steps)
+
+    def log10_probabilities(self, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        owners, steps = self._steps(leaves)
+        return np.bincount(owners, self._predictor.log10_probabilities(contexts.take(owners, axis=1), steps))
+
+    def learn(self, contexts: np.ndarray, leaves: np.ndarray, uses: np.ndarray, learning_rate: float) -> None:
+        owners, steps = self._steps(leaves)
+        self._predictor.learn(contexts.take(owners, axis=1), steps, uses, learning_rate)

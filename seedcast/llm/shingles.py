@@ -26,7 +26,7 @@ MIN_LOCAL_COUNT = 3
 _HASH_BITS, _LENGTH_BITS = 53, 6
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of all bytes of every word, taken eight at a time."""
     eight_at = octets(data)
     hashes = mix(leading_bytes(eight_at[starts], lengths)) + lengths.astype(np.uint64)
@@ -51,7 +51,7 @@ class Shingler:
         starts, lengths, counts = word_spans(is_visible(data), offsets)
         # Blanks after every text let one with too few words make a shingle all the same.
         blanks = np.repeat(counts.cumsum(), self.n_words - 1)
-        words, lengths = np.insert(_word_hashes(data, starts, lengths), blanks, 0), np.insert(lengths, blanks, 0)
+        words, lengths = np.insert(word_hashes(data, starts, lengths), blanks, 0), np.insert(lengths, blanks, 0)
         n_places, longest = len(words) - self.n_words + 1, (1 << _LENGTH_BITS) - 1
         hashes, shortness = np.zeros(n_places, np.uint64), np.full(n_places, longest)
         for at in range(self.n_words):

@@ -4,11 +4,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import ODD_TEXTS, by_id, documents, prose
 
 from seedcast.llm import jobs, lm_scoring
-from seedcast.llm.maxent import FAN_OUT, N_OUTCOMES, Predictor
+from seedcast.llm.maxent import FAN_OUT, N_OUTCOMES, SHORTLIST_WORDS, Predictor, WordPredictor
 
 
 def tokens(text):
@@ -68,6 +69,38 @@ def test_the_model_learns_what_a_word_says_about_the_next_but_one(spark):
     assert rows[0].score > rows[1].score + 100 and rows[0].score > rows[0].base_score + 300
 
 
+def test_rare_words_of_one_gap_count_and_ending_are_told_apart(spark):
+    common = [" ".join(f"w{at}" for at in range(SHORTLIST_WORDS + 10))] * 50
+    model = lm_scoring.train(documents(spark, common + ["w1 zax", "w1000 zbx", "zcx w1", "zdx w1000"] * 40))
+    rows = by_id(lm_scoring.score(documents(spark, ["w1 zax", "w1 zbx", "zcx w1", "zdx w1"]), model))
+    assert rows[0].base_score == rows[1].base_score and rows[2].base_score == rows[3].base_score
+    assert rows[0].score > rows[1].score + 0.5 and rows[2].score > rows[3].score + 0.5
+
+
+def test_the_words_of_a_gap_add_up_to_one_and_start_at_their_counts():
+    rng = np.random.default_rng(3)
+    words, counts = [f"w{at}" for at in range(5000)], rng.integers(1, 99, 5000)
+    contexts = np.repeat(rng.integers(1 << 32, size=(4, 1), dtype=np.uint32), 5001, axis=1)
+
+    def chances(weights):
+        vocabulary = pa.table({"word": ["a", *words], "count": [7, *counts]})
+        predictor = WordPredictor(vocabulary, pa.array(["m"]), 0.5, weights.astype(np.float32))
+        return 10 ** predictor.log10_probabilities(contexts, predictor.leaves_of(pa.array([*words, "unseen"])))
+
+    assert chances(rng.normal(size=(1024, FAN_OUT))).sum() == pytest.approx(1, abs=1e-4)
+    smoothed = np.append(counts, 0) + 0.5
+    assert chances(np.zeros((1024, FAN_OUT))) == pytest.approx(smoothed / smoothed.sum(), rel=1e-4)
+
+
+def test_counts_are_exact_over_many_shards_and_for_repeated_rows(spark, monkeypatch, tight_limits):
+    monkeypatch.setattr(lm_scoring, "SHIPPED_WORDS", 20)
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_SHARD", 200)
+    training, texts = [*map(prose, range(20))], [prose(1, 10), prose(1, 10), prose(1, 20), prose(99)]
+    model = lm_scoring.train(documents(spark, training))
+    rows = lm_scoring.score(documents(spark, [(None, text) for text in texts]), model).orderBy("n_tokens").collect()
+    assert model.word_level.n_shards > 3 and [tuple(row)[1:5] for row in rows] == unigram_scores(training, texts)
+
+
 def test_an_empty_table_teaches_nothing_and_ids_pass_through(spark):
     model = lm_scoring.train(documents(spark, []))
     rows = lm_scoring.score(documents(spark, [(1, "a b"), (1, "a b"), (None, None)]), model).collect()
