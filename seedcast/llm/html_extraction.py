@@ -48,6 +48,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         F.count("*").alias("n_pages"),
         F.xxhash64(F.count("*"), F.sum("count"), F.sum(F.hash("page", "count"))).alias("vector"),
         F.avg("position").alias("position"),
+        (F.max("count") > 1).alias("repeats"),
         F.max("slot").alias("slot"),
         F.round(F.sum("share"), 6).alias("share"),
     )

@@ -3,7 +3,7 @@
 A token is an element or a block of text, told apart by its path. Tokens that occur equally often on every page of a
 host were written by the same part of its template, and form a class. Frequent classes that nest inside each other and
 keep their order are the template, and what lies between their tokens fills its slots. The article is the slot that
-gets most of the varying prose, less the text that the template itself puts there.
+gets most of the varying prose and those beside it in its wrapper, less the text that the template itself puts there.
 
 Adverts and comments vary like the article does, so slots are also judged by what their markup calls them.
 """
@@ -122,13 +122,26 @@ class Layout:
 
         return max((element for element, place in self.places.items() if place.slot is element), key=merit)
 
-    def opening(self, slot: Element, before: list[Block]) -> list[Block]:
-        """The last headline `before` a slot, with the lead that follows it if one container wraps them all."""
-        at = next((at for at in reversed(range(len(before))) if before[at].parent.tag == "h1"), None)
-        if at is None:
-            return []
-        wrapper = self.places[before[at].parent].slot
-        return before[at:] if wrapper is slot.parent and wrapper.parent else before[at : at + 1]
+    def wrapper(self, slot: Element) -> Element | None:
+        """The container, short of the page, that joins a slot to its headline, or a section to the next ones."""
+        headlines = [headline for headline in self._headlines if headline in self.places]
+        before = [headline for headline in headlines if headline.position < slot.position]
+        if before and not any(map(slot.holds, headlines)):
+            titled = self.places[before[-1]].slot
+            titled = titled.parent if titled.tag in ("header", "section") else titled
+            if titled.parent and titled.holds(slot):
+                return titled
+        return slot.parent if slot.tag == "section" and slot.parent.parent else None
+
+    def parts(self, wrapper: Element, records: set[int]) -> set[Element]:
+        """A wrapper's elements, less the boxes that repeat on this page or are among the host's `records`."""
+        parts = {wrapper}
+        for element in self.places:
+            is_box = element.tag in CONTAINERS and element.tag != "section"
+            repeats = self.counts[element.token] > 1 or element.token in records
+            if element.parent in parts and not (is_box and repeats):
+                parts.add(element)
+        return parts
 
     def tokens(self) -> Iterator[tuple[int, int, int, int, bool, int, float]]:
         """Each distinct token: itself, its count, first position, parent, whether it is text, its slot and share."""
@@ -149,11 +162,12 @@ class TokenClass:
 
 @dataclass(frozen=True)
 class Template:
-    """Nested classes, outer ones first; each slot's mean share of varying prose; and the template's own texts."""
+    """Nested classes, outer ones first; each slot's mean share of varying prose; own texts; repeated elements."""
 
     classes: list[TokenClass] = field(default_factory=list)
     varying: dict[int, float] = field(default_factory=dict)
     own_texts: list[int] = field(default_factory=list)
+    records: list[int] = field(default_factory=list)
 
     @classmethod
     def deduce(cls, tokens: list[dict]) -> "Template":
@@ -182,7 +196,8 @@ class Template:
         # Pages that share most of their main slot, or vary hardly anywhere, are copies and show no template.
         if main is None or varying[main] < max(fixed[main] / slots[main]["n_pages"], MIN_VARYING):
             return cls()
-        return cls(classes, varying, [token["token"] for token in texts])
+        records = [token["token"] for token in tokens if token["repeats"] and not token["is_text"]]
+        return cls(classes, varying, [token["token"] for token in texts], sorted(records))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -191,7 +206,8 @@ class Template:
     def from_json(cls, written: str) -> "Template":
         fields = json.loads(written)
         varying = {int(slot): share for slot, share in fields["varying"].items()}
-        return cls([TokenClass(**members) for members in fields["classes"]], varying, fields["own_texts"])
+        classes = [TokenClass(**members) for members in fields["classes"]]
+        return cls(classes, varying, fields["own_texts"], fields.get("records", []))
 
     def _valid_tokens(self, layout: Layout) -> set[int]:
         """The tokens of the classes that this page has whole, in order and within valid outer classes."""
@@ -217,11 +233,14 @@ class Template:
             usual = layout.best_slot({token: share for token, share in self.varying.items() if token in valid})
             if layout.places[usual].in_article or not layout.places[slot].in_article:
                 slot, own_texts = usual, valid.intersection(self.own_texts)
-        slot = _enclosing_article(slot) or slot
+        article = _enclosing(slot, "article") or _enclosing(slot, "main")
+        wrapper = None if article else layout.wrapper(slot)
+        slot, parts = article or slot, layout.parts(wrapper, set(self.records)) if wrapper else set()
         varying = [block for block in layout.blocks if block.token not in own_texts]
-        blocks = [block for block in varying if slot.holds(block)]
+        blocks = [block for block in varying if slot.holds(block) or block.parent in parts]
         if blocks and not any(block.parent.tag == "h1" for block in blocks):
-            blocks = layout.opening(slot, [block for block in varying if block.position < slot.position]) + blocks
+            before = [block for block in varying if block.position < slot.position and block.parent.tag == "h1"]
+            blocks = before[-1:] + blocks
         return "\n".join(block.text for block in blocks)
 
 
@@ -231,7 +250,7 @@ def _outside_parents(members: list[dict]) -> set[int]:
     return {first["parent"]} - {first["token"]}
 
 
-def _enclosing_article(element: Element | None) -> Element | None:
-    while element and element.tag != "article":
+def _enclosing(element: Element | None, tag: str) -> Element | None:
+    while element and element.tag != tag:
         element = element.parent
     return element

@@ -60,6 +60,15 @@ def test_a_lone_page_is_judged_by_its_markup(markup, expected):
     assert Template().extract(read_page(markup)) == expected
 
 
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+@pytest.mark.parametrize("box", ["section", "div"])
+def test_an_article_split_over_differently_named_containers_stays_whole(wrapper, box):
+    parts = {"lead": prose(1, 10), "body": prose(2, 90), "end": prose(3, 20)}
+    boxes = "".join(f"<{box} class={name}><p>{text}</{box}>" for name, text in parts.items())
+    markup = f"<{wrapper}><h1>T</h1>{boxes}<div class=ad>buy</div></{wrapper}><div class=z>elsewhere</div>"
+    assert Template().extract(read_page(markup)).split("\n") == ["T", *parts.values()]
+
+
 @given(st.lists(st.sampled_from("< > </ / p div li td h1 a form main script <!-- = ' & x".split() + [" "])))
 def test_broken_markup_gives_trimmed_blocks(parts):
     text = Template().extract(read_page("".join(parts)))
