@@ -21,7 +21,7 @@ from seedcast.operators.joins import Lookup
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _TOKENS = (
     "array<struct<token: bigint, count: int, position: int, parent: bigint, is_text: boolean, slot: bigint,"
-    " share: double>>"
+    " share: double, slot_share: double>>"
 )
 
 
@@ -51,6 +51,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         (F.max("count") > 1).alias("repeats"),
         F.max("slot").alias("slot"),
         F.round(F.sum("share"), 6).alias("share"),
+        F.round(F.sum("slot_share"), 6).alias("slot_share"),
     )
     recurring = Lookup.of(hosts).join_to(tokens.where(F.col("n_pages") >= min_pages), ["host"])
     frequent = recurring.where(F.col("n_pages") >= min_share * F.col("n_host_pages"))

@@ -14,7 +14,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 from seedcast.llm.markup import CONTAINERS, Block, Element, Page
@@ -143,13 +143,17 @@ class Layout:
                 parts.add(element)
         return parts
 
-    def tokens(self) -> Iterator[tuple[int, int, int, int, bool, int, float]]:
-        """Each distinct token: itself, its count, first position, parent, whether it is text, its slot and share."""
+    def tokens(self) -> Iterator[tuple[int, int, int, int, bool, int, float, float]]:
+        """Each distinct token: itself, its count, first position, parent, whether it is text, and its slot.
+
+        The last two values are its share of the page's prose, and that of its slot.
+        """
         first = {node.token: node for node in (*reversed(self.page.elements), *reversed(self.page.blocks))}
         for token, node in first.items():
             parent, place = node.parent or node, self.places.get(node.parent)
             is_text, slot = isinstance(node, Block), place.slot.token if place else 0
-            yield token, self.counts[token], node.position, parent.token, is_text, slot, self.shares.get(token, 0.0)
+            shares = self.shares.get(token, 0.0), self.shares.get(slot, 0.0)
+            yield token, self.counts[token], node.position, parent.token, is_text, slot, *shares
 
 
 @dataclass(frozen=True)
@@ -185,14 +189,17 @@ class Template:
                 outer = [class_of[parent] for parent in _outside_parents(members)]
                 class_of.update({token["token"]: len(classes) for token in members})
                 classes.append(TokenClass([token["token"] for token in members], outer))
-                nested += members
-
-        texts, fixed = [token for token in nested if token["is_text"]], Counter()
-        for token in texts:
-            fixed[token["slot"]] += token["share"]
-        slots = {token["token"]: token for token in nested if not token["is_text"]}
-        varying = {slot: (token["share"] - fixed[slot]) / token["n_pages"] for slot, token in slots.items()}
-        main = max(varying, key=varying.get, default=None)
+                nested.append(members)
+
+        slots = {token["token"]: token for members in nested for token in members if not token["is_text"]}
+        by_class = [[token for token in members if token["is_text"]] for members in nested]
+        _, _, main = _weigh_slots(slots, list(chain(*by_class)))
+        texts, around = [], []
+        for members, own in zip(classes, by_class):
+            around.append([token for outer in members.outer for token in (*by_class[outer], *around[outer])])
+            if not (members.outer and _are_copied(own, around[-1], main)):
+                texts += own
+        fixed, varying, main = _weigh_slots(slots, texts)
         # Pages that share most of their main slot, or vary hardly anywhere, are copies and show no template.
         if main is None or varying[main] < max(fixed[main] / slots[main]["n_pages"], MIN_VARYING):
             return cls()
@@ -244,6 +251,30 @@ class Template:
         return "\n".join(block.text for block in blocks)
 
 
+def _weigh_slots(slots: dict[int, dict], texts: list[dict]) -> tuple[Counter, dict[int, float], int | None]:
+    """Each slot's total share of these fixed `texts` and mean share of other prose, and the slot with most of that."""
+    fixed = Counter()
+    for token in texts:
+        fixed[token["slot"]] += token["share"]
+    varying = {slot: (token["share"] - fixed[slot]) / token["n_pages"] for slot, token in slots.items()}
+    return fixed, varying, max(varying, key=varying.get, default=None)
+
+
+def _are_copied(texts: list[dict], around: list[dict], main: int) -> bool:
+    """Whether a class's `texts` are most of the `main` slot on their own pages, or leave hardly anything to vary.
+
+    The texts of the classes `around` it are on those pages too, and do not count as varying.
+    """
+
+    def mean_share(tokens: list[dict]) -> float:
+        return sum(token["share"] / token["n_pages"] for token in tokens)
+
+    if 1 - mean_share(texts + around) < MIN_VARYING < mean_share(texts):
+        return True
+    own, outer = ([token for token in tokens if token["slot"] == main] for tokens in (texts, around))
+    return bool(own) and 2 * mean_share(own) > own[0]["slot_share"] / own[0]["n_pages"] - mean_share(outer)
+
+
 def _outside_parents(members: list[dict]) -> set[int]:
     """The element that a class starts in; none for the class of the page itself."""
     first = next(token for token in members if not token["is_text"])

@@ -100,6 +100,17 @@ def test_copies_and_much_quoted_lines_are_not_taken_for_template(spark):
     assert [extracted[at].text.split("\n") for at in range(18)] == texts
 
 
+@pytest.mark.parametrize("box", ["blockquote", "section"])
+def test_copies_with_markup_of_their_own_keep_their_text_on_a_third_of_a_host(spark, box):
+    def page(at, title, lead, body):
+        body = f"<{box}>{body}</{box}>" if at < 5 else f"<p>{body}"
+        return at, f"//farm.example/{at}", f"<div class=c><h1>{title}</h1><p>{lead}{body}<p>Tell a friend.</div>"
+
+    texts = [[prose(f"{max(at, 4)} {n_words}", n_words) for n_words in (4, 20, 60)] for at in range(15)]
+    rows = by_id(html_extraction.extract(pages_of(spark, [page(at, *texts[at]) for at in range(15)])), "page_id")
+    assert [rows[at].text.split("\n") for at in range(15)] == texts
+
+
 def test_odd_rows_pass_through_and_an_empty_table_stays_empty(spark):
     rows = [(1, None, None), (1, None, None), (2, "", ""), (3, "no url", f"<p>{LONG_TEXT}")]
     rows.append((None, "//x", "\U0001f331"))
