@@ -2,7 +2,7 @@
 
 A byte-pair vocabulary spells words and identifiers with three or more characters a token, but random strings with
 fewer than two. Long strings that tokenize that badly are reported, unless they have the form of a digest or an
-identifier. Nothing is shuffled.
+identifier. Letters of one case always have that form, so they are judged by their tokens alone. Nothing is shuffled.
 """
 
 import base64
@@ -39,6 +39,9 @@ _HARMLESS = re.compile(
 )
 # One part of a path or a snake_case name: a word, an acronym or camelCase words, and perhaps a number.
 _NAME_PART = re.compile(r"([A-Z]+|[a-z]*([A-Z][a-z]{2,})*)[0-9]*")
+# A part in one case. One or two letters tokenize badly even in a name, and a few short parts may do so by chance.
+_ONE_CASE_PART = re.compile(r"([a-z]{3,}|[A-Z]{3,})[0-9]*")
+MIN_ONE_CASE_LETTERS = 15
 _LABELLED_HARMLESS = re.compile(r"(md5|sha-?\d+|checksum|digest|etag|commit|base64,)\W{0,4}$", re.IGNORECASE)
 _LABEL_REACH = 16
 # How the rank files' vocabularies split text before merging bytes.
@@ -54,15 +57,21 @@ class Scanner:
         self._encoding = tiktoken.Encoding("secrets", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._max_chars_per_token = max_chars_per_token
 
+    def _tokenize_badly(self, strings: list[str]) -> bool:
+        n_tokens = sum(len(self._encoding.encode_ordinary(string)) for string in strings)
+        return sum(map(len, strings)) < self._max_chars_per_token * n_tokens
+
     def _is_random(self, match: re.Match) -> bool:
-        candidate = match[0].rstrip("=")
-        if (
-            all(_NAME_PART.fullmatch(part) for part in re.split("[+/_-]", candidate))
-            or _HARMLESS.fullmatch(candidate)
-            or _LABELLED_HARMLESS.search(match.string, max(match.start() - _LABEL_REACH, 0), match.start())
-        ):
+        candidate, label_start = match[0].rstrip("="), max(match.start() - _LABEL_REACH, 0)
+        if _HARMLESS.fullmatch(candidate) or _LABELLED_HARMLESS.search(match.string, label_start, match.start()):
             return False
-        return len(candidate) < self._max_chars_per_token * len(self._encoding.encode_ordinary(candidate))
+        parts = re.split("[+/_-]", candidate)
+        if not all(map(_NAME_PART.fullmatch, parts)):
+            return self._tokenize_badly([candidate])
+        runs = [run[1] for run in map(_ONE_CASE_PART.fullmatch, parts) if run]
+        # The vocabulary has few words in capitals, so what may be the name of a constant is judged in lower case.
+        runs = [run.lower() for run in runs] if "_" in candidate else runs
+        return sum(map(len, runs)) >= MIN_ONE_CASE_LETTERS and self._tokenize_badly(runs)
 
     def _is_secret(self, kind: str, match: re.Match) -> bool:
         if kind == "assign":
