@@ -3,8 +3,10 @@
 Every item-sized window of a document is a candidate place. Windows and items are embedded by random walks and hashed
 by sampling positions, as often as the wanted recall needs; see `edit_search`. What collides is verified by its exact
 edit distance, so there are no false matches. The index travels to the documents, which are not shuffled.
+Items of few words but many characters, such as a Thai sentence, are searched for as exact substrings instead.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,13 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedcast.llm.arrays import HashIndex, offsets_of
+from seedcast.functions.arrow import byte_view, to_lists
+from seedcast.llm.arrays import HashIndex, leading_bytes, mix, octets, offsets_of
 from seedcast.llm.corpus import from_texts, row_digest, whole_text, without_digests
 from seedcast.llm.edit_search import FOREIGN, WindowIndex, closest_stretch, pair_hashes
 from seedcast.llm.words import plain_words
 from seedcast.storage.workspace import stage
 
 INDEXED_BYTES = 2 << 20
+PROBED_BYTES = 1 << 14
 _MATCH = {
     "item_id": "bigint",
     "passage_no": "int",
@@ -38,14 +42,16 @@ class Settings:
     """What counts as a match.
 
     A passage matches if at most the share `max_edit_share` of its words is edited. `recall` is the chance to find one
-    with the most edits allowed; fewer edits are found more surely. An item of under `min_words` words occurs in any
-    corpus by chance and is not searched for. One of over `max_words` is searched for as several equal passages.
+    with the most edits allowed; fewer edits are found more surely. An item of over `max_words` words is searched for
+    as several equal passages. One of under `min_words` must occur unedited, and if it also has under `min_chars`
+    characters it occurs in any corpus by chance: it is not searched for, and its id is logged as a warning.
     """
 
     max_edit_share: float = 0.2
     recall: float = 0.99
     min_words: int = 5
     max_words: int = 80
+    min_chars: int = 16
 
     def max_edits(self, n_words: int) -> int:
         return int(n_words * self.max_edit_share + 1e-9)
@@ -58,8 +64,48 @@ class Settings:
         return width
 
 
+def _spaced(words: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Each text as its words with one space between them."""
+    return pc.binary_join(to_lists(words.cast(pa.string()), counts), " ")
+
+
+class PhraseIndex:
+    """Finds exact substrings. Their first and last bytes pick the places that are compared in full."""
+
+    def __init__(self, phrases: list[bytes]):
+        data, offsets = byte_view(pa.array(phrases, pa.binary()))
+        self._phrases, self._lengths = phrases, np.diff(offsets)
+        self._width, eight_at = self._lengths.min(initial=8), octets(data)
+        self._heads = HashIndex(self._hashes(eight_at[offsets[:-1]]))
+        self._tails = self._hashes(eight_at[offsets[1:] - self._width])
+
+    def _hashes(self, values: np.ndarray) -> np.ndarray:
+        return mix(leading_bytes(values, self._width))
+
+    def find(self, texts: pa.Array) -> dict[tuple[int, int], int]:
+        """For every text and phrase in it, the word in which it first starts. No match cuts a word of ASCII."""
+        data, offsets = byte_view(texts)
+        eight_at, raw, spaces, found = octets(data), data.tobytes(), np.flatnonzero(data == ord(" ")), {}
+
+        def cuts_word(at: int, text: int) -> bool:
+            return offsets[text] < at < offsets[text + 1] and raw[at - 1 : at + 1].isalnum()
+
+        for first in range(0, len(data), PROBED_BYTES):
+            starts, numbers = self._heads.find(self._hashes(eight_at[:-1][first : first + PROBED_BYTES]))
+            starts += first
+            rows, ends = np.searchsorted(offsets, starts, "right") - 1, starts + self._lengths[numbers]
+            likely = ends <= offsets[rows + 1]
+            likely[likely] = self._hashes(eight_at[ends[likely] - self._width]) == self._tails[numbers[likely]]
+            for text, number, start, end in np.stack([rows, numbers, starts, ends], axis=1)[likely].tolist():
+                if (text, number) in found or cuts_word(start, text) or cuts_word(end, text):
+                    continue
+                if raw[start:end] == self._phrases[number]:
+                    found[text, number] = int(spaces.searchsorted(start) - spaces.searchsorted(offsets[text]))
+        return found
+
+
 class BenchmarkIndex:
-    """Benchmark items as passages of word numbers, indexed by window width."""
+    """Benchmark items as passages of word numbers, indexed by window width. `skipped` lists those too short."""
 
     def __init__(self, items: pa.Table, settings: Settings):
         words, counts = plain_words(items["text"].combine_chunks())
@@ -72,6 +118,16 @@ class BenchmarkIndex:
                 self._passages += parts
                 self._names += [(item_id, passage_no) for passage_no in range(len(parts))]
 
+        phrases, self._phrase_names, self.skipped = [], [], []
+        short = np.flatnonzero(counts < settings.min_words)
+        for at, phrase in zip(short.tolist(), _spaced(words, counts).take(short).to_pylist()):
+            if phrase and len(phrase) >= settings.min_chars:
+                phrases.append(phrase.encode())
+                self._phrase_names.append((items["item_id"][at].as_py(), int(counts[at])))
+            else:
+                self.skipped.append(items["item_id"][at].as_py())
+        self._phrases = PhraseIndex(phrases) if phrases else None
+
         by_width = defaultdict(list)
         for number, passage in enumerate(self._passages):
             by_width[settings.window_width(len(passage))].append(number)
@@ -109,6 +165,10 @@ class BenchmarkIndex:
             if n_edits <= self._settings.max_edits(len(passage)):
                 match = (*self._names[number], len(passage), n_edits, skipped + first, skipped + last)
                 closest[text][number] = min(closest[text].get(number, match), match)
+        if self._phrases:
+            for (text, number), first in self._phrases.find(_spaced(words, counts)).items():
+                item_id, n_words = self._phrase_names[number]
+                closest[text][len(self._passages) + number] = (item_id, 0, n_words, 0, first, first + n_words)
         fields = [(name, pa.int64() if kind == "bigint" else pa.int32()) for name, kind in _MATCH.items()]
         return pa.array([list(matches.values()) for matches in closest], pa.list_(pa.struct(fields)))
 
@@ -120,6 +180,8 @@ def _searches(benchmark: DataFrame, settings: Settings) -> Iterator[tuple[Column
     for share in range(n_shares):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), n_shares) == share).toArrow()
         index = BenchmarkIndex(table.sort_by([("item_id", "ascending"), ("text", "ascending")]), settings)
+        if index.skipped:
+            logging.getLogger(__name__).warning("Benchmark items too short to search for: %s", index.skipped)
         yield _matches(index), share == n_shares - 1
 
 

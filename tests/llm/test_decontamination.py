@@ -81,6 +81,17 @@ def test_several_passes_store_no_text_and_spare_clean_rows_with_a_leaking_id(spa
     assert stored == [["digest"], ["digest"]]
 
 
+def test_long_items_of_few_words_are_found_and_short_ones_are_reported(spark, caplog):
+    # The benchmark items are made up for the test.
+    thai = "ถั่วเหลืองพันธุ์ใดมีน้ำมันมากที่สุด"
+    benchmark = benchmark_of(spark, [(1, f"{thai}?"), (2, "Define nitrogen fixation."), (3, "Yes"), (4, None)])
+    leaky = [f"1. คำถาม{thai}ครับ {thai}", "Now DEFINE  nitrogen-fixation"]
+    docs = documents(spark, [*leaky, thai[:-1], "redefine nitrogen fixation", "yes", None], 1)
+    assert sorted(map(tuple, find_leaks(docs, benchmark).collect())) == [(0, 1, 0, 1, 0, 1, 2), (1, 2, 0, 3, 0, 1, 4)]
+    assert ids_of(drop_leaks(docs, benchmark)) == [2, 3, 4, 5]
+    assert caplog.text.count("too short to search for: [3, 4]") == 2
+
+
 def test_empty_tables_leak_nothing(spark):
     assert find_leaks(documents(spark, []), benchmark_of(spark, [(1, prose(1))])).collect() == []
     assert ids_of(drop_leaks(documents(spark, [prose(1), None]), benchmark_of(spark, []))) == [0, 1]
