@@ -2,10 +2,12 @@
 
 The vocabulary may be too large for one task, so the gaps are dealt over shards, each with a weight table of its own.
 Word counts and tokens travel to their shard in packets. A task holds one shard's words, and streams its tokens.
+Scores travel back to the block of texts that the tokens came from, so a text's keys are sent once, not to every shard.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import chain, groupby, pairwise
 
 import numpy as np
@@ -23,9 +25,11 @@ TOKENS_PER_SHARD = 1 << 21
 CHUNK_BYTES = 1 << 20
 # The kinds of packet, in the order that a shard needs them.
 _COUNTS, _WEIGHTS, _TOKENS = range(3)
-# `text` has words between spaces, `payload` a count or history for each, and `runs` the texts that tokens came from.
-_PACKET = "shard int, kind int, text string, payload binary, runs binary"
-_RUN = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("length", "<i4")])
+# `text` has words between spaces, `payload` a count or history for each, and `runs` the rows that tokens came from.
+# `block` is a digest of those rows' `keys`, which one packet of the block carries.
+_PACKET = "shard int, kind int, text string, payload binary, runs binary, block binary, keys binary"
+_RUN = np.dtype([("row", "<i4"), ("length", "<i4")])
+_SUMS = np.dtype([("row", "<i4"), ("n_sent", "<i4"), ("n_found", "<i4"), ("word_counts", "<f8"), ("word_score", "<f8")])
 
 _ShardWork = Callable[[int, WordPredictor, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -47,9 +51,7 @@ def _words_of(packets: pa.RecordBatch) -> pa.Array:
     return pc.split_pattern(packets["text"], " ").flatten().cast(pa.string())
 
 
-def _packets(
-    kind: int, shards: np.ndarray, words: pa.Array, records: np.ndarray, runs: pa.Array | None = None
-) -> pa.RecordBatch:
+def _packets(kind: int, shards: np.ndarray, words: pa.Array, records: np.ndarray, **origin: pa.Array) -> pa.RecordBatch:
     """A packet for each of the sorted `shards`, with its words and their records."""
     starts = run_starts(shards)
     lengths = np.diff(starts, append=len(shards))
@@ -58,11 +60,42 @@ def _packets(
         "kind": np.full(len(starts), kind, np.int32),
         "text": pc.binary_join(to_lists(words.cast(pa.string()), lengths), " "),
         "payload": _packed(records, lengths),
-        "runs": pa.nulls(len(starts), pa.binary()) if runs is None else runs,
+        **{name: origin.get(name, pa.nulls(len(starts), pa.binary())) for name in ("runs", "block", "keys")},
     }
     return pa.record_batch(columns)
 
 
+def _origin(block: pa.RecordBatch, shards: np.ndarray, rows: np.ndarray) -> dict[str, pa.Array]:
+    """The columns that lead each packet's tokens back to their `rows` of the block."""
+    starts = run_starts(shards, rows)
+    runs = np.empty(len(starts), _RUN)
+    runs["row"], runs["length"] = rows[starts], np.diff(starts, append=len(rows))
+    n_runs = np.diff(run_starts(shards[starts]), append=len(runs))
+    keys = np.stack([block["id_hash"].to_numpy(), block["text_hash"].to_numpy()]).tobytes()
+    digest = blake2b(keys, digest_size=16).digest()
+    carrier = int.from_bytes(digest, "little") % max(len(n_runs), 1)
+    return {
+        "runs": _packed(runs, n_runs),
+        "block": pa.array([digest] * len(n_runs), pa.binary()),
+        "keys": pa.array([keys if at == carrier else None for at in range(len(n_runs))], pa.binary()),
+    }
+
+
+def _add_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the shards' answers, which are sorted by block with its keys first."""
+    answers = (answer for batch in batches for answer in batch.to_pylist())
+    for _, others in groupby(answers, lambda answer: answer["block"]):
+        first = next(others)
+        if first["keys"] is None:
+            raise RuntimeError("a repeated task read its documents in another order; store them before scoring")
+        keys = np.frombuffer(first["keys"], np.int64).reshape(2, -1)
+        totals = {name: np.zeros(keys.shape[1], np.promote_types(_SUMS[name], np.int64)) for name in _SUMS.names[1:]}
+        for sums in (np.frombuffer(answer["sums"], _SUMS) for answer in chain([first], others)):
+            for name, total in totals.items():
+                total[sums["row"]] += sums[name]
+        yield pa.record_batch({"id_hash": keys[0], "text_hash": keys[1], **totals}).filter(totals["n_sent"] > 0)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted packets, cut so that each chunk is small and has one shard and kind."""
     for batch in batches:
@@ -99,19 +132,13 @@ class WordLevel:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in batches:
-                tokens, packed_runs = Tokens.of(block["text"]), None
+                tokens, origin = Tokens.of(block["text"]), {}
                 shards = self._shards_of(tokens.distinct)[tokens.which]
                 sent = np.argsort(shards, kind="stable")[np.count_nonzero(shards < 0) :]
                 shards, words = shards[sent], tokens.distinct.take(tokens.which[sent])
                 if "id_hash" in block.schema.names:
-                    rows = row_numbers(tokens.counts)[sent]
-                    starts = run_starts(shards, rows)
-                    runs = np.empty(len(starts), _RUN)
-                    runs["length"] = np.diff(starts, append=len(sent))
-                    for key in ("id_hash", "text_hash"):
-                        runs[key] = block[key].to_numpy()[rows[starts]]
-                    packed_runs = _packed(runs, np.diff(run_starts(shards[starts]), append=len(runs)))
-                yield _packets(_TOKENS, shards, words, histories_of(tokens).take(sent), packed_runs)
+                    origin = _origin(block, shards, row_numbers(tokens.counts)[sent])
+                yield _packets(_TOKENS, shards, words, histories_of(tokens).take(sent), **origin)
 
         return map_blocks(texts, pack, _PACKET)
 
@@ -161,19 +188,18 @@ class WordLevel:
             for chunk in chunks:
                 contexts, runs = contexts_of(_unpacked(chunk["payload"], HISTORY)), _unpacked(chunk["runs"], _RUN)
                 leaves, lengths = predictor.leaves_of(_words_of(chunk)), runs["length"].astype(np.int64)
-                seen = predictor.counts[leaves]
-                sums = {
-                    "id_hash": runs["id_hash"].copy(),
-                    "text_hash": runs["text_hash"].copy(),
-                    "n_sent": lengths,
-                    "n_found": row_sums(seen > 0, lengths, np.int64),
-                    "word_counts": row_sums(np.log10(seen + self.smoothing), lengths),
-                    "word_score": row_sums(predictor.log10_probabilities(contexts, leaves), lengths),
-                }
-                yield pa.record_batch(sums)
+                seen, sums = predictor.counts[leaves], np.empty(len(runs), _SUMS)
+                sums["row"], sums["n_sent"] = runs["row"], lengths
+                sums["n_found"] = row_sums(seen > 0, lengths, np.int64)
+                sums["word_counts"] = row_sums(np.log10(seen + self.smoothing), lengths)
+                sums["word_score"] = row_sums(predictor.log10_probabilities(contexts, leaves), lengths)
+                n_runs = pc.binary_length(chunk["runs"]).to_numpy() // _RUN.itemsize
+                yield chunk.select(["block", "keys"]).append_column("sums", _packed(sums, n_runs))
 
         tokens = self._token_packets(texts.withColumns(text_keys()).drop("doc_id"))
-        sums = "n_sent bigint, n_found bigint, word_counts double, word_score double"
         packets = self._count_packets(counts).union(weights).union(tokens)
-        parts = self._per_shard(packets, add_up, f"id_hash bigint, text_hash bigint, {sums}")
-        return parts.groupBy(*text_keys()).agg(*(F.sum(name).alias(name) for name in parts.columns[2:]))
+        answers = self._per_shard(packets, add_up, "block binary, keys binary, sums binary")
+        by_block = answers.repartition("block").sortWithinPartitions("block", F.isnull("keys"))
+        sums = "n_sent bigint, n_found bigint, word_counts double, word_score double"
+        rows = by_block.mapInArrow(_add_by_row, f"id_hash bigint, text_hash bigint, {sums}")
+        return rows.groupBy(*text_keys()).agg(*(F.sum(name).alias(name) for name in rows.columns[2:]))

@@ -1,7 +1,9 @@
 import math
 import random
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -117,3 +119,26 @@ def test_the_job_beats_the_unigram_model_on_held_out_documents(spark, medium_dir
     held_out = [row for row in rows.values() if row.held_out]
     assert len(held_out) == len(docs) - len(training)
     assert sum(row.score - row.base_score for row in held_out) > 0.2 * sum(row.n_tokens for row in held_out)
+
+
+def test_training_leaves_no_shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('a word', id) AS text")
+    before = shuffle_files()
+    lm_scoring.train(docs)
+    deadline = time.monotonic() + 3
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+
+
+def test_the_keys_of_a_text_travel_once_however_many_shards_it_reaches(spark):
+    level = lm_scoring.WordLevel(pa.array(list("bdfh")), 5, 4, 0.5)
+    texts = documents(spark, ["a c e g i"] * 30).select("doc_id", "text").withColumns(lm_scoring.text_keys())
+    packets = level._token_packets(texts).collect()
+    assert {packet.shard for packet in packets} == set(range(5))
+    assert sum(len(packet["keys"] or b"") for packet in packets) == 30 * 16
