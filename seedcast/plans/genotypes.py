@@ -11,7 +11,7 @@ from seedcast.operators.stores import GenotypeStore, monthly_deliveries
 from seedcast.operators.vcf import VcfFiles, variant_list
 from seedcast.plans.inputs import Inputs
 from seedcast.sources.text_files import origins
-from seedcast.sources.vcf import as_vcf_lines, read_vcf, write_vcf
+from seedcast.sources.vcf import as_vcf_lines, read_vcf_tree, write_vcf
 from seedcast.storage.tables import AppendTable
 from seedcast.storage.workspace import next_run_folder, output_folder, write_table, write_tables
 
@@ -22,9 +22,9 @@ def scan_vcf_folder(
     spark: SparkSession, path: str, out_dir: str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Write a report that tells for each VCF file on disk whether it is fit to use. Empty files have no row."""
-    lines = read_vcf(spark, path, line_end)
+    lines, listed = read_vcf_tree(spark, path, line_end)
     report = VcfFiles.index(lines).files().table.withColumnRenamed("header_no", "header_at").drop("file_time")
-    return write_tables(next_run_folder(spark, out_dir, "check"), report=report, **origins(lines, "file_id"))
+    return write_tables(next_run_folder(spark, out_dir, "check"), report=report, **origins(listed, "file_id"))
 
 
 def vcf_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from seedcast.operators.logs import QUANTITY_FOLDER
 from seedcast.operators.traits import TraitRoles
 from seedcast.plans import genotypes, logs, traits
 from seedcast.plans.inputs import Inputs
-from seedcast.sources.text_files import path_key, read_lines, write_lines, write_sorted_parts
+from seedcast.sources.text_files import path_key, read_lines, read_tree, write_lines, write_sorted_parts
 from seedcast.sources.trait_files import read_trait_csv
 
 
@@ -123,3 +123,27 @@ def test_logs_from_an_ordinary_tree(spark, tmp_path):
     assert set(rows_of(compared)) == {(12, "d1", 1, "r", 0.2, 0.5, None, None, 0.6)}
     loose = logs.report_curves(spark, str(folder / "2000_out.txt"), ["d1"], QUANTITY_FOLDER, whole_words=False)
     assert set(rows_of(loose, "epoch", "r")) == {(1, 0.2), (2, 0.9)}
+
+
+def test_many_short_texts_are_written_once_and_read_by_few_tasks(spark, tmp_path):
+    lines = spark.range(3000).selectExpr("string(id div 5) AS name", "id % 5 + 1 AS line_no", "string(id) AS line")
+    parts = write_sorted_parts(lines, ["name"], f"{tmp_path}/parts", f"{tmp_path}/some")
+    assert parts.count() == len(list(tmp_path.glob("parts/*/*.txt"))) <= 16
+    write_lines(lines, ["name"], f"{tmp_path}/all")
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.files.openCostInBytes")
+    plain.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    read, listed = read_tree(plain, f"{tmp_path}/all", name=path_key("name"))
+    assert read.rdd.getNumPartitions() <= 10 + spark.sparkContext.defaultParallelism
+    assert rows_of(read, "name", "line_no", "line") == rows_of(lines) and listed.count() == 600
+    assert plain.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_lines_are_not_shuffled_when_their_paths_are_too_many_to_broadcast(spark, tmp_path, monkeypatch, capsys):
+    for number in range(20):
+        (tmp_path / str(number)).write_text("first\nsecond")
+    monkeypatch.setattr("seedcast.operators.joins.BROADCAST_BYTES", 500)
+    read = read_lines(spark, str(tmp_path))
+    read.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(read, "line_no", "line") == {(1, "first"): 20, (2, "second"): 20}
