@@ -17,12 +17,12 @@ from seedcast.llm.arrays import slices
 from seedcast.operators.bounded import collect_bounded
 from seedcast.operators.joins import Lookup
 from seedcast.operators.ordering import top_per_group
+from seedcast.session import limit_batches
 from seedcast.storage import files
 
-BLOCK_BYTES, BATCH_BYTES = 4 << 20, 7 << 20
+BLOCK_BYTES = 4 << 20
 FOLDS = 5
 MAX_LABELS = 500
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -35,15 +35,6 @@ def blocks(texts: pa.Array, limit: int | None = None) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + 1, limit or BLOCK_BYTES)
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    """Unless the session has a limit of its own, send Python two blocks at a time.
-
-    Spark's default suits short rows. With documents, the copies of one batch take hundreds of MB outside the heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
 def _release_memory() -> None:
     """Workers outlive their tasks, and would otherwise sit on the most memory that any task has needed."""
     pa.default_memory_pool().release_unused()
@@ -61,7 +52,7 @@ def from_texts(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: st
         del convert
         _release_memory()
 
-    _limit_batches(SparkSession.active())
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result)(texts)
 
 
@@ -79,7 +70,7 @@ def map_blocks(
         yield from convert(cut(batches))
         _release_memory()
 
-    _limit_batches(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     return docs.mapInArrow(apply, schema)
 
 

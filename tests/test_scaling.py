@@ -1,7 +1,9 @@
 """The properties that jobs rely on at scale: what is shuffled, what is read, and how hot keys are spread."""
 
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from odd_tables import day, header, variant
 from pyspark import TaskContext
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, rows_of, run_sql
 
 from seedcast.errors import LimitError
+from seedcast.functions.calls import recode
 from seedcast.operators import genotype_checks, genotypes, joins
 from seedcast.operators.bounded import collect_bounded, local_frame
 from seedcast.operators.joins import Lookup, likely_matches, salted_join
@@ -149,3 +152,23 @@ def test_retried_tasks_neither_lose_nor_repeat_rows(spark, odd_dir, tight_limits
     vcf = VcfFiles.index(unreliable(inputs.table("vcf_lines")))
     cohort = Lookup.of(unreliable(genotypes.cohort(vcf, inputs.panel())))
     assert_same_rows(cohort.table.toArrow(), run_sql(genotypes_sql.COHORT_GENOTYPES, odd_dir))
+
+
+def test_recoding_wide_lines_takes_less_memory_than_their_text():
+    calls = pa.array([b"\t1/1\t0|1\t\t./.\t0/0:12" * 200_000] * 4)
+    tracemalloc.start()
+    marks, offsets = recode(calls, unphased=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert marks.tobytes() == b"12_.3" * 800_000 and offsets.tolist() == list(range(0, 4_000_001, 1_000_000))
+    assert peak < calls.nbytes
+
+
+def test_wide_lines_reach_python_in_small_batches(spark):
+    fresh = spark.newSession()
+    start = f"IF(id = 0, '{header('s')}', '{variant('c', 1, '1/1')}')"
+    columns = ("1L AS file_id", "id AS line_no", f"concat({start}, repeat('\t0/1', 50000)) AS line")
+    vcf = VcfFiles.index(fresh.range(0, 120, 1, 1).selectExpr(*columns, "current_timestamp() AS received_at"))
+    batch_bytes = F.arrow_udf(lambda calls: pa.array([calls.nbytes] * len(calls)), "bigint")
+    sizes = vcf.summarise_variants(lambda lines: lines.withColumn("n_bytes", batch_bytes("calls")), ["calls"])
+    assert sizes.agg(F.max("n_bytes")).first()[0] < 8 << 20
