@@ -378,3 +378,10 @@ def test_a_deep_layout_file_learns_both_roles_on_a_panel_that_fills_its_image(sp
 def test_unusable_layouts_are_refused(old, new):
     with pytest.raises(InputError):
         parse_layout(bundled_layout("compact").replace(old, new), 2, 206)
+
+
+def test_cross_validation_sends_only_training_rows_through_the_epochs(spark, one_gene_dir, monkeypatch):
+    tasks, run_all = [], epochs.run_all_epochs
+    monkeypatch.setattr(epochs, "run_all_epochs", lambda data, *rest: tasks.extend(data.tasks) or run_all(data, *rest))
+    n_predicted = training.cross_validate_traits(spark, one_gene_dir).where("predicted IS NOT NULL").count()
+    assert sum(task.n_train + task.n_test for task in tasks) == (training.FOLDS - 1) * n_predicted > 0
