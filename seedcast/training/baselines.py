@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 
 from seedcast.errors import LimitError
-from seedcast.functions.tensors import CHANNELS, channel_values
+from seedcast.functions.tensors import CHANNELS, code_indicators
 from seedcast.models.linear import LinearModel, on_grid, smallest_side
 from seedcast.training.blocks import Block, Blocks, Task, check_model_size
 from seedcast.training.optimizer import WEIGHT_DECAY, Adam, losses_and_slopes
@@ -28,21 +28,27 @@ def _output_columns(tasks: Sequence[Task]) -> list[slice]:
 
 
 def _losses_and_gradient(tasks: Sequence[Task], weights: np.ndarray, block: Block) -> list:
-    losses, gradient, columns = np.zeros(len(tasks)), np.zeros_like(weights), _output_columns(tasks)
-    step = max(CODES_PER_PRODUCT // max(block.codes.shape[1], 1), MIN_ROWS_PER_PRODUCT)
-    for start in range(0, len(block.codes), step):
-        codes, labels, is_train = (part[start : start + step] for part in (block.codes, block.labels, block.is_train))
-        inputs = channel_values(codes).reshape(len(codes), -1)
-        outputs = inputs @ weights[:-1] + weights[-1]
-        slopes = np.zeros_like(outputs)
-        for task, own in zip(tasks, columns):
-            rows = is_train[:, task.number]
-            row_losses, row_slopes = losses_and_slopes(outputs[rows, own], labels[rows, task.number], task.n_levels)
-            losses[task.number] += row_losses.sum() / task.n_train
-            slopes[rows, own] = row_slopes / task.n_train
-        gradient[:-1] += inputs.T @ slopes
-        gradient[-1] += slopes.sum(axis=0)
-    return [losses, gradient]
+    """A marker has one of three codes, so two indicators do the work of its three channels."""
+    n_markers, n_outputs, columns = block.codes.shape[1], weights.shape[1], _output_columns(tasks)
+    effects = np.tensordot(CHANNELS, weights[:-1].reshape(len(CHANNELS), n_markers, n_outputs), 1)
+    contrasts, base = (effects[:-1] - effects[-1]).reshape(-1, n_outputs), weights[-1] + effects[-1].sum(axis=0)
+    numbers, n_rows = [task.number for task in tasks], [task.n_train for task in tasks]
+    labels, shares = np.nan_to_num(block.labels[:, numbers]).T, (block.is_train[:, numbers] / n_rows).T
+    losses, by_indicator, by_bias = np.zeros(len(tasks)), np.zeros(contrasts.T.shape), np.zeros(n_outputs)
+    step = max(CODES_PER_PRODUCT // max(n_markers, 1), MIN_ROWS_PER_PRODUCT)
+    for rows in (slice(start, start + step) for start in range(0, len(block.codes), step)):
+        inputs = code_indicators(block.codes[rows])
+        outputs = contrasts.T @ inputs.T + base[:, None]
+        slopes = np.empty_like(outputs)
+        for at, (task, own) in enumerate(zip(tasks, columns)):
+            row_losses, row_slopes = losses_and_slopes(outputs[own].T, labels[at, rows], task.n_levels)
+            losses[task.number] += row_losses @ shares[at, rows]
+            slopes[own] = row_slopes.T * shares[at, rows]
+        by_indicator += slopes @ inputs
+        by_bias += slopes.sum(axis=1)
+    by_code = by_indicator.T.reshape(len(CHANNELS) - 1, n_markers, n_outputs)
+    by_channel = np.tensordot(CHANNELS.T, [*by_code, by_bias - by_code.sum(axis=0)], 1)
+    return [losses, np.vstack([by_channel.reshape(-1, n_outputs), by_bias])]
 
 
 def descend(

@@ -385,3 +385,14 @@ def test_cross_validation_sends_only_training_rows_through_the_epochs(spark, one
     monkeypatch.setattr(epochs, "run_all_epochs", lambda data, *rest: tasks.extend(data.tasks) or run_all(data, *rest))
     n_predicted = training.cross_validate_traits(spark, one_gene_dir).where("predicted IS NOT NULL").count()
     assert sum(task.n_train + task.n_test for task in tasks) == (training.FOLDS - 1) * n_predicted > 0
+
+
+def test_descent_gets_the_gradient_of_three_channels_from_two_inputs_per_marker(monkeypatch):
+    draw, expanded, expand = np.random.default_rng(6), [], baselines.code_indicators
+    codes, labels, weights = draw.integers(0, 3, (50, 7), np.uint8), draw.random((50, 1)), draw.normal(0, 0.2, (22, 1))
+    monkeypatch.setattr(baselines, "code_indicators", lambda own: expanded.append(expand(own)) or expanded[-1])
+    block = blocks.Block(0, codes, labels, np.ones((50, 1), bool))
+    gradient = baselines._losses_and_gradient([Task(0, "starch", 0, 50, 0)], weights, block)[1]
+    channels = np.hstack([codes != 2, codes != 1, codes != 0, np.ones((50, 1))])
+    assert gradient == pytest.approx(channels.T @ (channels @ weights - labels).clip(-1, 1) / 50)
+    assert sum(inputs.size for inputs in expanded) == 2 * codes.size
