@@ -78,8 +78,11 @@ def log_quantity_compare(spark: SparkSession, data_dir: str, out_dir: str | None
 def validate_log_folder(
     spark: SparkSession, path: str, traits: Sequence[str], line_end: str | None = None
 ) -> DataFrame:
-    """A row per log on disk that tells whether its curves are complete enough to chart."""
-    lines = read_logs(spark, path, line_end)
+    """A row per log on disk that tells whether its curves are complete enough to chart.
+
+    The lines are staged, since opening many small files for each step costs more than the steps do.
+    """
+    lines = stage(read_logs(spark, path, line_end).drop("logged_at"))
     return logs.completeness(lines, stage(logs.metric_lines(lines, traits)))
 
 

@@ -147,3 +147,12 @@ def test_lines_are_not_shuffled_when_their_paths_are_too_many_to_broadcast(spark
     read.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert rows_of(read, "line_no", "line") == {(1, "first"): 20, (2, "second"): 20}
+
+
+def test_the_log_report_does_not_open_the_files_again(spark, tmp_path):
+    log = tmp_path / "12" / QUANTITY_FOLDER / "2000_out.txt"
+    log.parent.mkdir(parents=True)
+    log.write_text("\n".join(["starting"] * 16 + ["epoch 1 of d1 | a:1,b:2,r:0.5"] * 150 + ["done"] * 2))
+    report = logs.validate_log_folder(spark, str(tmp_path), ["d1"])
+    log.write_text("")
+    assert rows_of(report, "n_lines", "complete") == {(168, True): 1}
