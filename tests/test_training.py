@@ -1,16 +1,18 @@
 import math
 import shutil
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from odd_tables import day, header, variant, write_tables
+from pyspark import cloudpickle
 from support import assert_same_rows, code_matrix, full_image, rows_of, run_layers, run_sql
 
 from seedcast.errors import InputError
 from seedcast.models.linear import load_linear_models
-from seedcast.models.network import wire
+from seedcast.models.network import product, wire
 from seedcast.operators import histories, metrics
 from seedcast.plans import genotypes_sql, training, traits_sql
 from seedcast.plans.datasets_sql import DATASET_ROWS
@@ -346,6 +348,33 @@ def test_exported_network_equals_the_trained_one_on_the_full_image():
     np.testing.assert_allclose(first.std(axis=(0, 2, 3)), np.abs(weights[: 4 * 29].reshape(4, 29)[:, -2]), rtol=1e-3)
 
 
+def learner_of(layout, n_markers, side):
+    """A learner as it arrives in a task."""
+    steps = parse_layout(layout, 1, side)
+    wirings = wire([step.blank_layer() for step in steps], n_markers, side)
+    learner = NetworkLearner(Task(0, "t", 0, 20, 0), steps, wirings, side, np.zeros(1), 1.0)
+    return cloudpickle.loads(cloudpickle.dumps(learner))
+
+
+def test_a_step_of_the_deep_network_does_not_hold_the_windows_of_all_layers():
+    learner, draw = learner_of(bundled_layout(), 480, 206), np.random.default_rng(5)
+    start, batch = learner.start(draw), (draw.integers(0, 3, (20, 480)), draw.random(20))
+    wired = [(step, wiring) for step, wiring in zip(learner.steps, learner.wirings) if wiring]
+    window_bytes, buffer_size = sum(4 * 20 * step.n_inputs * len(own.shares) for step, own in wired), np.getbufsize()
+    tracemalloc.start()
+    learner.gradient(*start, batch, draw)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < window_bytes and np.getbufsize() == buffer_size
+
+
+@pytest.mark.parametrize("n_columns", [1, 434, 435, 864, 1240])
+def test_a_product_in_pieces_equals_the_whole(n_columns):
+    draw = np.random.default_rng(5)
+    matrix, columns = (np.float32(draw.integers(-9, 9, shape)) for shape in ((16, 144), (144, n_columns)))
+    np.testing.assert_array_equal(product(matrix, columns), matrix @ columns, strict=True)
+
+
 def test_convolutional_networks_learn(spark, medium_dir, tmp_path):
     history = training.train_conv_network(spark, medium_dir, str(tmp_path)).toArrow().to_pandas()
     losses = history.pivot(index="trait", columns="epoch", values="train_loss")
