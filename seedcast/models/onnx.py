@@ -29,6 +29,12 @@ def _open(graph: bytes):
     return onnxruntime.InferenceSession(graph, options, providers=providers)
 
 
+def _read_uncached(graph: Broadcast) -> bytes:
+    """`graph.value` would stay in every Python worker, so a task reads the executor's file instead, if there is one."""
+    path = getattr(graph, "_path", None) if TaskContext.get() else None
+    return graph.load_from_path(path) if path else graph.value
+
+
 def _fault(graph: bytes, side: int) -> str | None:
     """Why the graph does not turn any batch of images into a row of floats per image, if it does not."""
     try:
@@ -47,14 +53,17 @@ def _fault(graph: bytes, side: int) -> str | None:
 
 @dataclass
 class OnnxModel(Model):
-    """A graph from a float tensor (batch, 3, side, side) to outputs. Each task opens it once, on a GPU if it can."""
+    """A graph from a float tensor (batch, 3, side, side) to outputs. It is open until released, on a GPU if any."""
 
     graph: Broadcast
     side: int = SIDE
 
     @cached_property
     def _session(self):
-        return _open(self.graph.value)
+        return _open(_read_uncached(self.graph))
+
+    def release(self) -> None:
+        vars(self).pop("_session", None)
 
     def outputs(self, codes: np.ndarray) -> np.ndarray:
         """A CPU gets one image at a time: that stays in its cache, and no rounding depends on the batch."""
