vcf_folder_scan: read the VCF text once

Symptom: Checking a folder of VCF files read and decoded every line twice.
Evidence: On 4.4 million lines, two stages of 157 tasks scanned the text, with 10 and 12 s of JVM CPU; the first only counted lines in order to number them.
Fix: Tally the lines of each split in one reading, then work out line numbers and the index from the stored tallies.
Effect: at 1 GB of input CPU 853 -> 667 s, shuffle 2.58 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 12.48 -> 7.09 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3618 -> 3228 s, shuffle 15.59 -> 15.64 GB, spill 0.00 -> 0.00 GB, read 75.28 -> 42.78 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 812 -> 820 s, shuffle 2.58 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 12.48 -> 7.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -67,13 +67,18 @@ def judge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _index_blocks(lines: DataFrame) -> DataFrame:
+def tally_lines(lines: DataFrame, block: Sequence[str] = ("file_id", "block")) -> DataFrame:
+    """Count the lines that share a fate within each `block` of consecutive lines. Possible headers keep their text."""
     text = F.expr("IF(kind = 'chrom', line, NULL) AS text")
-    tallies = (
+    return (
         classify_lines(lines)
-        .groupBy(*TALLY_KEYS, text)
+        .groupBy(*block, "n_fields", "own_line", "kind", text)
         .agg(*tally_measures(), F.expr("max(line_no) AS last_line"), F.expr("max(received_at) AS received_at"))
+        .drop("own_line")
     )
+
+
+def _index_blocks(tallies: DataFrame) -> DataFrame:
     blocks = (
         judge_tallies(tallies)
         .groupBy("file_id", "block", "header_no", "n_samples")
@@ -118,10 +123,17 @@ class VcfFiles:
     unphased: bool = False
 
     @classmethod
-    def index(cls, lines: DataFrame, *, strict: bool = False, unphased: bool = False) -> "VcfFiles":
-        """Index `lines` (file_id, line_no, line, received_at). Strict mode fails if any line is rejected."""
+    def index(
+        cls, lines: DataFrame, *, strict: bool = False, unphased: bool = False, tallied: bool = False
+    ) -> "VcfFiles":
+        """Index `lines` (file_id, line_no, line, received_at). Strict mode fails if any line is rejected.
+
+        With `tallied`, they have been through `tally_lines`. That serves `files` and `samples`, which need no variant's
+        text; anything else, strict mode included, fails for want of it.
+        """
+        tallies = lines if tallied else tally_lines(lines)
         blocks, totals = stage_measured(
-            _index_blocks(lines), n_blocks="1", n_calls="block_variants * n_samples", n_rejected="block_rejected"
+            _index_blocks(tallies), n_blocks="1", n_calls="block_variants * n_samples", n_rejected="block_rejected"
         )
         lookup = Lookup(blocks, totals["n_blocks"] * INDEX_ROW_BYTES)
         files = cls(lines, lookup, totals["n_calls"], totals["n_rejected"], unphased)

@@ -22,8 +22,9 @@ def scan_vcf_folder(
     spark: SparkSession, path: str, out_dir: str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Write a report that tells for each VCF file on disk whether it is fit to use. Empty files have no row."""
-    lines, listed = read_vcf_tree(spark, path, line_end)
-    report = VcfFiles.index(lines).files().table.withColumnRenamed("header_no", "header_at").drop("file_time")
+    tallies, listed = read_vcf_tree(spark, path, line_end, tallied=True)
+    judged = VcfFiles.index(tallies, tallied=True).files()
+    report = judged.table.withColumnRenamed("header_no", "header_at").drop("file_time")
     return write_tables(next_run_folder(spark, out_dir, "check"), report=report, **origins(listed, "file_id"))
 
 

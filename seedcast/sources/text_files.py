@@ -1,7 +1,7 @@
 """Text files as rows of numbered lines, and back."""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from uuid import uuid4
@@ -21,6 +21,7 @@ from seedcast.storage.workspace import stage, staging_path, staging_scope
 COPIED_TOGETHER = 8 << 20
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 PART_NAME = "part-{:05d}.txt"
+SPLIT = ("path", "split_start")
 # A task looks this many batches ahead to see whether a text ends within its range.
 HELD_RUNS = 3
 # Without these, Spark starts a task for every folder that it lists and for every few files that it reads.
@@ -30,6 +31,7 @@ EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _UNSAFE = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 Place = tuple[FileSystem, str]
+Tally = Callable[[DataFrame], DataFrame]
 
 
 def _with_fixed_splits(scan: DataFrame) -> DataFrame:
@@ -41,8 +43,10 @@ def _with_fixed_splits(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
 
 
-def _numbered(scan: DataFrame, name: str, from_path: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The rows of `with_file_order`, and a row for each file that has any, with its `path` and `from_path`."""
+def _numbered(
+    scan: DataFrame, name: str, from_path: Mapping[str, Column], tally: Tally | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `with_file_order` or their `tally`, and the `path` and `from_path` of each file that has any."""
     located = scan.selectExpr(
         "*",
         "_metadata.file_path AS path",
@@ -51,16 +55,23 @@ def _numbered(scan: DataFrame, name: str, from_path: Mapping[str, Column]) -> tu
         "monotonically_increasing_id() AS scan_id",
     )
     rows = _with_fixed_splits(located)
-    splits = rows.groupBy("path", "split_start").agg(F.expr("count(*) AS n_rows"), F.expr("max(scan_id) AS last_id"))
+    if tally:
+        rows = stage(tally(rows.withColumnRenamed("scan_id", name)))
+        extent = ("sum(n_lines) AS n_rows", "max(last_line) AS last_id")
+        numbers = {end: F.expr(f"{end} + shift") for end in ("first_line", "last_line")}
+    else:
+        extent = ("count(*) AS n_rows", "max(scan_id) AS last_id")
+        numbers = {name: F.expr("scan_id + shift")}
+    splits = rows.groupBy(*SPLIT).agg(*map(F.expr, extent))
     shift = "sum(n_rows) OVER (PARTITION BY path ORDER BY split_start) - last_id AS shift"
     shifts = Lookup.of(splits.selectExpr("path", "split_start", shift).withColumns(from_path))
-    numbered = _with_shifts(rows, shifts).withColumn(name, F.expr("scan_id + shift"))
+    numbered = _with_shifts(rows, shifts).withColumns(numbers)
     return numbered.drop("split_start", "scan_id", "shift"), shifts.table.select("path", *from_path).distinct()
 
 
 def _with_shifts(rows: DataFrame, shifts: Lookup) -> DataFrame:
     """Paths make up most of `shifts`. If they are too many to broadcast, hashes that tell them apart stand in."""
-    keys = ["path", "split_start"]
+    keys = list(SPLIT)
     if not shifts.fits_broadcast:
         hashed = Lookup.of(shifts.table.withColumn("split_hash", F.xxhash64(*keys)).drop(*keys))
         if hashed.table.groupBy("split_hash").count().where("count > 1").isEmpty():
@@ -79,13 +90,17 @@ def with_file_order(scan: DataFrame, name: str, /, **from_path: Column) -> DataF
 
 
 def read_tree(
-    spark: SparkSession, path: str, line_end: str | None = None, **from_path: Column
+    spark: SparkSession, path: str, line_end: str | None = None, tally: Tally | None = None, **from_path: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of `read_lines`, and the `path` and `from_path` of their files, which cost no further reading."""
+    """The rows of `read_lines`, and the `path` and `from_path` of their files, which cost no further reading.
+
+    Numbering lines takes a reading of its own. A caller that only counts them saves it by giving `tally`, whose rows
+    then stand in for the lines. It gets lines whose `line_no` is right only up to a shift per `SPLIT`, and returns
+    groups within each split, with `n_lines`, `first_line` and `last_line`. Every line must be in exactly one group.
+    """
     with default_settings(spark, {name: SETTINGS[name] for name in SMALL_FILE_SETTINGS}):
         scan = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-        lines, listed = _numbered(scan, "line_no", from_path)
-    return lines.withColumnRenamed("value", "line"), listed
+        return _numbered(scan.withColumnRenamed("value", "line"), "line_no", from_path, tally)
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None, **from_path: Column) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedcast.sources.text_files import path_key, read_tree, write_lines
+from seedcast.operators.vcf import tally_lines
+from seedcast.sources.text_files import SPLIT, path_key, read_tree, write_lines
 
 
 def read_vcf(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -15,9 +16,21 @@ def read_vcf(spark: SparkSession, path: str, line_end: str | None = None) -> Dat
     return read_vcf_tree(spark, path, line_end)[0]
 
 
-def read_vcf_tree(spark: SparkSession, path: str, line_end: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The rows of `read_vcf`, and the `path` and `file_id` of their files."""
+def _tally_splits(lines: DataFrame) -> DataFrame:
+    tallies = tally_lines(lines.withColumnRenamed("modified_at", "received_at"), SPLIT)
+    return tallies.withColumn("block", F.col("split_start"))
+
+
+def read_vcf_tree(
+    spark: SparkSession, path: str, line_end: str | None = None, *, tallied: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `read_vcf`, and the `path` and `file_id` of their files.
+
+    With `tallied`, the files are read only once, and the rows are those of `tally_lines` with each split as a block.
+    """
     file_id = F.coalesce(path_key("file_id").try_cast("bigint"), F.xxhash64("path"))
+    if tallied:
+        return read_tree(spark, path, line_end, _tally_splits, file_id=file_id)
     lines, listed = read_tree(spark, path, line_end, file_id=file_id)
     return lines.selectExpr("file_id", "line_no", "line", "modified_at AS received_at", "path"), listed
 

@@ -2,16 +2,18 @@ import gzip
 from collections import Counter
 
 import pytest
-from odd_tables import header, sheet_rows, variant
+from odd_tables import day, header, sheet_rows, variant, write_tables
 from support import rows_of
 
 from seedcast.errors import InputError
 from seedcast.operators.logs import QUANTITY_FOLDER
 from seedcast.operators.traits import TraitRoles
+from seedcast.operators.vcf import VcfFiles
 from seedcast.plans import genotypes, logs, traits
 from seedcast.plans.inputs import Inputs
 from seedcast.sources.text_files import path_key, read_lines, read_tree, write_lines, write_sorted_parts
 from seedcast.sources.trait_files import read_trait_csv
+from seedcast.sources.vcf import read_vcf_tree
 
 
 @pytest.fixture
@@ -69,6 +71,51 @@ def test_compressed_and_crlf_vcf_files(spark, tmp_path):
     assert {paths[row.file_id].rpartition("/")[2] for row in matrix.collect()} == {"plain%20+1.vcf", "packed.vcf.gz"}
 
 
+def test_the_folder_report_reads_the_text_once(spark, tmp_path):
+    def bytes_read():
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    path = tmp_path / "long.vcf"
+    path.write_text("\n".join([header(*"s" * 200), *[variant("c", 1, *["0/1"] * 200)] * 10_000]))
+    assert spark.read.text(str(path)).count() == 10_001
+    before = bytes_read()
+    report = genotypes.scan_vcf_folder(spark, str(path))
+    assert 1 <= (bytes_read() - before) / path.stat().st_size < 1.5
+    assert rows_of(report.drop("file_id")) == {("ok", 10_001, 1, 200, 10_000, 0): 1}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_the_folder_report_equals_one_from_numbered_lines(spark, tmp_path, tiny_splits, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("seedcast.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    # The damage in these files is made up for the test.
+    body = [variant("c", 1, "1/1"), "", "torn", variant("c", 2, "0/1", "0/0"), "##late", header("s")] * 20
+    texts = {
+        "file_id=1/late header.vcf": "\n".join(["##" + "x" * 90, ""] * 30 + [header("s"), *body]),
+        "file_id=2/one.vcf": "\r\n".join([header("s"), *body]),
+        "file_id=2/same id.vcf": "\n".join([header("s"), *body[:9]]),
+        "file_id=2/empty.vcf": "",
+        "bad header.vcf": "\n".join(body),
+        "no header.vcf": "\n\n##only\n",
+        "packed.vcf.gz": "\ufeff" + header("s", "s"),
+    }
+    for name, text in texts.items():
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(text.encode()) if path.suffix == ".gz" else text.encode())
+    report = genotypes.scan_vcf_folder(spark, f"{tmp_path}/in", str(tmp_path))
+    lines, listed = read_vcf_tree(spark, f"{tmp_path}/in")
+    assert rows_of(report) == rows_of(VcfFiles.index(lines).files().table.drop("file_time"))
+    assert report.count() == 5 and (1, "ok", 181, 61, 1, 40, 60) in rows_of(report)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/check/check1/paths")) == rows_of(listed, "file_id", "path")
+
+
+def test_exported_null_and_repeated_lines_count_in_the_folder_report(spark, tmp_path):
+    call = variant("c", 1, "1/1")
+    lines = [(1, None, None), (1, 1, header("s")), (1, 2, call), (1, 2, call), (None, 1, header("s"))]
+    report = genotypes.vcf_folder_scan(spark, write_tables(tmp_path, vcf_lines=[(*line, day(0)) for line in lines]))
+    assert rows_of(report.drop("file_id")) == {("ok", 4, 2, 1, 2, 0): 1, ("no_variants", 1, 1, 1, 0, 0): 1}
+
+
 def test_trait_csv_is_typed_by_role_and_numbered_in_file_order(spark, tmp_path, tiny_splits):
     # The second byte of the first character is a backslash in GBK.
     levels = ["乗", '"褐, ""色"""', "NA", " x "]
